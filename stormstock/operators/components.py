@@ -1,0 +1,87 @@
+"""Connected components, for paths of any length.
+
+This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
+Beyond" (2014), which halves long chains with every pass. Its small-star step is widened to a
+combiner: each task joins up whatever is connected within a bounded chunk of its links. No
+component is ever gathered in one place, and a node with very many links spans several tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stormstock.operators.staging import broadcast_if_small, checkpointed, ship_with_tasks
+from stormstock.session import SLICE_ROWS
+
+ship_with_tasks(__name__)
+
+
+def with_component(rows: DataFrame, node: Column, links: DataFrame) -> DataFrame:
+    """Add ``component``: the least node, by code point, that the row's node is connected with.
+
+    ``links`` has two text columns. Direction, repeats and links to oneself don't matter.
+    """
+    roots = _star_forest(links).toDF("_node", "_root")
+    return rows.join(roots, node == F.col("_node"), "left").select(
+        *rows.columns, F.coalesce("_root", node).alias("component")
+    )
+
+
+def _star_forest(links: DataFrame) -> DataFrame:
+    """One link from every linked node to the least node of its component, except from that one."""
+    links = links.toDF("one", "other").where(F.col("one") != F.col("other"))
+    links = links.select(F.greatest("one", "other").alias("child"), F.least("one", "other").alias("parent"))
+    contract = partial(_contract_chunks, chunk_rows=SLICE_ROWS.of(links.sparkSession))
+    while True:
+        ordered = links.distinct().orderBy("child", "parent")
+        links = checkpointed(ordered.mapInArrow(contract, "child string, parent string"))
+        if _is_star_forest(links):
+            return links
+        links = _skip_to_grandparents(links)
+
+
+def _is_star_forest(links: DataFrame) -> bool:
+    """Whether every node with a parent has no other link."""
+    ends = links.select(F.posexplode(F.array("parent", "child")).alias("is_child", "node"))
+    nodes = ends.groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links"))
+    return nodes.where((F.col("is_child") == 1) & (F.col("links") > 1)).isEmpty()
+
+
+def _skip_to_grandparents(links: DataFrame) -> DataFrame:
+    """The large-star step: point every link at its parent's least parent, if there is one."""
+    above = links.groupBy("child").agg(F.min("parent")).toDF("parent", "grandparent")
+    return links.join(broadcast_if_small(above), "parent", "left").select(
+        "child", F.coalesce("grandparent", "parent").alias("parent")
+    )
+
+
+def _contract_chunks(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.RecordBatch]:
+    chunk = []
+    for batch in batches:
+        chunk.append(batch)
+        if sum(map(len, chunk)) >= chunk_rows:
+            yield _contract(pa.concat_batches(chunk))
+            chunk = []
+    if chunk:
+        yield _contract(pa.concat_batches(chunk))
+
+
+def _contract(links: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace links by as many as it takes to tie each node to the least one it reaches in them."""
+    nodes = pa.concat_arrays(links.columns).unique().sort()
+    child, parent = (pc.index_in(column, nodes).to_numpy() for column in links.columns)
+    root = np.arange(len(nodes))
+    while not np.array_equal(root[child], root[parent]):
+        ends = root[child], root[parent]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+    tied = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.record_batch({"child": nodes.take(tied), "parent": nodes.take(root[tied])})

@@ -1,0 +1,141 @@
+"""Running and whole-group aggregates that hold up when one group has a large share of the rows.
+
+A window function sorts each group in one task. Here a sample first finds the groups that are
+too large for that and cuts them into slices of consecutive rows. The window runs per slice, and
+a small table of slice totals carries the rest of the group across the cuts. Without a large
+group, what is left is the plain window.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from stormstock.functions.arrays import count_up_to
+from stormstock.operators.staging import broadcast_if_small, measured
+from stormstock.session import SLICE_ROWS
+
+_MAX_SLICES = 4096
+_SAMPLES_PER_SLICE = 16
+_SLICE = "_slice"
+
+
+@dataclass(frozen=True)
+class GroupAggregate:
+    """An aggregate over the earlier rows of a group, or over all its rows."""
+
+    fold: Callable[[Column | str], Column]
+    value: Column | str
+    # Joins what the other slices contribute with the result within the row's own slice.
+    combine: Callable[[Column, Column], Column]
+    whole_group: bool = False
+
+    def over(self, window: WindowSpec, value: Column | str) -> Column:
+        last = Window.unboundedFollowing if self.whole_group else -1
+        return self.fold(value).over(window.rowsBetween(Window.unboundedPreceding, last))
+
+
+def sum_before(value: Column | str) -> GroupAggregate:
+    """The sum over the group's earlier rows; 0 on its first row."""
+    return GroupAggregate(F.sum, value, lambda rest, own: F.zeroifnull(rest) + F.zeroifnull(own))
+
+
+def max_before(value: Column | str) -> GroupAggregate:
+    """The greatest value on the group's earlier rows.
+
+    For a struct that starts with the ordering columns this is the previous non-null value.
+    """
+    return GroupAggregate(F.max, value, F.greatest)
+
+
+def min_before(value: Column | str) -> GroupAggregate:
+    """The least value on the group's earlier rows."""
+    return GroupAggregate(F.min, value, F.least)
+
+
+def over_group(fold: Callable[[Column | str], Column], value: Column | str) -> GroupAggregate:
+    """``F.sum``, ``F.min`` or ``F.max`` over the whole group, on each of its rows."""
+    return GroupAggregate(fold, value, F.coalesce, whole_group=True)
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows grouped by non-null ``keys`` and ascending by ``order``, which is unique in a group."""
+
+    sliced: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Checkpoint the rows and cut their large groups."""
+        staged = measured(rows)
+        slice_rows = max(SLICE_ROWS.of(rows.sparkSession), staged.row_count // _MAX_SLICES)
+        if staged.row_count <= slice_rows:
+            return cls(staged.rows, keys, order)
+        return cls(_cut_large_groups(staged.rows, keys, order, slice_rows), keys, order)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.sliced.drop(_SLICE)
+
+    def with_aggregates(self, **aggregates: GroupAggregate) -> OrderedGroups:
+        """Add one column per aggregate. A further call can build on these columns."""
+        if _SLICE in self.sliced.columns:
+            part = [*self.keys, _SLICE]
+            rows = self.sliced.join(broadcast_if_small(self._carried(aggregates)), part, "left")
+            rest = {name: F.col(name) for name in aggregates}
+        else:
+            part, rows, rest = self.keys, self.sliced, dict.fromkeys(aggregates, F.lit(None))
+        window = Window.partitionBy(*part).orderBy(*self.order)
+        columns = {
+            name: each.combine(rest[name], each.over(window, each.value))
+            for name, each in aggregates.items()
+        }
+        return replace(self, sliced=rows.withColumns(columns))
+
+    def _carried(self, aggregates: dict[str, GroupAggregate]) -> DataFrame:
+        """For each slice of a cut group, the aggregates over the slices that count for it."""
+        totals = (
+            self.sliced.where(F.col(_SLICE).isNotNull())
+            .groupBy(*self.keys, _SLICE)
+            .agg(*[each.fold(each.value).alias(name) for name, each in aggregates.items()])
+        )
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        return totals.withColumns({name: each.over(slices, name) for name, each in aggregates.items()})
+
+
+def _cut_large_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
+) -> DataFrame:
+    """Number the slices of the large groups, if there are any. Other groups' rows get null.
+
+    The sample only decides where the cuts fall, never what the aggregates come to.
+    """
+    place = F.struct(F.struct(*keys).alias("group"), F.struct(*order).alias("position"))
+    stride = math.ceil(slice_rows / _SAMPLES_PER_SLICE)
+    sample = rows.where(F.xxhash64(*keys, *order) % stride == 0).select(F.inline(F.array(place)))
+    group = Window.partitionBy("group")
+    number = F.col("number")
+    starts = (
+        sample.withColumn("number", F.row_number().over(group.orderBy("position")) - 1)
+        .withColumn("size", F.count("*").over(group))
+        .where((F.col("size") > _SAMPLES_PER_SLICE) & (number % _SAMPLES_PER_SLICE == 0))
+        # A group's first slice starts at null, which sorts before all of its rows.
+        .select("group", F.when(number > 0, F.col("position")).alias("position"))
+    )
+    # Sorted before the limit, so that no group keeps a later cut without its first.
+    bounded = starts.orderBy("group", "position").limit(4 * _MAX_SLICES)
+    encoded = [row[0] for row in bounded.select(F.to_json(F.struct("*"))).collect()]
+    if not encoded:
+        return rows
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(encoded)}]"), ArrayType(starts.schema)))
+    last_cut = F.col(_SLICE)
+    return rows.withColumn(_SLICE, count_up_to(cuts, len(encoded), place) - 1).withColumn(
+        _SLICE, F.when(F.get(cuts, last_cut)["group"] == F.struct(*keys), last_cut)
+    )

@@ -1,0 +1,69 @@
+"""Exact percentiles of groups of any size.
+
+The percentile for p is interpolated linearly at position p * (n - 1) of the n ascending values.
+Spark's own ``percentile`` gives the same, but holds all values of a group in the memory of one
+task. Here a running count, which can span tasks, finds the two values around that position.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stormstock.operators.ordered import OrderedGroups, over_group, sum_before
+
+
+def _positioned(groups: OrderedGroups, weight: Column) -> OrderedGroups:
+    return groups.with_aggregates(position=sum_before(weight), value_count=over_group(F.sum, weight))
+
+
+def _neighbours(value: str, fraction: float) -> tuple[Column, Column]:
+    """Two columns whose greatest values in a group are those just below and above the position."""
+    target = (F.col("value_count") - 1) * fraction
+    return tuple(
+        F.when(F.col("position") <= whole(target), F.col(value).cast("double"))
+        for whole in (F.floor, F.ceil)
+    )
+
+
+def _between(low: Column, high: Column, fraction: float) -> Column:
+    return low + (high - low) * ((F.col("value_count") - 1) * fraction % 1)
+
+
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: Column, fractions: Mapping[str, float]
+) -> DataFrame:
+    """One row per group with ``value_count`` and the named percentiles of its non-null values.
+
+    Equal values are tallied before they are shuffled.
+    """
+    tallies = rows.where(value.isNotNull()).groupBy(*keys, value.alias("value")).count()
+    positioned = _positioned(OrderedGroups.of(tallies, keys, ["value"]), F.col("count"))
+    return positioned.rows.groupBy(*keys, "value_count").agg(
+        *[
+            _between(*map(F.max, _neighbours("value", fraction)), fraction).alias(name)
+            for name, fraction in fractions.items()
+        ]
+    )
+
+
+def with_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, row_id: str, fractions: Mapping[str, float]
+) -> DataFrame:
+    """Add to each row its group's ``value_count`` and the named percentiles of a non-null column."""
+    groups = _positioned(OrderedGroups.of(rows, keys, [value, row_id]), F.lit(1))
+    neighbours = {
+        f"{side}_{name}": over_group(F.max, column)
+        for name, fraction in fractions.items()
+        for side, column in zip(("below", "above"), _neighbours(value, fraction))
+    }
+    return groups.with_aggregates(**neighbours).rows.select(
+        *rows.columns,
+        "value_count",
+        *[
+            _between(F.col(f"below_{name}"), F.col(f"above_{name}"), fraction).alias(name)
+            for name, fraction in fractions.items()
+        ],
+    )

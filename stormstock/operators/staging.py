@@ -1,0 +1,77 @@
+"""Computing an intermediate result once, and broadcasting it only when it is known to be small."""
+
+from __future__ import annotations
+
+import sys
+from dataclasses import dataclass
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StringType, StructField
+
+from stormstock.session import BROADCAST_BYTES, shared_folder
+
+_BYTES_PER_FIELD = 16
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them in the shared folder, where they outlive executors."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@dataclass(frozen=True)
+class Measured:
+    """Checkpointed rows with their size."""
+
+    rows: DataFrame
+    row_count: int
+    byte_count: int
+
+    @property
+    def is_small(self) -> bool:
+        return self.byte_count <= BROADCAST_BYTES.of(self.rows.sparkSession)
+
+
+def _variable_bytes(field: StructField) -> Column | None:
+    if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, StringType):
+        return None
+    return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+
+
+def measured(rows: DataFrame) -> Measured:
+    """Checkpoint the rows, and count them and their bytes in the same pass."""
+    fixed = F.lit(_BYTES_PER_FIELD * len(rows.schema)).cast("long")
+    variable = [size for size in map(_variable_bytes, rows.schema) if size is not None]
+    size = Observation()
+    staged = checkpointed(
+        rows.observe(size, F.count("*").alias("rows"), F.sum(sum(variable, fixed)).alias("bytes"))
+    )
+    totals = size.get
+    return Measured(staged, totals["rows"], totals["bytes"] or 0)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Prepare a computed table as the lookup side of a join with a larger, maybe skewed, one.
+
+    Spark can only guess the size of an aggregate. This measures it: within the broadcast limit,
+    the other side isn't shuffled at all. Beyond it the join is between two plain shuffles,
+    which is the one form in which adaptive execution splits a hot key across tasks.
+    """
+    side = measured(rows)
+    return F.broadcast(side.rows) if side.is_small else side.rows
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, fenced off so that a later filter doesn't compute costly columns again.
+
+    Catalyst pushes a filter below a projection by copying the projection's expressions into
+    it. It never does so through a generator.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's task functions along with the job, so executors need no installed copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
