@@ -8,13 +8,13 @@ group, what is left is the plain window.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from stormstock.functions.arrays import count_up_to
 from stormstock.operators.staging import broadcast_if_small, measured
@@ -22,7 +22,9 @@ from stormstock.session import SLICE_ROWS
 
 _MAX_SLICES = 4096
 _SAMPLES_PER_SLICE = 16
+_GROUP = "_group"
 _SLICE = "_slice"
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 @dataclass(frozen=True)
@@ -70,15 +72,27 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    # Whether a row's group is cut into slices; None if no group is.
+    is_cut: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Checkpoint the rows and cut their large groups."""
         staged = measured(rows)
         slice_rows = max(SLICE_ROWS.of(rows.sparkSession), staged.row_count // _MAX_SLICES)
-        if staged.row_count <= slice_rows:
+        group = F.xxhash64(*keys).alias(_GROUP)
+        places = staged.rows.select(group, *order)
+        cuts = _sampled_cuts(places, slice_rows) if staged.row_count > slice_rows else []
+        if not cuts:
             return cls(staged.rows, keys, order)
-        return cls(_cut_large_groups(staged.rows, keys, order, slice_rows), keys, order)
+
+        place_type = places.schema.simpleString()
+        ascending = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), f"array<{place_type}>"))
+        is_cut = group.isin(sorted({cut[_GROUP] for cut in cuts}))
+        place = F.when(is_cut, F.struct(group, *order).cast(place_type))
+        number = F.when(F.col(_SLICE).isNotNull(), count_up_to(ascending, len(cuts), F.col(_SLICE)))
+        sliced = staged.rows.withColumn(_SLICE, place).withColumn(_SLICE, number)
+        return cls(sliced, keys, order, is_cut)
 
     @property
     def rows(self) -> DataFrame:
@@ -86,12 +100,12 @@ class OrderedGroups:
 
     def with_aggregates(self, **aggregates: GroupAggregate) -> OrderedGroups:
         """Add one column per aggregate. A further call can build on these columns."""
-        if _SLICE in self.sliced.columns:
+        if self.is_cut is None:
+            part, rows, rest = self.keys, self.sliced, dict.fromkeys(aggregates, F.lit(None))
+        else:
             part = [*self.keys, _SLICE]
             rows = self.sliced.join(broadcast_if_small(self._carried(aggregates)), part, "left")
             rest = {name: F.col(name) for name in aggregates}
-        else:
-            part, rows, rest = self.keys, self.sliced, dict.fromkeys(aggregates, F.lit(None))
         window = Window.partitionBy(*part).orderBy(*self.order)
         columns = {
             name: each.combine(rest[name], each.over(window, each.value))
@@ -101,41 +115,27 @@ class OrderedGroups:
 
     def _carried(self, aggregates: dict[str, GroupAggregate]) -> DataFrame:
         """For each slice of a cut group, the aggregates over the slices that count for it."""
-        totals = (
-            self.sliced.where(F.col(_SLICE).isNotNull())
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        return (
+            self.sliced.where(self.is_cut)
             .groupBy(*self.keys, _SLICE)
             .agg(*[each.fold(each.value).alias(name) for name, each in aggregates.items()])
+            .withColumns({name: each.over(slices, name) for name, each in aggregates.items()})
         )
-        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        return totals.withColumns({name: each.over(slices, name) for name, each in aggregates.items()})
 
 
-def _cut_large_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
-) -> DataFrame:
-    """Number the slices of the large groups, if there are any. Other groups' rows get null.
+def _sampled_cuts(places: DataFrame, slice_rows: int) -> list[dict]:
+    """Places, about ``slice_rows`` apart, at which to cut the groups that are longer than that.
 
-    The sample only decides where the cuts fall, never what the aggregates come to.
+    There are about as many as slices, whose number is bounded. Where they fall decides only
+    how evenly the work is spread, never what the aggregates come to.
     """
-    place = F.struct(F.struct(*keys).alias("group"), F.struct(*order).alias("position"))
     stride = math.ceil(slice_rows / _SAMPLES_PER_SLICE)
-    sample = rows.where(F.xxhash64(*keys, *order) % stride == 0).select(F.inline(F.array(place)))
-    group = Window.partitionBy("group")
-    number = F.col("number")
-    starts = (
-        sample.withColumn("number", F.row_number().over(group.orderBy("position")) - 1)
-        .withColumn("size", F.count("*").over(group))
-        .where((F.col("size") > _SAMPLES_PER_SLICE) & (number % _SAMPLES_PER_SLICE == 0))
-        # A group's first slice starts at null, which sorts before all of its rows.
-        .select("group", F.when(number > 0, F.col("position")).alias("position"))
-    )
-    # Sorted before the limit, so that no group keeps a later cut without its first.
-    bounded = starts.orderBy("group", "position").limit(4 * _MAX_SLICES)
-    encoded = [row[0] for row in bounded.select(F.to_json(F.struct("*"))).collect()]
-    if not encoded:
-        return rows
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(encoded)}]"), ArrayType(starts.schema)))
-    last_cut = F.col(_SLICE)
-    return rows.withColumn(_SLICE, count_up_to(cuts, len(encoded), place) - 1).withColumn(
-        _SLICE, F.when(F.get(cuts, last_cut)["group"] == F.struct(*keys), last_cut)
+    in_order = Window.partitionBy(_GROUP).orderBy(*places.columns)
+    cuts = (
+        places.where(F.xxhash64(*places.columns) % stride == 0)
+        .withColumn("_sample", F.row_number().over(in_order))
+        .where(F.col("_sample") % _SAMPLES_PER_SLICE == 0)
+        .select(F.to_json(F.struct(*places.columns), _EXACT_TIMES))
     )
+    return [json.loads(row[0]) for row in cuts.take(2 * _MAX_SLICES)]

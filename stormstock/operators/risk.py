@@ -54,8 +54,12 @@ def facility_scores(facilities: DataFrame, active: DataFrame) -> DataFrame:
 
 
 def risk_by_run(facilities: DataFrame, alerts: DataFrame, runs: RunCalendar) -> DataFrame:
-    """Every facility scored at every run, also at runs without alerts."""
-    scheduled = facilities.withColumn("as_of", F.explode(runs.times()))
+    """Every facility scored at every run, also at runs without alerts.
+
+    The rows multiply by the runs, so they are dealt out again, by run and in even pieces.
+    """
+    figures = facilities.drop("name", "resource_type")
+    scheduled = figures.withColumn("as_of", F.explode(runs.times())).hint("rebalance", "as_of")
     return facility_risk(scheduled, weather.active_by_run(alerts, runs), ["as_of"]).select(
         "as_of", "facility_id", "county_fips", *RISK_MEASURE_COLUMNS
     )

@@ -5,22 +5,17 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stormstock.session import configure
-from stormstock.sources.store import Store, Table
+from stormstock.session import configure, new_folder
+from stormstock.sources.store import Store
 from stormstock.sources.tables import TABLE_SCHEMAS, Tables
 
-# The column that tells when a row of each feed arrived.
-_ARRIVAL = {
-    "alert_responses": "requested_at",
-    "snapshot_files": "landed_at",
-    "county_alerts": "retrieved_at",
-    "stock_counts": "received_at",
-}
+FILES_PER_BATCH = 1000
 
 
-def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def read_feed(
+    spark: SparkSession, table: str, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The rows of a table's kind that land in a folder, as a stream with its declared schema."""
     reader = configure(spark).readStream.schema(TABLE_SCHEMAS[table])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
@@ -29,19 +24,18 @@ def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int
 def replay(tables: Tables, table: str, job_folder: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of several batches, to catch a streaming job up with the past.
 
-    A table of enough files is streamed where it lies. One of too few is first landed under the
-    job's folder, period by period in the order of arrival, and only once.
+    A folder of files is streamed where it lies. A table that is a single file is first cut into
+    several; the job remembers where, so that a restart doesn't take them for new arrivals.
     """
     rows, folder = tables[table], tables.path(table)
-    files = len(rows.inputFiles())
-    if files < batches:
-        landing = Store(tables.spark, f"{job_folder}/feeds")
-        deliveries = Table(table, TABLE_SCHEMAS[table])
-        arrival = F.unix_micros(_ARRIVAL[table])
-        first, last = rows.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
-        period = F.least(F.floor((arrival - first) / (last - first + 1) * batches), F.lit(batches - 1))
-        for number in range(len(landing.folders(deliveries)), batches):
-            landing.commit(deliveries.append(rows.where(period == number)))
-        names = ",".join(path.rpartition("/")[2] for path in landing.folders(deliveries))
-        folder, files = f"{landing.path}/{table}/{{{names}}}", len(landing.read(deliveries).inputFiles())
-    return read_feed(tables.spark, table, folder, math.ceil(files / batches))
+    files = rows.inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
+        job, note = Store(tables.spark, job_folder), f"{table}_feed"
+        folder = job.progress(note)
+        if folder is None:
+            folder = new_folder(tables.spark, note)
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+            job.commit(**{note: folder})
+        files = tables.spark.read.schema(rows.schema).parquet(folder).inputFiles()
+    files_per_batch = min(FILES_PER_BATCH, max(1, math.ceil(len(files) / batches)))
+    return read_feed(tables.spark, table, folder, files_per_batch)

@@ -162,6 +162,6 @@ def _writer(write: Write) -> DataFrameWriter:
     if table.as_csv:
         return csv_files.csv_writer(rows)
     if table.partition:
-        labelled = rows.withColumn(_PARTITION, F.expr(table.partition).cast("string"))
+        labelled = rows.withColumn(_PARTITION, F.expr(table.partition))
         return labelled.write.format("parquet").partitionBy(_PARTITION)
     return rows.write.format("parquet")
