@@ -31,7 +31,7 @@ def merge_runs(alerts: DataFrame, runs: RunCalendar, folder: str, runs_per_load:
     would have to reopen closed versions.
     """
     history = Store(alerts.sparkSession, folder)
-    loaded = history.progress("loaded_runs", [])
+    loaded = history.notes.get("loaded_runs", [])
     pending = runs.without(loaded)
     if loaded and pending.micros and pending.micros[0] < loaded[-1]:
         raise InvalidInput("A new run is older than the history; rebuild it in a new folder.")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormstock.operators.geography import with_area
+from stormstock.operators.staging import checkpointed
 from stormstock.sources.store import Store, Table
 
 # HyperLogLog with 2^14 registers: at most about 8 KB a sketch, and a standard error under 1%.
@@ -19,7 +20,7 @@ DAILY_SKETCHES = Table(
 def summarise_days(alerts: DataFrame, counties: DataFrame, folder: str) -> Store:
     """Store one sketch of alert ids per area and UTC day. Days that aren't in ``alerts`` stay."""
     store = Store(alerts.sparkSession, folder)
-    sketches = (
+    sketches = checkpointed(
         with_area(alerts, counties)
         .groupBy("area", F.to_date("retrieved_at").alias("alert_day"))
         .agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ REFUSED_COUNTS = Table(
 )
 
 
-def merge_batch(counts: DataFrame, facilities: DataFrame, inventory: Store, **progress) -> None:
+def merge_batch(counts: DataFrame, facilities: DataFrame, inventory: Store, **notes: Any) -> None:
     """Upsert one batch of counts, and quarantine the refused ones with their reason.
 
     The newest count wins wherever it stands, so batches may come in any order, or twice.
@@ -29,7 +31,7 @@ def merge_batch(counts: DataFrame, facilities: DataFrame, inventory: Store, **pr
     inventory.commit(
         INVENTORY.append(updated),
         REFUSED_COUNTS.append(stock.refused_counts(counts, facilities)),
-        **progress,
+        **notes,
     )
 
 
@@ -49,7 +51,7 @@ def merge_counts(
     received = F.unix_micros("received_at")
     fingerprint = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64("count_id")))
     batches = counts.groupBy(received - F.pmod(received, F.lit(width))).agg(fingerprint)
-    merged = inventory.progress("merged_batches", {})
+    merged = inventory.notes.get("merged_batches", {})
     for start, contents in sorted(batches.collect()):
         if merged.get(str(start)) != contents:
             first, last = (F.timestamp_micros(F.lit(end)) for end in (start, start + width - 1))

@@ -21,7 +21,7 @@ def rescore(alerts: DataFrame, facilities: DataFrame, runs: RunCalendar, history
     scored = risk.risk_by_run(facilities, alerts, runs)
     history.commit(
         RISK_HISTORY.replace_partitions(scored, set(map(str, runs.micros))),
-        scored_runs=sorted({*history.progress("scored_runs", []), *runs.micros}),
+        scored_runs=sorted({*history.notes.get("scored_runs", []), *runs.micros}),
     )
 
 
@@ -30,6 +30,6 @@ def backfill(
 ) -> Store:
     """Score the runs that the history lacks. A stop loses at most one job's runs."""
     history = Store(alerts.sparkSession, folder)
-    for increment in runs.without(history.progress("scored_runs", [])).increments(runs_per_job):
+    for increment in runs.without(history.notes.get("scored_runs", [])).increments(runs_per_job):
         rescore(alerts, facilities, increment, history)
     return history

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormstock import schemas
+from stormstock.functions.times import snapshot_time
 from stormstock.jobs.normalize import FILE_IDENTITY, checked_once
 from stormstock.operators import alert_rules, risk, weather
 from stormstock.operators.facility_files import CheckedFacilityFiles, check_files
@@ -18,6 +19,7 @@ from stormstock.sources.store import Store, Table
 SNAPSHOT_REPORTS = Table(
     "snapshot_reports",
     f"office_id bigint, file_id bigint, as_of timestamp, {schemas.FACILITY_RISK}",
+    partition="to_date(as_of)",
 )
 REFUSED_SNAPSHOTS = Table(
     "refused_snapshots", "file_id bigint, office_id bigint, file_name string, error_code string"
@@ -84,19 +86,23 @@ def _facilities_of(snapshots: DataFrame, facilities: DataFrame) -> DataFrame:
 def replay(
     snapshots: DataFrame, facility_csvs: DataFrame, folder: str, file_id: int | None = None
 ) -> Store:
-    """Write the reports of one chosen snapshot, or of all, replacing only those snapshots' rows."""
+    """Write the reports of one chosen snapshot, or of all, in place of those snapshots' old rows.
+
+    Only the days of the replayed snapshots are rewritten.
+    """
     if file_id is not None:
         snapshots = snapshots.where(F.col("file_id") == file_id)
-        facility_csvs = facility_csvs.join(
-            broadcast_if_small(snapshots.select("office_id")), "office_id", "left_semi"
-        )
+        office = broadcast_if_small(snapshots.select("office_id"))
+        facility_csvs = facility_csvs.join(office, "office_id", "left_semi")
     store = Store(snapshots.sparkSession, folder)
     result = score_snapshots(snapshots, check_files(facility_csvs))
+    replayed = snapshots.select("file_id", snapshot_time(F.col("file_name")).alias("as_of"))
+    days = SNAPSHOT_REPORTS.partitions_of(replayed)
 
-    def with_other_snapshots(table: Table, rows: DataFrame) -> DataFrame:
-        kept = store.read(table).join(snapshots.select("file_id"), "file_id", "left_anti")
-        return rows.select(kept.columns).union(kept)
+    def beside_others(rows: DataFrame, stored: DataFrame) -> DataFrame:
+        return rows.select(stored.columns).unionByName(stored.join(replayed, "file_id", "left_anti"))
 
-    fresh = {SNAPSHOT_REPORTS: result.reports, REFUSED_SNAPSHOTS: result.refused}
-    store.commit(*[table.replace(with_other_snapshots(table, rows)) for table, rows in fresh.items()])
+    reports = beside_others(result.reports, store.read(SNAPSHOT_REPORTS, days))
+    refused = beside_others(result.refused, store.read(REFUSED_SNAPSHOTS))
+    store.commit(SNAPSHOT_REPORTS.replace_partitions(reports, days), REFUSED_SNAPSHOTS.replace(refused))
     return store

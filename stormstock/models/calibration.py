@@ -33,7 +33,7 @@ def calibrate(cases: DataFrame, folder: str) -> Store:
         )
     )
     if not tallies.row_count:
-        store.commit(CALIBRATION.replace(store.read(CALIBRATION).limit(0)))
+        store.commit(CALIBRATION.replace(CALIBRATION.empty(store.spark)))
         return store
 
     every_score = store.spark.range(10 * TOP_SCORE + 1, numPartitions=1).select(

@@ -81,7 +81,8 @@ def cluster_counties(alerts: DataFrame, folder: str, clusters: int = 6, starts:
         .rows.select("event", F.col("position").cast("int"))
     )
     if not events.row_count:
-        store.commit(*[table.replace(store.read(table).limit(0)) for table in (ASSIGNMENTS, MEAN_PROFILES)])
+        tables = ASSIGNMENTS, MEAN_PROFILES
+        store.commit(*[table.replace(table.empty(store.spark)) for table in tables])
         return store
 
     # The seeded start depends on the order of the rows.

@@ -72,9 +72,9 @@ def train(training: DataFrame, store: Store) -> None:
 
 def with_probability(rows: DataFrame, store: Store) -> DataFrame:
     """Score rows that have ``features`` with the stored model."""
-    folder = store.progress("model_folder")
+    folder = store.notes["model_folder"]
     if folder is None:
-        return rows.withColumn("probability", F.lit(store.progress("training_rate")))
+        return rows.withColumn("probability", F.lit(store.notes["training_rate"]))
     scored = LogisticRegressionModel.load(f"{store.path}/{folder}").transform(rows)
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
@@ -89,7 +89,7 @@ def train_and_evaluate(history: History, folder: str) -> Store:
     at, last_known = F.col("counted_at"), cutoff(history.runs)
     train(labelled.where(plus_hours(at, HORIZON_HOURS) <= last_known), store)
     store.commit(PREDICTIONS.replace(with_probability(labelled.where(at > last_known), store)))
-    store.commit(quality=_quality(store.read(PREDICTIONS), store.progress("training_rate")))
+    store.commit(quality=_quality(store.read(PREDICTIONS), store.notes["training_rate"]))
     return store
 
 

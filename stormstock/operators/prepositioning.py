@@ -12,6 +12,7 @@ gets a bonus, which is the same as charging for every unit moved.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
@@ -41,39 +42,53 @@ def _rank_chances(alerts: DataFrame, runs: RunCalendar) -> DataFrame:
     return ranks.groupBy("county_fips").agg(F.array(*shares).alias("rank_chances"))
 
 
-def with_demand_scenarios(history: History, days: float = 3) -> DataFrame:
-    """The facilities with ``scenarios``: units demanded over ``days``, each with its chance."""
+def _uplift_at(rank: Column) -> Column:
+    return F.zeroifnull(F.get("uplifts", rank))
+
+
+def _demand_patterns(history: History) -> tuple[DataFrame, DataFrame]:
+    """Each resource's ``uplifts`` by rank, and each facility's calm ``level`` and ``scatter``.
+
+    All three are logarithms of factors on the declared demand.
+    """
     rank, log_ratio = F.col("highest_severity_rank"), F.col("log_ratio")
     observed = checkpointed(
         counts_under_weather(history).select(
             "facility_id", "resource_type", rank, F.log("demand_ratio").alias("log_ratio")
         )
     )
-    uplifts = [F.avg(F.when(rank == each, log_ratio)) - F.avg(log_ratio) for each in scoring.RANKS]
-    by_resource = observed.groupBy("resource_type").agg(F.array(*uplifts).alias("uplifts"))
-    by_facility = observed.groupBy("facility_id").agg(
-        F.avg(log_ratio).alias("level"), F.stddev_pop(log_ratio).alias("scatter")
+    means = [F.avg(F.when(rank == each, log_ratio)) for each in scoring.RANKS]
+    uplifts = F.array(*[mean - means[0] for mean in means]).alias("uplifts")
+    by_resource = broadcast_if_small(observed.groupBy("resource_type").agg(uplifts))
+    when_calm = log_ratio - _uplift_at(rank)
+    by_facility = (
+        observed.join(by_resource, "resource_type")
+        .groupBy("facility_id")
+        .agg(F.avg(when_calm).alias("level"), F.stddev_pop(when_calm).alias("scatter"))
     )
+    return by_resource, by_facility
 
-    def scenarios_at(chance: Column, each_rank: Column) -> Column:
-        centre = F.col("level") + F.zeroifnull(F.get("uplifts", each_rank))
-        return F.transform(
-            F.lit(_DEVIATIONS),
-            lambda deviation: F.struct(
-                F.round(F.exp(centre + deviation * F.col("scatter")) * F.col("daily_demand_units") * days)
-                .cast("long")
-                .alias("demand"),
-                (chance / len(_DEVIATIONS)).alias("chance"),
-            ),
-        )
 
+def with_demand_scenarios(history: History, days: float = 3) -> DataFrame:
+    """The facilities with ``scenarios``: units demanded over ``days``, each with its chance."""
+
+    def scenarios_at(chance: Column, rank: Column) -> Column:
+        def scenario(deviation: Column) -> Column:
+            factor = F.exp(F.col("level") + _uplift_at(rank) + deviation * F.col("scatter"))
+            demand = F.floor(factor * F.col("daily_demand_units") * days + 0.5)
+            return F.struct(demand.alias("demand"), (chance / len(_DEVIATIONS)).alias("chance"))
+
+        return F.transform(F.lit(_DEVIATIONS), scenario)
+
+    by_resource, by_facility = _demand_patterns(history)
+    by_county = broadcast_if_small(_rank_chances(history.alerts, history.runs))
     scenarios = F.flatten(F.transform(F.coalesce("rank_chances", F.lit([1.0])), scenarios_at))
-    possible = F.sort_array(F.filter(scenarios, lambda scenario: scenario.chance > 0))
+    possible = F.filter(scenarios, lambda scenario: scenario.chance > 0)
     return (
         history.facilities.join(by_facility, "facility_id", "left")
         .fillna(0.0, ["level", "scatter"])
-        .join(broadcast_if_small(by_resource), "resource_type", "left")
-        .join(broadcast_if_small(_rank_chances(history.alerts, history.runs)), "county_fips", "left")
+        .join(by_resource, "resource_type", "left")
+        .join(by_county, "county_fips", "left")
         .select(*history.facilities.columns, possible.alias("scenarios"))
     )
 
@@ -92,48 +107,51 @@ def with_pool(facilities: DataFrame, counties: DataFrame, borders: DataFrame) ->
     )
 
 
-def _expected(value_of_demand) -> Column:
-    return F.aggregate(
-        "scenarios", F.lit(0.0), lambda total, case: total + case.chance * value_of_demand(case.demand)
-    )
+def _expected(value_of_demand: Callable[[Column], Column]) -> Column:
+    def add(total: Column, scenario: Column) -> Column:
+        return total + scenario.chance * value_of_demand(scenario.demand)
+
+    return F.aggregate("scenarios", F.lit(0.0), add)
 
 
 def _expected_shortage(units: str) -> Column:
     return _expected(lambda demand: F.greatest(demand - F.col(units), F.lit(0)))
 
 
-def allocate(facilities: DataFrame, move_cost: float = 0.05) -> DataFrame:
-    """The stock to hold at each facility, which must have ``scenarios``, ``area`` and ``pool_id``.
-
-    Each pool keeps its total of each resource. The plan has the least expected shortage plus
-    ``move_cost``, a positive share of one missing unit, for each unit moved.
-    """
-    on_hand, low, high = F.col("on_hand_units").cast("long"), F.col("low"), F.col("high")
-    facilities = checkpointed(facilities)
+def _layers(facilities: DataFrame, move_cost: float) -> DataFrame:
+    """Each facility's possible stock, cut into layers within which every unit is worth the same."""
+    on_hand, top = F.col("on_hand_units").cast("long"), F.col("top")
     levels = F.sort_array(F.array_union(F.col("scenarios.demand"), F.array(F.lit(0), on_hand)))
-    chance_of_use = _expected(lambda demand: (demand >= high).cast("int"))
-    is_in_place = high <= on_hand
-    # Within a layer between two neighbouring levels, every unit is worth the same.
-    layers = (
+    tops = F.slice("levels", 2, F.array_size("levels"))
+    units, in_place = top - F.get("levels", "layer"), (top <= on_hand).cast("int")
+    worth = _expected(lambda demand: (demand >= top).cast("int")) + in_place * move_cost
+    return (
         facilities.withColumn("levels", levels)
-        .select("*", F.posexplode(F.slice("levels", 2, F.array_size("levels"))).alias("layer", "high"))
-        .withColumn("low", F.get("levels", "layer"))
+        .select("*", F.posexplode(tops).alias("layer", "top"))
         .select(
             *_POOL,
             "facility_id",
             "layer",
-            (high - low).alias("units"),
-            F.when(is_in_place, high - low).otherwise(0).alias("units_in_place"),
-            (-F.round(chance_of_use + is_in_place.cast("int") * move_cost, 9)).alias("turn"),
+            units.alias("units"),
+            (units * in_place).alias("units_in_place"),
+            (-worth).alias("turn"),
         )
     )
-    filled = F.least("units", F.greatest(F.col("pool_units") - F.col("given_out"), F.lit(0)))
-    planned = (
-        OrderedGroups.of(layers, _POOL, ["turn", "layer", "facility_id"])
-        .with_aggregates(given_out=sum_before("units"), pool_units=over_group(F.sum, "units_in_place"))
-        .rows.groupBy("facility_id")
-        .agg(F.sum(filled).alias("planned_units"))
+
+
+def allocate(facilities: DataFrame, move_cost: float = 0.05) -> DataFrame:
+    """The stock to hold at each facility, which must have ``scenarios``, ``area`` and ``pool_id``.
+
+    Each pool keeps its total of each resource. The plan has the least expected shortage plus
+    ``move_cost``, a positive share of one missing unit, for each unit moved.
+    """
+    facilities = checkpointed(facilities)
+    layers = _layers(facilities, move_cost)
+    in_turn = OrderedGroups.of(layers, _POOL, ["turn", "layer", "facility_id"]).with_aggregates(
+        given_out=sum_before("units"), pool_units=over_group(F.sum, "units_in_place")
     )
+    filled = F.least("units", F.greatest(F.col("pool_units") - F.col("given_out"), F.lit(0)))
+    planned = in_turn.rows.groupBy("facility_id").agg(F.sum(filled).alias("planned_units"))
     return (
         facilities.join(planned, "facility_id", "left")
         .fillna({"planned_units": 0})
@@ -144,7 +162,7 @@ def allocate(facilities: DataFrame, move_cost: float = 0.05) -> DataFrame:
             *_POOL,
             "on_hand_units",
             "planned_units",
-            (F.col("planned_units") - on_hand).alias("net_units"),
+            (F.col("planned_units") - F.col("on_hand_units")).alias("net_units"),
             _expected(lambda demand: demand).alias("expected_demand"),
             _expected_shortage("on_hand_units").alias("expected_shortage_now"),
             _expected_shortage("planned_units").alias("expected_shortage_planned"),

@@ -27,51 +27,59 @@ def relief_distance(facilities: DataFrame, active: DataFrame, borders: DataFrame
     A county under extreme weather can be reached but not passed through. Without a route,
     ``crossings`` and ``source_fips`` are null.
     """
+    rank, status = F.col("highest_severity_rank"), scoring.supply_status(scoring.days_of_supply())
     alerted = checkpointed(weather.county_ranks(active))
-    closed = alerted.where(F.col("highest_severity_rank") == scoring.EXTREME_RANK)
+    closed = alerted.where(rank == scoring.EXTREME_RANK)
     roads = measured(crossings(borders).join(closed, "county_fips", "left_anti"))
-    sources = (
-        facilities.where(scoring.supply_status(scoring.days_of_supply()) == "STABLE")
-        .select(*_PLACE)
-        .distinct()
-        .join(alerted, "county_fips", "left_anti")
+    places = (
+        facilities.groupBy(*_PLACE)
+        .agg(
+            F.bool_or(status == "STABLE").alias("is_stocked"),
+            F.bool_or(status == "CRITICAL").alias("is_short"),
+        )
+        .join(alerted, "county_fips", "left")
+        .select(*_PLACE, "is_short", (F.col("is_stocked") & rank.isNull()).alias("is_source"))
     )
     search = _search_within_tasks if roads.is_small else _search_by_joins
     return (
-        facilities.where(scoring.is_critical())
-        .join(broadcast_if_small(search(sources, roads.rows)), _PLACE, "left")
+        facilities.where(status == "CRITICAL")
+        .join(broadcast_if_small(search(places, roads.rows)), _PLACE, "left")
         .select("facility_id", "county_fips", "resource_type", "crossings", "source_fips")
     )
 
 
-def _search_within_tasks(sources: DataFrame, roads: DataFrame) -> DataFrame:
-    """For a map that fits the broadcast limit: one breadth-first search per resource and task."""
+def _search_within_tasks(places: DataFrame, roads: DataFrame) -> DataFrame:
+    """For a map within the broadcast limit: a breadth-first search per resource, side by side."""
     exits = defaultdict(list)
     for county, neighbor in roads.select("county_fips", "neighbor_fips").collect():
         exits[county].append(neighbor)
     road_map = roads.sparkSession.sparkContext.broadcast(dict(exits))
 
-    def search(resource: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        frontier = {county: county for county in group["county_fips"]}
-        routes, distance = {}, 0
-        while frontier:
-            routes |= {county: (distance, source) for county, source in frontier.items()}
+    def search(resource: tuple, counties: pd.DataFrame) -> pd.DataFrame:
+        frontier = {county: county for county in counties.county_fips[counties.is_source]}
+        waiting = set(counties.county_fips[counties.is_short])
+        routes, visited, distance = [], set(), 0
+        while frontier and waiting:
+            reached = waiting.intersection(frontier)
+            routes += [(*resource, county, distance, frontier[county]) for county in reached]
+            waiting -= reached
+            visited.update(frontier)
             beyond = {}
             for county, source in frontier.items():
                 for neighbor in road_map.value.get(county, ()):
-                    if neighbor not in routes:
+                    if neighbor not in visited:
                         beyond[neighbor] = min(source, beyond.get(neighbor, source))
             frontier, distance = beyond, distance + 1
-        return pd.DataFrame([(*resource, county, *route) for county, route in routes.items()])
+        return pd.DataFrame(routes)
 
-    return sources.groupBy("resource_type").applyInPandas(search, _ROUTES)
+    return places.groupBy("resource_type").applyInPandas(search, _ROUTES)
 
 
-def _search_by_joins(sources: DataFrame, roads: DataFrame) -> DataFrame:
+def _search_by_joins(places: DataFrame, roads: DataFrame) -> DataFrame:
     """For a map of any size: all searches advance by one border with each join."""
-    routes = checkpointed(
-        sources.withColumns({"crossings": F.lit(0), "source_fips": F.col("county_fips")})
-    )
+    starts = {"crossings": F.lit(0), "source_fips": F.col("county_fips")}
+    routes = checkpointed(places.where("is_source").select(*_PLACE).withColumns(starts))
+    nearest = F.min(F.struct("crossings", "source_fips")).alias("nearest")
     distance = 0
     while not (frontier := routes.where(F.col("crossings") == distance)).isEmpty():
         distance += 1
@@ -79,6 +87,5 @@ def _search_by_joins(sources: DataFrame, roads: DataFrame) -> DataFrame:
             {"county_fips": F.col("neighbor_fips"), "crossings": F.lit(distance)}
         )
         candidates = routes.union(beyond.select(routes.columns))
-        best = F.min(F.struct("crossings", "source_fips")).alias("best")
-        routes = checkpointed(candidates.groupBy(*_PLACE).agg(best).select(*_PLACE, "best.*"))
+        routes = checkpointed(candidates.groupBy(*_PLACE).agg(nearest).select(*_PLACE, "nearest.*"))
     return routes

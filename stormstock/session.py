@@ -20,6 +20,16 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Settings that can only be made when a session starts. Results don't depend on them.
+START_SETTINGS = {
+    # Let Spark drop a checkpoint of its own once nothing refers to it; streams make many.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a stream compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -42,8 +52,8 @@ def build_session(
     app_name: str = "stormstock", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Master and resources are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
-    return configure(builder.getOrCreate())
+    builder = SparkSession.builder.appName(app_name)
+    return configure(builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:

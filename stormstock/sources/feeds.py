@@ -31,7 +31,7 @@ def replay(tables: Tables, table: str, job_folder: str, batches: int = 3) -> Dat
     files = rows.inputFiles()
     if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
         job, note = Store(tables.spark, job_folder), f"{table}_feed"
-        folder = job.progress(note)
+        folder = job.notes.get(note)
         if folder is None:
             folder = new_folder(tables.spark, note)
             rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)

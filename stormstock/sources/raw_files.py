@@ -1,8 +1,10 @@
-"""Raw input as it lies on disk: an office's snapshot folder and facility file, and the register."""
+"""Raw input as it lies on disk: snapshot folders, facility files and the register.
 
-from __future__ import annotations
+Several offices are read at once from folders named ``office_id=<number>``. Files outside such a
+folder belong to office 0, which suits an installation with a single office.
+"""
 
-from urllib.parse import unquote
+from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,37 +16,41 @@ from stormstock.session import configure
 from stormstock.sources import csv_files
 
 
-def _whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file with ``file_name`` and ``content``, also for a file of zero bytes.
+def _with_identity(files: DataFrame) -> DataFrame:
+    """Replace a file's ``uri`` by its ``office_id`` and ``file_name``."""
+    office = F.regexp_extract("uri", r"/office_id=([0-9]+)/", 1).try_cast("long")
+    name = F.url_decode(F.regexp_replace(F.substring_index("uri", "/", -1), r"\+", "%2B"))
+    return files.withColumns({"office_id": F.zeroifnull(office), "file_name": name}).drop("uri")
+
 
-    Scans skip empty files, and an empty latest snapshot must fail a build instead of letting an
+def _whole_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """One row per file with its identity and ``content``, also for a file of zero bytes.
+
+    Scans skip empty files, but an empty latest snapshot must fail a build instead of letting an
     older one stand in. Those files are found in the listing that Spark has already made.
     """
-    scanned = configure(spark).read.format("binaryFile").load(str(path))
-    names = [unquote(uri.rpartition("/")[2]) for uri in scanned.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-    filled = scanned.select(
-        F.substring_index("path", "/", -1).alias("file_name"), F.col("content").cast("string")
+    reader = configure(spark).read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    scanned = reader.format("binaryFile").load(str(path))
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
+    filled = _with_identity(
+        scanned.select(F.col("_metadata.file_path").alias("uri"), F.col("content").cast("string"))
     )
-    empty = listed.join(filled.select("file_name"), "file_name", "left_anti")
+    empty = _with_identity(listed).join(filled, ["office_id", "file_name"], "left_anti")
     return filled.unionByName(empty.withColumn("content", F.lit("")))
 
 
-def read_snapshots(spark: SparkSession, path: str, office_id: int = 0) -> DataFrame:
-    """One office's snapshot folder, or a single snapshot, as a table of snapshots."""
-    office = F.lit(office_id).cast("long")
-    return _whole_files(spark, path).select(
-        F.xxhash64(office, "file_name").alias("file_id"),
-        office.alias("office_id"),
-        "file_name",
-        "content",
-    )
+def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """The ``.json`` files under a folder, or a single one, as a table of snapshots."""
+    file_id = F.xxhash64("office_id", "file_name").alias("file_id")
+    return _whole_files(spark, path, "*.json").select(file_id, "office_id", "file_name", "content")
 
 
-def read_facility_file(spark: SparkSession, path: str, office_id: int = 0) -> DataFrame:
-    """One office's facility CSV as a table of facility files."""
-    office = F.lit(office_id).cast("long")
-    return _whole_files(spark, path).select(office.alias("office_id"), "content")
+def read_facility_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``.csv`` files under a folder, or a single one, as a table of one file per office."""
+    files = _whole_files(spark, path, "*.csv")
+    for row in files.groupBy("office_id").count().where(F.col("count") > 1).take(1):
+        raise InvalidInput(f"Office {row.office_id} has {row['count']} facility files.")
+    return files.select("office_id", "content")
 
 
 def land_register(register: DataFrame, path: str) -> None:

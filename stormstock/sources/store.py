@@ -5,7 +5,7 @@ that the same job reads, and covers one table at a time. So each write goes to a
 and one small JSON file then names the folders that make up each table::
 
     <store>/alerts/000002-5f0c9a1e/part-*.parquet
-    <store>/_commits/000002.json
+    <store>/_commits/000000000002.json
 
 A job that stops before that last step has changed nothing that a reader sees. Nothing is ever
 deleted here; ``Store.unused_folders`` lists what a retention policy may take. A store has one
@@ -14,11 +14,13 @@ writer at a time.
 
 from __future__ import annotations
 
+import itertools
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -65,6 +67,14 @@ class Table:
         labels = rows.select(F.expr(self.partition).cast("string")).distinct()
         return {row[0] for row in labels.collect()}
 
+    def merged(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows).select(rows.columns) if self.merge else rows
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """No rows, in the table's columns and types."""
+        row = F.lit(None).cast(StructType.fromDDL(self.schema)).alias("row")
+        return spark.range(1).select(row).select("row.*").limit(0)
+
 
 @dataclass(frozen=True)
 class Write:
@@ -75,74 +85,89 @@ class Write:
     keeps: Callable[[str], bool]
 
 
+@dataclass(frozen=True)
+class _State:
+    number: int = 0
+    tables: dict[str, list[str]] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+
 class Store:
-    """The tables under one output folder."""
+    """The tables under one output folder, as they were when it was opened or last committed to."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = configure(spark)
         self.path = str(path).rstrip("/")
         self._root = Folder(spark, self.path)
+        newest = self._root.last_match("_commits/*.json")
+        self._state = _State(**json.loads(self._root.read_text(newest))) if newest else _State()
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now; later commits don't change the DataFrame that is returned."""
+        """The table, or some of its partitions. Later commits don't change what is returned."""
         folders = self.folders(table)
         if partitions is not None:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
         if not folders:
-            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in _struct(table)]
-            return self.spark.range(1).select(nulls).limit(0)
+            return table.empty(self.spark)
         if table.as_csv:
             return csv_files.read_csv(self.spark, folders, table.schema)
         rows = self.spark.read.schema(table.schema).parquet(*folders)
         in_pieces = len(folders) > len(set(map(_partition_of, folders)))
-        return table.merge(rows).select(rows.columns) if table.merge and in_pieces else rows
+        return table.merged(rows) if in_pieces else rows
 
     def folders(self, table: Table) -> list[str]:
         """Where the table's current files are, for tools that read them directly."""
-        return [f"{self.path}/{folder}" for folder in self._latest()["tables"].get(table.name, [])]
-
-    def progress(self, key: str, default: Any = None) -> Any:
-        """What the last commit that mentioned ``key`` recorded under it."""
-        return self._latest()["progress"].get(key, default)
-
-    def commit(self, *writes: Write, **progress: Any) -> None:
-        """Run the writes side by side, then publish them and the job's progress in one step."""
-        state = self._latest()
-        state["number"] += 1
-        version = f"{state['number']:06d}-{uuid.uuid4().hex[:8]}"
-        targets = [f"{write.table.name}/{version}" for write in writes]
-        save = inheritable_thread_target(self.spark)(DataFrameWriter.save)
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(save, map(_writer, writes), [f"{self.path}/{name}" for name in targets]))
+        return self.current_folders().get(table.name, [])
 
-        for write, target in zip(writes, targets):
-            name = write.table.name
-            added = self._root.glob(f"{target}/{_PARTITION}=*") if write.table.partition else [target]
-            state["tables"][name] = [*filter(write.keeps, state["tables"].get(name, [])), *added]
-        state["progress"].update(progress)
-        self._root.create_text(f"_commits/{state['number']:012d}.json", json.dumps(state, indent=1))
-
-        for table in (write.table for write in writes if write.table.merge):
-            self._compact_if_scattered(table, state["tables"][table.name])
+    def current_folders(self) -> dict[str, list[str]]:
+        """The folders of every table, by its name."""
+        return {
+            name: [f"{self.path}/{folder}" for folder in folders]
+            for name, folders in self._state.tables.items()
+        }
 
     def unused_folders(self) -> list[str]:
-        """The folders that replaced versions and stopped runs have left behind."""
-        tables = self._latest()["tables"].values()
-        used = {folder.split(f"/{_PARTITION}=")[0] for folders in tables for folder in folders}
+        """The folders of replaced versions, and of writes that have stopped or are under way."""
+        folders = itertools.chain(*self._state.tables.values())
+        used = {folder.split(f"/{_PARTITION}=")[0] for folder in folders}
         written = self._root.glob("[a-z]*/[0-9]*-????????")
         return [f"{self.path}/{folder}" for folder in written if folder not in used]
 
-    def _compact_if_scattered(self, table: Table, folders: list[str]) -> None:
-        labels = list(map(_partition_of, folders))
-        scattered = {label for label in set(labels) if labels.count(label) >= _MAX_PIECES}
-        if scattered:
-            self.commit(table.replace_partitions(self.read(table, scattered), scattered))
+    @property
+    def notes(self) -> Mapping[str, Any]:
+        """What jobs have recorded with their commits: their progress, or a model's quality."""
+        return self._state.notes
 
-    def _latest(self) -> dict[str, Any]:
-        newest = self._root.last_match("_commits/*.json")
-        if newest is None:
-            return {"number": 0, "tables": {}, "progress": {}}
-        return json.loads(self._root.read_text(newest))
+    def commit(self, *writes: Write, **notes: Any) -> None:
+        """Run the writes side by side, then publish them and the notes in one step.
+
+        If another job has committed in the meantime, nothing is published and this one fails.
+        """
+        number = self._state.number + 1
+        targets = [f"{write.table.name}/{number:06d}-{uuid.uuid4().hex[:8]}" for write in writes]
+        with ThreadPoolExecutor() as pool:
+            saves = [
+                pool.submit(inheritable_thread_target(self.spark)(writer.save), f"{self.path}/{to}")
+                for writer, to in zip(map(_writer, writes), targets)
+            ]
+        tables = dict(self._state.tables)
+        for write, target, save in zip(writes, targets, saves):
+            save.result()
+            kept = filter(write.keeps, tables.get(write.table.name, []))
+            added = self._root.glob(f"{target}/{_PARTITION}=*") if write.table.partition else [target]
+            tables[write.table.name] = [*kept, *added]
+        state = _State(number, tables, self._state.notes | notes)
+        self._root.create_text(f"_commits/{number:012d}.json", json.dumps(asdict(state), indent=1))
+        self._state = state
+
+        for table in (write.table for write in writes if write.table.merge):
+            self.compact(table, _MAX_PIECES)
+
+    def compact(self, table: Table, fewest_pieces: int = 2) -> None:
+        """Rewrite the partitions, or the table, that appends have left in so many pieces."""
+        pieces = Counter(map(_partition_of, self.folders(table)))
+        if scattered := {label for label, count in pieces.items() if count >= fewest_pieces}:
+            self.commit(table.replace_partitions(self.read(table, scattered), scattered))
 
 
 def _partition_of(folder: str) -> str:
@@ -150,15 +175,9 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("/")[2].partition(f"{_PARTITION}=")[2]
 
 
-def _struct(table: Table) -> StructType:
-    return StructType.fromDDL(table.schema)
-
-
 def _writer(write: Write) -> DataFrameWriter:
     table = write.table
-    rows = write.rows.to(_struct(table))
-    if table.merge:
-        rows = table.merge(rows).select(rows.columns)
+    rows = table.merged(write.rows.to(StructType.fromDDL(table.schema)))
     if table.as_csv:
         return csv_files.csv_writer(rows)
     if table.partition:

@@ -24,7 +24,7 @@ def start(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.progress("batch_id", -1):
+        if batch_id > store.notes.get("batch_id", -1):
             store.commit(*writes_for(batch, batch_id), batch_id=batch_id)
         else:
             # Spark advances the state of an aggregation only if the batch is consumed.

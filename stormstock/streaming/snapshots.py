@@ -76,6 +76,7 @@ def refresh_reports(
 
 
 def current_reports(store: Store) -> DataFrame:
-    """The report of each office's newest sound snapshot."""
-    current = broadcast_if_small(store.read(CURRENT_SNAPSHOTS).select("office_id", "file_id"))
-    return store.read(SNAPSHOT_REPORTS).join(current, ["office_id", "file_id"], "left_semi")
+    """The report of each office's newest sound snapshot. Days without one aren't read."""
+    current = broadcast_if_small(store.read(CURRENT_SNAPSHOTS))
+    reports = store.read(SNAPSHOT_REPORTS, SNAPSHOT_REPORTS.partitions_of(current))
+    return reports.join(current, ["office_id", "file_id"], "left_semi")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -50,6 +51,12 @@ def tuples(result) -> list[tuple]:
     return [tuple(row.values()) for row in dicts(result)]
 
 
+def physical_plan(result, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
