@@ -16,7 +16,7 @@ _CELL = rf'(?:"{_QUOTED_BODY}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 
 def split_records(text: Column) -> Column:
     """The records of a file, empty lines included. One leading byte-order mark is dropped."""
-    record = rf"(?:\A﻿)?+({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
+    record = rf"(?:\A\ufeff)?+({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
     return F.regexp_extract_all(text, F.lit(record), 1)
 
 

@@ -43,6 +43,11 @@ def exact_days_of_supply() -> Column:
     return F.try_divide("on_hand_units", "daily_demand_units")
 
 
+def hours_of_supply() -> Column:
+    """The hours that the stock lasts, unrounded."""
+    return F.try_divide(F.col("on_hand_units") * 24.0, "daily_demand_units")
+
+
 def days_of_supply() -> Column:
     """Stock divided by daily demand, to two places. Status and score use this rounded value."""
     return round_half_up(exact_days_of_supply(), 2)

@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormstock.functions import scoring
-from stormstock.functions.times import MICROS_PER_HOUR, hours_between, micros_between
+from stormstock.functions.times import (
+    MICROS_PER_DAY,
+    MICROS_PER_HOUR,
+    hours_between,
+    micros_between,
+)
 from stormstock.operators.ordered import OrderedGroups, max_before, over_group
 from stormstock.operators.percentiles import exact_percentiles
 from stormstock.operators.staging import broadcast_if_small, checkpointed
@@ -127,3 +132,29 @@ def lead_times(alerts: DataFrame) -> DataFrame:
         .agg(pick("median", "lead"), pick("median", "duration"), pick("p90", "duration"))
     )
     return counts.join(spreads, "event")
+
+
+def safety_stock_review(
+    alerts: DataFrame, facilities: DataFrame, share_of_episodes: float = 0.9
+) -> DataFrame:
+    """The facilities whose safety stock is too short to outlast most of their county's episodes.
+
+    Only episodes that reach severe weather count, since those are the ones that can cut off
+    deliveries. ``extra_units`` is what the longer cover would take at the declared demand.
+    """
+    severe = episodes(alerts).where(F.col("peak_severity_rank") >= scoring.SEVERE_RANK)
+    days = micros_between("starts_at", "ends_at") / MICROS_PER_DAY
+    lengths = exact_percentiles(severe, ["county_fips"], days, {"episode_days": share_of_episodes})
+    missing_days = F.col("episode_days") - F.col("safety_stock_days")
+    return (
+        facilities.join(broadcast_if_small(lengths), "county_fips")
+        .where(missing_days > 0)
+        .select(
+            "facility_id",
+            "county_fips",
+            "safety_stock_days",
+            F.col("value_count").alias("episode_count"),
+            "episode_days",
+            (missing_days * F.col("daily_demand_units")).alias("extra_units"),
+        )
+    )

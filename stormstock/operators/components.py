@@ -38,10 +38,10 @@ def _star_forest(links: DataFrame) -> DataFrame:
     """One link from every linked node to the least node of its component, except from that one."""
     links = links.toDF("one", "other").where(F.col("one") != F.col("other"))
     links = links.select(F.greatest("one", "other").alias("child"), F.least("one", "other").alias("parent"))
-    contract = partial(_contract_chunks, chunk_rows=SLICE_ROWS.of(links.sparkSession))
+    combine = partial(_combine_chunks, chunk_rows=SLICE_ROWS.of(links.sparkSession))
     while True:
         ordered = links.distinct().orderBy("child", "parent")
-        links = checkpointed(ordered.mapInArrow(contract, "child string, parent string"))
+        links = checkpointed(ordered.mapInArrow(combine, "child string, parent string"))
         if _is_star_forest(links):
             return links
         links = _skip_to_grandparents(links)
@@ -62,18 +62,18 @@ def _skip_to_grandparents(links: DataFrame) -> DataFrame:
     )
 
 
-def _contract_chunks(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.RecordBatch]:
+def _combine_chunks(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.RecordBatch]:
     chunk = []
     for batch in batches:
         chunk.append(batch)
         if sum(map(len, chunk)) >= chunk_rows:
-            yield _contract(pa.concat_batches(chunk))
+            yield _stars_of(pa.concat_batches(chunk))
             chunk = []
     if chunk:
-        yield _contract(pa.concat_batches(chunk))
+        yield _stars_of(pa.concat_batches(chunk))
 
 
-def _contract(links: pa.RecordBatch) -> pa.RecordBatch:
+def _stars_of(links: pa.RecordBatch) -> pa.RecordBatch:
     """Replace links by as many as it takes to tie each node to the least one it reaches in them."""
     nodes = pa.concat_arrays(links.columns).unique().sort()
     child, parent = (pc.index_in(column, nodes).to_numpy() for column in links.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormstock.functions import scoring
-from stormstock.functions.times import MICROS_PER_DAY, micros_between
+from stormstock.functions.times import MICROS_PER_DAY, hours_between, micros_between
 from stormstock.operators import risk, stock, weather
 from stormstock.operators.ordered import OrderedGroups, max_before
 from stormstock.operators.percentiles import exact_percentiles, with_percentiles
@@ -42,6 +42,46 @@ def observed_consumption(counts: DataFrame, facilities: DataFrame) -> DataFrame:
     )
 
 
+def stockout_spells(counts: DataFrame) -> DataFrame:
+    """Each unbroken sequence of a facility's usable counts of 0, and the count that ended it."""
+    at, is_empty = F.col("counted_at"), F.col("on_hand_units") == 0
+    levels = stock.usable_counts(counts).select("facility_id", at, "on_hand_units")
+    # A spell's empty counts and the count that ends it all follow the same count with stock.
+    return (
+        OrderedGroups.of(levels, ["facility_id"], ["counted_at"])
+        .with_aggregates(last_stocked_at=max_before(F.when(~is_empty, at)))
+        .rows.groupBy("facility_id", "last_stocked_at")
+        .agg(
+            F.min(at).alias("empty_since"),
+            F.max(F.when(~is_empty, at)).alias("restocked_at"),
+            F.count_if(is_empty).alias("empty_counts"),
+        )
+        .where(F.col("empty_counts") > 0)
+        .withColumn("hours_empty", hours_between("empty_since", "restocked_at"))
+    )
+
+
+def count_freshness(counts: DataFrame, facilities: DataFrame, as_of: Column) -> DataFrame:
+    """How old each facility's newest known count is, and whether its stock can still be there.
+
+    A count is ``outlived`` once more time has passed than the stock in it was to last.
+    """
+    known = counts.where(F.greatest("counted_at", "received_at") <= as_of)
+    age, cover = F.col("age_hours"), F.col("cover_hours")
+    finding = F.when(age.isNull(), "never_counted").when(age > cover, "outlived").otherwise("fresh")
+    return (
+        facilities.select("facility_id")
+        .join(stock.newest_valid_counts(known), "facility_id", "left")
+        .select(
+            "facility_id",
+            "counted_at",
+            hours_between("counted_at", as_of).alias("age_hours"),
+            scoring.hours_of_supply().alias("cover_hours"),
+        )
+        .withColumn("finding", finding)
+    )
+
+
 def counts_under_weather(history: stock.History) -> DataFrame:
     """Usable counts of known facilities, with their county's severity rank at the last run before.
 

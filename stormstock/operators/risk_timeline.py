@@ -92,3 +92,42 @@ def high_spells(facilities: DataFrame, alerts: DataFrame, runs: RunCalendar) ->
             (last == len(runs) - 1).alias("is_ongoing"),
         )
     )
+
+
+def run_summary(facilities: DataFrame, alerts: DataFrame, runs: RunCalendar) -> DataFrame:
+    """One row per run: the alert rows that it retrieved, and how its facilities fall into bands."""
+    is_active = weather.in_force_at(F.col("retrieved_at"))
+    retrieved = (
+        weather.listed_alerts(alerts, runs)
+        .groupBy(F.col("retrieved_at").alias("as_of"), "county_fips")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(is_active).alias("active"),
+            F.max(F.when(is_active, F.col("severity_rank"))).alias("rank"),
+        )
+    )
+    bands = [scoring.risk_band(_score_at(F.lit(rank))) for rank in scoring.RANKS]
+    # For each band, how many of the county's facilities are in it at rank 0, at rank 1 and so on.
+    by_rank = {
+        f"{name.lower()}_count": F.array(*[F.count_if(band == name) for band in bands])
+        for name in ("HIGH", "MEDIUM", "LOW")
+    }
+    stocked = (
+        _with_cover(facilities)
+        .groupBy("county_fips")
+        .agg(F.count("*").alias("facilities"), *[row.alias(name) for name, row in by_rank.items()])
+        .withColumn("as_of", F.explode(runs.times()))
+    )
+    totals = {
+        "alert_rows": F.col("rows"),
+        "active_rows": F.col("active"),
+        "facility_count": F.col("facilities"),
+        "alerted_count": F.when(F.col("active") > 0, F.col("facilities")),
+        **{name: F.get(name, F.zeroifnull("rank")) for name in by_rank},
+    }
+    return (
+        retrieved.join(stocked, ["as_of", "county_fips"], "full")
+        .unionByName(runs.as_table(alerts.sparkSession), allowMissingColumns=True)
+        .groupBy("as_of")
+        .agg(*[F.zeroifnull(F.sum(value)).alias(name) for name, value in totals.items()])
+    )

@@ -74,7 +74,7 @@ def stockouts_before_all_clear(facilities: DataFrame, active: DataFrame) -> Data
         all_clear.alias("all_clear_at"),
         hours_between(F.max("retrieved_at"), all_clear).alias("hours_to_clear"),
     )
-    hours_of_supply = F.col("on_hand_units") * 24.0 / F.col("daily_demand_units")
+    hours_of_supply = scoring.hours_of_supply()
     return (
         facilities.join(broadcast_if_small(alerted_counties), "county_fips")
         .withColumn("hours_of_supply", hours_of_supply)

@@ -81,6 +81,12 @@ def alert_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_periods.lead_times(Tables(spark, data_dir)["county_alerts"])
 
 
+def safety_stock_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facilities whose safety stock wouldn't outlast nine in ten local severe episodes."""
+    tables = Tables(spark, data_dir)
+    return alert_periods.safety_stock_review(tables["county_alerts"], tables["facilities"])
+
+
 def alert_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels in use, with the severities that silently score zero flagged."""
     return alert_audit.label_profile(Tables(spark, data_dir)["county_alerts"])

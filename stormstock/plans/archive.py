@@ -29,6 +29,11 @@ def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.catalog(Tables(spark, data_dir)["snapshot_files"])
 
 
+def report_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old each office's newest sound snapshot is, and whether a faulty one blocks its build."""
+    return archive_insights.report_staleness(Tables(spark, data_dir)["snapshot_files"])
+
+
 def alert_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived alert with its identity and cleaned labels, with or without counties."""
     return alert_rules.alert_features(Tables(spark, data_dir)["snapshot_files"])

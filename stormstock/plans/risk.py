@@ -33,6 +33,12 @@ def risk_replay(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return store.read(risk_history.RISK_HISTORY)
 
 
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's alert rows and facilities, and how many of those were in each band."""
+    tables = Tables(spark, data_dir)
+    return risk_timeline.run_summary(tables["facilities"], tables["county_alerts"], tables.runs())
+
+
 def top_risk_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most exposed facilities of each area and resource."""
     tables = Tables(spark, data_dir)

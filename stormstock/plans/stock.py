@@ -26,6 +26,18 @@ def observed_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumption.observed_consumption(tables["stock_counts"], tables["facilities"])
 
 
+def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each facility was counted empty, and how long it took to be restocked."""
+    return consumption.stockout_spells(Tables(spark, data_dir)["stock_counts"])
+
+
+def count_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which facilities need a new count, because their last is older than its stock could last."""
+    tables = Tables(spark, data_dir)
+    as_of = tables.latest_run().time_at(0)
+    return consumption.count_freshness(tables["stock_counts"], tables["facilities"], as_of)
+
+
 def demand_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far demand for each resource rises above plan under each level of severity."""
     return consumption.demand_by_severity(Tables(spark, data_dir).history())

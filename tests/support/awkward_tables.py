@@ -29,7 +29,7 @@ RANKS = {"Minor": 1, "Moderate": 2, "Severe": 3, "Extreme": 4, "Unknown": 0, "se
 EVENTS = ["Flood Warning", "flood warning", "Éboulement", "Heat; Dust", "\U0001f32a Watch", "Ｗind"]
 NAMES = ["", " padded ", 'the "Shed", rear', "two\nlines", "cr\r\nlf", "back\\", "None", "Ørn \U0001f69a"]
 RESOURCES = ["water", "water", "water", "Water", "water ", ""]
-ODD_JSON = [ABSENT, None, "", " ", 0, 0.0, 7, False, True, [], {}, ["x"], {"a": 1}, "\x1f　x "]
+ODD_JSON = [ABSENT, None, "", " ", 0, 0.0, 7, False, True, [], {}, ["x"], {"a": 1}, "\x1f\u3000x\u00a0"]
 ODD_TIMES = [
     *ODD_JSON,
     "20250901T0600Z",
@@ -44,7 +44,7 @@ ODD_TIMES = [
 ]
 ODD_CODES = [*ODD_JSON, "001001", ["01001", "001001"], [1001], ["101001"], ["001001", None], ["01001\n"]]
 ODD_NUMBERS = [
-    *["", " +007 ", " 5\t", "-3", "0", "-0", "12.0", "2e2", ".5", "3.", "5d", "NaN", "1e999"],
+    *["", " +007 ", "\u00a05\t", "-3", "0", "-0", "12.0", "2e2", ".5", "3.", "5d", "NaN", "1e999"],
     *["1_0", "４", "2147483647", "2147483648", "."],
 ]
 
@@ -141,7 +141,7 @@ class _Maker(Random):
                 by_name = dict(zip(FACILITY_COLUMNS, self.cells(facility, odds)))
                 record = ["overruled", *[by_name.get(name, "a,b") for name in header], "surplus"]
                 writer.writerow(self.mostly(record, [record[:5]], odds))
-            content = self.choice(["", "﻿"]) + text.getvalue()
+            content = self.choice(["", "\ufeff"]) + text.getvalue()
             yield office_id, self.mostly(content, ["", "\n" + content, content.rstrip("\r\n")], 12 * odds)
 
     def ring(self, x, y, radius):

@@ -103,6 +103,16 @@ def snapshot_catalog(data_dir):
         yield file.file_id, file.office_id, *described, latest.get(file.office_id) is file
 
 
+def report_staleness(data_dir):
+    regular = [file for file in _json_files(data_dir) if file.file_name.startswith("alerts_")]
+    latest, latest_sound = _latest(regular), _latest(f for f in regular if not f.violations)
+    sound_at = {office_id: file.retrieved_at for office_id, file in latest_sound.items()}
+    for office_id, files in grouped(regular, attrgetter("office_id")).items():
+        at, faulty = sound_at.get(office_id), [file for file in files if file.violations]
+        behind = at and (max(sound_at.values()) - at).total_seconds() / 3600
+        yield office_id, len(files), len(faulty), latest[office_id] in faulty, at, behind
+
+
 def alert_features(data_dir):
     for file, entry in _readable(data_dir):
         yield file.file_id, entry.index, *entry.texts.values(), len(entry.codes)

@@ -184,7 +184,7 @@ def facility_or_error(cells) -> tuple[tuple, str | None]:
 
 class FacilityFile:
     def __init__(self, content: str):
-        header, *lines = [*csv.reader(io.StringIO(content.removeprefix("﻿"), newline=""))] or [[]]
+        header, *lines = [*csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))] or [[]]
         self.missing = sorted(set(FACILITY_COLUMNS) - set(header))
         by_name = [dict(zip(header, line + [""] * len(header))) for line in lines if line]
         self.records = [] if self.missing else [[row[n] for n in FACILITY_COLUMNS] for row in by_name]

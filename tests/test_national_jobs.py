@@ -93,7 +93,7 @@ def test_every_register_record_ends_in_the_report_or_the_quarantine(spark, tmp_p
 def test_a_register_is_read_by_header_name_and_numbered_by_position(spark, tmp_path, quoted_line_breaks):
     header = ",".join(["no.", *reversed(schemas.FACILITY_COLUMNS)])
     (tmp_path / "b.csv").write_text(f"{header}\n9,4,10,30,water,01001,Later,D1\n9,4\n")
-    (tmp_path / "a.csv").write_bytes(f'﻿{header}\r\n9,4,10,20,water,01001," A, ""B""",D1\r\n'.encode())
+    (tmp_path / "a.csv").write_bytes(f'\ufeff{header}\r\n9,4,10,20,water,01001," A, ""B""",D1\r\n'.encode())
     records = raw_files.read_register(spark, tmp_path, quoted_line_breaks)
     store = register.load(records, tmp_path / "out")
     assert tuples(store.read(register.LOADED_FACILITIES)) == [(1, *facility("D1", name=' A, "B"'))]
