@@ -51,9 +51,9 @@ def _build_summary(build: office_reports.Build, report_folder: str) -> dict:
     offices = _tally(build.outcomes, "outcome")
     if office_reports.BUILT not in offices:
         raise InvalidInput(f"No office could be built: {json.dumps(offices)}")
-    alert_rows, facilities = build.outcomes.groupBy().sum("alert_rows", "facility_count").first()
+    alerts, facilities = build.outcomes.groupBy().sum("alert_rows", "facility_count").first()
     report = Store(build_session(), report_folder).folders(office_reports.REPORT)[0]
-    return {"offices": offices, "alert_rows": alert_rows, "facilities": facilities, "report": report}
+    return {"offices": offices, "alert_rows": alerts, "facilities": facilities, "report": report}
 
 
 def _ingest(args: argparse.Namespace) -> dict:
@@ -102,8 +102,10 @@ def _build_national(args: argparse.Namespace) -> dict:
 def _sync_register(args: argparse.Namespace) -> dict:
     """Merge the register into the stored facility table."""
     store = register.sync(_read("facility_rows", args.register), args.tables)
-    refused = _tally(store.read(register.REFUSED_RECORDS), "error_code")
-    return {"facilities": _tally(store.read(register.CHANGES), "action"), "refused_records": refused}
+    return {
+        "facilities": _tally(store.read(register.CHANGES), "action"),
+        "refused_records": _tally(store.read(register.REFUSED_RECORDS), "error_code"),
+    }
 
 
 def _watch_responses(args: argparse.Namespace) -> dict:
@@ -140,7 +142,11 @@ def _query(args: argparse.Namespace) -> None:
 def _status(args: argparse.Namespace) -> dict:
     """Show an output folder's current files, its notes, and the folders no longer in use."""
     store = Store(build_session(), args.folder)
-    return {"tables": store.current_folders(), "notes": store.notes, "unused": store.unused_folders()}
+    return {
+        "tables": store.current_folders(),
+        "notes": store.notes,
+        "unused": store.unused_folders(),
+    }
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -166,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
         add(_watch_responses, "feed", "archive"),
         add(_watch_snapshots, "feed", "facilities", "reports"),
     ):
-        watch.add_argument("--interval", help="poll this often, as in '1 minute'; else catch up once")
+        watch.add_argument("--interval", help="keep polling this often, as in '1 minute'")
     add(_queries)
     query = add(_query, "data")
     query.add_argument("name", choices=named_queries(), metavar="name")

@@ -32,12 +32,14 @@ def parse_json_as(text: Column, shape: str) -> Column:
     the hash is found in that place only if the text was one complete value.
     """
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    as_list = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    sealed = F.try_parse_json(as_list)
 
     def unseal(parsed: Column) -> Column:
         root = F.try_variant_get(parsed, "$[0]", shape).alias("root")
         return F.when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, F.struct(root))
 
+    # A lambda over a one-entry array lets the parsed value be used twice but computed once.
     return F.get(F.transform(F.array(sealed), unseal), 0)
 
 

@@ -30,7 +30,9 @@ def load(register: DataFrame, folder: str) -> Store:
     require_facility_columns(register)
     store = Store(register.sparkSession, folder)
     records = facility_rules.sort_register(register)
-    store.commit(LOADED_FACILITIES.replace(records.loaded), REFUSED_RECORDS.replace(records.refused))
+    store.commit(
+        LOADED_FACILITIES.replace(records.loaded), REFUSED_RECORDS.replace(records.refused)
+    )
     return store
 
 

@@ -100,9 +100,12 @@ def replay(
     days = SNAPSHOT_REPORTS.partitions_of(replayed)
 
     def beside_others(rows: DataFrame, stored: DataFrame) -> DataFrame:
-        return rows.select(stored.columns).unionByName(stored.join(replayed, "file_id", "left_anti"))
+        others = stored.join(replayed, "file_id", "left_anti")
+        return rows.select(stored.columns).unionByName(others)
 
     reports = beside_others(result.reports, store.read(SNAPSHOT_REPORTS, days))
     refused = beside_others(result.refused, store.read(REFUSED_SNAPSHOTS))
-    store.commit(SNAPSHOT_REPORTS.replace_partitions(reports, days), REFUSED_SNAPSHOTS.replace(refused))
+    store.commit(
+        SNAPSHOT_REPORTS.replace_partitions(reports, days), REFUSED_SNAPSHOTS.replace(refused)
+    )
     return store

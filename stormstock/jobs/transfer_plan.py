@@ -11,9 +11,12 @@ from stormstock.sources.store import Store, Table
 COUNTY_TRANSFERS = Table("county_transfers", transport.COUNTY_TRANSFERS)
 
 
-def write_plan(scores: DataFrame, counties: DataFrame, borders: DataFrame, folder: str) -> DataFrame:
+def write_plan(
+    scores: DataFrame, counties: DataFrame, borders: DataFrame, folder: str
+) -> DataFrame:
     """Replace the stored plan; return its totals per area and resource, from the stored rows."""
     store = Store(scores.sparkSession, folder)
     balances = checkpointed(transport.county_balances(scores, counties))
-    store.commit(COUNTY_TRANSFERS.replace(transport.cheapest_transfers(balances, counties, borders)))
+    transfers = transport.cheapest_transfers(balances, counties, borders)
+    store.commit(COUNTY_TRANSFERS.replace(transfers))
     return transport.plan_totals(balances, store.read(COUNTY_TRANSFERS))

@@ -7,7 +7,7 @@ unexplained. Fitting is thus a few aggregations, and scales with a parameter per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormstock.models.holdout import cutoff
@@ -85,7 +85,7 @@ def train_and_evaluate(history: History, folder: str) -> Store:
     train(rows.where(is_past), store)
     store.commit(FORECASTS.replace(with_forecast(rows.where(~is_past), store)))
 
-    def relative_error(units: str):
+    def relative_error(units: str) -> Column:
         return F.avg(F.abs(F.col(units) / F.col("actual_units") - 1))
 
     quality = store.read(FORECASTS).agg(

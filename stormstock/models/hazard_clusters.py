@@ -38,6 +38,8 @@ def _profiles(tallies: DataFrame, events: DataFrame, event_count: int) -> DataFr
         )
         .select("county_fips", "top_event", shares.alias("shares"))
         .withColumn("features", array_to_vector(F.col("shares")))
+        # A seeded start of k-means depends on the order of the rows.
+        .sortWithinPartitions("county_fips")
     )
 
 
@@ -85,15 +87,15 @@ def cluster_counties(alerts: DataFrame, folder: str, clusters: int = 6, starts:
         store.commit(*[table.replace(table.empty(store.spark)) for table in tables])
         return store
 
-    # The seeded start depends on the order of the rows.
-    profiles = checkpointed(_profiles(tallies, events.rows, events.row_count).sortWithinPartitions("county_fips"))
+    profiles = checkpointed(_profiles(tallies, events.rows, events.row_count))
     fits = [
         KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id").fit(profiles)
         for seed in range(starts)
     ]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     assigned = _without_empty_clusters(checkpointed(best.transform(profiles)), clusters)
-    means = _means(assigned).select("cluster_id", F.posexplode("mean_shares").alias("position", "share"))
+    each_share = F.posexplode("mean_shares").alias("position", "share")
+    means = _means(assigned).select("cluster_id", each_share)
     store.commit(
         ASSIGNMENTS.replace(_with_distance(assigned)),
         MEAN_PROFILES.replace(means.join(events.rows, "position")),

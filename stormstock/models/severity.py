@@ -40,7 +40,8 @@ def train_and_evaluate(alerts: DataFrame, runs: RunCalendar, folder: str) -> Sto
     """
     store = Store(alerts.sparkSession, folder)
     known = F.col("known_rank")
-    is_training = (known >= _LOWEST_RANK) & (F.col("first_seen_at") <= cutoff(runs)).eqNullSafe(True)
+    is_past = (F.col("first_seen_at") <= cutoff(runs)).eqNullSafe(True)
+    is_training = is_past & (known >= _LOWEST_RANK)
     per_alert = checkpointed(examples(alerts))
     training = checkpointed(per_alert.where(is_training).groupBy("terms", known).count())
     others = per_alert.where(~is_training)

@@ -22,7 +22,8 @@ from stormstock.sources.store import Store, Table
 
 PREDICTIONS = Table(
     "predictions",
-    "count_id bigint, facility_id string, counted_at timestamp, ran_out boolean, probability double",
+    "count_id bigint, facility_id string, counted_at timestamp, ran_out boolean, "
+    "probability double",
 )
 
 
@@ -42,8 +43,10 @@ def with_features(observations: DataFrame) -> DataFrame:
 def examples(observations: DataFrame) -> DataFrame:
     """The counts with stock that another follows within the horizon, and whether any was 0."""
     at = F.col("counted_at")
-    counts = with_features(observations).select(
-        "count_id", "facility_id", at, "on_hand_units", "features", (-F.unix_micros(at)).alias("age")
+    counts = (
+        with_features(observations)
+        .select("count_id", "facility_id", at, "on_hand_units", "features")
+        .withColumn("age", -F.unix_micros(at))
     )
     latest_first = OrderedGroups.of(counts, ["facility_id"], ["age"]).with_aggregates(
         next_count_at=min_before(at),
@@ -66,7 +69,8 @@ def train(training: DataFrame, store: Store) -> None:
     folder = None
     if 0 < rate < 1:
         folder = f"model/{uuid.uuid4().hex}"
-        LogisticRegression(maxIter=25, regParam=1e-4, tol=1e-4).fit(labelled).save(f"{store.path}/{folder}")
+        model = LogisticRegression(maxIter=25, regParam=1e-4, tol=1e-4).fit(labelled)
+        model.save(f"{store.path}/{folder}")
     store.commit(model_folder=folder, training_rate=rate)
 
 
@@ -76,7 +80,8 @@ def with_probability(rows: DataFrame, store: Store) -> DataFrame:
     if folder is None:
         return rows.withColumn("probability", F.lit(store.notes["training_rate"]))
     scored = LogisticRegressionModel.load(f"{store.path}/{folder}").transform(rows)
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    of_running_out = vector_to_array(F.col("probability"))[1]
+    return scored.select(*rows.columns, of_running_out.alias("probability"))
 
 
 def train_and_evaluate(history: History, folder: str) -> Store:

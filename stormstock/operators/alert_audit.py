@@ -15,7 +15,6 @@ def label_profile(alerts: DataFrame) -> DataFrame:
 
     An alert's rows are collapsed before its four labels are fanned out.
     """
-    seen = [F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at")]
     per_alert = alerts.groupBy("alert_id", *_LABEL_FIELDS).agg(
         F.count("*").alias("rows"),
         F.min("retrieved_at").alias("first_seen_at"),
@@ -26,7 +25,12 @@ def label_profile(alerts: DataFrame) -> DataFrame:
     return (
         per_alert.unpivot(carried, _LABEL_FIELDS, "field_name", "label")
         .groupBy("field_name", "label")
-        .agg(F.sum("rows").alias("row_count"), F.count_distinct("alert_id").alias("alert_count"), *seen)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count_distinct("alert_id").alias("alert_count"),
+            F.min("first_seen_at").alias("first_seen_at"),
+            F.max("last_seen_at").alias("last_seen_at"),
+        )
         .withColumn("is_unranked", is_unranked)
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormstock.operators import weather
@@ -50,16 +50,16 @@ def extend_versions(open_versions: DataFrame, alerts: DataFrame, runs: RunCalend
     validity. Rows are reduced to one per pair and run first, which bounds the window.
     """
 
-    def unless_open(bound: str, fold):
-        return F.when(F.bool_and(F.col(bound).isNotNull()), fold(bound)).alias(bound)
+    def unless_open(bound: str, widest: Column) -> Column:
+        return F.when(F.bool_and(F.col(bound).isNotNull()), widest).alias(bound)
 
     listings = (
         weather.listed_alerts(alerts, runs)
         .groupBy(*_PAIR, F.col("retrieved_at").alias("valid_from"))
         .agg(
             F.max("severity_rank").alias("severity_rank"),
-            unless_open("effective_at", F.min),
-            unless_open("expires_at", F.max),
+            unless_open("effective_at", F.min("effective_at")),
+            unless_open("expires_at", F.max("expires_at")),
         )
         .withColumn("run_index", runs.last_index_by("valid_from"))
     )

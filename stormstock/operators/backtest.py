@@ -80,11 +80,9 @@ def _outcomes(counts: DataFrame, runs: RunCalendar) -> DataFrame:
             (runs.first_index_from("counted_at") - 1).alias("last"),
         )
         .agg(F.min("on_hand_units").alias("lowest"))
-        .withColumn(
-            "as_of",
-            F.explode(F.slice(runs.times(), F.col("first") + 1, F.col("last") - F.col("first") + 1)),
-        )
-        .groupBy("facility_id", "as_of")
+        .where(F.col("first") <= F.col("last"))
+        .withColumn("run_index", F.explode(F.sequence("first", "last")))
+        .groupBy("facility_id", runs.time_at(F.col("run_index")).alias("as_of"))
         .agg((F.min("lowest") == 0).alias("ran_out"))
     )
 

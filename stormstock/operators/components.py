@@ -36,8 +36,11 @@ def with_component(rows: DataFrame, node: Column, links: DataFrame) -> DataFrame
 
 def _star_forest(links: DataFrame) -> DataFrame:
     """One link from every linked node to the least node of its component, except from that one."""
-    links = links.toDF("one", "other").where(F.col("one") != F.col("other"))
-    links = links.select(F.greatest("one", "other").alias("child"), F.least("one", "other").alias("parent"))
+    links = (
+        links.toDF("one", "other")
+        .where(F.col("one") != F.col("other"))
+        .select(F.greatest("one", "other").alias("child"), F.least("one", "other").alias("parent"))
+    )
     combine = partial(_combine_chunks, chunk_rows=SLICE_ROWS.of(links.sparkSession))
     while True:
         ordered = links.distinct().orderBy("child", "parent")
@@ -49,9 +52,13 @@ def _star_forest(links: DataFrame) -> DataFrame:
 
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node with a parent has no other link."""
-    ends = links.select(F.posexplode(F.array("parent", "child")).alias("is_child", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links"))
-    return nodes.where((F.col("is_child") == 1) & (F.col("links") > 1)).isEmpty()
+    return (
+        links.unpivot([], ["child", "parent"], "role", "node")
+        .groupBy("node")
+        .agg(F.bool_or(F.col("role") == "child").alias("has_parent"), F.count("*").alias("links"))
+        .where(F.col("has_parent") & (F.col("links") > 1))
+        .isEmpty()
+    )
 
 
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:

@@ -88,7 +88,8 @@ def counts_under_weather(history: stock.History) -> DataFrame:
     ``run_index`` is -1 for a count before the first run. ``demand_ratio`` is the count's demand
     over the declared one.
     """
-    placed = stock.with_facility(stock.usable_counts(history.counts), history.facilities).withColumns(
+    usable = stock.usable_counts(history.counts)
+    placed = stock.with_facility(usable, history.facilities).withColumns(
         {
             "run_index": history.runs.last_index_by("counted_at"),
             "demand_ratio": F.col("daily_demand_units") / F.col("planned_units"),
@@ -118,16 +119,20 @@ def demand_by_severity(history: stock.History) -> DataFrame:
 
 def count_outliers(counts: DataFrame, deviations: float = 8, fewest_counts: int = 5) -> DataFrame:
     """The usable counts further from their facility's median than so many median deviations."""
+
+    def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
+        return with_percentiles(rows, ["facility_id"], value, "count_id", {name: 0.5})
+
     levels = stock.usable_counts(counts).drop("daily_demand_units")
     centred = (
-        with_percentiles(levels, ["facility_id"], "on_hand_units", "count_id", {"median_units": 0.5})
+        with_median(levels, "on_hand_units", "median_units")
         .where(F.col("value_count") >= fewest_counts)
         .withColumn("distance", F.abs(F.col("on_hand_units") - F.col("median_units")))
         .drop("value_count")
     )
     spread = F.col("median_deviation")
     return (
-        with_percentiles(centred, ["facility_id"], "distance", "count_id", {"median_deviation": 0.5})
+        with_median(centred, "distance", "median_deviation")
         .where((spread > 0) & (F.col("distance") > deviations * spread))
         .select("count_id", "facility_id", "counted_at", "on_hand_units", "median_units", spread)
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormstock.functions.scoring import SEVERE_RANK
@@ -84,7 +84,8 @@ def compound_hazards(alerts: DataFrame, facilities: DataFrame, runs: RunCalendar
     totals = words.groupBy("event").agg(F.sum(F.bit_count("runs")).alias("total"))
 
     def side(rows: DataFrame, suffix: str) -> DataFrame:
-        return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in ("event", "runs", "total")})
+        names = {name: f"{name}_{suffix}" for name in ("event", "runs", "total")}
+        return rows.withColumnsRenamed(names)
 
     shared = F.bit_count(F.col("runs_a").bitwiseAND(F.col("runs_b")))
     per_county = (
@@ -114,9 +115,9 @@ def compound_hazards(alerts: DataFrame, facilities: DataFrame, runs: RunCalendar
 def storm_regions(
     alerts: DataFrame, facilities: DataFrame, borders: DataFrame, runs: RunCalendar
 ) -> DataFrame:
-    """Each alerted county at each run, with the totals of its region of touching alerted counties."""
+    """Each alerted county at each run, with the totals of its region of touching ones."""
 
-    def node(county: str):
+    def node(county: str) -> Column:
         return F.concat_ws("/", F.unix_micros("as_of"), county)
 
     alerted = checkpointed(

@@ -100,7 +100,9 @@ class CheckedFacilityFiles:
 def check_files(files: DataFrame) -> CheckedFacilityFiles:
     """Parse and validate the files once, for a build. One faulty record refuses its whole file."""
     checked = checkpointed(facility_rules.check_records(_unnest(files)))
-    verdicts = broadcast_if_small(_verdicts(checked).select("office_id", "record_count", "error_code"))
+    verdicts = broadcast_if_small(
+        _verdicts(checked).select("office_id", "record_count", "error_code")
+    )
     sound = verdicts.where(F.col("error_code").isNull())
     facilities = facility_rules.typed_facilities(checked, "office_id")
     return CheckedFacilityFiles(verdicts, facilities.join(sound, "office_id", "left_semi"))

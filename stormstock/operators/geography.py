@@ -21,13 +21,9 @@ def with_area(rows: DataFrame, counties: DataFrame) -> DataFrame:
 
 def crossings(borders: DataFrame) -> DataFrame:
     """Every border between two different counties, once in each direction."""
-
-    def direction(start: str, end: str):
-        return F.struct(F.col(start).alias("county_fips"), F.col(end).alias("neighbor_fips"))
-
-    both = F.array(direction("county_fips", "neighbor_fips"), direction("neighbor_fips", "county_fips"))
-    real = borders.where(F.col("county_fips") != F.col("neighbor_fips"))
-    return real.select(F.inline(both)).distinct()
+    near, far = F.col("county_fips"), F.col("neighbor_fips")
+    both_ways = borders.select(near, far).union(borders.select(far, near))
+    return both_ways.where(near != far).distinct()
 
 
 def crossings_within_areas(borders: DataFrame, counties: DataFrame) -> DataFrame:

@@ -44,40 +44,45 @@ def _grid_over(counties: DataFrame) -> tuple[_Axis, _Axis]:
     return _Axis(west, east, cells), _Axis(south, north, cells)
 
 
-def covered_counties(snapshots: DataFrame, counties: DataFrame) -> DataFrame:
-    """One row per readable alert and county whose centre its outline covers.
-
-    ``is_listed`` is false where the alert's own code list misses that county.
-    """
-    across, up = _grid_over(counties)
-    x, y, code = F.col("longitude"), F.col("latitude"), F.col("county_fips")
+def _boxed_polygons(snapshots: DataFrame) -> DataFrame:
+    """One row per polygon of each readable alert with a sound outline, with its bounding box."""
     alert = ["file_id", "feature_index", "alert_id", "same_codes"]
-    features = alert_rules.readable_features(
-        snapshots.select("file_id", "file_name", "content"), feature_keys=["geometry"]
+    files = snapshots.select("file_id", "file_name", "content")
+    outlines = alert_rules.readable_features(files, feature_keys=["geometry"]).select(
+        *alert, geometry.polygons_of(F.col("feature.geometry")).alias("polygons")
     )
-    outlines = features.select(*alert, geometry.polygons_of(F.col("feature.geometry")).alias("polygons"))
     shell = F.get("rings", 0)
-    boxes = computed_once(
+    box = {
+        "west": F.array_min(shell.x),
+        "east": F.array_max(shell.x),
+        "south": F.array_min(shell.y),
+        "north": F.array_max(shell.y),
+    }
+    return computed_once(
         computed_once(outlines)
         .where(geometry.are_well_formed(F.col("polygons")))
         .select(*alert, F.explode("polygons").alias("rings"))
-        .withColumns(
-            {
-                "west": F.array_min(shell.x),
-                "east": F.array_max(shell.x),
-                "south": F.array_min(shell.y),
-                "north": F.array_max(shell.y),
-            }
-        )
+        .withColumns(box)
     )
-    centres = counties.select(code, x, y, across.cell_of(x).alias("column"), up.cell_of(y).alias("row"))
+
+
+def covered_counties(snapshots: DataFrame, counties: DataFrame) -> DataFrame:
+    """One row per readable alert and county whose centre its outline covers.
+
+    ``is_listed`` is false where the alert's own code list misses that county.
+    """
+    across, up = _grid_over(counties)
+    x, y, code = F.col("longitude"), F.col("latitude"), F.col("county_fips")
+    centres = counties.withColumns({"column": across.cell_of(x), "row": up.cell_of(y)})
     in_box = x.between(F.col("west"), F.col("east")) & y.between(F.col("south"), F.col("north"))
-    is_listed = F.arrays_overlap("same_codes", F.array(code, F.concat(F.lit("0"), code)))
+    spellings = F.array(code, F.concat(F.lit("0"), code))
+    is_listed = F.arrays_overlap("same_codes", spellings).eqNullSafe(True)
     return (
-        boxes.withColumn("column", across.each_cell("west", "east"))
+        _boxed_polygons(snapshots)
+        .withColumn("column", across.each_cell("west", "east"))
         .withColumn("row", up.each_cell("south", "north"))
         .join(centres, ["column", "row"])
         .where(F.when(in_box, geometry.polygon_contains(F.col("rings"), x, y)))
-        .select("file_id", "feature_index", code, "alert_id", is_listed.eqNullSafe(True).alias("is_listed"))
+        .select("file_id", "feature_index", code, "alert_id", is_listed.alias("is_listed"))
         .distinct()
     )

@@ -16,7 +16,9 @@ from stormstock.operators.ordered import OrderedGroups, over_group, sum_before
 
 
 def _positioned(groups: OrderedGroups, weight: Column) -> OrderedGroups:
-    return groups.with_aggregates(position=sum_before(weight), value_count=over_group(F.sum, weight))
+    return groups.with_aggregates(
+        position=sum_before(weight), value_count=over_group(F.sum, weight)
+    )
 
 
 def _neighbours(value: str, fraction: float) -> tuple[Column, Column]:
@@ -52,7 +54,7 @@ def exact_percentiles(
 def with_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, row_id: str, fractions: Mapping[str, float]
 ) -> DataFrame:
-    """Add to each row its group's ``value_count`` and the named percentiles of a non-null column."""
+    """Add to each row its group's ``value_count`` and percentiles of a non-null column."""
     groups = _positioned(OrderedGroups.of(rows, keys, [value, row_id]), F.lit(1))
     neighbours = {
         f"{side}_{name}": over_group(F.max, column)

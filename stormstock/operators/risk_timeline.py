@@ -52,7 +52,7 @@ def band_changes(facilities: DataFrame, alerts: DataFrame, runs: RunCalendar) ->
             scoring.risk_band(now).alias("risk_band"),
             scoring.published_score(before).alias("previous_score"),
             scoring.published_score(now).alias("risk_score"),
-            F.when(F.col("rank") > F.col("previous_rank"), "UP").otherwise("DOWN").alias("direction"),
+            F.when(now > before, "UP").otherwise("DOWN").alias("direction"),
             "active_events",
         )
     )

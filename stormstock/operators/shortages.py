@@ -59,7 +59,7 @@ def within_periods(counts: DataFrame, periods: DataFrame) -> DataFrame:
         ["county_fips"],
         ["counted_at", "count_id"],
     ).with_aggregates(**{f"reach_{rank}": max_before(f"end_{rank}") for rank in ranks})
-    highest = F.greatest(*[F.when(F.col(f"reach_{rank}") >= F.col("counted_at"), rank) for rank in ranks])
-    return timeline.rows.select(*counts.columns, highest.alias("highest_severity_rank")).dropna(
-        subset=["count_id", "highest_severity_rank"]
-    )
+    covering = [F.when(F.col(f"reach_{rank}") >= F.col("counted_at"), rank) for rank in ranks]
+    return timeline.rows.select(
+        *counts.columns, F.greatest(*covering).alias("highest_severity_rank")
+    ).dropna(subset=["count_id", "highest_severity_rank"])

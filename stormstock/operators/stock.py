@@ -77,5 +77,8 @@ def refused_counts(counts: DataFrame, facilities: DataFrame) -> DataFrame:
         .when(stock < 0, "negative_on_hand")
         .when(demand <= 0, "non_positive_demand")
     )
-    judged = counts.join(known, "facility_id", "left").select(*counts.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    return (
+        counts.join(known, "facility_id", "left")
+        .select(*counts.columns, reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )

@@ -69,7 +69,12 @@ def cheapest_transfers(balances: DataFrame, counties: DataFrame, borders: DataFr
 def plan_totals(balances: DataFrame, transfers: DataFrame) -> DataFrame:
     """Per area and resource with any need: the units needed, offered and moved, and the cost."""
     moves = transfers.select(*POOL, "units", (F.col("units") * F.col("crossings")).alias("cost"))
-    totals = {"needed_units": "need", "offered_units": "offer", "moved_units": "units", "unit_crossings": "cost"}
+    totals = {
+        "needed_units": "need",
+        "offered_units": "offer",
+        "moved_units": "units",
+        "unit_crossings": "cost",
+    }
     return (
         balances.unionByName(moves, allowMissingColumns=True)
         .groupBy(*POOL)

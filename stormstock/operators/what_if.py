@@ -91,17 +91,18 @@ def _ratio_at_most(limit: Column, stock_error: float, demand_error: float) -> Co
     low, high = 1 - stock_error, 1 + stock_error
 
     def area_up_to(x: Column) -> Column:
-        return F.when(x <= low, 0.0).when(x >= high, x - 1).otherwise((x - low) ** 2 / (4 * stock_error))
+        on_the_slope = (x - low) ** 2 / (2 * (high - low))
+        return F.when(x <= low, 0.0).when(x >= high, x - 1).otherwise(on_the_slope)
 
     least, greatest = limit * (1 - demand_error), limit * (1 + demand_error)
     mean = F.try_divide(area_up_to(greatest) - area_up_to(least), greatest - least)
-    return F.when(greatest <= low, 0.0).when(least >= high, 1.0).otherwise(F.least(mean, F.lit(1.0)))
+    return F.when(greatest <= low, 0.0).when((least >= high) | (mean > 1), 1.0).otherwise(mean)
 
 
 def band_probabilities(
     scores: DataFrame, stock_error: float = 0.1, demand_error: float = 0.25
 ) -> DataFrame:
-    """The chance of each band if true stock and demand lie uniformly within an error of the figures.
+    """The chance of each band if stock and demand are each off by a uniform relative error.
 
     The score only falls as cover grows, so reaching a score means that cover is under a limit.
     That probability has a closed form: nothing is sampled, and the values are exact.

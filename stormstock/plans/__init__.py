@@ -6,21 +6,31 @@ folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import importlib
 import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-_TOPICS = ("builds", "archive", "register", "risk", "alerts", "stock", "logistics", "models", "streams")
+from stormstock.plans import (
+    alerts,
+    archive,
+    builds,
+    logistics,
+    models,
+    register,
+    risk,
+    stock,
+    streams,
+)
+
+_TOPICS = (builds, archive, register, risk, alerts, stock, logistics, models, streams)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query by its name: the public functions of this package's modules."""
-    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in _TOPICS]
     return {
         name: member
-        for module in modules
+        for module in _TOPICS
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }

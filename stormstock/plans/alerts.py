@@ -53,7 +53,7 @@ def storm_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_history_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The versions of each alert and county after all runs are merged in, about a week at a time."""
+    """The versions of each alert and county after all runs are merged in, load by load."""
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "alert-history")
     history = alert_history.merge_runs(tables["county_alerts"], tables.runs(), folder)
     return alert_history.versions(history)
@@ -95,7 +95,9 @@ def alert_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown county codes, alerted counties without facilities, and facilities never alerted."""
     tables = Tables(spark, data_dir)
-    return alert_audit.county_keys(tables["county_alerts"], tables["facilities"], tables["counties"])
+    return alert_audit.county_keys(
+        tables["county_alerts"], tables["facilities"], tables["counties"]
+    )
 
 
 def approx_distinct_alerts(

@@ -50,7 +50,9 @@ def alert_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_rules.violations(alert_rules.check_snapshots(files))
 
 
-def normalize_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def normalize_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The whole archive as validated alert-county records, read back from their table."""
     folder = output_dir or new_folder(spark, "normalized")
     store = normalize.normalize(Tables(spark, data_dir)["snapshot_files"], folder)

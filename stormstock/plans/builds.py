@@ -17,7 +17,9 @@ from stormstock.sources.store import Store
 from stormstock.sources.tables import Tables
 
 
-def build_risk_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_risk_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each office's ranked risk report from its latest snapshot and facility file, as written."""
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "office-reports")
     return office_reports.build(
@@ -42,7 +44,9 @@ def replay_archived_reports(
     )
 
 
-def ingest_and_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_and_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each office's report after the new responses have been added to the existing snapshots."""
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "refresh")
     archive.import_snapshots(tables["snapshot_files"], Store(spark, f"{folder}/archive"))
@@ -78,19 +82,23 @@ def rebuild_curated_tables(
     sizes = weather.listed_alerts(alerts, runs).groupBy(F.unix_micros("retrieved_at")).count()
     rows_of_run = dict(sizes.collect())
     by_size = sorted(runs.micros, key=lambda run: rows_of_run.get(run, 0))
+    earliest, smallest, latest = runs.micros[:1], by_size[:1], runs.micros[-1:]
 
     summaries = []
-    for number, run in enumerate([runs.micros[:1], by_size[:1], runs.micros[-1:], runs.micros[-1:]], 1):
+    for number, run in enumerate([earliest, smallest, latest, latest], 1):
         curated.rebuild(alerts, tables["facilities"], RunCalendar(tuple(run)))
         summaries.append(curated.summary().select(F.lit(number).alias("build_number"), "*"))
     return reduce(DataFrame.union, summaries)
 
 
-def export_ranked_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_ranked_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The national report as read back from its ranked CSV export, with each row's position."""
     tables = Tables(spark, data_dir)
     scored = risk.facility_risk(tables["facilities"], tables.active_alerts())
-    return national.read_export(national.export_report(scored, output_dir or new_folder(spark, "export")))
+    export = national.export_report(scored, output_dir or new_folder(spark, "export"))
+    return national.read_export(export)
 
 
 def risk_view_dual_exposure(

@@ -11,7 +11,9 @@ from stormstock.session import new_folder
 from stormstock.sources.tables import Tables
 
 
-def score_calibration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_calibration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stock-out probability of each score that occurred, never falling as the score rises."""
     cases = backtest.cases(Tables(spark, data_dir).history())
     store = calibration.calibrate(cases, output_dir or new_folder(spark, "calibration"))
@@ -19,7 +21,7 @@ def score_calibration(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def stockout_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """For each count of the held-out week, the predicted chance of running out within three days."""
+    """For each count of the held-out week, the chance of running out within three days."""
     folder = output_dir or new_folder(spark, "stockout-model")
     store = stockout.train_and_evaluate(Tables(spark, data_dir).history(), folder)
     return store.read(stockout.PREDICTIONS)
@@ -28,7 +30,8 @@ def stockout_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 def demand_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast, planned and actual daily demand for each count of the held-out week."""
     folder = output_dir or new_folder(spark, "demand-model")
-    return demand.train_and_evaluate(Tables(spark, data_dir).history(), folder).read(demand.FORECASTS)
+    store = demand.train_and_evaluate(Tables(spark, data_dir).history(), folder)
+    return store.read(demand.FORECASTS)
 
 
 def severity_imputation(

@@ -11,7 +11,9 @@ from stormstock.sources import raw_files
 from stormstock.sources.tables import Tables
 
 
-def facility_csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def facility_csv_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The records of all facility files by header name; files that lack columns are reported."""
     files = Tables(spark, data_dir)["facility_files"]
     register.report_incomplete_files(files, output_dir or new_folder(spark, "facility-files"))

@@ -11,7 +11,7 @@ from stormstock.sources.tables import Tables
 
 
 def facility_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every facility scored from 0 to 100 on its supply and its county's alerts at the latest run."""
+    """Every facility scored from 0 to 100 on its supply and its weather at the latest run."""
     tables = Tables(spark, data_dir)
     return risk.facility_risk(tables["facilities"], tables.active_alerts())
 
@@ -29,7 +29,9 @@ def supply_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every facility at every run, read back from the backfilled risk history."""
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "risk-history")
-    store = risk_history.backfill(tables["county_alerts"], tables["facilities"], tables.runs(), folder)
+    store = risk_history.backfill(
+        tables["county_alerts"], tables["facilities"], tables.runs(), folder
+    )
     return store.read(risk_history.RISK_HISTORY)
 
 

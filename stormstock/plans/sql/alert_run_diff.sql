@@ -8,7 +8,8 @@ SELECT
     count(*) FILTER (new_rank < old_rank) AS lowered,
     count(*) FILTER (new_rank = old_rank) AS unchanged
 FROM (SELECT as_of, county_fips, alert_id, severity_rank AS new_rank FROM listings)
-FULL JOIN (SELECT next_as_of AS as_of, county_fips, alert_id, severity_rank AS old_rank FROM listings)
-    USING (as_of, county_fips, alert_id)
+FULL JOIN (
+    SELECT next_as_of AS as_of, county_fips, alert_id, severity_rank AS old_rank FROM listings
+) USING (as_of, county_fips, alert_id)
 WHERE as_of > (SELECT min(as_of) FROM report_runs)
 GROUP BY as_of, county_fips

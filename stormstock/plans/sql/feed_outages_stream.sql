@@ -2,7 +2,8 @@ WITH failures AS (
     SELECT
         *,
         epoch_us(requested_at)
-            - epoch_us(lag(requested_at) OVER (PARTITION BY office_id ORDER BY requested_at)) AS pause
+            - epoch_us(lag(requested_at) OVER (PARTITION BY office_id ORDER BY requested_at))
+            AS pause
     FROM (SELECT DISTINCT response_id, office_id, requested_at, http_status FROM alert_responses)
     WHERE http_status IS NULL OR http_status NOT BETWEEN 200 AND 299
 ), numbered AS (

@@ -5,7 +5,8 @@ WITH figures AS (
         coalesce(counted.daily_demand_units, declared.daily_demand_units) AS daily_demand_units
     FROM (${facility_weather_at_runs}) declared
     LEFT JOIN (${valid_counts}) counted
-        ON counted.facility_id = declared.facility_id AND counted_at <= as_of AND received_at <= as_of
+        ON counted.facility_id = declared.facility_id
+        AND counted_at <= as_of AND received_at <= as_of
     ORDER BY as_of, declared.facility_id, counted_at DESC, count_id DESC
 )
 SELECT

@@ -8,7 +8,10 @@ SELECT
     sum(if(highest_severity_rank >= 3 AND county_fips NOT IN (FROM served), people, 0))::BIGINT
         AS unserved_population
 FROM (
-    SELECT *, ifnull(population, 0) AS people, unnest((SELECT list(as_of) FROM report_runs)) AS as_of
+    SELECT
+        *,
+        ifnull(population, 0) AS people,
+        unnest((SELECT list(as_of) FROM report_runs)) AS as_of
     FROM counties
 )
 LEFT JOIN (${county_weather}) USING (as_of, county_fips)

@@ -6,7 +6,8 @@ WITH sizes AS (
 ), builds AS (
     SELECT
         unnest([1, 2, 3, 4]) AS build_number,
-        unnest([min(as_of), first(as_of ORDER BY alert_rows, as_of), max(as_of), max(as_of)]) AS as_of
+        unnest([min(as_of), first(as_of ORDER BY alert_rows, as_of), max(as_of), max(as_of)])
+            AS as_of
     FROM sizes
 )
 SELECT

@@ -1,5 +1,6 @@
 WITH members AS (
-    SELECT facility_id, area, resource_type, risk_score, active_alert_count, needed_units, spare_units
+    SELECT
+        facility_id, area, resource_type, risk_score, active_alert_count, needed_units, spare_units
     FROM (${facility_risk})
     JOIN (${supply_shortfall}) USING (facility_id, resource_type)
     JOIN counties USING (county_fips)

@@ -11,7 +11,8 @@ WITH trials AS (
 SELECT
     supply_weight,
     risk_band AS base_band,
-    ['LOW', 'MEDIUM', 'HIGH'][1 + (trial_score >= 30)::INT + (trial_score >= 60)::INT] AS trial_band,
+    ['LOW', 'MEDIUM', 'HIGH'][1 + (trial_score >= 30)::INT + (trial_score >= 60)::INT]
+        AS trial_band,
     count(*) AS facility_count,
     avg(trial_score) AS mean_trial_score
 FROM trials

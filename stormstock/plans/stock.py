@@ -54,7 +54,9 @@ def approx_supply_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumption.supply_quantiles(tables["stock_counts"], tables["facilities"])
 
 
-def inventory_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def inventory_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored facility table after all stock counts are merged into it, batch by batch."""
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "inventory")
     store = inventory.merge_counts(tables["stock_counts"], tables["facilities"], folder)

@@ -1,4 +1,4 @@
-"""The streaming jobs, caught up with the stored tables. Each query returns the job's final table."""
+"""The streaming jobs, caught up with the stored tables. Each query returns a final table."""
 
 from __future__ import annotations
 
@@ -18,7 +18,8 @@ def archive_ingest_stream(
 ) -> DataFrame:
     """Each office's documents, alerts and latest file in the continuously written archive."""
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "archive")
-    responses.archive_responses(replay(tables, "alert_responses", folder), folder).awaitTermination()
+    arriving = replay(tables, "alert_responses", folder)
+    responses.archive_responses(arriving, folder).awaitTermination()
     return (
         archive.documents(Store(spark, folder))
         .groupBy("office_id")
@@ -45,7 +46,8 @@ def normalize_alerts_stream(
 ) -> DataFrame:
     """The load record of the snapshot stream: each file's records, violations and status."""
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "normalized")
-    snapshots.normalize_snapshots(replay(tables, "snapshot_files", folder), folder).awaitTermination()
+    arriving = replay(tables, "snapshot_files", folder)
+    snapshots.normalize_snapshots(arriving, folder).awaitTermination()
     return snapshots.load_record(Store(spark, folder))
 
 

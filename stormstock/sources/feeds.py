@@ -33,8 +33,8 @@ def replay(tables: Tables, table: str, job_folder: str, batches: int = 3) -> Dat
         job, note = Store(tables.spark, job_folder), f"{table}_feed"
         folder = job.notes.get(note)
         if folder is None:
-            folder = new_folder(tables.spark, note)
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+            folder, batch_rows = new_folder(tables.spark, note), math.ceil(rows.count() / batches)
+            rows.write.option("maxRecordsPerFile", batch_rows).parquet(folder)
             job.commit(**{note: folder})
         files = tables.spark.read.schema(rows.schema).parquet(folder).inputFiles()
     files_per_batch = min(FILES_PER_BATCH, max(1, math.ceil(len(files) / batches)))

@@ -154,7 +154,7 @@ class Store:
         for write, target, save in zip(writes, targets, saves):
             save.result()
             kept = filter(write.keeps, tables.get(write.table.name, []))
-            added = self._root.glob(f"{target}/{_PARTITION}=*") if write.table.partition else [target]
+            added = self._root.glob(f"{target}/{_PARTITION}=*" if write.table.partition else target)
             tables[write.table.name] = [*kept, *added]
         state = _State(number, tables, self._state.notes | notes)
         self._root.create_text(f"_commits/{number:012d}.json", json.dumps(asdict(state), indent=1))

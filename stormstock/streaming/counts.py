@@ -62,7 +62,8 @@ def rescore_facilities(
 
     def writes_for(newest: DataFrame, _: int) -> list[Write]:
         # Checkpointed, so that the state advances even if the join needs none of the rows.
-        return [LIVE_RISK.append(risk.with_score(stock.with_facility(checkpointed(newest), exposed)))]
+        counted = stock.with_facility(checkpointed(newest), exposed)
+        return [LIVE_RISK.append(risk.with_score(counted))]
 
     return runner.start(stock.newest_valid_counts(counts), store, writes_for, interval, "update")
 

@@ -24,10 +24,12 @@ OUTAGES = Table(
 )
 
 
-def archive_responses(responses: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def archive_responses(
+    responses: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the raw archive up to date, by the rules of the batch ingest and in the same form."""
-    archive = Store(responses.sparkSession, folder)
-    return runner.start(responses, archive, lambda batch, _: ingest_writes(batch, archive), interval)
+    store = Store(responses.sparkSession, folder)
+    return runner.start(responses, store, lambda batch, _: ingest_writes(batch, store), interval)
 
 
 def track_outages(responses: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:

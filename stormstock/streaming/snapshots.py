@@ -22,14 +22,18 @@ def _newest_per_office(snapshots: DataFrame) -> DataFrame:
 
 
 CURRENT_SNAPSHOTS = Table(
-    "current_snapshots", "office_id bigint, as_of timestamp, file_id bigint", merge=_newest_per_office
+    "current_snapshots",
+    "office_id bigint, as_of timestamp, file_id bigint",
+    merge=_newest_per_office,
 )
 HANDLED_FILES = Table(
     "handled_files", "file_id bigint, office_id bigint, retrieved_at timestamp, load_status string"
 )
 
 
-def normalize_snapshots(snapshots: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def normalize_snapshots(
+    snapshots: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Append each file's records to the alert history and its faults to the quarantine."""
 
     def writes_for(batch: DataFrame, _: int) -> list[Write]:

@@ -27,9 +27,33 @@ RUN_HOURS = [6, 18, 30, 42, 48, 90, 102, 240]
 RUN_WITHOUT_ALERTS = 42
 RANKS = {"Minor": 1, "Moderate": 2, "Severe": 3, "Extreme": 4, "Unknown": 0, "severe": 0}
 EVENTS = ["Flood Warning", "flood warning", "Éboulement", "Heat; Dust", "\U0001f32a Watch", "Ｗind"]
-NAMES = ["", " padded ", 'the "Shed", rear', "two\nlines", "cr\r\nlf", "back\\", "None", "Ørn \U0001f69a"]
+NAMES = [
+    "",
+    " padded ",
+    'the "Shed", rear',
+    "two\nlines",
+    "cr\r\nlf",
+    "back\\",
+    "None",
+    "Ørn \U0001f69a",
+]
 RESOURCES = ["water", "water", "water", "Water", "water ", ""]
-ODD_JSON = [ABSENT, None, "", " ", 0, 0.0, 7, False, True, [], {}, ["x"], {"a": 1}, "\x1f\u3000x\u00a0"]
+ODD_JSON = [
+    ABSENT,
+    None,
+    "",
+    " ",
+    0,
+    0.0,
+    7,
+    False,
+    True,
+    [],
+    {},
+    ["x"],
+    {"a": 1},
+    "\x1f\u3000x\u00a0",
+]
 ODD_TIMES = [
     *ODD_JSON,
     "20250901T0600Z",
@@ -42,7 +66,15 @@ ODD_TIMES = [
     "2025-09-01T06:00:00 UTC",
     "2025-09-01T06:00:00Z\n",
 ]
-ODD_CODES = [*ODD_JSON, "001001", ["01001", "001001"], [1001], ["101001"], ["001001", None], ["01001\n"]]
+ODD_CODES = [
+    *ODD_JSON,
+    "001001",
+    ["01001", "001001"],
+    [1001],
+    ["101001"],
+    ["001001", None],
+    ["01001\n"],
+]
 ODD_NUMBERS = [
     *["", " +007 ", "\u00a05\t", "-3", "0", "-0", "12.0", "2e2", ".5", "3.", "5d", "NaN", "1e999"],
     *["1_0", "４", "2147483647", "2147483648", "."],
@@ -116,7 +148,9 @@ class _Maker(Random):
         ids = ["TBD", "", "f-1", "F-1 ", *[f"F-{number}" for number in range(60, 260)]]
         incoming = stored[:40] + [self.facility(self.hot(ids)) for _ in range(300)]
         for row_id, facility in enumerate(self.sample(incoming, len(incoming))):
-            yield row_id * 3, *[self.mostly(cell, [None], 0.02) for cell in self.cells(facility, 0.1)]
+            yield row_id * 3, *[
+                self.mostly(cell, [None], 0.02) for cell in self.cells(facility, 0.1)
+            ]
 
     def stock_counts(self):
         ids, rows = [f"F-{number}" for number in range(20, 175)], []
@@ -142,7 +176,9 @@ class _Maker(Random):
                 record = ["overruled", *[by_name.get(name, "a,b") for name in header], "surplus"]
                 writer.writerow(self.mostly(record, [record[:5]], odds))
             content = self.choice(["", "\ufeff"]) + text.getvalue()
-            yield office_id, self.mostly(content, ["", "\n" + content, content.rstrip("\r\n")], 12 * odds)
+            yield office_id, self.mostly(
+                content, ["", "\n" + content, content.rstrip("\r\n")], 12 * odds
+            )
 
     def ring(self, x, y, radius):
         angles = sorted((self.uniform(0, math.tau) for _ in range(7)), reverse=self.random() < 0.5)
@@ -155,7 +191,11 @@ class _Maker(Random):
             x, y = self.uniform(-151, -144), self.uniform(19, 26)
             return [self.ring(x, y, radius) for radius in self.choice([[1], [3, 1.5], [1e6], []])]
 
-        shapes = [("Polygon", polygon()), ("MultiPolygon", [polygon(), polygon()]), ("Point", [1, 2])]
+        shapes = [
+            ("Polygon", polygon()),
+            ("MultiPolygon", [polygon(), polygon()]),
+            ("Point", [1, 2]),
+        ]
         return self.choice([None, *[{"type": kind, "coordinates": at} for kind, at in shapes]])
 
     def feature(self, hours, odds):
@@ -176,7 +216,9 @@ class _Maker(Random):
             urgency=odd(ABSENT),
             areaDesc=odd("Somewhere"),
             geocode=odd(fields(SAME=self.mostly(codes, ODD_CODES, 3 * odds))),
-            effective=self.mostly(hour(hours + self.choice([-5, 0, 5])).isoformat(), ODD_TIMES, 4 * odds),
+            effective=self.mostly(
+                hour(hours + self.choice([-5, 0, 5])).isoformat(), ODD_TIMES, 4 * odds
+            ),
             expires=self.mostly(hour(hours + self.choice([0, 9])).isoformat(), ODD_TIMES, 4 * odds),
             references=odd(self.choice([[], replaced])),
         )
@@ -188,7 +230,14 @@ class _Maker(Random):
         features = [self.feature(hours, odds) for _ in range(self.randrange(12 if odds else 5))]
         text = json.dumps({"features": features}, indent=self.choice([None, 1]))
         corrupted = [text[:-1], text + " junk", text + text, text + "]", f"{text},1", "", "NaN"]
-        other = [f"[{text}]", "null", "{}", '{"features": {}}', '{"features": 1,' + text[1:], f" {text}\n"]
+        other = [
+            f"[{text}]",
+            "null",
+            "{}",
+            '{"features": {}}',
+            '{"features": 1,' + text[1:],
+            f" {text}\n",
+        ]
         return self.mostly(text, corrupted + other, 0.2)
 
     def snapshot_files(self):
@@ -197,8 +246,13 @@ class _Maker(Random):
             hours = self.randrange(0, 400, 2)
             stamp = f"{hour(hours):%Y%m%dT%H%M%SZ}"
             odd_names = [f"{stamp}.json", f"alerts_{stamp}.tmp", f"Alerts_{stamp}.json"]
-            name = self.mostly(f"alerts_{stamp}.json", [*odd_names, "alerts_20250931T000000Z.json"], 0.12)
-            files[self.hot(range(1, 40)), name] = hour(hours + self.choice([0, 200])), self.document(hours)
+            name = self.mostly(
+                f"alerts_{stamp}.json", [*odd_names, "alerts_20250931T000000Z.json"], 0.12
+            )
+            files[self.hot(range(1, 40)), name] = (
+                hour(hours + self.choice([0, 200])),
+                self.document(hours),
+            )
         return [(file_id, *key, *rest) for file_id, (key, rest) in enumerate(files.items())]
 
     def alert_responses(self):

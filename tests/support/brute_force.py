@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import itertools
 from collections import Counter
-from functools import cache
+from functools import cache, partial
 from operator import attrgetter, itemgetter
 
 from stormstock.plans import sql
@@ -32,7 +32,9 @@ def _json_files(data_dir):
 
 
 def _readable(data_dir):
-    return [(file, entry) for file in _files(data_dir) for entry in file.entries if entry.is_readable]
+    return [
+        (file, entry) for file in _files(data_dir) for entry in file.entries if entry.is_readable
+    ]
 
 
 @cache
@@ -42,7 +44,9 @@ def _facility_files(data_dir) -> dict[int, FacilityFile]:
 
 
 def _latest(files) -> dict[int, Snapshot]:
-    regular = [f for f in files if f.file_name.startswith("alerts_") and f.file_name.endswith(".json")]
+    regular = [
+        f for f in files if f.file_name.startswith("alerts_") and f.file_name.endswith(".json")
+    ]
     return {file.office_id: file for file in sorted(regular, key=attrgetter("file_name"))}
 
 
@@ -62,7 +66,9 @@ def _responses(data_dir) -> list[dict]:
 
 def _archived(data_dir) -> dict[tuple, dict]:
     accepted = [row for row in _responses(data_dir) if row["outcome"] == "accepted"]
-    return {(r["office_id"], f"alerts_{r['requested_at']:%Y%m%dT%H%M%S}Z.json"): r for r in accepted}
+    return {
+        (r["office_id"], f"alerts_{r['requested_at']:%Y%m%dT%H%M%S}Z.json"): r for r in accepted
+    }
 
 
 def _report(data_dir, file: Snapshot) -> list[tuple]:
@@ -88,7 +94,9 @@ def feed_health(data_dir):
         waits = [*itertools.pairwise(row["requested_at"] for row in accepted)]
         for day, rows in grouped(requests, lambda row: row["requested_at"].date()).items():
             tally = Counter(row["outcome"] for row in rows)
-            empty = sum(r["outcome"] == "accepted" and dig(r["document"], "features") == [] for r in rows)
+            empty = sum(
+                r["outcome"] == "accepted" and dig(r["document"], "features") == [] for r in rows
+            )
             gaps = [(end - start).total_seconds() for start, end in waits if end.date() == day]
             counts = itemgetter("unanswered", "error", "unreadable", "accepted")(tally)
             yield office_id, day, len(rows), *counts, empty, max(gaps, default=None)
@@ -132,16 +140,22 @@ def normalize_alerts(data_dir):
 
 def normalize_alerts_stream(data_dir):
     for file in _json_files(data_dir):
-        status = ("refused" if file.violations[0][0] < 0 else "partial") if file.violations else "loaded"
+        status = (
+            ("refused" if file.violations[0][0] < 0 else "partial") if file.violations else "loaded"
+        )
         counts = len(file.records), len(file.violations)
         yield file.file_id, file.office_id, file.retrieved_at, *counts, status
 
 
 def archive_alert_lifecycle(data_dir):
-    records = [row | {"office_id": file.office_id} for file in _files(data_dir) for row in file.records]
+    records = [
+        row | {"office_id": file.office_id} for file in _files(data_dir) for row in file.records
+    ]
     records.sort(key=itemgetter("retrieved_at", "file_id", "feature_index"))
     for alert_id, rows in grouped(records, itemgetter("alert_id")).items():
-        counts = [len({row[key] for row in rows}) for key in ("file_id", "office_id", "county_fips")]
+        counts = [
+            len({row[key] for row in rows}) for key in ("file_id", "office_id", "county_fips")
+        ]
         peak = max(row["severity_rank"] for row in rows)
         last = itemgetter("event", "severity", "expires_at")(rows[-1])
         yield alert_id, rows[0]["retrieved_at"], rows[-1]["retrieved_at"], *counts, peak, *last
@@ -164,7 +178,12 @@ def _is_ring(ring) -> bool:
     def is_point(point):
         return isinstance(point, list) and [type(n) in (int, float) for n in point] == [True, True]
 
-    return isinstance(ring, list) and len(ring) > 3 and all(map(is_point, ring)) and ring[0] == ring[-1]
+    return (
+        isinstance(ring, list)
+        and len(ring) > 3
+        and all(map(is_point, ring))
+        and ring[0] == ring[-1]
+    )
 
 
 def _encloses(ring, x, y) -> bool:
@@ -174,12 +193,16 @@ def _encloses(ring, x, y) -> bool:
 
 
 def polygon_county_match(data_dir):
-    centres = [*map(itemgetter("county_fips", "longitude", "latitude"), stored_rows(data_dir, "counties"))]
+    centres = [
+        *map(itemgetter("county_fips", "longitude", "latitude"), stored_rows(data_dir, "counties"))
+    ]
     for file, entry in _readable(data_dir):
         outline = dig(entry.value, "geometry", "coordinates", kind=list) or []
         kind = dig(entry.value, "geometry", "type", kind=str)
         polygons = {"Polygon": [outline], "MultiPolygon": outline}.get(kind, [])
-        if polygons and all(isinstance(rings, list) and all(map(_is_ring, rings)) for rings in polygons):
+        if polygons and all(
+            isinstance(rings, list) and all(map(_is_ring, rings)) for rings in polygons
+        ):
             for code, x, y in centres:
                 tests = [[_encloses(ring, x, y) for ring in rings] for rings in polygons if rings]
                 if any(inside[0] and not any(inside[1:]) for inside in tests):
@@ -208,7 +231,9 @@ def facility_csv_scan(data_dir):
 
 def facility_file_check(data_dir):
     for office_id, file in _facility_files(data_dir).items():
-        counts = [None] * 3 if file.missing else [len(file.records), len(file.faults), file.repeated_ids]
+        counts = (
+            [None] * 3 if file.missing else [len(file.records), len(file.faults), file.repeated_ids]
+        )
         yield office_id, ",".join(file.missing), *counts, not file.error
 
 
@@ -217,7 +242,9 @@ def build_outcomes(data_dir):
     for office_id in {file.office_id for file in _files(data_dir)} | set(facility_files):
         file, inventory = latest.get(office_id), facility_files.get(office_id)
         errors = [error for _, error in file.violations] if file else ["no_snapshot"]
-        if error := plain_rules.first([*errors, inventory.error if inventory else "no_facility_file"]):
+        if error := plain_rules.first(
+            [*errors, inventory.error if inventory else "no_facility_file"]
+        ):
             yield office_id, file and file.file_name, error, None, None, None
         else:
             counts = len(file.records), len(inventory.records)
@@ -251,7 +278,9 @@ def ingest_and_build(data_dir):
 def build_with_quarantine(data_dir):
     facilities = {}
     for row in sorted(stored_rows(data_dir, "facility_rows"), key=itemgetter("row_id")):
-        facility, error = plain_rules.facility_or_error([row[name] or "" for name in FACILITY_COLUMNS])
+        facility, error = plain_rules.facility_or_error(
+            [row[name] or "" for name in FACILITY_COLUMNS]
+        )
         if not error:
             facilities.setdefault(facility[0], facility)
     alerts = [record for file in _latest(_files(data_dir)).values() for record in file.records]
@@ -269,20 +298,30 @@ def storm_regions(data_dir):
         alerted = {row["county_fips"] for row in rows}
         for region in plain_graphs.components(neighbors, alerted, alerted.__contains__):
             stocked = [supply[county] for county in region & supply.keys()]
-            totals = [sum(row[name] for row in stocked) for name in ("facility_count", "critical_count")]
+            totals = [
+                sum(row[name] for row in stocked) for name in ("facility_count", "critical_count")
+            ]
             yield from ((as_of, county, min(region), len(region), *totals) for county in region)
 
 
 def relief_distance(data_dir):
     neighbors, report = _county_map(data_dir), _stated(data_dir, "facility_risk")
-    closed = {row["county_fips"] for row in _stated(data_dir, "active_alerts") if row["severity_rank"] == 4}
-    safe = [row for row in report if row["supply_status"] == "STABLE" and not row["active_alert_count"]]
+    closed = {
+        row["county_fips"]
+        for row in _stated(data_dir, "active_alerts")
+        if row["severity_rank"] == 4
+    }
+    safe = [
+        row for row in report if row["supply_status"] == "STABLE" and not row["active_alert_count"]
+    ]
     sources = grouped(safe, itemgetter("resource_type"))
     short = [row for row in report if row["supply_status"] == "CRITICAL"]
     for county, rows in grouped(short, itemgetter("county_fips")).items():
         away = plain_graphs.distances(neighbors, county, lambda other: other not in closed)
         for row in rows:
-            codes = {source["county_fips"] for source in sources[row["resource_type"]]} & away.keys()
+            codes = {
+                source["county_fips"] for source in sources[row["resource_type"]]
+            } & away.keys()
             nearest = min(((away[code], code) for code in codes), default=(None, None))
             yield row["facility_id"], county, row["resource_type"], *nearest
 
@@ -300,10 +339,11 @@ def optimal_transfer_plan(data_dir):
             needs[row["county_fips"]] += own["needed_units"]
             offers[row["county_fips"]] += 0 if row["active_alert_count"] else own["spare_units"]
         inside = {county for county in area_of if area_of[county] == area}
+        routes_from = partial(plain_graphs.distances, neighbors, may_enter=inside.__contains__)
         costs = {
             (sender, receiver): crossings
             for sender in +offers
-            for receiver, crossings in plain_graphs.distances(neighbors, sender, inside.__contains__).items()
+            for receiver, crossings in routes_from(sender).items()
             if needs[receiver]
         }
         if needs.total():
@@ -313,8 +353,12 @@ def optimal_transfer_plan(data_dir):
 
 def score_calibration(data_dir):
     """The fit is, step by step, the lowest stock-out rate of any prefix of the remaining scores."""
-    cases = grouped(_stated(data_dir, "backtest_cases"), lambda case: round(case["risk_score"] * 10))
-    left = sorted((score, len(rows), sum(row["ran_out"] for row in rows)) for score, rows in cases.items())
+    cases = grouped(
+        _stated(data_dir, "backtest_cases"), lambda case: round(case["risk_score"] * 10)
+    )
+    left = sorted(
+        (score, len(rows), sum(row["ran_out"] for row in rows)) for score, rows in cases.items()
+    )
     while left:
         _, counts, stockouts = zip(*left)
         totals = zip(itertools.accumulate(counts), itertools.accumulate(stockouts))

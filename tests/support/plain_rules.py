@@ -72,7 +72,8 @@ class Entry:
 
     @cached_property
     def texts(self) -> dict[str, str]:
-        given = dict.fromkeys(["severity", "certainty", "urgency"], "Unknown") | (self.properties or {})
+        defaults = dict.fromkeys(["severity", "certainty", "urgency"], "Unknown")
+        given = defaults | (self.properties or {})
         given["id"] = dig(self.value, "id") or given.get("id")
         keys = ["id", "event", "severity", "certainty", "urgency", "areaDesc"]
         return {key: (dig(given, key, kind=str) or "").strip() for key in keys}
@@ -87,7 +88,9 @@ class Entry:
 
     @cached_property
     def validity(self) -> tuple:
-        instants, errors = zip(*[instant_or_error(dig(self.properties, key)) for key in ("effective", "expires")])
+        instants, errors = zip(
+            *[instant_or_error(dig(self.properties, key)) for key in ("effective", "expires")]
+        )
         return *instants, first(errors)
 
     def faults(self):
@@ -184,15 +187,24 @@ def facility_or_error(cells) -> tuple[tuple, str | None]:
 
 class FacilityFile:
     def __init__(self, content: str):
-        header, *lines = [*csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))] or [[]]
+        lines = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))
+        header = next(lines, [])
         self.missing = sorted(set(FACILITY_COLUMNS) - set(header))
         by_name = [dict(zip(header, line + [""] * len(header))) for line in lines if line]
-        self.records = [] if self.missing else [[row[n] for n in FACILITY_COLUMNS] for row in by_name]
+        self.records = (
+            [] if self.missing else [[row[n] for n in FACILITY_COLUMNS] for row in by_name]
+        )
         self.facilities = [facility_or_error(record)[0] for record in self.records]
         self.faults = [error for _, error in map(facility_or_error, self.records) if error]
-        self.repeated_ids = sum(n > 1 for n in Counter(record[0] for record in self.records).values())
+        self.repeated_ids = sum(
+            n > 1 for n in Counter(record[0] for record in self.records).values()
+        )
         self.error = first(
-            [self.missing and "missing_columns", *self.faults, self.repeated_ids and "duplicate_facility_id"]
+            [
+                self.missing and "missing_columns",
+                *self.faults,
+                self.repeated_ids and "duplicate_facility_id",
+            ]
         )
 
 
@@ -218,5 +230,7 @@ def scored(facilities, alerts) -> list[tuple]:
         status = ("CRITICAL", "WATCH", "STABLE")[(days >= target) + (days >= target + 2)]
         band = ("LOW", "MEDIUM", "HIGH")[(points >= 30) + (points >= 60)]
         count = len({alert["alert_id"] for alert in here})
-        report.append((*facility, days, count, rank, label, events, status, _half_up(points, 10), band))
+        report.append(
+            (*facility, days, count, rank, label, events, status, _half_up(points, 10), band)
+        )
     return report

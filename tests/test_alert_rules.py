@@ -37,7 +37,9 @@ def test_a_sound_alert_gives_one_typed_record_per_listed_code(spark):
 
 def test_only_an_empty_id_falls_back_to_the_one_in_the_properties(spark):
     ids = ["", None, 0, False, [], {}, " ", 7]
-    records = alert_rules.alert_records(checked(spark, *[feature(each, id="inner") for each in ids]))
+    records = alert_rules.alert_records(
+        checked(spark, *[feature(each, id="inner") for each in ids])
+    )
     assert tuples(records.select("feature_index", "alert_id")) == [(n, "inner") for n in range(6)]
 
 
@@ -68,7 +70,9 @@ def test_each_faulty_alert_is_named_by_its_first_fault_and_gives_no_records(spar
         (feature(expires="2025-09-01T12:00:00"), "timestamp_naive"),
     ]
     result = checked(spark, *[case for case, _ in cases])
-    assert tuples(alert_rules.violations(result)) == [(1, n, code) for n, (_, code) in enumerate(cases)]
+    assert tuples(alert_rules.violations(result)) == [
+        (1, n, code) for n, (_, code) in enumerate(cases)
+    ]
     assert alert_rules.alert_records(result).isEmpty()
 
 

@@ -13,7 +13,16 @@ from stormstock import cli
 from stormstock.plans import named_queries
 from stormstock.sources import raw_files
 from tests.support.frames import assert_same_rows
-from tests.support.inputs import HEADER, document, feature, file_name, response, responses_of, snapshot, snapshots_of
+from tests.support.inputs import (
+    HEADER,
+    document,
+    feature,
+    file_name,
+    response,
+    responses_of,
+    snapshot,
+    snapshots_of,
+)
 
 DEPOTS = f"""{HEADER}
 D1,Hill Hub,01001,water,900,250,5
@@ -49,9 +58,8 @@ def build(command, snapshots):
 
 
 def report_of(summary) -> list[str]:
-    columns = itemgetter(
-        "facility_id", "days_of_supply", "highest_severity", "supply_status", "risk_score", "risk_band"
-    )
+    verdict = "supply_status", "risk_score", "risk_band"
+    columns = itemgetter("facility_id", "days_of_supply", "highest_severity", *verdict)
     files = sorted(Path(summary["report"]).glob("*.csv"))
     rows = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
     return [" ".join(columns(row)) for row in rows]
@@ -59,7 +67,7 @@ def report_of(summary) -> list[str]:
 
 def test_a_build_takes_the_latest_snapshot_of_a_folder(command):
     summary = build(command, "snapshots")
-    assert (summary["offices"], summary["alert_rows"], summary["facilities"]) == ({"built": 1}, 1, 5)
+    assert itemgetter("offices", "alert_rows", "facilities")(summary) == ({"built": 1}, 1, 5)
     assert report_of(summary) == [
         "D1 3.6 Severe CRITICAL 46.8 MEDIUM",
         "D3 2.4 None CRITICAL 24.0 LOW",
@@ -87,7 +95,11 @@ def test_an_empty_latest_file_or_an_empty_folder_fails_the_build(command, tmp_pa
 
 
 def test_offices_are_told_apart_by_their_folders(spark, tmp_path):
-    for office, name, content in [(7, "a b+%.json", "{}"), (8, "a b+%.json", ""), (8, "x.tmp", "{")]:
+    for office, name, content in [
+        (7, "a b+%.json", "{}"),
+        (8, "a b+%.json", ""),
+        (8, "x.tmp", "{"),
+    ]:
         (tmp_path / f"office_id={office}").mkdir(exist_ok=True)
         (tmp_path / f"office_id={office}" / name).write_text(content)
     files = raw_files.read_snapshots(spark, tmp_path).drop("file_id")
@@ -100,7 +112,13 @@ def test_ingest_refresh_and_watch_share_one_archive(spark, command, tmp_path):
     assert command("watch-responses", feed="in", archive="a") == {"batch_id": 0}
     ingested = command("ingest", responses="in", archive="a")
     assert ingested == {"documents": 1, "refused_responses": {"error_status": 1}}
-    paths = {"responses": "in", "facilities": "depots.csv", "archive": "a", "tables": "t", "reports": "r"}
+    paths = {
+        "responses": "in",
+        "facilities": "depots.csv",
+        "archive": "a",
+        "tables": "t",
+        "reports": "r",
+    }
     assert report_of(command("refresh", **paths))[0] == "D1 3.6 Severe CRITICAL 46.8 MEDIUM"
 
 
@@ -114,9 +132,12 @@ def test_replay_and_watch_write_a_report_per_snapshot(spark, command, tmp_path):
 
 
 def test_the_national_commands_take_a_csv_register(command):
-    summary = command("build-national", snapshots="snapshots", register="depots.csv", tables="t", reports="r")
+    summary = command(
+        "build-national", snapshots="snapshots", register="depots.csv", tables="t", reports="r"
+    )
     assert report_of(summary)[0] == "D1 3.6 Severe CRITICAL 46.8 MEDIUM"
-    assert command("sync-register", register="depots.csv", tables="s")["facilities"] == {"inserted": 5}
+    synced = command("sync-register", register="depots.csv", tables="s")
+    assert synced["facilities"] == {"inserted": 5}
 
 
 def test_named_queries_can_be_listed_and_run(spark, command, awkward_dir, tmp_path):

@@ -21,12 +21,22 @@ from stormstock.plans.stock import approx_supply_quantiles
 from stormstock.sources.store import Store
 from stormstock.sources.tables import Tables
 from tests.support.frames import assert_same_rows, dicts, frame, run_sql, stored_rows, tuples
-from tests.support.inputs import alert, alerts_of, calendar, count, counts_of, facilities_of, facility
+from tests.support.inputs import (
+    alert,
+    alerts_of,
+    calendar,
+    count,
+    counts_of,
+    facilities_of,
+    facility,
+)
 from tests.support.plain_rules import grouped
 
 
 def known_counts(data_dir) -> list[dict]:
-    resources = {row["facility_id"]: row["resource_type"] for row in stored_rows(data_dir, "facilities")}
+    resources = {
+        row["facility_id"]: row["resource_type"] for row in stored_rows(data_dir, "facilities")
+    }
     usable = run_sql(data_dir, sql.statement("usable_counts")).to_pylist()
     known = [row for row in usable if row["facility_id"] in resources]
     return [row | {"resource_type": resources[row["facility_id"]]} for row in known]
@@ -44,7 +54,8 @@ def test_distinct_alerts_are_estimated_closely_at_every_level(spark, data_dir):
         for area in (areas.get(row["county_fips"], "unlisted"), "all")
         for day in (f"{row['retrieved_at']:%Y-%m-%d}", "all")
     ]
-    exact, estimates = grouped(sightings, itemgetter(0, 1)), tuples(approx_distinct_alerts(spark, data_dir))
+    exact = grouped(sightings, itemgetter(0, 1))
+    estimates = tuples(approx_distinct_alerts(spark, data_dir))
     assert sorted(row[:2] for row in estimates) == sorted(exact)
     for area, day, row_count, estimate in estimates:
         assert row_count == len(exact[area, day])
@@ -59,18 +70,25 @@ def test_a_new_day_is_combined_with_the_stored_sketches(spark, awkward_dir, tmp_
 
 
 def test_supply_quantiles_are_within_a_hundredth_of_their_position(spark, data_dir):
-    groups = grouped(known_counts(data_dir), lambda row: (row["resource_type"], row["counted_at"].date()))
+    groups = grouped(
+        known_counts(data_dir), lambda row: (row["resource_type"], row["counted_at"].date())
+    )
     estimates = tuples(approx_supply_quantiles(spark, data_dir))
-    assert sorted(row[:3] for row in estimates) == sorted((*key, len(rows)) for key, rows in groups.items())
+    assert sorted(row[:3] for row in estimates) == sorted(
+        (*key, len(rows)) for key, rows in groups.items()
+    )
     for resource, day, size, *quantiles in estimates:
-        values = sorted(row["on_hand_units"] / row["daily_demand_units"] for row in groups[resource, day])
+        values = sorted(
+            row["on_hand_units"] / row["daily_demand_units"] for row in groups[resource, day]
+        )
         for fraction, estimate in zip((0.1, 0.5, 0.9), quantiles):
-            low, high = math.floor((fraction - 0.01) * size), math.ceil((fraction + 0.01) * size) + 1
+            low = math.floor((fraction - 0.01) * size)
+            high = math.ceil((fraction + 0.01) * size) + 1
             assert values[max(low, 1) - 1] <= estimate <= values[min(high, size) - 1]
 
 
 def test_the_stored_calibration_scores_later_reports(spark, tmp_path):
-    outcomes = [(10.0, False), (20.0, True), (30.0, False), (30.0, False), (30.0, False), (50.0, True)]
+    outcomes = [(10.0, False), (20.0, True), *[(30.0, False)] * 3, (50.0, True)]
     calibration.calibrate(frame(spark, "risk_score double, ran_out boolean", outcomes), tmp_path)
     report = frame(spark, "risk_score double", [(0.0,), (20.0,), (40.0,), (100.0,)])
     scored = calibration.with_stockout_probability(report, Store(spark, tmp_path))
@@ -82,7 +100,9 @@ def test_stockout_examples_are_labelled_by_the_next_three_days(spark, data_dir):
     for rows in grouped(known_counts(data_dir), itemgetter("facility_id")).values():
         for row in rows:
             at = row["counted_at"]
-            later = [r["on_hand_units"] for r in rows if at < r["counted_at"] <= at + timedelta(days=3)]
+            later = [
+                r["on_hand_units"] for r in rows if at < r["counted_at"] <= at + timedelta(days=3)
+            ]
             if later and row["on_hand_units"] and at > cutoff:
                 expected.append((row["count_id"], row["facility_id"], at, 0 in later))
     assert_same_rows(models.stockout_model(spark, data_dir).drop("probability"), expected)
@@ -119,7 +139,10 @@ def test_the_demand_forecast_beats_the_plan_without_seeing_the_week(spark, sampl
     assert_same_rows(forecasts.select("count_id", "actual_units"), actual)
 
     quality = Store(spark, tmp_path / "real").notes["quality"]
-    errors = [(units / rows.actual_units - 1).abs().mean() for units in (rows.predicted_units, rows.planned_units)]
+    errors = [
+        (units / rows.actual_units - 1).abs().mean()
+        for units in (rows.predicted_units, rows.planned_units)
+    ]
     assert errors == pytest.approx([quality["relative_error"], quality["relative_error_of_plan"]])
     assert errors[0] < 0.7 * errors[1]
 
@@ -133,7 +156,8 @@ def test_the_demand_forecast_beats_the_plan_without_seeing_the_week(spark, sampl
 
 def test_suggested_severities_beat_the_commonest_rank(spark, sample_dir, tmp_path):
     cutoff, training, others = cutoff_of(sample_dir), Counter(), []
-    for alert_id, rows in grouped(stored_rows(sample_dir, "county_alerts"), itemgetter("alert_id")).items():
+    by_alert = grouped(stored_rows(sample_dir, "county_alerts"), itemgetter("alert_id"))
+    for alert_id, rows in by_alert.items():
         rank = max(row["severity_rank"] for row in rows)
         if rank and min(row["retrieved_at"] for row in rows) <= cutoff:
             training[rank] += 1
@@ -155,19 +179,24 @@ def test_models_without_anything_to_learn_from_fall_back_on_plain_answers(spark,
     history = History(facilities_of(spark, facility("D1")), counts, alerts, calendar(0))
     predictions = stockout.train_and_evaluate(history, tmp_path / "a").read(stockout.PREDICTIONS)
     forecasts = demand.train_and_evaluate(history, tmp_path / "b").read(demand.FORECASTS)
-    ranks = severity.train_and_evaluate(alerts, history.runs, tmp_path / "c").read(severity.SUGGESTIONS)
+    ranks = severity.train_and_evaluate(alerts, history.runs, tmp_path / "c")
     assert tuples(predictions.select("ran_out", "probability")) == [(True, 0.0)]
     assert tuples(forecasts.select("predicted_units")) == [(10.0,), (10.0,)]
-    assert tuples(ranks) == [("a1", 0, 1)]
+    assert tuples(ranks.read(severity.SUGGESTIONS)) == [("a1", 0, 1)]
 
 
 def test_hazard_clusters_are_tight_and_stored_with_their_means(spark, data_dir, tmp_path):
-    distinct = {itemgetter("county_fips", "event", "alert_id")(row) for row in stored_rows(data_dir, "county_alerts")}
+    distinct = {
+        itemgetter("county_fips", "event", "alert_id")(row)
+        for row in stored_rows(data_dir, "county_alerts")
+    }
     tallies, events = Counter(row[:2] for row in distinct), sorted({row[1] for row in distinct})
     result = models.county_hazard_clusters(spark, data_dir, tmp_path).toPandas()
     assert sorted(result.county_fips) == sorted({row[0] for row in distinct})
 
-    alerts = np.array([[tallies[county, event] for event in events] for county in result.county_fips])
+    alerts = np.array(
+        [[tallies[county, event] for event in events] for county in result.county_fips]
+    )
     profiles = alerts / alerts.sum(axis=1, keepdims=True)
     means = np.array([profiles[result.cluster_id == cluster].mean(axis=0) for cluster in range(6)])
     distances = ((profiles[:, None] - means) ** 2).sum(axis=2)
@@ -176,14 +205,18 @@ def test_hazard_clusters_are_tight_and_stored_with_their_means(spark, data_dir,
     assert result.squared_distance.to_numpy() == pytest.approx(own)
     assert (own <= distances.min(axis=1) + 1e-12).mean() >= 0.95
     assert own.sum() < 0.8 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
-    stored = dicts(Store(spark, tmp_path).read(hazard_clusters.MEAN_PROFILES).orderBy("cluster_id", "event"))
+    stored = dicts(
+        Store(spark, tmp_path).read(hazard_clusters.MEAN_PROFILES).orderBy("cluster_id", "event")
+    )
     assert [row["share"] for row in stored] == pytest.approx(means.flatten().tolist())
 
 
 @pytest.mark.parametrize("profiles", [1, 3, 6, 7])
 def test_there_are_as_many_clusters_as_distinct_profiles_up_to_six(spark, tmp_path, profiles):
     events = [0] * 200 + list(range(profiles))
-    rows = [alert("a1", 0, county=f"{n:05}", event=f"Event {event}") for n, event in enumerate(events)]
+    rows = [
+        alert("a1", 0, county=f"{n:05}", event=f"Event {event}") for n, event in enumerate(events)
+    ]
     store = hazard_clusters.cluster_counties(alerts_of(spark, *rows), tmp_path)
     clusters = {row["cluster_id"] for row in dicts(store.read(hazard_clusters.ASSIGNMENTS))}
     assert len(clusters) == min(profiles, 6) and clusters <= set(range(6))

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from stormstock.operators import risk
 from stormstock.operators.components import with_component
-from stormstock.operators.ordered import OrderedGroups, max_before, min_before, over_group, sum_before
+from stormstock.operators.ordered import (
+    OrderedGroups,
+    max_before,
+    min_before,
+    over_group,
+    sum_before,
+)
 from stormstock.operators.percentiles import exact_percentiles, with_percentiles
 from stormstock.operators.staging import measured
 from stormstock.session import SLICE_ROWS

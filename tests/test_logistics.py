@@ -18,18 +18,30 @@ from stormstock.sources.store import Store
 from stormstock.sources.tables import Tables
 from tests.support import plain_graphs
 from tests.support.frames import assert_same_rows, dicts, frame, stored_rows, tuples
-from tests.support.inputs import alert, alerts_of, calendar, count, counts_of, facilities_of, facility
+from tests.support.inputs import (
+    alert,
+    alerts_of,
+    calendar,
+    count,
+    counts_of,
+    facilities_of,
+    facility,
+)
 from tests.support.plain_rules import grouped
 
 
 def test_the_written_transfers_are_feasible_and_add_up_to_the_totals(spark, data_dir, tmp_path):
     totals, tables = optimal_transfer_plan(spark, data_dir, tmp_path), Tables(spark, data_dir)
-    neighbors = plain_graphs.adjacency(row.values() for row in stored_rows(data_dir, "county_borders"))
+    neighbors = plain_graphs.adjacency(
+        row.values() for row in stored_rows(data_dir, "county_borders")
+    )
     area_of = {row["county_fips"]: row["area"] for row in stored_rows(data_dir, "counties")}
     sent, received, moved, cost = Counter(), Counter(), Counter(), Counter()
     transfers = tuples(Store(spark, tmp_path).read(COUNTY_TRANSFERS))
     for area, resource, sender, receiver, units, crossings in transfers:
-        routes = plain_graphs.distances(neighbors, sender, lambda county: area_of.get(county) == area)
+        routes = plain_graphs.distances(
+            neighbors, sender, lambda county: area_of.get(county) == area
+        )
         assert units > 0 and crossings == routes[receiver]
         sent[sender, resource] += units
         received[receiver, resource] += units
@@ -47,16 +59,24 @@ def test_transfer_plans_on_random_maps_are_the_cheapest(spark):
     for area in map(str, range(150)):
         codes = [f"{area:0>3}{number:02}" for number in range(12)]
         links = {tuple(random.sample(codes, 2)) for _ in range(13)}
-        needs, offers = ({code: random.randint(1, 9) for code in random.sample(codes, 5)} for _ in "no")
+        needs = {code: random.randint(1, 9) for code in random.sample(codes, 5)}
+        offers = {code: random.randint(1, 9) for code in random.sample(codes, 5)}
         counties += [{"county_fips": code, "area": area} for code in codes]
         borders += links
-        balances += [(code, "water", needs.get(code, 0), offers.get(code, 0), area) for code in codes]
-        routes = {code: plain_graphs.distances(plain_graphs.adjacency(links), code) for code in offers}
+        balances += [
+            (code, "water", needs.get(code, 0), offers.get(code, 0), area) for code in codes
+        ]
+        routes = {
+            code: plain_graphs.distances(plain_graphs.adjacency(links), code) for code in offers
+        }
         costs = {(a, b): routes[a][b] for a in offers for b in needs if b in routes[a]}
         expected.append((area, *plain_graphs.cheapest_transport(offers, needs, costs)))
     columns = "county_fips string, resource_type string, need bigint, offer bigint, area string"
     balances = frame(spark, columns, balances)
-    geography = frame(spark, schemas.COUNTIES, counties), frame(spark, schemas.COUNTY_BORDERS, borders)
+    geography = (
+        frame(spark, schemas.COUNTIES, counties),
+        frame(spark, schemas.COUNTY_BORDERS, borders),
+    )
     totals = transport.plan_totals(balances, transport.cheapest_transfers(balances, *geography))
     assert_same_rows(totals.select("area", "moved_units", "unit_crossings"), expected)
 
@@ -80,10 +100,13 @@ def test_no_other_allocation_of_a_small_pool_is_better(spark):
     random, move_cost, rows = Random(2), 0.15, []
     for pool, member in itertools.product(range(40), range(3)):
         scenarios = [(random.randrange(8), chance) for chance in (0.1, 0.3, 0.6)]
-        rows.append((f"{pool}-{member}", "", "", str(pool), "water", random.randrange(6), scenarios))
+        rows.append(
+            (f"{pool}-{member}", "", "", str(pool), "water", random.randrange(6), scenarios)
+        )
     columns = (
-        "facility_id string, county_fips string, area string, pool_id string, resource_type string, "
-        "on_hand_units int, scenarios array<struct<demand: bigint, chance: double>>"
+        "facility_id string, county_fips string, area string, pool_id string, "
+        "resource_type string, on_hand_units int, "
+        "scenarios array<struct<demand: bigint, chance: double>>"
     )
     plan = prepositioning.allocate(spark.createDataFrame(rows, columns), move_cost)
     planned = dict(tuples(plan.select("facility_id", "planned_units")))
@@ -94,18 +117,26 @@ def test_no_other_allocation_of_a_small_pool_is_better(spark):
 
     for pool in grouped(rows, itemgetter(3)).values():
         total = sum(row[5] for row in pool)
-        splits = [split for split in itertools.product(range(total + 1), repeat=3) if sum(split) == total]
+        splits = [
+            split for split in itertools.product(range(total + 1), repeat=3) if sum(split) == total
+        ]
         least = min(sum(map(loss, pool, split)) for split in splits)
         assert sum(loss(row, planned[row[0]]) for row in pool) == pytest.approx(least)
 
 
 def test_a_stormy_county_expects_more_demand_than_a_calm_one(spark):
-    facilities = facilities_of(spark, facility("observed"), facility("stormy"), facility("calm", county="02002"))
-    counts = counts_of(spark, count(1, "observed", 1, 5, demand=10), count(2, "observed", 13, 5, demand=40))
+    facilities = facilities_of(
+        spark, facility("observed"), facility("stormy"), facility("calm", county="02002")
+    )
+    counts = counts_of(
+        spark, count(1, "observed", 1, 5, demand=10), count(2, "observed", 13, 5, demand=40)
+    )
     history = History(facilities, counts, alerts_of(spark, alert("a1", 12)), calendar(0, 12))
     chances = {}
     for row in dicts(prepositioning.with_demand_scenarios(history)):
         by_demand = grouped(row["scenarios"], itemgetter("demand"))
-        chances[row["facility_id"]] = {units: sum(s["chance"] for s in same) for units, same in by_demand.items()}
+        chances[row["facility_id"]] = {
+            units: sum(s["chance"] for s in same) for units, same in by_demand.items()
+        }
     assert chances["calm"] == pytest.approx({30: 1})
     assert chances["stormy"] == chances["observed"] == pytest.approx({30: 0.5, 120: 0.5})

@@ -38,7 +38,8 @@ def register_of(spark, *facilities):
 
 
 def test_the_view_follows_rebuilds_and_a_repeated_id_changes_nothing(spark, tmp_path):
-    alerts, facilities = alerts_of(spark, alert("a1", 0)), facilities_of(spark, facility("D' OR 1=1"))
+    alerts = alerts_of(spark, alert("a1", 0))
+    facilities = facilities_of(spark, facility("D' OR 1=1"))
     curated = national.CuratedTables(spark, tmp_path)
     curated.rebuild(alerts, facilities, calendar(0))
     view = curated.publish_view()
@@ -56,7 +57,9 @@ def test_the_view_follows_rebuilds_and_a_repeated_id_changes_nothing(spark, tmp_
 
 def test_another_tool_reads_the_export_in_order_and_without_loss(spark, tmp_path, tight_limits):
     names = ["", " padded ", 'a "b", c', "line\nbreak", "cr\r\nlf", "lone\rcr", "back\\", "#", "é"]
-    facilities = facilities_of(spark, *[facility(f"ST-{n}", n % 7, name=names[n % 9]) for n in range(90)])
+    facilities = facilities_of(
+        spark, *[facility(f"ST-{n}", n % 7, name=names[n % 9]) for n in range(90)]
+    )
     scored = risk.facility_risk(facilities, alerts_of(spark))
     national.export_report(scored.limit(5), tmp_path)
     export = national.export_report(scored, tmp_path)
@@ -73,12 +76,17 @@ def test_another_tool_reads_the_export_in_order_and_without_loss(spark, tmp_path
 
 
 def test_every_register_record_ends_in_the_report_or_the_quarantine(spark, tmp_path):
-    snapshots = snapshots_of(spark, snapshot(1, 1, 0, document(feature(), None)), snapshot(2, 2, 0, ""))
+    snapshots = snapshots_of(
+        spark, snapshot(1, 1, 0, document(feature(), None)), snapshot(2, 2, 0, "")
+    )
     records = register_of(spark, facility("D1", demand=0), facility("D1"), facility("D1"))
     for _ in range(2):
-        export = national.build_with_quarantine(snapshots, records, tmp_path / "tables", tmp_path / "out")
+        export = national.build_with_quarantine(
+            snapshots, records, tmp_path / "tables", tmp_path / "out"
+        )
     tables = Store(spark, tmp_path / "tables")
-    assert tuples(export.read(national.REPORT).select("facility_id", "risk_score")) == [("D1", 60.0)]
+    report = export.read(national.REPORT)
+    assert tuples(report.select("facility_id", "risk_score")) == [("D1", 60.0)]
     assert_same_rows(
         tables.read(register.REFUSED_RECORDS).select("row_id", "error_code"),
         [(0, "non_positive_demand"), (2, "duplicate_facility_id")],
@@ -90,10 +98,14 @@ def test_every_register_record_ends_in_the_report_or_the_quarantine(spark, tmp_p
 
 
 @pytest.mark.parametrize("quoted_line_breaks", [True, False])
-def test_a_register_is_read_by_header_name_and_numbered_by_position(spark, tmp_path, quoted_line_breaks):
+def test_a_register_is_read_by_header_name_and_numbered_by_position(
+    spark, tmp_path, quoted_line_breaks
+):
     header = ",".join(["no.", *reversed(schemas.FACILITY_COLUMNS)])
     (tmp_path / "b.csv").write_text(f"{header}\n9,4,10,30,water,01001,Later,D1\n9,4\n")
-    (tmp_path / "a.csv").write_bytes(f'\ufeff{header}\r\n9,4,10,20,water,01001," A, ""B""",D1\r\n'.encode())
+    (tmp_path / "a.csv").write_bytes(
+        f'\ufeff{header}\r\n9,4,10,20,water,01001," A, ""B""",D1\r\n'.encode()
+    )
     records = raw_files.read_register(spark, tmp_path, quoted_line_breaks)
     store = register.load(records, tmp_path / "out")
     assert tuples(store.read(register.LOADED_FACILITIES)) == [(1, *facility("D1", name=' A, "B"'))]
@@ -164,7 +176,9 @@ def test_late_and_repeated_counts_never_undo_newer_ones(spark, tmp_path):
         inventory.merge_counts(counts_of(spark, *counts), facilities, tmp_path, days_per_batch=1)
     counts.append(count(1, "D2", 0, 11))
     inventory.merge_counts(counts_of(spark, *counts), facilities, tmp_path, days_per_batch=1)
-    store = inventory.merge_counts(counts_of(spark, *counts), facilities, tmp_path, days_per_batch=99)
+    store = inventory.merge_counts(
+        counts_of(spark, *counts), facilities, tmp_path, days_per_batch=99
+    )
     assert_same_rows(
         store.read(inventory.INVENTORY).select("facility_id", "on_hand_units", "count_id"),
         [("D1", 50, 5), ("D2", 11, 1), ("D3", 20, None)],

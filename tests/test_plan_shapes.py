@@ -15,7 +15,9 @@ QUERIES = named_queries()
 
 
 @pytest.mark.parametrize("name", ["alert_features", "alert_validity_times", "alert_violations"])
-def test_validation_parses_each_document_once_in_the_jvm_and_shuffles_nothing(spark, awkward_dir, name):
+def test_validation_parses_each_document_once_in_the_jvm_and_shuffles_nothing(
+    spark, awkward_dir, name
+):
     with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
         plan = physical_plan(QUERIES[name](spark, awkward_dir))
     assert plan.count("parseJson") == 1
@@ -23,14 +25,17 @@ def test_validation_parses_each_document_once_in_the_jvm_and_shuffles_nothing(sp
 
 
 def test_the_run_time_reaches_the_scan_and_texts_are_not_read_for_ranks(spark, awkward_dir):
-    plan = physical_plan(weather.county_ranks(Tables(spark, awkward_dir).active_alerts()), "formatted")
+    plan = physical_plan(
+        weather.county_ranks(Tables(spark, awkward_dir).active_alerts()), "formatted"
+    )
     assert re.search(r"PushedFilters: .*EqualTo\(retrieved_at", plan)
     assert not re.search(r"ReadSchema: .*(alert_id|event|area_description)", plan)
 
 
 def test_the_latest_snapshot_is_chosen_without_reading_any_content(spark, awkward_dir):
     names = snapshots.latest_names(Tables(spark, awkward_dir)["snapshot_files"])
-    assert "ReadSchema: struct<office_id:bigint,file_name:string>" in physical_plan(names, "formatted")
+    plan = physical_plan(names, "formatted")
+    assert "ReadSchema: struct<office_id:bigint,file_name:string>" in plan
 
 
 def test_the_top_of_each_area_is_cut_before_the_shuffle(spark, awkward_dir):

@@ -61,7 +61,9 @@ def test_repeated_rows_count_once_and_a_calm_county_says_none(spark):
 
 
 def test_the_report_is_ordered_by_score_then_id(spark, data_dir):
-    order = [(-row["risk_score"], row["facility_id"]) for row in dicts(ranked_report(spark, data_dir))]
+    order = [
+        (-row["risk_score"], row["facility_id"]) for row in dicts(ranked_report(spark, data_dir))
+    ]
     assert order == sorted(order)
 
 
@@ -81,6 +83,10 @@ def test_band_probabilities_equal_a_count_over_a_fine_grid_of_errors(spark, data
 
         worst, best = bands(np.array([0.9 / 1.25, 1.1 / 0.75]))
         assert band == row["risk_band"]
-        assert chances == pytest.approx(np.bincount(bands(factors).flat, minlength=3) / 300**2, abs=0.002)
-        assert all(chance == 0 for index, chance in enumerate(chances) if not best <= index <= worst)
+        assert chances == pytest.approx(
+            np.bincount(bands(factors).flat, minlength=3) / 300**2, abs=0.002
+        )
+        assert all(
+            chance == 0 for index, chance in enumerate(chances) if not best <= index <= worst
+        )
         assert min(chances) >= 0 and sum(chances) == pytest.approx(1)

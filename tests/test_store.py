@@ -50,7 +50,9 @@ def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_version(st
 
 def test_a_failed_write_publishes_none_of_the_commit(store, rows):
     store.commit(PLAIN.replace(rows(("a", 1))), step=1)
-    failing = store.spark.range(1).select(F.raise_error("no room").alias("key"), F.lit(1).alias("value"))
+    failing = store.spark.range(1).select(
+        F.raise_error("no room").alias("key"), F.lit(1).alias("value")
+    )
     with pytest.raises(Exception, match="no room"):
         store.commit(PLAIN.replace(rows(("b", 2))), BY_KEY.append(failing), step=2)
     reopened = Store(store.spark, store.path)
@@ -73,7 +75,9 @@ def test_partitions_are_read_and_replaced_on_their_own_even_by_nothing(store, ro
     assert len(store.read(BY_KEY, {"c", "z"}).inputFiles()) == 1
 
 
-def test_appends_to_a_table_with_a_merge_rule_are_upserts_and_get_compacted(store, rows, monkeypatch):
+def test_appends_to_a_table_with_a_merge_rule_are_upserts_and_get_compacted(
+    store, rows, monkeypatch
+):
     monkeypatch.setattr(store_module, "_MAX_PIECES", 3)
     store.commit(GREATEST.append(rows(("a", 5), ("a", 4))))
     store.commit(GREATEST.append(rows(("a", 1), ("b", 1))))

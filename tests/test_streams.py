@@ -115,7 +115,9 @@ def test_only_a_newer_sound_snapshot_replaces_the_current_report(spark, tmp_path
     assert current() == [(4, 30.0)]
     store = Store(spark, out)
     assert_same_rows(store.read(snapshots.SNAPSHOT_REPORTS).select("file_id"), [(1,), (2,), (4,)])
-    assert_same_rows(store.read(snapshots.REFUSED_SNAPSHOTS).select("error_code"), [("invalid_json",)])
+    assert_same_rows(
+        store.read(snapshots.REFUSED_SNAPSHOTS).select("error_code"), [("invalid_json",)]
+    )
 
 
 def test_a_late_row_corrects_a_notice_without_issuing_another(spark, tmp_path, out):
@@ -148,7 +150,10 @@ def test_a_late_row_recounts_its_own_windows_only(spark, tmp_path, out):
 
 def test_an_older_count_never_replaces_a_newer_score(spark, tmp_path, out):
     feed = Feed(spark, tmp_path, "stock_counts")
-    static = facilities_of(spark, *map(facility, ["D1", "D2", "D3"])), alerts_of(spark, alert("a1", 0))
+    static = (
+        facilities_of(spark, *map(facility, ["D1", "D2", "D3"])),
+        alerts_of(spark, alert("a1", 0)),
+    )
     feed.land(count(1, "D1", 10, 0), count(2, "unknown", 10, 0))
     run(lambda: counts.rescore_facilities(feed.stream, *static, out))
     feed.land(count(3, "D1", 5, 99), count(4, "D2", 5, 99), count(5, "D3", 5, -1))
@@ -185,6 +190,9 @@ def test_replays_take_several_batches_and_can_be_repeated(spark, awkward_dir, tm
     rows = Tables(spark, awkward_dir)["alert_responses"]
     rows.repartition(6).write.parquet(in_files.path("alert_responses"))
     expected = tuples(feed_outages_stream(spark, awkward_dir, tmp_path / "cut"))
-    for data_dir, folder in [(awkward_dir, tmp_path / "cut"), (in_files.folder, tmp_path / "in place")]:
+    for data_dir, folder in [
+        (awkward_dir, tmp_path / "cut"),
+        (in_files.folder, tmp_path / "in place"),
+    ]:
         assert_same_rows(feed_outages_stream(spark, data_dir, folder), expected)
         assert Store(spark, folder).notes["batch_id"] == 2
