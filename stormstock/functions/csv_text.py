@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 # Every repetition is possessive: matching takes linear time and no stack, however long a cell.
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_BODY}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"(?:\A\ufeff)?+({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 
 
 def split_records(text: Column) -> Column:
     """The records of a file, empty lines included. One leading byte-order mark is dropped."""
-    record = rf"(?:\A\ufeff)?+({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
-    return F.regexp_extract_all(text, F.lit(record), 1)
+    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+
+
+def header_names(text: Column) -> Column:
+    """The cells of a file's first record."""
+    return split_cells(F.regexp_extract(text, _RECORD, 1))
 
 
 def split_cells(record: Column) -> Column:

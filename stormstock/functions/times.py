@@ -20,6 +20,8 @@ _EXTENDED_FORM = (
     "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction}${offsetHours}:${offsetMinutes}"
 )
 _OMITTED_FIELD = r"(?<=[:.])(?!\d)"
+# The form that nearly all times have. It can be cast as it is.
+_USUAL_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)\z"
 
 
 def parse_instant(text: Column) -> Column:
@@ -31,7 +33,8 @@ def parse_instant(text: Column) -> Column:
     numeric = F.regexp_replace(text, r"Z\z", "+00")
     extended = F.regexp_replace(numeric, _INSTANT, _EXTENDED_FORM)
     complete = F.regexp_replace(extended, _OMITTED_FIELD, "00")
-    return F.when(numeric.rlike(_INSTANT), complete.try_cast("timestamp"))
+    spelled_out = F.when(text.rlike(_USUAL_INSTANT), text).when(numeric.rlike(_INSTANT), complete)
+    return spelled_out.try_cast("timestamp")
 
 
 def lacks_only_offset(text: Column) -> Column:

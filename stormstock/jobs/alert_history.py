@@ -7,20 +7,18 @@ only rewrites the open ones: its cost follows the new runs, not the length of th
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stormstock.errors import InvalidInput
 from stormstock.operators.alert_changes import extend_versions
 from stormstock.operators.runs import RunCalendar
-from stormstock.operators.staging import checkpointed
 from stormstock.sources.store import Store, Table
 
-_VERSION = (
+VERSIONS = Table(
+    "versions",
     "alert_id string, county_fips string, valid_from timestamp, valid_to timestamp, "
-    "severity_rank int, effective_at timestamp, expires_at timestamp"
+    "severity_rank int, effective_at timestamp, expires_at timestamp",
+    partition="if(valid_to IS NULL, 'open', 'closed')",
 )
-OPEN_VERSIONS = Table("open_versions", _VERSION)
-CLOSED_VERSIONS = Table("closed_versions", _VERSION)
 
 
 def merge_runs(alerts: DataFrame, runs: RunCalendar, folder: str, runs_per_load: int = 14) -> Store:
@@ -36,17 +34,12 @@ def merge_runs(alerts: DataFrame, runs: RunCalendar, folder: str, runs_per_load:
     if loaded and pending.micros and pending.micros[0] < loaded[-1]:
         raise InvalidInput("A new run is older than the history; rebuild it in a new folder.")
     for increment in pending.increments(runs_per_load):
-        extended = checkpointed(extend_versions(history.read(OPEN_VERSIONS), alerts, increment))
-        is_open = F.col("valid_to").isNull()
+        extended = extend_versions(history.read(VERSIONS, {"open"}), alerts, increment)
         loaded = [*loaded, *increment.micros]
-        history.commit(
-            OPEN_VERSIONS.replace(extended.where(is_open)),
-            CLOSED_VERSIONS.append(extended.where(~is_open)),
-            loaded_runs=loaded,
-        )
+        history.commit(VERSIONS.replace_partitions(extended, {"open"}), loaded_runs=loaded)
     return history
 
 
 def versions(history: Store) -> DataFrame:
     """Every version. ``valid_to`` is the run that ended it, and null while it lasts."""
-    return history.read(CLOSED_VERSIONS).union(history.read(OPEN_VERSIONS))
+    return history.read(VERSIONS)

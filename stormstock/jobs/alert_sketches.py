@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormstock.operators.geography import with_area
-from stormstock.operators.staging import checkpointed
+from stormstock.scale.staging import checkpointed
 from stormstock.sources.store import Store, Table
 
 # HyperLogLog with 2^14 registers: at most about 8 KB a sketch, and a standard error under 1%.

@@ -7,12 +7,14 @@ therefore rewrites no documents, and reading the archive doesn't shuffle them.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormstock.functions.times import snapshot_name
 from stormstock.operators.responses import judge_responses
-from stormstock.operators.staging import checkpointed
+from stormstock.scale.staging import checkpointed_with
 from stormstock.sources.store import Store, Table, Write
 
 _NAME = ["office_id", "file_name"]
@@ -33,7 +35,7 @@ REFUSED_RESPONSES = Table(
 )
 
 
-def documents(archive: Store, days: set[str] | None = None) -> DataFrame:
+def documents(archive: Store, days: Collection[str] | None = None) -> DataFrame:
     """The archive's current documents, one per office and name. Also a table of snapshots."""
     stored, replaced = archive.read(DOCUMENTS, days), archive.read(REPLACED)
     same_version = [stored[name].eqNullSafe(replaced[name]) for name in replaced.columns]
@@ -53,18 +55,20 @@ def ingest_writes(responses: DataFrame, archive: Store) -> list[Write]:
     For each office and name the latest request wins, then the greatest id, be it in the batch
     or already stored. Order, repeats and reruns therefore change nothing.
     """
-    judged = checkpointed(judge_responses(responses))
+    is_accepted = F.col("refusal").isNull()
+    name = F.when(is_accepted, snapshot_name(F.col("requested_at")))
+    judged, days = checkpointed_with(
+        judge_responses(responses).withColumn("file_name", name), DOCUMENTS.partition_labels()
+    )
     recency = F.struct("requested_at", "response_id")
     latest_first = Window.partitionBy(*_NAME).orderBy(F.desc("requested_at"), F.desc("response_id"))
     # Spark applies a filter on the row number before the shuffle too, so copies don't pile up.
     candidates = (
-        judged.where(F.col("refusal").isNull())
-        .withColumns({"file_name": snapshot_name(F.col("requested_at")), "content": F.col("body")})
+        judged.where(is_accepted)
+        .withColumnRenamed("body", "content")
         .withColumn("place", F.row_number().over(latest_first))
     )
-    incumbents = documents(archive, DOCUMENTS.partitions_of(candidates)).select(
-        *_NAME, recency.alias("incumbent")
-    )
+    incumbents = documents(archive, days).select(*_NAME, recency.alias("incumbent"))
     incumbent = F.col("incumbent")
     winners = (
         candidates.where(F.col("place") == 1)
@@ -76,7 +80,7 @@ def ingest_writes(responses: DataFrame, archive: Store) -> list[Write]:
         REPLACED.append(
             winners.where(incumbent.isNotNull()).select(*_NAME, "incumbent.response_id")
         ),
-        REFUSED_RESPONSES.append(judged.where(F.col("refusal").isNotNull())),
+        REFUSED_RESPONSES.upsert(judged.where(~is_accepted)),
     ]
 
 

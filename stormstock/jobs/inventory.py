@@ -30,7 +30,7 @@ def merge_batch(counts: DataFrame, facilities: DataFrame, inventory: Store, **no
     updated = stock.with_facility(stock.newest_valid_counts(counts), facilities)
     inventory.commit(
         INVENTORY.append(updated),
-        REFUSED_COUNTS.append(stock.refused_counts(counts, facilities)),
+        REFUSED_COUNTS.upsert(stock.refused_counts(counts, facilities)),
         **notes,
     )
 

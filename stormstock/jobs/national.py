@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormstock import schemas
-from stormstock.jobs.normalize import FILE_IDENTITY, REFUSED_ALERTS, checked_once
+from stormstock.jobs.normalize import REFUSED_ALERTS, checked_once
 from stormstock.jobs.register import REFUSED_RECORDS
 from stormstock.operators import alert_rules, facility_rules, risk, weather
 from stormstock.operators.runs import RunCalendar
-from stormstock.operators.snapshots import latest_snapshots
+from stormstock.operators.snapshots import FILE_IDENTITY, latest_snapshots
+from stormstock.scale.tasks import side_by_side
 from stormstock.sources.csv_files import with_file_position
 from stormstock.sources.raw_files import require_facility_columns
 from stormstock.sources.store import Store, Table
@@ -110,8 +111,11 @@ def build_with_quarantine(
     """
     require_facility_columns(register)
     tables = Store(snapshots.sparkSession, table_folder)
-    checked = checked_once(latest_snapshots(snapshots))
-    records = facility_rules.sort_register(register)
+    checked, records = side_by_side(
+        tables.spark,
+        lambda: checked_once(latest_snapshots(snapshots)),
+        lambda: facility_rules.sort_register(register),
+    )
     tables.commit(
         ALERTS.replace(alert_rules.alert_records(checked)),
         FACILITIES.replace(records.loaded),

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 
 from stormstock import schemas
 from stormstock.operators import alert_rules
-from stormstock.operators.staging import checkpointed
+from stormstock.operators.snapshots import FILE_IDENTITY
+from stormstock.scale.staging import checkpointed
 from stormstock.sources.store import Store, Table
 
-FILE_IDENTITY = ["file_id", "office_id", "file_name"]
-
 ALERT_RECORDS = Table(
     "alert_records", f"file_id bigint, feature_index int, code_index int, {schemas.COUNTY_ALERTS}"
 )

@@ -15,7 +15,8 @@ from stormstock import schemas
 from stormstock.jobs import archive
 from stormstock.operators import alert_rules, facility_files, risk, weather
 from stormstock.operators.snapshots import latest_snapshots
-from stormstock.operators.staging import broadcast_if_small, checkpointed
+from stormstock.scale.staging import broadcast_if_small, checkpointed
+from stormstock.scale.tasks import side_by_side
 from stormstock.sources.store import Store, Table
 
 BUILT = "built"
@@ -56,35 +57,42 @@ def validate(snapshots: DataFrame, facility_csvs: DataFrame) -> Validation:
 
     The outcome is ``built``, with the counts that a build would store, or the first error.
     """
-    latest = latest_snapshots(snapshots).select("office_id", "file_name", "content")
-    checked = checkpointed(alert_rules.check_snapshots(latest))
-    files = facility_files.check_files(facility_csvs)
-
+    checked, files = side_by_side(
+        snapshots.sparkSession,
+        lambda: _check_latest(snapshots),
+        lambda: facility_files.check_files(facility_csvs),
+    )
     snapshot_verdicts = alert_rules.file_verdicts(checked, ["office_id", "file_name"])
-    offices = snapshots.select("office_id").union(facility_csvs.select("office_id")).distinct()
     snapshot, file = F.col("snapshot"), F.col("file")
     outcome = F.coalesce(
         F.when(snapshot.isNull(), "no_snapshot"),
         snapshot.error_code,
         F.when(file.isNull(), "no_facility_file"),
-        file.error_code,
+        file.file_error,
         F.lit(BUILT),
     )
     outcomes = (
-        offices.join(_as_struct(snapshot_verdicts, "snapshot"), "office_id", "left")
-        .join(_as_struct(files.verdicts, "file"), "office_id", "left")
+        snapshots.select("office_id")
+        .distinct()
+        .join(_as_struct(snapshot_verdicts, "snapshot"), "office_id", "left")
+        .join(_as_struct(files.verdicts, "file"), "office_id", "full")
         .select(
             "office_id",
             snapshot.file_name.alias("file_name"),
             outcome.alias("outcome"),
             F.when(outcome == BUILT, snapshot.retrieved_at).alias("as_of"),
             F.when(outcome == BUILT, snapshot.record_count).alias("alert_rows"),
-            F.when(outcome == BUILT, file.record_count).alias("facility_count"),
+            F.when(outcome == BUILT, file.facility_count).alias("facility_count"),
         )
     )
     return Validation(outcomes, alert_rules.alert_records(checked, ["office_id"]), files.facilities)
 
 
+def _check_latest(snapshots: DataFrame) -> DataFrame:
+    latest = latest_snapshots(snapshots).select("office_id", "file_name", "content")
+    return checkpointed(alert_rules.check_snapshots(latest))
+
+
 def _as_struct(verdicts: DataFrame, name: str) -> DataFrame:
     return verdicts.select("office_id", F.struct(*verdicts.columns).alias(name))
 

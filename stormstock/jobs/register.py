@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stormstock import schemas
 from stormstock.operators import facility_files, facility_rules
-from stormstock.operators.staging import checkpointed
+from stormstock.scale.staging import checkpointed
 from stormstock.sources.raw_files import require_facility_columns
 from stormstock.sources.store import Store, Table
 

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormstock import schemas
 from stormstock.functions.times import snapshot_time
-from stormstock.jobs.normalize import FILE_IDENTITY, checked_once
-from stormstock.operators import alert_rules, risk, weather
-from stormstock.operators.facility_files import CheckedFacilityFiles, check_files
-from stormstock.operators.staging import broadcast_if_small, checkpointed
-from stormstock.session import SLICE_ROWS
+from stormstock.operators.facility_files import check_files
+from stormstock.operators.snapshot_risk import score_snapshots
+from stormstock.scale.staging import broadcast_if_small
 from stormstock.sources.store import Store, Table
 
 SNAPSHOT_REPORTS = Table(
@@ -24,63 +20,7 @@ SNAPSHOT_REPORTS = Table(
 REFUSED_SNAPSHOTS = Table(
     "refused_snapshots", "file_id bigint, office_id bigint, file_name string, error_code string"
 )
-
-
-@dataclass(frozen=True)
-class Replay:
-    """The snapshots that were built, those refused with their first error, and the reports."""
-
-    built: DataFrame
-    refused: DataFrame
-    reports: DataFrame
-
-
-def score_snapshots(snapshots: DataFrame, files: CheckedFacilityFiles) -> Replay:
-    """Build each ``.json`` snapshot alone, with its office's facilities."""
-    checked = checked_once(snapshots)
-    offices = files.verdicts.select(
-        "office_id",
-        F.col("record_count").alias("facility_count"),
-        F.col("error_code").alias("file_error"),
-    )
-    no_file = F.when(F.col("facility_count").isNull(), "no_facility_file")
-    verdicts = checkpointed(
-        alert_rules.file_verdicts(checked, FILE_IDENTITY)
-        .join(offices, "office_id", "left")
-        .select(
-            *FILE_IDENTITY,
-            "facility_count",
-            F.col("retrieved_at").alias("as_of"),
-            F.coalesce("error_code", "file_error", no_file).alias("error_code"),
-        )
-    )
-    built = verdicts.where(F.col("error_code").isNull())
-    active = weather.active_when_retrieved(alert_rules.alert_records(checked))
-    reports = risk.facility_risk(_facilities_of(built, files.facilities), active, ["file_id"])
-    return Replay(built, verdicts.where(F.col("error_code").isNotNull()), reports)
-
-
-def _facilities_of(snapshots: DataFrame, facilities: DataFrame) -> DataFrame:
-    """One row per snapshot and facility of its office.
-
-    An office with many of both yields far more rows than it brings into the join, which
-    adaptive execution can't foresee. Such an office's snapshots are salted by the size of the
-    result, and its facilities are repeated once per salt.
-    """
-    slice_rows = SLICE_ROWS.of(snapshots.sparkSession)
-    salts = broadcast_if_small(
-        snapshots.groupBy("office_id").agg(
-            (F.floor(F.sum("facility_count") / slice_rows) + 1).alias("salts")
-        )
-    )
-    salted = snapshots.join(salts, "office_id").select(
-        "office_id", "file_id", "as_of", F.pmod(F.xxhash64("file_id"), "salts").alias("salt")
-    )
-    repeated = facilities.join(salts, "office_id").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-    )
-    # Broadcasting the snapshots would leave a large office's work with one task again.
-    return salted.hint("merge").join(repeated, ["office_id", "salt"]).drop("salt", "salts")
+REFUSED_FACILITY_FILES = Table("refused_facility_files", "office_id bigint, file_error string")
 
 
 def replay(
@@ -88,24 +28,36 @@ def replay(
 ) -> Store:
     """Write the reports of one chosen snapshot, or of all, in place of those snapshots' old rows.
 
-    Only the days of the replayed snapshots are rewritten.
+    Only the days of the replayed snapshots are rewritten. Refused snapshots and facility files
+    are recorded with their first error.
     """
     if file_id is not None:
         snapshots = snapshots.where(F.col("file_id") == file_id)
         office = broadcast_if_small(snapshots.select("office_id"))
         facility_csvs = facility_csvs.join(office, "office_id", "left_semi")
     store = Store(snapshots.sparkSession, folder)
-    result = score_snapshots(snapshots, check_files(facility_csvs))
-    replayed = snapshots.select("file_id", snapshot_time(F.col("file_name")).alias("as_of"))
-    days = SNAPSHOT_REPORTS.partitions_of(replayed)
-
-    def beside_others(rows: DataFrame, stored: DataFrame) -> DataFrame:
-        others = stored.join(replayed, "file_id", "left_anti")
-        return rows.select(stored.columns).unionByName(others)
+    files = check_files(facility_csvs)
+    scored = score_snapshots(snapshots, files)
+    replayed = snapshots.select("file_id")
+    days = SNAPSHOT_REPORTS.partitions_of(
+        snapshots.select(snapshot_time(F.col("file_name")).alias("as_of"))
+    )
 
-    reports = beside_others(result.reports, store.read(SNAPSHOT_REPORTS, days))
-    refused = beside_others(result.refused, store.read(REFUSED_SNAPSHOTS))
+    reports = _in_place_of(replayed, scored.reports, store.read(SNAPSHOT_REPORTS, days))
+    refused_snapshots = _in_place_of(replayed, scored.refused, store.read(REFUSED_SNAPSHOTS))
+    refused_files = _in_place_of(
+        files.verdicts.select("office_id"),
+        files.verdicts.where(F.col("file_error").isNotNull()),
+        store.read(REFUSED_FACILITY_FILES),
+    )
     store.commit(
-        SNAPSHOT_REPORTS.replace_partitions(reports, days), REFUSED_SNAPSHOTS.replace(refused)
+        SNAPSHOT_REPORTS.replace_partitions(reports, days),
+        REFUSED_SNAPSHOTS.replace(refused_snapshots),
+        REFUSED_FACILITY_FILES.replace(refused_files),
     )
     return store
+
+
+def _in_place_of(keys: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows, with those that have one of the keys giving way to the new rows."""
+    return rows.select(stored.columns).unionByName(stored.join(keys, keys.columns, "left_anti"))

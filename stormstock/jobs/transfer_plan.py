@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stormstock.operators import transport
-from stormstock.operators.staging import checkpointed
+from stormstock.scale.staging import checkpointed
 from stormstock.sources.store import Store, Table
 
 COUNTY_TRANSFERS = Table("county_transfers", transport.COUNTY_TRANSFERS)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormstock.functions.scoring import TOP_SCORE
-from stormstock.operators.staging import measured
+from stormstock.scale.staging import measured
 from stormstock.sources.store import Store, Table
 
 # One row for every score from 0.0 to 100.0. Scores without cases are interpolated.

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from stormstock.models.holdout import cutoff
 from stormstock.operators.consumption import counts_under_weather
-from stormstock.operators.staging import broadcast_if_small, checkpointed
 from stormstock.operators.stock import History
+from stormstock.scale.staging import broadcast_if_small, checkpointed
 from stormstock.schemas import column_names
 from stormstock.sources.store import Store, Table
 

@@ -8,8 +8,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormstock.operators.ordered import OrderedGroups, sum_before
-from stormstock.operators.staging import checkpointed, measured
+from stormstock.scale.ordered import OrderedGroups, sum_before
+from stormstock.scale.staging import checkpointed, measured
 from stormstock.sources.store import Store, Table
 
 ASSIGNMENTS = Table(

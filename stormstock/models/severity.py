@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stormstock.models.holdout import cutoff
 from stormstock.operators.runs import RunCalendar
-from stormstock.operators.staging import checkpointed
+from stormstock.scale.staging import checkpointed
 from stormstock.sources.store import Store, Table
 
 SUGGESTIONS = Table("suggestions", "alert_id string, known_rank int, predicted_rank int")

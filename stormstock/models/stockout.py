@@ -15,9 +15,9 @@ from stormstock.functions.times import plus_hours
 from stormstock.models.holdout import cutoff
 from stormstock.operators.backtest import HORIZON_HOURS
 from stormstock.operators.consumption import counts_under_weather
-from stormstock.operators.ordered import OrderedGroups, min_before
-from stormstock.operators.staging import checkpointed
 from stormstock.operators.stock import History
+from stormstock.scale.ordered import OrderedGroups, min_before
+from stormstock.scale.staging import checkpointed
 from stormstock.sources.store import Store, Table
 
 PREDICTIONS = Table(

@@ -12,9 +12,9 @@ from stormstock.functions.times import (
     hours_between,
     micros_between,
 )
-from stormstock.operators.ordered import OrderedGroups, max_before, over_group
-from stormstock.operators.percentiles import exact_percentiles
-from stormstock.operators.staging import broadcast_if_small, checkpointed
+from stormstock.scale.ordered import OrderedGroups, max_before, over_group
+from stormstock.scale.percentiles import exact_percentiles
+from stormstock.scale.staging import broadcast_if_small, checkpointed
 
 
 def final_periods(alerts: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from stormstock.functions.scoring import severity_rank
 from stormstock.functions.text import county_of_same_code, stripped
 from stormstock.functions.times import lacks_only_offset, parse_instant
 from stormstock.operators.snapshots import is_json_file, unnest
-from stormstock.operators.staging import computed_once
+from stormstock.scale.staging import computed_once
 from stormstock.schemas import ALERT_COLUMNS
 
 # An alert's six texts, in the order in which they are checked: column name and JSON key.
@@ -50,11 +50,13 @@ def _property(key: str) -> Column:
 
 def _text(key: str) -> Column:
     """One of the six texts, stripped; null if it isn't valid."""
-    value = _property(key)
+    text = string_value(_property(key))
     if key == "id":
-        value = F.when(is_empty(F.col("feature.id")), value).otherwise(F.col("feature.id"))
-    text = stripped(string_value(value))
-    return F.when(value.isNull(), "Unknown").otherwise(text) if key in _OPTIONAL_KEYS else text
+        own = F.col("feature.id")
+        text = F.coalesce(F.nullif(string_value(own), F.lit("")), F.when(is_empty(own), text))
+    if key in _OPTIONAL_KEYS:
+        text = F.when(_property(key).isNull(), "Unknown").otherwise(text)
+    return stripped(text)
 
 
 def _with_texts(
@@ -93,8 +95,8 @@ def readable_features(
     Further keys of the feature and of its properties can be asked for. They are found as
     variants in the struct ``feature``.
     """
-    entries = computed_once(_with_texts(snapshots, feature_keys, property_keys))
-    return entries.dropna(subset=list(TEXT_KEYS))
+    entries = _with_texts(snapshots, feature_keys, property_keys)
+    return computed_once(entries, *TEXT_KEYS).dropna(subset=list(TEXT_KEYS))
 
 
 def alert_features(snapshots: DataFrame) -> DataFrame:
@@ -117,12 +119,9 @@ def validity_times(snapshots: DataFrame) -> DataFrame:
 
 
 def _first_feature_error() -> Column:
-    def code_error(code: Column) -> Column:
-        return F.when(code.isNull(), "same_not_string").when(
-            county_of_same_code(code).isNull(), "unsupported_same_code"
-        )
-
-    code_errors = F.transform("same_codes", code_error)
+    first_bad_code = F.array_position(F.transform("counties", F.isnull), True).cast("int")
+    is_string = F.get("same_codes", first_bad_code - 1).isNotNull()
+    code_error = F.when(is_string, "unsupported_same_code").otherwise("same_not_string")
     has_other_than_list = F.col("same_codes").isNull() & ~is_empty(_property("geocode")["SAME"])
     return F.coalesce(
         F.when(F.col("feature").isNull(), "feature_not_object"),
@@ -130,9 +129,9 @@ def _first_feature_error() -> Column:
         *[F.when(F.col(name).isNull(), f"invalid_text:{key}") for name, key in TEXT_KEYS.items()],
         F.when(has_other_than_list, "same_not_list"),
         # Times matter from the first record on, so they rank between the first and second code.
-        F.get(code_errors, 0),
+        F.when(first_bad_code == 1, code_error),
         F.when(F.array_size("same_codes") > 0, F.col("time_error")),
-        F.get(F.array_compact(code_errors), 0),
+        F.when(first_bad_code > 1, code_error),
     )
 
 
@@ -146,21 +145,15 @@ def check_snapshots(snapshots: DataFrame) -> DataFrame:
     identity = [name for name in snapshots.columns if name != "content"]
     entries = _with_texts(snapshots.where(is_json_file()), (), list(_TIME_KEYS.values()))
     error = F.when(F.col("feature_index") >= 0, _first_feature_error())
-    counties = F.when(F.col("error_code").isNull(), F.transform("same_codes", county_of_same_code))
-    return computed_once(
+    findings = ["error_code", *TEXT_KEYS, *_TIME_KEYS, "counties"]
+    checked = (
         _with_validity_times(entries)
+        .withColumn("counties", F.transform("same_codes", county_of_same_code))
         .withColumn("error_code", F.coalesce("file_error", error))
-        .withColumn("counties", counties)
-        .select(
-            *identity,
-            "retrieved_at",
-            "feature_index",
-            "error_code",
-            *TEXT_KEYS,
-            *_TIME_KEYS,
-            "counties",
-        )
+        .withColumn("counties", F.when(F.col("error_code").isNull(), F.col("counties")))
+        .select(*identity, "retrieved_at", "feature_index", *findings)
     )
+    return computed_once(checked, *findings)
 
 
 def violations(checked: DataFrame, identity: Sequence[str] = ("file_id",)) -> DataFrame:

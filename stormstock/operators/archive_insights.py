@@ -9,9 +9,9 @@ from stormstock.functions.json_values import json_type, string_value
 from stormstock.functions.scoring import severity_rank
 from stormstock.functions.times import hours_between
 from stormstock.operators import alert_rules
-from stormstock.operators.components import with_component
 from stormstock.operators.snapshots import is_regular_snapshot, unnest
-from stormstock.operators.staging import broadcast_if_small, checkpointed
+from stormstock.scale.components import with_component
+from stormstock.scale.staging import broadcast_if_small, checkpointed
 
 
 def alert_lifecycle(snapshots: DataFrame) -> DataFrame:

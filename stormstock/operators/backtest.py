@@ -12,87 +12,99 @@ from stormstock.operators.runs import RunCalendar
 # How far ahead a stock-out counts as foretold by a score or a count.
 HORIZON_HOURS = 72
 
+_COUNT = [*stock.RECENCY, *stock.FIGURES]
+_SCORE = [
+    "as_of",
+    "facility_id",
+    "count_id",
+    *stock.FIGURES,
+    "days_of_supply",
+    "highest_severity_rank",
+    "supply_status",
+    "risk_score",
+    "risk_band",
+]
+
+
+def _known_counts(counts: DataFrame, runs: RunCalendar) -> DataFrame:
+    """Per facility and run: the newest of the counts that this run is the first to know."""
+    known_from = runs.first_index_from(F.greatest("counted_at", "received_at"))
+    return (
+        counts.where(stock.has_valid_figures())
+        .groupBy("facility_id", known_from.alias("from_run"))
+        .agg(F.max(F.struct(*_COUNT)).alias("count"))
+    )
 
-def _figures_by_run(facilities: DataFrame, counts: DataFrame, runs: RunCalendar) -> DataFrame:
-    """One row per facility and ``run_index``, with the newest count known by then, if any.
 
-    This as-of join pairs nothing. Counts are reduced to the newest that each run is the first
-    to know, so a facility's window has at most a row per run, however often it counted.
-    """
-    count = F.struct(*stock.RECENCY, *stock.FIGURES)
-    known_at = F.greatest("counted_at", "received_at")
-    news = (
-        counts.where(stock.has_valid_figures())
-        .groupBy("facility_id", runs.first_index_from(known_at).alias("from_run"))
-        .agg(F.max(count).alias("count"))
+def _coming_counts(counts: DataFrame, runs: RunCalendar) -> DataFrame:
+    """Per facility and run: the last count, and the last empty one, that enter its horizon."""
+    at = F.col("counted_at")
+    in_sight_from = runs.first_index_from(plus_hours(at, -HORIZON_HOURS))
+    return (
+        stock.usable_counts(counts)
+        .groupBy("facility_id", in_sight_from.alias("from_run"))
+        .agg(
+            F.max(at).alias("last_count_at"),
+            F.max(F.when(F.col("on_hand_units") == 0, at)).alias("last_empty_at"),
+        )
     )
-    declared = stock.without_count(facilities).select(
+
+
+def _scores_by_run(history: stock.History, news: DataFrame) -> DataFrame:
+    """Every facility scored at every run, with the greatest so far of each column of ``news``.
+
+    This as-of join pairs nothing. The news are already reduced by facility and ``from_run``, so
+    a facility's window is bounded by the runs, however often it counted.
+    """
+    runs = history.runs
+    declared = stock.without_count(history.facilities).select(
         "facility_id",
         F.lit(-1).alias("from_run"),
-        count.alias("count"),
+        F.struct(*_COUNT).alias("count"),
         F.struct("county_fips", "safety_stock_days").alias("facility"),
     )
+    timeline = declared.unionByName(news, allowMissingColumns=True)
+    carried = timeline.drop("facility_id", "from_run").columns
     in_order = Window.partitionBy("facility_id").orderBy("from_run")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spans = declared.unionByName(news, allowMissingColumns=True).select(
-        "facility_id",
-        F.first("facility").over(so_far).alias("facility"),
-        F.max("count").over(so_far).alias("count"),
-        F.greatest("from_run", F.lit(0)).alias("first"),
-        (F.lead("from_run", default=len(runs)).over(in_order) - 1).alias("last"),
-    )
-    return spans.where(F.col("facility").isNotNull() & (F.col("first") <= F.col("last"))).select(
-        "facility_id",
-        "facility.*",
-        "count.*",
-        F.explode(F.sequence("first", "last")).alias("run_index"),
+    figures = (
+        timeline.select(
+            "facility_id",
+            *[F.max(name).over(so_far).alias(name) for name in carried],
+            F.greatest("from_run", F.lit(0)).alias("first"),
+            (F.lead("from_run", default=len(runs)).over(in_order) - 1).alias("last"),
+        )
+        .where(F.col("facility").isNotNull() & (F.col("first") <= F.col("last")))
+        .select("*", "facility.*", "count.*")
+        .withColumn("run_index", F.explode(F.sequence("first", "last")))
+        .withColumn("as_of", runs.time_at(F.col("run_index")))
     )
+    ranks = weather.county_ranks_by_run(history.alerts, runs)
+    return risk.with_score(risk.with_weather(figures, ranks, ["run_index"]))
 
 
 def point_in_time_risk(history: stock.History) -> DataFrame:
     """Every facility at every run, scored with the newest count made and received by then."""
-    figures = _figures_by_run(history.facilities, history.counts, history.runs)
-    ranks = weather.county_ranks_by_run(history.alerts, history.runs)
-    return risk.with_score(risk.with_weather(figures, ranks, ["run_index"])).select(
-        history.runs.time_at(F.col("run_index")).alias("as_of"),
-        "facility_id",
-        "count_id",
-        *stock.FIGURES,
-        "days_of_supply",
-        "highest_severity_rank",
-        "supply_status",
-        "risk_score",
-        "risk_band",
-    )
+    return _scores_by_run(history, _known_counts(history.counts, history.runs)).select(_SCORE)
 
 
-def _outcomes(counts: DataFrame, runs: RunCalendar) -> DataFrame:
-    """Per facility and run with a usable count within the horizon: whether any of them was 0.
+def cases(history: stock.History) -> DataFrame:
+    """The point-in-time scores that a count within the horizon can judge, with ``ran_out``.
 
-    A count follows a consecutive range of runs; counts with the same range are merged before
-    the range is spelled out.
+    What was known and what came next travel along one timeline, so the table of every facility
+    at every run is never joined with another of its size.
     """
+    news = _known_counts(history.counts, history.runs).unionByName(
+        _coming_counts(history.counts, history.runs), allowMissingColumns=True
+    )
+    ran_out = (F.col("last_empty_at") > F.col("as_of")).eqNullSafe(True)
     return (
-        stock.usable_counts(counts)
-        .groupBy(
-            "facility_id",
-            runs.first_index_from(plus_hours("counted_at", -HORIZON_HOURS)).alias("first"),
-            (runs.first_index_from("counted_at") - 1).alias("last"),
-        )
-        .agg(F.min("on_hand_units").alias("lowest"))
-        .where(F.col("first") <= F.col("last"))
-        .withColumn("run_index", F.explode(F.sequence("first", "last")))
-        .groupBy("facility_id", runs.time_at(F.col("run_index")).alias("as_of"))
-        .agg((F.min("lowest") == 0).alias("ran_out"))
+        _scores_by_run(history, news)
+        .where(F.col("last_count_at") > F.col("as_of"))
+        .select(*_SCORE, ran_out.alias("ran_out"))
     )
 
 
-def cases(history: stock.History) -> DataFrame:
-    """The point-in-time scores that a count within the horizon can judge, with ``ran_out``."""
-    outcomes = _outcomes(history.counts, history.runs)
-    return point_in_time_risk(history).join(outcomes, ["facility_id", "as_of"])
-
-
 def stockout_rates(judged: DataFrame) -> DataFrame:
     """How often the cases of each band and severity rank really ran out."""
     return judged.groupBy("risk_band", "highest_severity_rank").agg(

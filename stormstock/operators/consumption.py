@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormstock.functions import scoring
 from stormstock.functions.times import MICROS_PER_DAY, hours_between, micros_between
 from stormstock.operators import risk, stock, weather
-from stormstock.operators.ordered import OrderedGroups, max_before
-from stormstock.operators.percentiles import exact_percentiles, with_percentiles
-from stormstock.operators.staging import checkpointed
+from stormstock.scale.ordered import OrderedGroups, max_before
+from stormstock.scale.percentiles import exact_percentiles, with_percentiles
+from stormstock.scale.staging import checkpointed
 
 # The quantile summaries are off by at most one position in this many.
 _QUANTILE_ACCURACY = 2000

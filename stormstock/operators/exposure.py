@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from stormstock.functions.scoring import SEVERE_RANK
 from stormstock.operators import weather
-from stormstock.operators.components import with_component
 from stormstock.operators.risk import county_supply
 from stormstock.operators.runs import RunCalendar
-from stormstock.operators.staging import broadcast_if_small, checkpointed
+from stormstock.scale.components import with_component
+from stormstock.scale.staging import broadcast_if_small, checkpointed
 
 _SUPPLY_COUNTS = ["facility_count", "critical_count"]
 _RUNS_PER_WORD = 64

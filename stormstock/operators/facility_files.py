@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormstock.functions.csv_text import split_cells, split_records
+from stormstock.functions.csv_text import header_names, split_cells, split_records
 from stormstock.operators import facility_rules
-from stormstock.operators.staging import broadcast_if_small, checkpointed
+from stormstock.scale.staging import checkpointed
 from stormstock.schemas import FACILITY_COLUMNS
 
 
+def _missing_columns(header: Column) -> Column:
+    return F.array_join(F.array_except(F.lit(sorted(FACILITY_COLUMNS)), header), ",")
+
+
 def _unnest(files: DataFrame) -> DataFrame:
     """One row per record, with the seven cells bound by the file's header.
 
@@ -24,7 +28,7 @@ def _unnest(files: DataFrame) -> DataFrame:
     def last_position(name: str) -> Column:
         return (F.array_size(header) - F.array_position(F.reverse(header), name)).cast("int")
 
-    missing = F.array_join(F.array_except(F.lit(sorted(FACILITY_COLUMNS)), header), ",")
+    missing = _missing_columns(header)
     positions = F.struct(*[last_position(name).alias(name) for name in FACILITY_COLUMNS])
     records = F.when(missing == "", F.array_remove(F.slice(lines, 2, F.array_size(lines)), ""))
     return (
@@ -56,53 +60,64 @@ def scan_records(files: DataFrame) -> DataFrame:
 
 def incomplete_files(files: DataFrame) -> DataFrame:
     """The files that ``scan_records`` leaves out, with the columns that they lack."""
-    headers = _unnest(files).select("office_id", "missing_columns")
-    return headers.where(F.col("missing_columns") != "")
-
-
-def _verdicts(checked: DataFrame) -> DataFrame:
-    """One row per file with its counts and the ``error_code`` that stops a build from it."""
-    fault_number = F.when(F.col("error_code").isNotNull(), F.col("record_number"))
-    per_id = checked.groupBy("office_id", "missing_columns", "facility_id").agg(
-        F.count("record_number").alias("records"),
-        F.count(fault_number).alias("faults"),
-        F.min(fault_number).alias("first_fault"),
-        F.min_by("error_code", fault_number).alias("error_code"),
-    )
-    has_header = F.col("missing_columns") == ""
-    repeated_ids = F.count_if(F.col("records") > 1)
-    return per_id.groupBy("office_id", "missing_columns").agg(
-        F.when(has_header, F.sum("records")).alias("record_count"),
-        F.when(has_header, F.sum("faults")).alias("faulty_records"),
-        F.when(has_header, repeated_ids).alias("repeated_ids"),
-        F.coalesce(
-            F.when(~has_header, "missing_columns"),
-            F.min_by("error_code", "first_fault"),
-            F.when(repeated_ids > 0, facility_rules.DUPLICATE_ID),
-        ).alias("error_code"),
-    )
+    missing = _missing_columns(header_names(F.col("content"))).alias("missing_columns")
+    return files.select("office_id", missing).where(F.col("missing_columns") != "")
+
+
+def _fault_number() -> Column:
+    """The number of a faulty record; null for a sound one, and on the row of an empty file."""
+    return F.when(F.col("error_code").isNotNull(), F.col("record_number"))
 
 
 def audit(files: DataFrame) -> DataFrame:
     """Each file's missing columns, faulty records and repeated ids, and whether it is usable."""
-    verdicts = _verdicts(facility_rules.check_records(_unnest(files)))
-    return verdicts.withColumn("is_valid", F.col("error_code").isNull()).drop("error_code")
+    has_header = F.col("missing_columns") == ""
+    counts = {
+        "record_count": F.sum("records"),
+        "faulty_records": F.sum("faults"),
+        "repeated_ids": F.count_if(F.col("records") > 1),
+    }
+    is_valid = has_header & (F.col("faulty_records") == 0) & (F.col("repeated_ids") == 0)
+    return (
+        facility_rules.check_records(_unnest(files))
+        .groupBy("office_id", "missing_columns", "facility_id")
+        .agg(F.count("record_number").alias("records"), F.count(_fault_number()).alias("faults"))
+        .groupBy("office_id", "missing_columns")
+        .agg(*[F.when(has_header, count).alias(name) for name, count in counts.items()])
+        .withColumn("is_valid", is_valid)
+    )
 
 
 @dataclass(frozen=True)
 class CheckedFacilityFiles:
-    """A verdict on every file, and the typed facilities of the files without any fault."""
+    """Every file's ``facility_count`` and ``file_error``, and the sound files' typed facilities."""
 
     verdicts: DataFrame
     facilities: DataFrame
 
 
 def check_files(files: DataFrame) -> CheckedFacilityFiles:
-    """Parse and validate the files once, for a build. One faulty record refuses its whole file."""
-    checked = checkpointed(facility_rules.check_records(_unnest(files)))
-    verdicts = broadcast_if_small(
-        _verdicts(checked).select("office_id", "record_count", "error_code")
+    """Parse and validate the files once, for a build. One faulty record refuses its whole file.
+
+    A window puts the verdict on all records of a file. It holds no more than the one row that
+    the file was, so no office can be too large for it.
+    """
+    file = Window.partitionBy("office_id")
+    is_repeat = F.lag("facility_id").over(file.orderBy("facility_id")) == F.col("facility_id")
+    file_error = F.coalesce(
+        F.when(F.col("missing_columns") != "", "missing_columns"),
+        F.min_by("error_code", _fault_number()).over(file),
+        F.when(F.bool_or("is_repeat").over(file), facility_rules.DUPLICATE_ID),
+    )
+    facility_count = F.count("record_number").over(file)
+    checked = checkpointed(
+        facility_rules.check_records(_unnest(files))
+        .withColumn("is_repeat", is_repeat)
+        .withColumns({"facility_count": facility_count, "file_error": file_error})
+    )
+    first_rows = checked.where(F.zeroifnull("record_number") <= 1)
+    sound = checked.where(F.col("file_error").isNull())
+    return CheckedFacilityFiles(
+        verdicts=first_rows.select("office_id", "facility_count", "file_error"),
+        facilities=facility_rules.typed_facilities(sound, "office_id"),
     )
-    sound = verdicts.where(F.col("error_code").isNull())
-    facilities = facility_rules.typed_facilities(checked, "office_id")
-    return CheckedFacilityFiles(verdicts, facilities.join(sound, "office_id", "left_semi"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stormstock.errors import InvalidInput
 from stormstock.functions.text import finite_number, is_county_code, whole_number
-from stormstock.operators.staging import broadcast_if_small, checkpointed, computed_once
+from stormstock.scale.staging import broadcast_if_small, checkpointed, computed_once
 from stormstock.schemas import FACILITY_COLUMNS
 
 DUPLICATE_ID = "duplicate_facility_id"
@@ -37,8 +37,8 @@ def check_records(records: DataFrame) -> DataFrame:
         F.when(numbers.safety_stock_days < 0, "negative_safety_stock"),
     )
     parsed = F.struct(*[read(F.col(name)).alias(name) for name, read in _NUMBER_READERS.items()])
-    filled = records.fillna("", FACILITY_COLUMNS)
-    return computed_once(filled.withColumn("numbers", parsed)).withColumn("error_code", error)
+    filled = records.fillna("", FACILITY_COLUMNS).withColumn("numbers", parsed)
+    return computed_once(filled, "numbers").withColumn("error_code", error)
 
 
 def typed_facilities(checked: DataFrame, *identity: str) -> DataFrame:

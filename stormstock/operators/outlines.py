@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stormstock.functions import geometry
 from stormstock.operators import alert_rules
-from stormstock.operators.staging import computed_once
+from stormstock.scale.staging import computed_once
 
 _COUNTIES_PER_CELL = 4
 
@@ -58,12 +58,12 @@ def _boxed_polygons(snapshots: DataFrame) -> DataFrame:
         "south": F.array_min(shell.y),
         "north": F.array_max(shell.y),
     }
-    return computed_once(
-        computed_once(outlines)
+    polygons = (
+        computed_once(outlines, "polygons")
         .where(geometry.are_well_formed(F.col("polygons")))
         .select(*alert, F.explode("polygons").alias("rings"))
-        .withColumns(box)
     )
+    return computed_once(polygons.withColumns(box), *box)
 
 
 def covered_counties(snapshots: DataFrame, counties: DataFrame) -> DataFrame:

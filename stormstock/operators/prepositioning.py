@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from stormstock.functions import scoring
 from stormstock.operators import weather
-from stormstock.operators.components import with_component
 from stormstock.operators.consumption import counts_under_weather
 from stormstock.operators.geography import UNLISTED_AREA, crossings_within_areas
-from stormstock.operators.ordered import OrderedGroups, over_group, sum_before
 from stormstock.operators.runs import RunCalendar
-from stormstock.operators.staging import broadcast_if_small, checkpointed
 from stormstock.operators.stock import History
+from stormstock.scale.components import with_component
+from stormstock.scale.ordered import OrderedGroups, over_group, sum_before
+from stormstock.scale.staging import broadcast_if_small, checkpointed
 
 _POOL = ["pool_id", "resource_type"]
 # A low, a middle and a high day, equally likely: the medians of a normal distribution's thirds.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stormstock.functions import scoring
 from stormstock.operators import weather
 from stormstock.operators.geography import crossings
-from stormstock.operators.staging import broadcast_if_small, checkpointed, measured
+from stormstock.scale.staging import broadcast_if_small, checkpointed, measured
 
 _ROUTES = "resource_type string, county_fips string, crossings int, source_fips string"
 _PLACE = ["resource_type", "county_fips"]

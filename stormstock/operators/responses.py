@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormstock.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between
-from stormstock.operators.ordered import OrderedGroups, max_before
 from stormstock.operators.snapshots import parse_features, raw_alert_count
+from stormstock.scale.ordered import OrderedGroups, max_before
 from stormstock.session import configure
 
 # Failures this close together belong to one outage.

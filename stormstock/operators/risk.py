@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from stormstock.functions import scoring
 from stormstock.operators import weather
 from stormstock.operators.runs import RunCalendar
-from stormstock.operators.staging import broadcast_if_small
+from stormstock.scale.staging import broadcast_if_small
+from stormstock.scale.tasks import tasks_for
 from stormstock.schemas import RISK_MEASURE_COLUMNS
 
 
@@ -56,10 +57,12 @@ def facility_scores(facilities: DataFrame, active: DataFrame) -> DataFrame:
 def risk_by_run(facilities: DataFrame, alerts: DataFrame, runs: RunCalendar) -> DataFrame:
     """Every facility scored at every run, also at runs without alerts.
 
-    The rows multiply by the runs, so they are dealt out again, by run and in even pieces.
+    The facilities are dealt out before they multiply by the runs, so that the large result
+    itself needs no shuffle.
     """
-    figures = facilities.drop("name", "resource_type")
-    scheduled = figures.withColumn("as_of", F.explode(runs.times())).hint("rebalance", "as_of")
+    tasks = tasks_for(facilities.sparkSession, facilities.count() * len(runs))
+    figures = facilities.drop("name", "resource_type").repartition(tasks, "facility_id")
+    scheduled = figures.withColumn("as_of", F.explode(runs.times()))
     return facility_risk(scheduled, weather.active_by_run(alerts, runs), ["as_of"]).select(
         "as_of", "facility_id", "county_fips", *RISK_MEASURE_COLUMNS
     )

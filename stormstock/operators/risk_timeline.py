@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stormstock.functions import scoring
 from stormstock.operators import weather
 from stormstock.operators.runs import RunCalendar
-from stormstock.operators.staging import broadcast_if_small
+from stormstock.scale.staging import broadcast_if_small
 
 
 def _score_at(rank: Column) -> Column:
@@ -26,7 +26,7 @@ def _with_cover(facilities: DataFrame) -> DataFrame:
 
 def band_changes(facilities: DataFrame, alerts: DataFrame, runs: RunCalendar) -> DataFrame:
     """One row per facility and run at which its band differs from that of the run before."""
-    summary = weather.county_weather(weather.active_by_run(alerts, runs), ["as_of"])
+    summary = weather.county_labels(weather.active_by_run(alerts, runs), ["as_of"])
     rank, is_current = F.col("highest_severity_rank"), F.col("runs_later") == 0
     rank_changes = (
         summary.withColumn("runs_later", F.explode(F.lit([0, 1])))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stormstock.functions import scoring
 from stormstock.functions.times import plus_hours
 from stormstock.operators import stock
-from stormstock.operators.ordered import OrderedGroups, max_before
+from stormstock.scale.ordered import OrderedGroups, max_before
 
 # How long a retrieval vouches for the alerts in it.
 FRESH_HOURS = 12

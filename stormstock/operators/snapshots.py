@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from stormstock.functions.json_values import parse_json_as
 from stormstock.functions.times import snapshot_time
-from stormstock.operators.staging import broadcast_if_small
+from stormstock.scale.staging import broadcast_if_small
 from stormstock.session import configure
 
+FILE_IDENTITY = ["file_id", "office_id", "file_name"]
 # The ``feature_index`` of a row that stands for a file as a whole.
 WHOLE_FILE = -1
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stormstock.functions import scoring
 from stormstock.operators.geography import with_listed_area
-from stormstock.operators.ordered import OrderedGroups, max_before, sum_before
+from stormstock.scale.ordered import OrderedGroups, max_before, sum_before
 
 POOL = ["area", "resource_type"]
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormstock.operators.geography import crossings_within_areas, with_listed_area
-from stormstock.operators.staging import ship_with_tasks
 from stormstock.operators.transfers import POOL, with_need_and_offer
+from stormstock.scale.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -44,20 +44,39 @@ def active_by_run(alerts: DataFrame, runs: RunCalendar) -> DataFrame:
     return active_alerts(alerts, runs).withColumnRenamed("retrieved_at", "as_of")
 
 
-def county_weather(active: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Number, worst severity and events of the active alerts in each county, for each ``per``.
+def alert_count() -> Column:
+    """An aggregate over active alert rows: their distinct alerts."""
+    return F.count_distinct("alert_id").alias("active_alert_count")
+
+
+def labels() -> list[Column]:
+    """Aggregates over active alert rows: the worst rank, its label and the list of events.
 
-    Labels tie only at rank 0; the greatest wins, so row order never matters. Ids are made
-    distinct in a shuffle of their own, which spreads a busy county over all tasks. Only event
-    names, a small vocabulary, are gathered per county.
+    Labels tie only at rank 0; the greatest wins, so row order never matters. Only event names,
+    a small vocabulary, are gathered in one place.
     """
     worst = F.max(F.struct("severity_rank", "severity"))
-    return active.groupBy(*per, "county_fips").agg(
-        F.count_distinct("alert_id").alias("active_alert_count"),
+    return [
         worst["severity_rank"].alias("highest_severity_rank"),
         worst["severity"].alias("highest_severity"),
         F.array_join(F.sort_array(F.collect_set("event")), "; ").alias("active_events"),
-    )
+    ]
+
+
+def county_labels(active: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The worst severity and the events of the active alerts in each county, for each ``per``."""
+    kinds = active.select(*per, "county_fips", "event", "severity", "severity_rank").distinct()
+    return kinds.groupBy(*per, "county_fips").agg(*labels())
+
+
+def county_weather(active: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Number, worst severity and events of the active alerts in each county, for each ``per``.
+
+    Ids and labels are made distinct separately, each by a plain hash aggregate that spreads a
+    busy county over all tasks. In one grouping, every id would carry a set of events along.
+    """
+    county = [*per, "county_fips"]
+    return active.groupBy(county).agg(alert_count()).join(county_labels(active, per), county)
 
 
 def county_ranks(active: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stormstock.functions import scoring
 from stormstock.functions.times import hours_between, plus_hours
 from stormstock.operators import risk, weather
-from stormstock.operators.staging import broadcast_if_small
+from stormstock.scale.staging import broadcast_if_small
 
 
 def weight_sensitivity(
@@ -44,8 +44,8 @@ def outlook(
     in_force = listed.withColumn("hours_ahead", each_horizon).where(
         weather.in_force_at(plus_hours("retrieved_at", hours))
     )
-    coming_weather = weather.county_weather(in_force, ["hours_ahead"]).drop(
-        "highest_severity", "active_events"
+    coming_weather = in_force.groupBy("hours_ahead", "county_fips").agg(
+        weather.alert_count(), F.max("severity_rank").alias("highest_severity_rank")
     )
     used = F.floor(F.col("daily_demand_units").cast("long") * hours / 24)
     drawn_down = facilities.withColumn("hours_ahead", each_horizon).withColumn(

@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormstock.operators.staging import broadcast_if_small, checkpointed, ship_with_tasks
+from stormstock.scale.staging import broadcast_if_small, checkpointed
+from stormstock.scale.tasks import ship_with_tasks
 from stormstock.session import SLICE_ROWS
 
 ship_with_tasks(__name__)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stormstock.functions.arrays import count_up_to
-from stormstock.operators.staging import broadcast_if_small, measured
+from stormstock.scale.staging import broadcast_if_small, checkpointed_with
 from stormstock.session import SLICE_ROWS
 
 _MAX_SLICES = 4096
@@ -78,20 +78,20 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Checkpoint the rows and cut their large groups."""
-        staged = measured(rows)
-        slice_rows = max(SLICE_ROWS.of(rows.sparkSession), staged.row_count // _MAX_SLICES)
+        staged, row_count = checkpointed_with(rows, F.count("*"))
+        slice_rows = max(SLICE_ROWS.of(rows.sparkSession), row_count // _MAX_SLICES)
         group = F.xxhash64(*keys).alias(_GROUP)
-        places = staged.rows.select(group, *order)
-        cuts = _sampled_cuts(places, slice_rows) if staged.row_count > slice_rows else []
+        places = staged.select(group, *order)
+        cuts = _sampled_cuts(places, slice_rows) if row_count > slice_rows else []
         if not cuts:
-            return cls(staged.rows, keys, order)
+            return cls(staged, keys, order)
 
         place_type = places.schema.simpleString()
         ascending = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), f"array<{place_type}>"))
         is_cut = group.isin(sorted({cut[_GROUP] for cut in cuts}))
         place = F.when(is_cut, F.struct(group, *order).cast(place_type))
         number = F.when(F.col(_SLICE).isNotNull(), count_up_to(ascending, len(cuts), F.col(_SLICE)))
-        sliced = staged.rows.withColumn(_SLICE, place).withColumn(_SLICE, number)
+        sliced = staged.withColumn(_SLICE, place).withColumn(_SLICE, number)
         return cls(sliced, keys, order, is_cut)
 
     @property

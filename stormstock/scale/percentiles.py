@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormstock.operators.ordered import OrderedGroups, over_group, sum_before
+from stormstock.scale.ordered import OrderedGroups, over_group, sum_before
 
 
 def _positioned(groups: OrderedGroups, weight: Column) -> OrderedGroups:

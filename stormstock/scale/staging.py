@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import sys
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
@@ -21,6 +20,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Checkpoint the rows, and work out one small aggregate over them in the same pass."""
+    observation = Observation()
+    staged = checkpointed(rows.observe(observation, aggregate.alias("value")))
+    return staged, observation.get["value"]
+
+
 @dataclass(frozen=True)
 class Measured:
     """Checkpointed rows with their size."""
@@ -31,6 +37,7 @@ class Measured:
 
     @property
     def is_small(self) -> bool:
+        """Whether the rows are within the broadcast limit."""
         return self.byte_count <= BROADCAST_BYTES.of(self.rows.sparkSession)
 
 
@@ -44,12 +51,9 @@ def measured(rows: DataFrame) -> Measured:
     """Checkpoint the rows, and count them and their bytes in the same pass."""
     fixed = F.lit(_BYTES_PER_FIELD * len(rows.schema)).cast("long")
     variable = [size for size in map(_variable_bytes, rows.schema) if size is not None]
-    size = Observation()
-    staged = checkpointed(
-        rows.observe(size, F.count("*").alias("rows"), F.sum(sum(variable, fixed)).alias("bytes"))
-    )
-    totals = size.get
-    return Measured(staged, totals["rows"], totals["bytes"] or 0)
+    totals = F.array(F.count("*"), F.zeroifnull(F.sum(sum(variable, fixed))))
+    staged, (row_count, byte_count) = checkpointed_with(rows, totals)
+    return Measured(staged, row_count, byte_count)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -63,15 +67,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(side.rows) if side.is_small else side.rows
 
 
-def computed_once(rows: DataFrame) -> DataFrame:
-    """The same rows, fenced off so that a later filter doesn't compute costly columns again.
+def computed_once(rows: DataFrame, *costly: str) -> DataFrame:
+    """The same rows, with the named columns fenced off so that no filter computes them again.
 
     Catalyst pushes a filter below a projection by copying the projection's expressions into
     it. It never does so through a generator.
     """
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
-
-
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's task functions along with the job, so executors need no installed copy."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+    others = [name for name in rows.columns if name not in costly]
+    return rows.select(*others, F.inline(F.array(F.struct(*costly))))

@@ -9,19 +9,31 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# Settings that results depend on. They replace whatever the session had.
 REQUIRED_SETTINGS = {
     # File names, days and windows are all in UTC.
     "spark.sql.session.timeZone": "UTC",
     # Of repeated JSON keys the last counts; by default Spark refuses the whole document.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Settings that only affect speed. A session that has its own value keeps it.
+PREFERRED_SETTINGS = {
     # The default, INT96, has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even if the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Also the least size of a scan's piece. Documents repeat each other and compress so well
+    # that the default of 4 MB can leave a whole day's parsing to one core.
+    "spark.sql.files.openCostInBytes": "256k",
+    # The JVM never compiles a longer method, and the validation rules generate some.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # Settings that can only be made when a session starts. Results don't depend on them.
 START_SETTINGS = {
+    # The jobs run unattended and open no port for a web page unless asked to.
+    "spark.ui.enabled": "false",
     # Let Spark drop a checkpoint of its own once nothing refers to it; streams make many.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One batch of a stream compiles more classes than the default cache holds.
@@ -57,9 +69,11 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to a session that someone else started."""
+    """Apply the library's settings to a session that someone else may have started."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    for key, value in PREFERRED_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from stormstock.operators.ordered import OrderedGroups, sum_before
-from stormstock.operators.staging import broadcast_if_small, checkpointed
+from stormstock.scale.ordered import OrderedGroups, sum_before
+from stormstock.scale.staging import broadcast_if_small, checkpointed
 
 # Spark's defaults escape quotes with a backslash and trim what they write.
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}

@@ -11,6 +11,8 @@ from stormstock.sources.store import Store
 from stormstock.sources.tables import TABLE_SCHEMAS, Tables
 
 FILES_PER_BATCH = 1000
+# A scan splits a file only between row groups. With small ones a batch of one file uses all cores.
+_SPLITTABLE = {"parquet.block.size": 1024 * 1024}
 
 
 def read_feed(
@@ -34,7 +36,7 @@ def replay(tables: Tables, table: str, job_folder: str, batches: int = 3) -> Dat
         folder = job.notes.get(note)
         if folder is None:
             folder, batch_rows = new_folder(tables.spark, note), math.ceil(rows.count() / batches)
-            rows.write.option("maxRecordsPerFile", batch_rows).parquet(folder)
+            rows.write.options(maxRecordsPerFile=batch_rows, **_SPLITTABLE).parquet(folder)
             job.commit(**{note: folder})
         files = tables.spark.read.schema(rows.schema).parquet(folder).inputFiles()
     files_per_batch = min(FILES_PER_BATCH, max(1, math.ceil(len(files) / batches)))

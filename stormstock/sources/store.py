@@ -19,15 +19,15 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stormstock.scale.tasks import side_by_side
 from stormstock.session import configure
 from stormstock.sources import csv_files
 from stormstock.sources.filesystem import Folder
@@ -43,7 +43,7 @@ class Table:
 
     ``partition`` is a SQL expression that gives each row a short, path-safe label, such as its
     day; partitions can be read and replaced on their own. ``merge`` reduces rows to one per
-    key. With it an append is an upsert that costs as much as the new rows, not the whole table.
+    key. Reads apply it across writes, so an upsert costs as much as the new rows, not the table.
     """
 
     name: str
@@ -53,21 +53,35 @@ class Table:
     as_csv: bool = False
 
     def replace(self, rows: DataFrame) -> Write:
+        """Make these rows the whole table."""
         return Write(self, rows, keeps=lambda folder: False)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> Write:
-        """Replace the named partitions, also those for which there are no rows any more."""
+        """Empty the named partitions, then add the rows to whichever partitions they fall in."""
         return Write(self, rows, keeps=lambda folder: _partition_of(folder) not in partitions)
 
     def append(self, rows: DataFrame) -> Write:
+        """Add rows as they are. Under a merge rule they must already be one per key."""
         return Write(self, rows, keeps=lambda folder: True)
 
+    def upsert(self, rows: DataFrame) -> Write:
+        """Add rows under the merge rule, however often a key occurs among them."""
+        return self.append(self.merged(self.conformed(rows)))
+
+    def partition_labels(self) -> Column:
+        """An aggregate over rows for this table: the partitions that they fall in."""
+        return F.collect_set(F.expr(self.partition)).cast("array<string>")
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows would fall in."""
-        labels = rows.select(F.expr(self.partition).cast("string")).distinct()
-        return {row[0] for row in labels.collect()}
+        return set(rows.agg(self.partition_labels()).first()[0])
+
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """The rows in the table's columns, order and types."""
+        return rows.to(StructType.fromDDL(self.schema))
 
     def merged(self, rows: DataFrame) -> DataFrame:
+        """The rows reduced by the merge rule, if there is one."""
         return self.merge(rows).select(rows.columns) if self.merge else rows
 
     def empty(self, spark: SparkSession) -> DataFrame:
@@ -145,14 +159,11 @@ class Store:
         """
         number = self._state.number + 1
         targets = [f"{write.table.name}/{number:06d}-{uuid.uuid4().hex[:8]}" for write in writes]
-        with ThreadPoolExecutor() as pool:
-            saves = [
-                pool.submit(inheritable_thread_target(self.spark)(writer.save), f"{self.path}/{to}")
-                for writer, to in zip(map(_writer, writes), targets)
-            ]
+        saves = [partial(_writer(w).save, f"{self.path}/{to}") for w, to in zip(writes, targets)]
+        side_by_side(self.spark, *saves)
+
         tables = dict(self._state.tables)
-        for write, target, save in zip(writes, targets, saves):
-            save.result()
+        for write, target in zip(writes, targets):
             kept = filter(write.keeps, tables.get(write.table.name, []))
             added = self._root.glob(f"{target}/{_PARTITION}=*" if write.table.partition else target)
             tables[write.table.name] = [*kept, *added]
@@ -177,7 +188,7 @@ def _partition_of(folder: str) -> str:
 
 def _writer(write: Write) -> DataFrameWriter:
     table = write.table
-    rows = table.merged(write.rows.to(StructType.fromDDL(table.schema)))
+    rows = table.conformed(write.rows)
     if table.as_csv:
         return csv_files.csv_writer(rows)
     if table.partition:

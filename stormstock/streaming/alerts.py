@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stormstock.functions.scoring import SEVERE_RANK
 from stormstock.operators.risk import county_supply
-from stormstock.operators.staging import broadcast_if_small, checkpointed
 from stormstock.operators.weather import active_when_retrieved
+from stormstock.scale.staging import broadcast_if_small, checkpointed
 from stormstock.sources.store import Store, Table, Write
 from stormstock.streaming import runner
 
@@ -27,10 +27,6 @@ def _one_notice_each(notices: DataFrame) -> DataFrame:
     )
 
 
-def _each_alert_once(members: DataFrame) -> DataFrame:
-    return members.groupBy(*_WINDOW, "alert_id").agg(F.max("severity_rank").alias("severity_rank"))
-
-
 NOTICES = Table(
     "notices",
     "alert_id string, county_fips string, first_seen_at timestamp, peak_severity_rank int, "
@@ -41,7 +37,6 @@ WINDOW_ALERTS = Table(
     "window_alerts",
     f"{_WINDOW_SCHEMA}, alert_id string, severity_rank int",
     partition="to_date(window_start)",
-    merge=_each_alert_once,
 )
 WINDOWS = Table(
     "windows",
@@ -61,15 +56,16 @@ def issue_notices(
     supply = broadcast_if_small(county_supply(facilities))
     has_expired = (F.col("expires_at") < F.col("retrieved_at")).eqNullSafe(True)
     sightings = alerts.where((F.col("severity_rank") >= SEVERE_RANK) & ~has_expired).select(
-        "alert_id",
-        "county_fips",
-        F.col("retrieved_at").alias("first_seen_at"),
-        F.col("severity_rank").alias("peak_severity_rank"),
+        "alert_id", "county_fips", "retrieved_at", "severity_rank"
     )
 
     def writes_for(batch: DataFrame, batch_id: int) -> list[Write]:
-        notices = batch.join(supply, "county_fips").withColumn("issued_in_batch", F.lit(batch_id))
-        return [NOTICES.append(notices)]
+        reached = batch.groupBy("alert_id", "county_fips").agg(
+            F.min("retrieved_at").alias("first_seen_at"),
+            F.max("severity_rank").alias("peak_severity_rank"),
+            F.lit(batch_id).alias("issued_in_batch"),
+        )
+        return [NOTICES.append(reached.join(supply, "county_fips"))]
 
     return runner.start(sightings, Store(alerts.sparkSession, folder), writes_for, interval)
 
@@ -89,17 +85,20 @@ def track_windows(alerts: DataFrame, folder: str, interval: str | None = None) -
     )
 
     def writes_for(batch: DataFrame, _: int) -> list[Write]:
-        arrived = checkpointed(_each_alert_once(batch))
-        days = WINDOWS.partitions_of(arrived)
-        windows = (
-            _each_alert_once(arrived.unionByName(store.read(WINDOW_ALERTS, days)))
-            .groupBy(*_WINDOW)
-            .agg(
-                F.count("*").alias("alert_count"),
-                F.count_if(F.col("severity_rank") >= SEVERE_RANK).alias("severe_alert_count"),
-                F.max("severity_rank").alias("highest_severity_rank"),
-            )
+        days = WINDOWS.partitions_of(batch)
+        members = checkpointed(
+            batch.unionByName(store.read(WINDOW_ALERTS, days))
+            .groupBy(*_WINDOW, "alert_id")
+            .agg(F.max("severity_rank").alias("severity_rank"))
+        )
+        windows = members.groupBy(*_WINDOW).agg(
+            F.count("*").alias("alert_count"),
+            F.count_if(F.col("severity_rank") >= SEVERE_RANK).alias("severe_alert_count"),
+            F.max("severity_rank").alias("highest_severity_rank"),
         )
-        return [WINDOW_ALERTS.append(arrived), WINDOWS.replace_partitions(windows, days)]
+        return [
+            WINDOW_ALERTS.replace_partitions(members, days),
+            WINDOWS.replace_partitions(windows, days),
+        ]
 
     return runner.start(in_windows, store, writes_for, interval)

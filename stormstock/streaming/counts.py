@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stormstock.operators import risk, shortages, stock, weather
-from stormstock.operators.staging import broadcast_if_small, checkpointed
+from stormstock.scale.staging import broadcast_if_small, checkpointed, checkpointed_with
 from stormstock.sources.store import Store, Table, Write
 from stormstock.streaming import runner
 
@@ -29,14 +29,11 @@ LIVE_RISK = Table(
     "supply_status string, risk_score double, risk_band string",
     merge=stock.newest_per_facility,
 )
-SHORT_COUNTS = Table(
-    "short_counts", f"{_SHORT_COUNT}, day date", partition="day", merge=lambda rows: rows.distinct()
-)
+SHORT_COUNTS = Table("short_counts", f"{_SHORT_COUNT}, day date", partition="day")
 SEVERE_PERIODS = Table(
     "severe_periods",
     "county_fips string, severity_rank int, starts_at timestamp, ends_at timestamp, day date",
     partition="day",
-    merge=lambda rows: rows.distinct(),
 )
 SHORTAGES_UNDER_ALERT = Table(
     "shortages_under_alert", f"{_SHORT_COUNT}, highest_severity_rank int", merge=_highest_rank_each
@@ -92,9 +89,8 @@ def match_shortages(
     first, second = (rows.withColumn("side", F.lit(table.name)) for table, rows in sides.items())
 
     def writes_for(batch: DataFrame, _: int) -> list[Write]:
-        batch = checkpointed(batch)
+        batch, days = checkpointed_with(batch.distinct(), SHORT_COUNTS.partition_labels())
         touched = broadcast_if_small(batch.select("county_fips", "day").distinct())
-        days = SHORT_COUNTS.partitions_of(touched)
         arrived = {
             table: batch.where(F.col("side") == table.name).select(rows.columns)
             for table, rows in sides.items()

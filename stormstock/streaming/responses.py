@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stormstock.jobs.archive import ingest_writes
 from stormstock.operators.responses import failed_requests, merge_outages, single_outages
-from stormstock.operators.staging import checkpointed
+from stormstock.scale.staging import checkpointed
 from stormstock.sources.store import Store, Table, Write
 from stormstock.streaming import runner
 
@@ -40,6 +40,6 @@ def track_outages(responses: DataFrame, folder: str, interval: str | None = None
         # A redelivered response is an exact copy, so it can only be among those of its own day.
         counted = store.read(FAILURES, FAILURES.partitions_of(failures))
         new = checkpointed(failures.distinct().join(counted, "response_id", "left_anti"))
-        return [FAILURES.append(new), OUTAGES.append(single_outages(new))]
+        return [FAILURES.append(new), OUTAGES.upsert(single_outages(new))]
 
     return runner.start(failed_requests(responses), store, writes_for, interval)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stormstock.jobs.normalize import ALERT_RECORDS, FILE_IDENTITY, REFUSED_ALERTS, checked_once
-from stormstock.jobs.snapshot_reports import REFUSED_SNAPSHOTS, SNAPSHOT_REPORTS, score_snapshots
+from stormstock.jobs.normalize import ALERT_RECORDS, REFUSED_ALERTS, checked_once
+from stormstock.jobs.snapshot_reports import REFUSED_SNAPSHOTS, SNAPSHOT_REPORTS
 from stormstock.operators import alert_rules
 from stormstock.operators.facility_files import check_files
-from stormstock.operators.snapshots import is_regular_snapshot
-from stormstock.operators.staging import broadcast_if_small
+from stormstock.operators.snapshot_risk import score_snapshots
+from stormstock.operators.snapshots import FILE_IDENTITY, is_regular_snapshot
+from stormstock.scale.staging import broadcast_if_small
 from stormstock.sources.store import Store, Table, Write
 from stormstock.streaming import runner
 
@@ -72,7 +73,7 @@ def refresh_reports(
         return [
             SNAPSHOT_REPORTS.append(scored.reports),
             REFUSED_SNAPSHOTS.append(scored.refused),
-            CURRENT_SNAPSHOTS.append(scored.built),
+            CURRENT_SNAPSHOTS.upsert(scored.built),
         ]
 
     store = Store(snapshots.sparkSession, folder)

@@ -12,16 +12,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stormstock.operators import risk
-from stormstock.operators.components import with_component
-from stormstock.operators.ordered import (
+from stormstock.scale.components import with_component
+from stormstock.scale.ordered import (
     OrderedGroups,
     max_before,
     min_before,
     over_group,
     sum_before,
 )
-from stormstock.operators.percentiles import exact_percentiles, with_percentiles
-from stormstock.operators.staging import measured
+from stormstock.scale.percentiles import exact_percentiles, with_percentiles
+from stormstock.scale.staging import measured
 from stormstock.session import SLICE_ROWS
 from tests.support import plain_graphs
 from tests.support.frames import assert_same_rows, frame, hour, physical_plan, settings, tuples

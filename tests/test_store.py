@@ -79,7 +79,7 @@ def test_appends_to_a_table_with_a_merge_rule_are_upserts_and_get_compacted(
     store, rows, monkeypatch
 ):
     monkeypatch.setattr(store_module, "_MAX_PIECES", 3)
-    store.commit(GREATEST.append(rows(("a", 5), ("a", 4))))
+    store.commit(GREATEST.upsert(rows(("a", 5), ("a", 4))))
     store.commit(GREATEST.append(rows(("a", 1), ("b", 1))))
     assert_same_rows(store.read(GREATEST), [("a", 5), ("b", 1)])
     store.commit(GREATEST.append(rows(("b", 2))))
