@@ -6,28 +6,32 @@ import argparse
 import inspect
 import json
 import sys
+from argparse import Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stormstock.errors import InvalidInput
 from stormstock.jobs import archive, national, office_reports, register, snapshot_reports
 from stormstock.plans import named_queries
 from stormstock.session import build_session
-from stormstock.sources import feeds, raw_files
+from stormstock.sources import alert_service, feeds, raw_files
 from stormstock.sources.store import Store
 from stormstock.sources.tables import TABLE_SCHEMAS
 from stormstock.streaming import responses, snapshots
 
 _OPTIONS = {
+    "url": "the address at which the alert service lists its active alerts",
+    "user-agent": "the application name and contact address to give to the alert service",
+    "offices": "a CSV file with the columns office_id and area",
     "responses": "Parquet files of responses from the alert service",
     "snapshots": "a snapshot file, a folder of them, or a table named *.parquet",
     "facilities": "a facility CSV, a folder with one per office, or a table named *.parquet",
     "register": "the national register: CSV files, or a table named *.parquet",
     "feed": "the folder in which Parquet files arrive",
     "archive": "the folder of the raw archive",
-    "tables": "the folder for the curated tables",
-    "reports": "the folder for the reports",
+    "tables": "the folder of the curated tables",
+    "reports": "the folder of the reports",
     "data": "the folder of the input tables",
 }
 _FILE_READERS = {
@@ -37,48 +41,69 @@ _FILE_READERS = {
 }
 
 
-def _read(table: str, path: str) -> DataFrame:
-    if table in _FILE_READERS and not path.rstrip("/").endswith(".parquet"):
-        return _FILE_READERS[table](build_session(), path)
-    return build_session().read.schema(TABLE_SCHEMAS[table]).parquet(path)
+def _read(spark: SparkSession, **paths: str) -> list[DataFrame]:
+    """The inputs by the names of their tables, each from raw files or from Parquet."""
+
+    def read(table: str, path: str) -> DataFrame:
+        if table in _FILE_READERS and not path.rstrip("/").endswith(".parquet"):
+            return _FILE_READERS[table](spark, path)
+        return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
+
+    return [read(table, path) for table, path in paths.items()]
 
 
 def _tally(rows: DataFrame, code: str) -> dict[str, int]:
-    return dict(sorted(rows.groupBy(code).count().collect()))
+    return dict(rows.groupBy(code).count().orderBy(code).collect())
+
+
+def _show_or_save(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(truncate=False)
 
 
-def _build_summary(build: office_reports.Build, report_folder: str) -> dict:
+def _build_summary(spark: SparkSession, build: office_reports.Build, report_folder: str) -> dict:
     offices = _tally(build.outcomes, "outcome")
     if office_reports.BUILT not in offices:
         raise InvalidInput(f"No office could be built: {json.dumps(offices)}")
     alerts, facilities = build.outcomes.groupBy().sum("alert_rows", "facility_count").first()
-    report = Store(build_session(), report_folder).folders(office_reports.REPORT)[0]
+    report = Store(spark, report_folder).folders(office_reports.REPORT)[0]
     return {"offices": offices, "alert_rows": alerts, "facilities": facilities, "report": report}
 
 
-def _ingest(args: argparse.Namespace) -> dict:
+def _poll(spark: SparkSession, args: Namespace) -> dict:
+    """Ask the alert service for each office's area, and land the responses in a feed."""
+    service = alert_service.AlertService(args.url, args.user_agent)
+    answered = alert_service.poll(raw_files.read_offices(spark, args.offices), service.ask)
+    answered.write.mode("append").parquet(args.feed)
+    return {"responses_by_status": _tally(answered, "http_status")}
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> dict:
     """Add the accepted responses to the raw archive."""
-    store = archive.ingest(_read("alert_responses", args.responses), args.archive)
+    store = archive.ingest(*_read(spark, alert_responses=args.responses), args.archive)
     refused = _tally(store.read(archive.REFUSED_RESPONSES), "refusal")
     return {"documents": archive.documents(store).count(), "refused_responses": refused}
 
 
-def _build(args: argparse.Namespace) -> dict:
+def _build(spark: SparkSession, args: Namespace) -> dict:
     """Build each office's tables and ranked report from its latest snapshot."""
-    inputs = _read("snapshot_files", args.snapshots), _read("facility_files", args.facilities)
-    return _build_summary(office_reports.build(*inputs, args.tables, args.reports), args.reports)
+    inputs = _read(spark, snapshot_files=args.snapshots, facility_files=args.facilities)
+    build = office_reports.build(*inputs, args.tables, args.reports)
+    return _build_summary(spark, build, args.reports)
 
 
-def _refresh(args: argparse.Namespace) -> dict:
+def _refresh(spark: SparkSession, args: Namespace) -> dict:
     """Ingest responses, then build every office from the archive."""
-    inputs = _read("alert_responses", args.responses), _read("facility_files", args.facilities)
+    inputs = _read(spark, alert_responses=args.responses, facility_files=args.facilities)
     build = office_reports.ingest_and_build(*inputs, args.archive, args.tables, args.reports)
-    return _build_summary(build, args.reports)
+    return _build_summary(spark, build, args.reports)
 
 
-def _replay(args: argparse.Namespace) -> dict:
+def _replay(spark: SparkSession, args: Namespace) -> dict:
     """Reproduce the reports of past snapshots, each at its own time."""
-    inputs = _read("snapshot_files", args.snapshots), _read("facility_files", args.facilities)
+    inputs = _read(spark, snapshot_files=args.snapshots, facility_files=args.facilities)
     store = snapshot_reports.replay(*inputs, args.reports, args.file_id)
     return {
         "report_rows": store.read(snapshot_reports.SNAPSHOT_REPORTS).count(),
@@ -86,11 +111,11 @@ def _replay(args: argparse.Namespace) -> dict:
     }
 
 
-def _build_national(args: argparse.Namespace) -> dict:
+def _build_national(spark: SparkSession, args: Namespace) -> dict:
     """Build one report from all latest snapshots and the register, setting bad input aside."""
-    inputs = _read("snapshot_files", args.snapshots), _read("facility_rows", args.register)
+    inputs = _read(spark, snapshot_files=args.snapshots, facility_rows=args.register)
     export = national.build_with_quarantine(*inputs, args.tables, args.reports)
-    tables = Store(export.spark, args.tables)
+    tables = Store(spark, args.tables)
     return {
         "facilities": tables.read(national.FACILITIES).count(),
         "refused_alerts": _tally(tables.read(national.REFUSED_ALERTS), "error_code"),
@@ -99,49 +124,52 @@ def _build_national(args: argparse.Namespace) -> dict:
     }
 
 
-def _sync_register(args: argparse.Namespace) -> dict:
+def _sync_register(spark: SparkSession, args: Namespace) -> dict:
     """Merge the register into the stored facility table."""
-    store = register.sync(_read("facility_rows", args.register), args.tables)
+    store = register.sync(*_read(spark, facility_rows=args.register), args.tables)
     return {
         "facilities": _tally(store.read(register.CHANGES), "action"),
         "refused_records": _tally(store.read(register.REFUSED_RECORDS), "error_code"),
     }
 
 
-def _watch_responses(args: argparse.Namespace) -> dict:
+def _watch_responses(spark: SparkSession, args: Namespace) -> dict:
     """Archive responses as they arrive."""
-    arriving = feeds.read_feed(build_session(), "alert_responses", args.feed)
+    arriving = feeds.read_feed(spark, "alert_responses", args.feed)
     responses.archive_responses(arriving, args.archive, args.interval).awaitTermination()
-    return dict(Store(build_session(), args.archive).notes)
+    return dict(Store(spark, args.archive).notes)
 
 
-def _watch_snapshots(args: argparse.Namespace) -> dict:
+def _watch_snapshots(spark: SparkSession, args: Namespace) -> dict:
     """Rebuild an office's report whenever a snapshot arrives."""
-    arriving = feeds.read_feed(build_session(), "snapshot_files", args.feed)
-    files = _read("facility_files", args.facilities)
+    arriving = feeds.read_feed(spark, "snapshot_files", args.feed)
+    (files,) = _read(spark, facility_files=args.facilities)
     snapshots.refresh_reports(arriving, files, args.reports, args.interval).awaitTermination()
-    return dict(Store(build_session(), args.reports).notes)
+    return dict(Store(spark, args.reports).notes)
 
 
-def _queries(_: argparse.Namespace) -> dict:
-    """List the named queries."""
-    return {name: inspect.getdoc(query).splitlines()[0] for name, query in named_queries().items()}
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a statement on the view facility_risk over the curated tables of a build."""
+    tables = Store(spark, args.tables)
+    if tables.folders(office_reports.RUNS):
+        office_reports.publish_risk_view(tables, national.RISK_VIEW)
+    elif tables.folders(national.ALERTS):
+        national.CuratedTables(spark, args.tables).publish_view()
+    else:
+        raise InvalidInput(f"Nothing has been built in {args.tables}.")
+    _show_or_save(spark.sql(args.statement, dict(args.bind)), args.save)
 
 
-def _query(args: argparse.Namespace) -> None:
-    """Run a named query, and show its first rows or save them all."""
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query on a folder of input tables."""
     query = named_queries()[args.name]
     keeps_tables = "output_dir" in inspect.signature(query).parameters
-    result = query(build_session(), args.data, *([args.output] if keeps_tables else []))
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show()
+    _show_or_save(query(spark, args.data, *([args.output] if keeps_tables else [])), args.save)
 
 
-def _status(args: argparse.Namespace) -> dict:
+def _status(spark: SparkSession, args: Namespace) -> dict:
     """Show an output folder's current files, its notes, and the folders no longer in use."""
-    store = Store(build_session(), args.folder)
+    store = Store(spark, args.folder)
     return {
         "tables": store.current_folders(),
         "notes": store.notes,
@@ -149,8 +177,22 @@ def _status(args: argparse.Namespace) -> dict:
     }
 
 
+def _queries() -> dict:
+    """List the named queries."""
+    return {name: inspect.getdoc(query).splitlines()[0] for name, query in named_queries().items()}
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} isn't of the form name=value")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
+    assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     parser = argparse.ArgumentParser(prog="stormstock", description=__doc__)
+    parser.add_argument("--conf", help="a Spark setting", **assignments)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(run: Callable, *options: str) -> argparse.ArgumentParser:
@@ -161,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", required=True, help=_OPTIONS[option])
         return command
 
+    add(_poll, "url", "user-agent", "offices", "feed")
     add(_ingest, "responses", "archive")
     add(_build, "snapshots", "facilities", "tables", "reports")
     add(_refresh, "responses", "facilities", "archive", "tables", "reports")
@@ -173,11 +216,15 @@ def _parser() -> argparse.ArgumentParser:
         add(_watch_snapshots, "feed", "facilities", "reports"),
     ):
         watch.add_argument("--interval", help="keep polling this often, as in '1 minute'")
-    add(_queries)
+    sql = add(_sql, "tables")
+    sql.add_argument("statement")
+    sql.add_argument("--bind", help="the text for a :name in the statement", **assignments)
     query = add(_query, "data")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--output", help="the folder for the tables that the query keeps, if any")
-    query.add_argument("--save", help="a new folder for the result as Parquet")
+    for command in (sql, query):
+        command.add_argument("--save", help="a new folder for the whole result as Parquet")
+    add(_queries)
     add(_status).add_argument("folder")
     return parser
 
@@ -186,7 +233,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and print its summary as JSON. Refused input gives the exit status 1."""
     args = _parser().parse_args(arguments)
     try:
-        summary = args.run(args)
+        if args.run is _queries:
+            summary = _queries()
+        else:
+            summary = args.run(build_session(settings=dict(args.conf)), args)
     except InvalidInput as refusal:
         print(f"stormstock: {refusal}", file=sys.stderr)
         return 1

@@ -49,8 +49,8 @@ def import_snapshots(snapshots: DataFrame, archive: Store) -> None:
     archive.commit(DOCUMENTS.append(new.withColumns(unknown)))
 
 
-def ingest_writes(responses: DataFrame, archive: Store) -> list[Write]:
-    """The changes that a batch of responses makes to the archive.
+def ingest_writes(judged: DataFrame, archive: Store) -> list[Write]:
+    """The changes that a batch of ``judge_responses`` rows makes to the archive.
 
     For each office and name the latest request wins, then the greatest id, be it in the batch
     or already stored. Order, repeats and reruns therefore change nothing.
@@ -58,7 +58,7 @@ def ingest_writes(responses: DataFrame, archive: Store) -> list[Write]:
     is_accepted = F.col("refusal").isNull()
     name = F.when(is_accepted, snapshot_name(F.col("requested_at")))
     judged, days = checkpointed_with(
-        judge_responses(responses).withColumn("file_name", name), DOCUMENTS.partition_labels()
+        judged.withColumn("file_name", name), DOCUMENTS.partition_labels()
     )
     recency = F.struct("requested_at", "response_id")
     latest_first = Window.partitionBy(*_NAME).orderBy(F.desc("requested_at"), F.desc("response_id"))
@@ -87,5 +87,5 @@ def ingest_writes(responses: DataFrame, archive: Store) -> list[Write]:
 def ingest(responses: DataFrame, archive_folder: str) -> Store:
     """Archive the accepted responses and record the refused ones with their reason."""
     archive = Store(responses.sparkSession, archive_folder)
-    archive.commit(*ingest_writes(responses, archive))
+    archive.commit(*ingest_writes(judge_responses(responses), archive))
     return archive

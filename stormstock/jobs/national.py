@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormstock import schemas
-from stormstock.jobs.normalize import REFUSED_ALERTS, checked_once
+from stormstock.jobs.normalize import REFUSED_ALERTS
 from stormstock.jobs.register import REFUSED_RECORDS
 from stormstock.operators import alert_rules, facility_rules, risk, weather
 from stormstock.operators.runs import RunCalendar
 from stormstock.operators.snapshots import FILE_IDENTITY, latest_snapshots
+from stormstock.scale.staging import checkpointed
 from stormstock.scale.tasks import side_by_side
 from stormstock.sources.csv_files import with_file_position
 from stormstock.sources.raw_files import require_facility_columns
@@ -21,6 +22,7 @@ FACILITIES = Table("facilities", schemas.FACILITIES)
 RUN = Table("run", schemas.REPORT_RUNS)
 REPORT = Table("national_report", schemas.FACILITY_RISK, as_csv=True)
 
+RISK_VIEW = "facility_risk"
 FACILITIES_BY_EXPOSURE = """
     SELECT * FROM IDENTIFIER(:view)
     WHERE supply_status = :supply_status AND highest_severity_rank >= :lowest_rank
@@ -60,7 +62,7 @@ class CuratedTables:
         }
         return self.store.read(RUN).withColumns(counts)
 
-    def publish_view(self, name: str = "facility_risk") -> RiskView:
+    def publish_view(self, name: str = RISK_VIEW) -> RiskView:
         """Offer the scored facilities to SQL under a name that follows every later rebuild."""
         active = weather.active_when_retrieved(self.store.read(ALERTS))
         risk.facility_risk(self.store.read(FACILITIES), active).createOrReplaceTempView(name)
@@ -113,7 +115,7 @@ def build_with_quarantine(
     tables = Store(snapshots.sparkSession, table_folder)
     checked, records = side_by_side(
         tables.spark,
-        lambda: checked_once(latest_snapshots(snapshots)),
+        lambda: checkpointed(alert_rules.check_snapshots(latest_snapshots(snapshots))),
         lambda: facility_rules.sort_register(register),
     )
     tables.commit(

@@ -19,14 +19,9 @@ REFUSED_ALERTS = Table(
 )
 
 
-def checked_once(snapshots: DataFrame) -> DataFrame:
-    """The rules applied to the snapshots, kept so that several outputs share one parse."""
-    return checkpointed(alert_rules.check_snapshots(snapshots.select(*FILE_IDENTITY, "content")))
-
-
 def normalize(snapshots: DataFrame, folder: str) -> Store:
     """Replace both tables. A faulty alert is set aside whole; the rest of its file is kept."""
-    checked = checked_once(snapshots)
+    checked = checkpointed(alert_rules.check_snapshots(snapshots))
     store = Store(snapshots.sparkSession, folder)
     store.commit(
         ALERT_RECORDS.replace(alert_rules.alert_records(checked)),

@@ -57,12 +57,13 @@ def validate(snapshots: DataFrame, facility_csvs: DataFrame) -> Validation:
 
     The outcome is ``built``, with the counts that a build would store, or the first error.
     """
+    identity = ["office_id", "file_name"]
     checked, files = side_by_side(
         snapshots.sparkSession,
-        lambda: _check_latest(snapshots),
+        lambda: checkpointed(alert_rules.check_snapshots(latest_snapshots(snapshots), identity)),
         lambda: facility_files.check_files(facility_csvs),
     )
-    snapshot_verdicts = alert_rules.file_verdicts(checked, ["office_id", "file_name"])
+    snapshot_verdicts = alert_rules.file_verdicts(checked, identity)
     snapshot, file = F.col("snapshot"), F.col("file")
     outcome = F.coalesce(
         F.when(snapshot.isNull(), "no_snapshot"),
@@ -88,22 +89,17 @@ def validate(snapshots: DataFrame, facility_csvs: DataFrame) -> Validation:
     return Validation(outcomes, alert_rules.alert_records(checked, ["office_id"]), files.facilities)
 
 
-def _check_latest(snapshots: DataFrame) -> DataFrame:
-    latest = latest_snapshots(snapshots).select("office_id", "file_name", "content")
-    return checkpointed(alert_rules.check_snapshots(latest))
-
-
 def _as_struct(verdicts: DataFrame, name: str) -> DataFrame:
     return verdicts.select("office_id", F.struct(*verdicts.columns).alias(name))
 
 
-def publish_risk_view(tables: Store) -> DataFrame:
+def publish_risk_view(tables: Store, name: str = RISK_VIEW) -> DataFrame:
     """Offer every office's scored facilities, from the stored tables, as a view for SQL."""
     facilities = tables.read(FACILITIES).join(tables.read(RUNS), "office_id")
     active = weather.active_when_retrieved(tables.read(ALERTS))
     scored = risk.facility_risk(facilities, active, ["office_id"])
-    scored.select(schemas.column_names(REPORT.schema)).createOrReplaceTempView(RISK_VIEW)
-    return tables.spark.table(RISK_VIEW)
+    scored.select(schemas.column_names(REPORT.schema)).createOrReplaceTempView(name)
+    return tables.spark.table(name)
 
 
 def build(

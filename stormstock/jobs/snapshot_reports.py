@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stormstock import schemas
 from stormstock.functions.times import snapshot_time
+from stormstock.operators.alert_rules import check_snapshots
 from stormstock.operators.facility_files import check_files
 from stormstock.operators.snapshot_risk import score_snapshots
 from stormstock.scale.staging import broadcast_if_small
@@ -37,7 +38,7 @@ def replay(
         facility_csvs = facility_csvs.join(office, "office_id", "left_semi")
     store = Store(snapshots.sparkSession, folder)
     files = check_files(facility_csvs)
-    scored = score_snapshots(snapshots, files)
+    scored = score_snapshots(check_snapshots(snapshots), files)
     replayed = snapshots.select("file_id")
     days = SNAPSHOT_REPORTS.partitions_of(
         snapshots.select(snapshot_time(F.col("file_name")).alias("as_of"))

@@ -1 +1 @@
-"""Models that are trained on past counts and alerts, stored and then used for scoring."""
+"""Models that learn from past counts and alerts, and store their results with their quality."""

@@ -15,7 +15,7 @@ from stormstock.functions.times import plus_hours
 from stormstock.models.holdout import cutoff
 from stormstock.operators.backtest import HORIZON_HOURS
 from stormstock.operators.consumption import counts_under_weather
-from stormstock.operators.stock import History
+from stormstock.operators.stock import FIGURES, History
 from stormstock.scale.ordered import OrderedGroups, min_before
 from stormstock.scale.staging import checkpointed
 from stormstock.sources.store import Store, Table
@@ -26,6 +26,8 @@ PREDICTIONS = Table(
     "probability double",
 )
 
+_INPUTS = [*FIGURES, "safety_stock_days", "demand_ratio", "highest_severity_rank"]
+
 
 def with_features(observations: DataFrame) -> DataFrame:
     """Add the model's input to ``counts_under_weather`` rows; all of it is known at the count."""
@@ -43,20 +45,19 @@ def with_features(observations: DataFrame) -> DataFrame:
 def examples(observations: DataFrame) -> DataFrame:
     """The counts with stock that another follows within the horizon, and whether any was 0."""
     at = F.col("counted_at")
-    counts = (
-        with_features(observations)
-        .select("count_id", "facility_id", at, "on_hand_units", "features")
-        .withColumn("age", -F.unix_micros(at))
-    )
+    age = -F.unix_micros(at)
+    counts = observations.select("count_id", "facility_id", at, *_INPUTS, age.alias("age"))
     latest_first = OrderedGroups.of(counts, ["facility_id"], ["age"]).with_aggregates(
         next_count_at=min_before(at),
         next_empty_at=min_before(F.when(F.col("on_hand_units") == 0, at)),
     )
     horizon = plus_hours(at, HORIZON_HOURS)
     ran_out = (F.col("next_empty_at") <= horizon).eqNullSafe(True)
-    return latest_first.rows.where(
-        (F.col("on_hand_units") > 0) & (F.col("next_count_at") <= horizon)
-    ).select("count_id", "facility_id", at, "features", ran_out.alias("ran_out"))
+    return (
+        with_features(latest_first.rows)
+        .where((F.col("on_hand_units") > 0) & (F.col("next_count_at") <= horizon))
+        .select("count_id", "facility_id", at, "features", ran_out.alias("ran_out"))
+    )
 
 
 def train(training: DataFrame, store: Store) -> None:

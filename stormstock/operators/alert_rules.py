@@ -15,7 +15,7 @@ from stormstock.functions.json_values import is_empty, is_missing, string_value
 from stormstock.functions.scoring import severity_rank
 from stormstock.functions.text import county_of_same_code, stripped
 from stormstock.functions.times import lacks_only_offset, parse_instant
-from stormstock.operators.snapshots import is_json_file, unnest
+from stormstock.operators.snapshots import FILE_IDENTITY, is_json_file, unnest
 from stormstock.scale.staging import computed_once
 from stormstock.schemas import ALERT_COLUMNS
 
@@ -135,14 +135,13 @@ def _first_feature_error() -> Column:
     )
 
 
-def check_snapshots(snapshots: DataFrame) -> DataFrame:
+def check_snapshots(snapshots: DataFrame, identity: Sequence[str] = FILE_IDENTITY) -> DataFrame:
     """Apply every rule to the ``.json`` files: one row per entry, with its first ``error_code``.
 
     A faulty or empty file keeps one row with ``feature_index`` -1, so no file goes unnoticed.
     ``counties`` lists the codes of a sound alert and is null on every other row. Pass the result
-    to ``violations``, ``alert_records`` and ``file_verdicts``.
+    to ``violations``, ``alert_records`` and ``file_verdicts``. Works on a stream too.
     """
-    identity = [name for name in snapshots.columns if name != "content"]
     entries = _with_texts(snapshots.where(is_json_file()), (), list(_TIME_KEYS.values()))
     error = F.when(F.col("feature_index") >= 0, _first_feature_error())
     findings = ["error_code", *TEXT_KEYS, *_TIME_KEYS, "counties"]

@@ -16,12 +16,11 @@ from stormstock.scale.staging import broadcast_if_small, checkpointed
 
 def alert_lifecycle(snapshots: DataFrame) -> DataFrame:
     """One row per sound alert with counties: when and where it was seen, and its last state."""
-    files = snapshots.select("file_id", "office_id", "file_name", "content")
     last_sighting = F.max(
         F.struct("retrieved_at", "file_id", "feature_index", "event", "severity", "expires_at")
     )
     return (
-        alert_rules.check_snapshots(files)
+        alert_rules.check_snapshots(snapshots)
         .withColumn("county_fips", F.explode(F.array_distinct("counties")))
         .groupBy("alert_id")
         .agg(
@@ -102,10 +101,10 @@ def report_staleness(snapshots: DataFrame) -> DataFrame:
     ``is_blocked`` is true if a faulty file sorts after it, so that the office's build fails.
     """
     identity = ["office_id", "file_name"]
-    regular = snapshots.where(is_regular_snapshot()).select(*identity, "content")
+    checked = alert_rules.check_snapshots(snapshots.where(is_regular_snapshot()), identity)
     is_sound = F.col("violation_count") == 0
     offices = checkpointed(
-        alert_rules.file_verdicts(alert_rules.check_snapshots(regular), identity)
+        alert_rules.file_verdicts(checked, identity)
         .groupBy("office_id")
         .agg(
             F.count("*").alias("snapshot_count"),

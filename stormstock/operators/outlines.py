@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormstock.functions import geometry
+from stormstock.functions.json_values import is_missing
 from stormstock.operators import alert_rules
 from stormstock.scale.staging import computed_once
 
@@ -48,8 +49,11 @@ def _boxed_polygons(snapshots: DataFrame) -> DataFrame:
     """One row per polygon of each readable alert with a sound outline, with its bounding box."""
     alert = ["file_id", "feature_index", "alert_id", "same_codes"]
     files = snapshots.select("file_id", "file_name", "content")
-    outlines = alert_rules.readable_features(files, feature_keys=["geometry"]).select(
-        *alert, geometry.polygons_of(F.col("feature.geometry")).alias("polygons")
+    outline = F.col("feature.geometry")
+    outlines = (
+        alert_rules.readable_features(files, feature_keys=["geometry"])
+        .where(~is_missing(outline))
+        .select(*alert, geometry.polygons_of(outline).alias("polygons"))
     )
     shell = F.get("rings", 0)
     box = {

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormstock.functions.scoring import severity_rank
-from stormstock.operators import alert_rules, risk, weather
+from stormstock.operators import risk, weather
 from stormstock.operators.facility_files import CheckedFacilityFiles
 from stormstock.operators.snapshots import FILE_IDENTITY
 from stormstock.scale.staging import broadcast_if_small, checkpointed_with
@@ -29,12 +29,12 @@ class ScoredSnapshots:
     reports: DataFrame
 
 
-def score_snapshots(snapshots: DataFrame, files: CheckedFacilityFiles) -> ScoredSnapshots:
-    """Build each ``.json`` snapshot alone, with its office's facilities."""
+def score_snapshots(checked: DataFrame, files: CheckedFacilityFiles) -> ScoredSnapshots:
+    """Build each snapshot alone, from its ``check_snapshots`` rows and its office's facilities."""
     no_file = F.when(F.col("facility_count").isNull(), "no_facility_file")
     is_built = F.col("error_code").isNull()
     verdicts, report_rows = checkpointed_with(
-        _digests(snapshots)
+        _digests(checked)
         .join(files.verdicts, "office_id", "left")
         .withColumn("error_code", F.coalesce("error_code", "file_error", no_file)),
         F.zeroifnull(F.sum(F.when(is_built, F.col("facility_count")))),
@@ -49,7 +49,7 @@ def score_snapshots(snapshots: DataFrame, files: CheckedFacilityFiles) -> Scored
     return ScoredSnapshots(built, verdicts.where(~is_built), risk.with_score(exposed))
 
 
-def _digests(snapshots: DataFrame) -> DataFrame:
+def _digests(checked: DataFrame) -> DataFrame:
     """One row per file with its ``as_of``, its first ``error_code`` and its ``weather`` by county.
 
     All that is gathered for a file comes from its one document, so one shuffle serves every step.
@@ -60,8 +60,7 @@ def _digests(snapshots: DataFrame) -> DataFrame:
     county = F.col("county_fips")
     entry = F.when(county.isNotNull(), F.struct(county, F.struct(*weather.CALM)))
     return (
-        alert_rules.check_snapshots(snapshots.select(*FILE_IDENTITY, "content"))
-        .withColumnRenamed("retrieved_at", "as_of")
+        checked.withColumnRenamed("retrieved_at", "as_of")
         .withColumn("severity_rank", severity_rank(F.col("severity")))
         .repartition("file_id")
         .withColumn("county_fips", F.explode_outer(active_counties))

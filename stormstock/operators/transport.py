@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections import Counter, deque
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -29,6 +30,15 @@ COUNTY_TRANSFERS = (
 Neighbors = Mapping[str, Sequence[str]]
 
 
+class _Route(NamedTuple):
+    """A way to move more units: the borders that they cross, and earlier crossings they undo."""
+
+    source: str
+    target: str
+    crossed: list[tuple[str, str]]
+    undone: list[tuple[str, str]]
+
+
 def county_balances(scores: DataFrame, counties: DataFrame) -> DataFrame:
     """The need and the offer of each listed county, by resource."""
     totals = (
@@ -98,33 +108,42 @@ def _plan_pool(pool: tuple, counties: pd.DataFrame) -> pd.DataFrame:
 def _cheapest_flow(neighbors: Neighbors, surplus: dict[str, int]) -> Counter:
     """Units per directed border, by successive shortest paths. Undoing a crossing refunds it."""
     flow = Counter()
-    while True:
-        cost = {county: 0 for county, units in surplus.items() if units > 0}
-        came_from, queue = {}, deque(cost)
-        while queue:
-            here = queue.popleft()
-            for there in neighbors[here]:
-                reached = cost[here] + (-1 if flow.get((there, here)) else 1)
-                if reached < cost.get(there, math.inf):
-                    cost[there], came_from[there] = reached, here
-                    queue.append(there)
-        short = [county for county in cost if surplus[county] < 0]
-        if not short:
-            return flow
-        target = source = min(short, key=cost.get)
-        path = []
-        while source in came_from:
-            path.append((came_from[source], source))
-            source = came_from[source]
-        undone = [flow[there, here] for here, there in path if flow[there, here]]
-        units = min(surplus[source], -surplus[target], *undone)
-        surplus[source] -= units
-        surplus[target] += units
-        for here, there in path:
+    while routes := _cheapest_routes(neighbors, surplus, flow):
+        for source, target, crossed, undone in routes:
+            units = min(surplus[source], -surplus[target], *[flow[border] for border in undone])
+            surplus[source] -= units
+            surplus[target] += units
+            flow.update(dict.fromkeys(crossed, units))
+            flow.subtract(dict.fromkeys(undone, units))
+    return flow
+
+
+def _cheapest_routes(neighbors: Neighbors, surplus: dict[str, int], flow: Counter) -> list[_Route]:
+    """A route from spare stock to each of the short counties that are cheapest to reach."""
+    cost = {county: 0 for county, units in surplus.items() if units > 0}
+    came_from, queue = {}, deque(cost)
+    while queue:
+        here = queue.popleft()
+        for there in neighbors[here]:
+            reached = cost[here] + (-1 if flow.get((there, here)) else 1)
+            if reached < cost.get(there, math.inf):
+                cost[there], came_from[there] = reached, here
+                queue.append(there)
+
+    def route_to(target: str) -> _Route:
+        there, crossed, undone = target, [], []
+        while there in came_from:
+            here = came_from[there]
             if flow[there, here]:
-                flow[there, here] -= units
+                undone.append((there, here))
             else:
-                flow[here, there] += units
+                crossed.append((here, there))
+            there = here
+        return _Route(there, target, crossed, undone)
+
+    short = {county: price for county, price in cost.items() if surplus[county] < 0}
+    least = min(short.values(), default=0)
+    return [route_to(county) for county, price in short.items() if price == least]
 
 
 def _deliveries(neighbors: Neighbors, flow: Counter) -> Iterator[tuple[str, str, int, int]]:

@@ -46,7 +46,7 @@ def alert_validity_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived files and alerts that break a rule, each with the first rule it breaks."""
-    files = Tables(spark, data_dir)["snapshot_files"].select("file_id", "file_name", "content")
+    files = Tables(spark, data_dir)["snapshot_files"]
     return alert_rules.violations(alert_rules.check_snapshots(files))
 
 

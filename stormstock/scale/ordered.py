@@ -20,7 +20,7 @@ from stormstock.functions.arrays import count_up_to
 from stormstock.scale.staging import broadcast_if_small, checkpointed_with
 from stormstock.session import SLICE_ROWS
 
-_MAX_SLICES = 4096
+_MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 16
 _GROUP = "_group"
 _SLICE = "_slice"

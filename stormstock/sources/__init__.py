@@ -1 +1 @@
-"""Readers and writers: input tables, raw files and the tables that the jobs keep."""
+"""Readers and writers: the alert service, input tables, raw files and the jobs' own tables."""

@@ -53,6 +53,11 @@ def read_facility_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select("office_id", "content")
 
 
+def read_offices(spark: SparkSession, path: str) -> DataFrame:
+    """The offices and the area that each of them watches, from headed CSV."""
+    return csv_files.read_csv(spark, str(path), "office_id bigint, area string")
+
+
 def land_register(register: DataFrame, path: str) -> None:
     """Write register records, with their ``row_id``, as headed CSV files in a new folder."""
     csv_files.csv_writer(register).save(str(path))

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stormstock.jobs.archive import ingest_writes
-from stormstock.operators.responses import failed_requests, merge_outages, single_outages
+from stormstock.operators.responses import (
+    failed_requests,
+    judge_responses,
+    merge_outages,
+    single_outages,
+)
 from stormstock.scale.staging import checkpointed
 from stormstock.sources.store import Store, Table, Write
 from stormstock.streaming import runner
@@ -28,8 +33,8 @@ def archive_responses(
     responses: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the raw archive up to date, by the rules of the batch ingest and in the same form."""
-    store = Store(responses.sparkSession, folder)
-    return runner.start(responses, store, lambda batch, _: ingest_writes(batch, store), interval)
+    store, judged = Store(responses.sparkSession, folder), judge_responses(responses)
+    return runner.start(judged, store, lambda batch, _: ingest_writes(batch, store), interval)
 
 
 def track_outages(responses: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stormstock.jobs.normalize import ALERT_RECORDS, REFUSED_ALERTS, checked_once
+from stormstock.jobs.normalize import ALERT_RECORDS, REFUSED_ALERTS
 from stormstock.jobs.snapshot_reports import REFUSED_SNAPSHOTS, SNAPSHOT_REPORTS
 from stormstock.operators import alert_rules
 from stormstock.operators.facility_files import check_files
 from stormstock.operators.snapshot_risk import score_snapshots
 from stormstock.operators.snapshots import FILE_IDENTITY, is_regular_snapshot
-from stormstock.scale.staging import broadcast_if_small
+from stormstock.scale.staging import broadcast_if_small, checkpointed
 from stormstock.sources.store import Store, Table, Write
 from stormstock.streaming import runner
 
@@ -38,14 +38,15 @@ def normalize_snapshots(
     """Append each file's records to the alert history and its faults to the quarantine."""
 
     def writes_for(batch: DataFrame, _: int) -> list[Write]:
-        checked = checked_once(batch)
+        checked = checkpointed(batch)
         return [
             ALERT_RECORDS.append(alert_rules.alert_records(checked)),
             REFUSED_ALERTS.append(alert_rules.violations(checked, FILE_IDENTITY)),
             HANDLED_FILES.append(alert_rules.file_verdicts(checked, FILE_IDENTITY)),
         ]
 
-    return runner.start(snapshots, Store(snapshots.sparkSession, folder), writes_for, interval)
+    store = Store(snapshots.sparkSession, folder)
+    return runner.start(alert_rules.check_snapshots(snapshots), store, writes_for, interval)
 
 
 def load_record(store: Store) -> DataFrame:
@@ -76,8 +77,8 @@ def refresh_reports(
             CURRENT_SNAPSHOTS.upsert(scored.built),
         ]
 
-    store = Store(snapshots.sparkSession, folder)
-    return runner.start(snapshots.where(is_regular_snapshot()), store, writes_for, interval)
+    checked = alert_rules.check_snapshots(snapshots.where(is_regular_snapshot()))
+    return runner.start(checked, Store(snapshots.sparkSession, folder), writes_for, interval)
 
 
 def current_reports(store: Store) -> DataFrame:

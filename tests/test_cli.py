@@ -140,6 +140,33 @@ def test_the_national_commands_take_a_csv_register(command):
     assert synced["facilities"] == {"inserted": 5}
 
 
+@pytest.mark.parametrize(
+    ("build_command", "facilities"), [("build", "facilities"), ("build-national", "register")]
+)
+def test_sql_with_bound_values_runs_on_either_kind_of_build(
+    spark, command, tmp_path, build_command, facilities
+):
+    statement = (
+        "SELECT active_alert_count, highest_severity, risk_band FROM facility_risk "
+        "WHERE facility_id = :id"
+    )
+    assert "Nothing has been built" in command("sql", statement, tables="t")
+    paths = {"snapshots": "snapshots", facilities: "depots.csv", "tables": "t", "reports": "r"}
+    command(build_command, **paths)
+    command("sql", statement, "--bind=id=D1", tables="t", save="answer")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "answer")), [(1, "Severe", "MEDIUM")])
+
+
+def test_polling_a_service_that_does_not_answer_lands_failures_to_ingest(command, tmp_path):
+    (tmp_path / "offices.csv").write_text("office_id,area\n0,QA\n1,QA\n")
+    service = f"--url={(tmp_path / 'absent').as_uri()}", "--user-agent=tests"
+    for _ in range(2):
+        polled = command("poll", *service, offices="offices.csv", feed="in")
+        assert polled == {"responses_by_status": {"null": 2}}
+    ingested = command("ingest", responses="in", archive="a")
+    assert ingested == {"documents": 0, "refused_responses": {"unanswered": 4}}
+
+
 def test_named_queries_can_be_listed_and_run(spark, command, awkward_dir, tmp_path):
     assert command("queries").keys() == named_queries().keys()
     command("query", "facility_load", data=awkward_dir, output="kept", save="result")
