@@ -5,17 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from stormstock.session import BROADCAST_BYTES, SLICE_ROWS, build_session
+from stormstock.session import build_session
 from tests.support.awkward_tables import write_awkward_tables
-from tests.support.frames import settings
-
-# Limits so low that small tables take the paths meant for large and skewed ones.
-TIGHT_LIMITS = {
-    BROADCAST_BYTES.key: "0",
-    SLICE_ROWS.key: "16",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support.frames import TIGHT_LIMITS, settings
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +16,8 @@ def spark(tmp_path_factory):
         "stormstock-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.enabled": "false",

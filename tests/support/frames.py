@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -12,10 +11,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from stormstock.schemas import column_names
+from stormstock.session import BROADCAST_BYTES, SLICE_ROWS
 from stormstock.sources.tables import TABLE_SCHEMAS
 
 START = datetime(2025, 9, 1, tzinfo=UTC)
 
+# Limits so low that small tables take the paths meant for large and skewed ones.
+TIGHT_LIMITS = {
+    BROADCAST_BYTES.key: "0",
+    SLICE_ROWS.key: "16",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -43,8 +51,8 @@ def frame(spark, schema: str, rows):
 
 
 def dicts(result) -> list[dict]:
-    """A DataFrame's rows in their order, with instants in UTC whatever the machine's zone."""
-    return result.toArrow().to_pylist()
+    """The rows of a DataFrame or Arrow table in their order, with instants in UTC."""
+    return (result if isinstance(result, pa.Table) else result.toArrow()).to_pylist()
 
 
 def tuples(result) -> list[tuple]:
@@ -52,9 +60,8 @@ def tuples(result) -> list[tuple]:
 
 
 def physical_plan(result, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain(mode)
-    return printed.getvalue()
+    """What ``explain`` prints. Capturing that instead would mix up the output of threads."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
 
 
 def stored_rows(data_dir: str, table: str) -> list[dict]:
@@ -96,7 +103,7 @@ def _equal(one, other) -> bool:
 
 
 def assert_same_rows(result, expected) -> None:
-    """The DataFrame has exactly these rows, in any order; sums may differ in their last bits."""
+    """The result has exactly these rows, in any order; sums may differ in their last bits."""
     actual, wanted = sorted(tuples(result), key=_order), sorted(map(tuple, expected), key=_order)
     for got, want in zip(actual, wanted):
         assert len(got) == len(want) and all(map(_equal, got, want)), f"{got} is not {want}"

@@ -1,29 +1,86 @@
-"""Every query with an exact result, against its SQL statement or against brute force."""
+"""Every named query on sample, awkward and empty tables: its result and the plans behind it.
+
+An exact result is held against the query's SQL statement or against brute force.
+"""
 
 from __future__ import annotations
 
+import re
+
+import pyarrow.parquet as pq
 import pytest
 
 from stormstock.plans import named_queries, sql
+from stormstock.sources.tables import TABLE_SCHEMAS
 from tests.support import brute_force
-from tests.support.frames import assert_same_rows, run_sql
+from tests.support.frames import TIGHT_LIMITS, arrow_table, assert_same_rows, run_sql, tuples
+from tests.support.query_runs import query_runner
 
-QUERIES = named_queries()
+QUERIES = list(named_queries())
 WITH_STATEMENT = [name for name in QUERIES if name in sql.statement_names()]
 WITH_BRUTE_FORCE = [name for name in QUERIES if hasattr(brute_force, name)]
+SETTINGS = {"sample": {}, "awkward": TIGHT_LIMITS, "empty": {}}
+
+# Steps that pair all rows, call Python row by row, or put a whole table through one task.
+UNSCALABLE_STEP = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Coalesce 1\b"
+    r"|Sort \[.*\n.*Exchange SinglePartition"
+)
+
+
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, tmp_path_factory):
+    empty_dir = tmp_path_factory.mktemp("empty")
+    for table, schema in TABLE_SCHEMAS.items():
+        pq.write_table(arrow_table(schema, []), empty_dir / f"{table}.parquet")
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": str(empty_dir)}
+
+
+@pytest.fixture(scope="module")
+def run_of(spark, folders, request):
+    """The run of a query on some tables. Those that the selected tests need are started ahead."""
+    with query_runner(spark) as start:
+        started = {}
+
+        def started_run(name, tables):
+            if (name, tables) not in started:
+                started[name, tables] = start(name, folders[tables], SETTINGS[tables])
+            return started[name, tables]
+
+        for test in request.session.items:
+            if request.fixturename in test.fixturenames:
+                started_run(**test.callspec.params)
+        yield lambda name, tables: started_run(name, tables).result()
 
 
 @pytest.mark.parametrize("name", WITH_STATEMENT)
-def test_query_equals_its_statement(spark, data_dir, name):
-    expected = run_sql(data_dir, sql.statement(name))
-    result = QUERIES[name](spark, data_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_query_equals_its_statement(run_of, folders, tables, name):
+    expected = run_sql(folders[tables], sql.statement(name))
+    result = run_of(name, tables).rows
     assert len(expected) > 0
-    assert result.columns == expected.column_names
-    assert_same_rows(result, [row.values() for row in expected.to_pylist()])
+    assert result.column_names == expected.column_names
+    assert_same_rows(result, tuples(expected))
 
 
 @pytest.mark.parametrize("name", WITH_BRUTE_FORCE)
-def test_query_equals_brute_force(spark, data_dir, name):
-    expected = list(getattr(brute_force, name)(data_dir))
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_query_equals_brute_force(run_of, folders, tables, name):
+    expected = list(getattr(brute_force, name)(folders[tables]))
     assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(run_of(name, tables).rows, expected)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", ["sample"])
+def test_every_step_of_a_query_can_spread_over_a_cluster(run_of, tables, name):
+    for plan in run_of(name, tables).plans:
+        assert not UNSCALABLE_STEP.search(plan), plan
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_empty_tables_give_no_rows_in_the_usual_columns(run_of, tables, name):
+    result, usual = run_of(name, tables).rows, run_of(name, "sample").rows
+    assert len(result) == 0
+    assert (result.schema.names, result.schema.types) == (usual.schema.names, usual.schema.types)
