@@ -98,8 +98,9 @@ def publish_risk_view(tables: Store, name: str = RISK_VIEW) -> DataFrame:
     facilities = tables.read(FACILITIES).join(tables.read(RUNS), "office_id")
     active = weather.active_when_retrieved(tables.read(ALERTS))
     scored = risk.facility_risk(facilities, active, ["office_id"])
-    scored.select(schemas.column_names(REPORT.schema)).createOrReplaceTempView(name)
-    return tables.spark.table(name)
+    view = scored.select(schemas.column_names(REPORT.schema))
+    view.createOrReplaceTempView(name)
+    return view
 
 
 def build(

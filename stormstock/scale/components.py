@@ -1,15 +1,14 @@
 """Connected components, for paths of any length.
 
 This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
-Beyond" (2014), which halves long chains with every pass. Its small-star step is widened to a
-combiner: each task joins up whatever is connected within a bounded chunk of its links. No
-component is ever gathered in one place, and a node with very many links spans several tasks.
+Beyond" (2014), which halves long chains with every pass. Its small-star step is widened: links
+are hashed into buckets of bounded size, and whatever is connected within a bucket is joined up.
+A large component is never gathered in one place, and a node with very many links spans buckets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormstock.scale.staging import broadcast_if_small, checkpointed
+from stormstock.scale.staging import broadcast_if_small, checkpointed_in_loop, checkpointed_with
 from stormstock.scale.tasks import ship_with_tasks
 from stormstock.session import SLICE_ROWS
 
@@ -37,29 +36,25 @@ def with_component(rows: DataFrame, node: Column, links: DataFrame) -> DataFrame
 
 def _star_forest(links: DataFrame) -> DataFrame:
     """One link from every linked node to the least node of its component, except from that one."""
-    links = (
+    links, link_count = checkpointed_with(
         links.toDF("one", "other")
         .where(F.col("one") != F.col("other"))
         .select(F.greatest("one", "other").alias("child"), F.least("one", "other").alias("parent"))
+        .distinct(),
+        F.count("*"),
     )
-    combine = partial(_combine_chunks, chunk_rows=SLICE_ROWS.of(links.sparkSession))
-    while True:
-        ordered = links.distinct().orderBy("child", "parent")
-        links = checkpointed(ordered.mapInArrow(combine, "child string, parent string"))
-        if _is_star_forest(links):
-            return links
-        links = _skip_to_grandparents(links)
+    buckets = max(1, math.ceil(link_count / SLICE_ROWS.of(links.sparkSession)))
+    # Each bucket leaves a node one parent, so after this its parents always fit in one bucket.
+    links = checkpointed_in_loop(_joined_up(links, buckets, "child", "parent"))
+    while buckets > 1 and not _is_star_forest(links):
+        links = checkpointed_in_loop(_joined_up(_skip_to_grandparents(links), buckets, "child"))
+    return links
 
 
-def _is_star_forest(links: DataFrame) -> bool:
-    """Whether every node with a parent has no other link."""
-    return (
-        links.unpivot([], ["child", "parent"], "role", "node")
-        .groupBy("node")
-        .agg(F.bool_or(F.col("role") == "child").alias("has_parent"), F.count("*").alias("links"))
-        .where(F.col("has_parent") & (F.col("links") > 1))
-        .isEmpty()
-    )
+def _joined_up(links: DataFrame, buckets: int, *key: str) -> DataFrame:
+    """The small-star step: the links of each bucket, rearranged as stars."""
+    bucketed = links.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
+    return bucketed.groupBy("bucket").applyInArrow(_stars_of, "child string, parent string")
 
 
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:
@@ -70,21 +65,21 @@ def _skip_to_grandparents(links: DataFrame) -> DataFrame:
     )
 
 
-def _combine_chunks(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.RecordBatch]:
-    chunk = []
-    for batch in batches:
-        chunk.append(batch)
-        if sum(map(len, chunk)) >= chunk_rows:
-            yield _stars_of(pa.concat_batches(chunk))
-            chunk = []
-    if chunk:
-        yield _stars_of(pa.concat_batches(chunk))
+def _is_star_forest(links: DataFrame) -> bool:
+    """Whether every node with a parent has no other link."""
+    return (
+        links.unpivot([], ["child", "parent"], "role", "node")
+        .groupBy("node")
+        .agg(F.bool_or(F.col("role") == "child").alias("has_parent"), F.count("*").alias("links"))
+        .where(F.col("has_parent") & (F.col("links") > 1))
+        .isEmpty()
+    )
 
 
-def _stars_of(links: pa.RecordBatch) -> pa.RecordBatch:
+def _stars_of(links: pa.Table) -> pa.Table:
     """Replace links by as many as it takes to tie each node to the least one it reaches in them."""
-    nodes = pa.concat_arrays(links.columns).unique().sort()
-    child, parent = (pc.index_in(column, nodes).to_numpy() for column in links.columns)
+    nodes = pa.chunked_array(links["child"].chunks + links["parent"].chunks).unique().sort()
+    child, parent = (pc.index_in(links[end], nodes).to_numpy() for end in ("child", "parent"))
     root = np.arange(len(nodes))
     while not np.array_equal(root[child], root[parent]):
         ends = root[child], root[parent]
@@ -92,4 +87,4 @@ def _stars_of(links: pa.RecordBatch) -> pa.RecordBatch:
         while not np.array_equal(root[root], root):
             root = root[root]
     tied = np.flatnonzero(root != np.arange(len(nodes)))
-    return pa.record_batch({"child": nodes.take(tied), "parent": nodes.take(root[tied])})
+    return pa.table({"child": nodes.take(tied), "parent": nodes.take(root[tied])})

@@ -27,6 +27,18 @@ def checkpointed_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, An
     return staged, observation.get["value"]
 
 
+def checkpointed_in_loop(rows: DataFrame) -> DataFrame:
+    """Checkpoint one pass of a loop, and give Spark its true size.
+
+    A checkpoint inherits the estimated size of its plan. Where each pass joins the last with
+    itself, that number squares every time until planning stalls on it. A cache knows its size.
+    """
+    try:
+        return checkpointed(rows.cache())
+    finally:
+        rows.unpersist()
+
+
 @dataclass(frozen=True)
 class Measured:
     """Checkpointed rows with their size."""

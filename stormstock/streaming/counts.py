@@ -53,13 +53,14 @@ def rescore_facilities(
     that it mentions. The table stands for one run: start a new folder after each build.
     """
     store = Store(counts.sparkSession, folder)
-    exposed = risk.with_weather(facilities, weather.county_ranks(active))
+    figures = facilities.drop("name", "resource_type")
+    exposed = checkpointed(risk.with_weather(figures, weather.county_ranks(active)))
     if not store.folders(LIVE_RISK):
         store.commit(LIVE_RISK.replace(risk.with_score(stock.without_count(exposed))))
 
     def writes_for(newest: DataFrame, _: int) -> list[Write]:
-        # Checkpointed, so that the state advances even if the join needs none of the rows.
-        counted = stock.with_facility(checkpointed(newest), exposed)
+        # Stateful batches run without adaptive execution, which would notice a small one.
+        counted = stock.with_facility(broadcast_if_small(newest), exposed)
         return [LIVE_RISK.append(risk.with_score(counted))]
 
     return runner.start(stock.newest_valid_counts(counts), store, writes_for, interval, "update")

@@ -21,7 +21,7 @@ from stormstock.scale.ordered import (
     sum_before,
 )
 from stormstock.scale.percentiles import exact_percentiles, with_percentiles
-from stormstock.scale.staging import measured
+from stormstock.scale.staging import checkpointed_in_loop, measured
 from stormstock.session import SLICE_ROWS
 from tests.support import plain_graphs
 from tests.support.frames import assert_same_rows, frame, hour, physical_plan, settings, tuples
@@ -102,6 +102,22 @@ def test_components_of_a_long_chain_a_hub_a_cycle_and_a_lone_node(spark, tight_l
     assert_same_rows(result, [(node, min(members)) for members in expected for node in members])
 
 
+@pytest.mark.parametrize("spokes", [2, 17, 400])
+def test_the_links_of_the_greatest_node_meet_however_they_are_first_spread(
+    spark, tight_limits, spokes
+):
+    links = frame(spark, "a string, b string", [("z", f"n{spoke:03}") for spoke in range(spokes)])
+    components = with_component(links, F.col("b"), links).select("component")
+    assert tuples(components) == [("n000",)] * spokes
+
+
+def test_the_estimated_size_does_not_grow_from_pass_to_pass(spark):
+    rows = spark.range(100)
+    for _ in range(5):
+        rows = checkpointed_in_loop(rows.join(rows, "id"))
+    assert "sizeInBytes=800.0 B" in physical_plan(rows, "cost")
+
+
 def test_sizes_are_measured_with_their_text(spark):
     rows = measured(frame(spark, "id bigint, note string", [(1, "é" * 500), (2, None)]))
     assert rows.row_count == 2 and 1000 < rows.byte_count < 1100
