@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormstock import schemas
@@ -52,6 +52,11 @@ class Build:
     report: DataFrame
 
 
+def is_built() -> Column:
+    """Whether an office's outcome is that it passed validation."""
+    return F.col("outcome") == BUILT
+
+
 def validate(snapshots: DataFrame, facility_csvs: DataFrame) -> Validation:
     """Check each office's latest snapshot, then its facility file. No output is touched.
 
@@ -77,13 +82,14 @@ def validate(snapshots: DataFrame, facility_csvs: DataFrame) -> Validation:
         .distinct()
         .join(_as_struct(snapshot_verdicts, "snapshot"), "office_id", "left")
         .join(_as_struct(files.verdicts, "file"), "office_id", "full")
+        .withColumn("outcome", outcome)
         .select(
             "office_id",
-            snapshot.file_name.alias("file_name"),
-            outcome.alias("outcome"),
-            F.when(outcome == BUILT, snapshot.retrieved_at).alias("as_of"),
-            F.when(outcome == BUILT, snapshot.record_count).alias("alert_rows"),
-            F.when(outcome == BUILT, file.facility_count).alias("facility_count"),
+            "snapshot.file_name",
+            "outcome",
+            F.when(is_built(), snapshot.retrieved_at).alias("as_of"),
+            F.when(is_built(), snapshot.record_count).alias("alert_rows"),
+            F.when(is_built(), file.facility_count).alias("facility_count"),
         )
     )
     return Validation(outcomes, alert_rules.alert_records(checked, ["office_id"]), files.facilities)
@@ -115,7 +121,7 @@ def build(
     reports = Store(snapshots.sparkSession, report_folder)
     validation = validate(snapshots, facility_csvs)
     outcomes = checkpointed(validation.outcomes)
-    built = outcomes.where(F.col("outcome") == BUILT)
+    built = outcomes.where(is_built())
     built_ids = broadcast_if_small(built.select("office_id"))
 
     def with_earlier_rows(table: Table, rows: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def examples(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy("alert_id").agg(
         F.max("severity_rank").alias("known_rank"),
         F.min("retrieved_at").alias("first_seen_at"),
-        F.array_union(F.split(F.lower(latest["event"]), r"\s+"), F.array(*labels)).alias("terms"),
+        F.array_union(F.split(latest["event"], r"\s+"), F.array(*labels)).alias("terms"),
     )
 
 

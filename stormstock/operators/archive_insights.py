@@ -1,4 +1,4 @@
-"""What the raw archive shows as a whole: alerts' lives and updates, format changes and gaps."""
+"""What the raw archive shows as a whole: alerts' lives and updates, and changes of format."""
 
 from __future__ import annotations
 
@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from stormstock.functions.json_values import json_type, string_value
 from stormstock.functions.scoring import severity_rank
-from stormstock.functions.times import hours_between
 from stormstock.operators import alert_rules
-from stormstock.operators.snapshots import is_regular_snapshot, unnest
+from stormstock.operators.snapshots import unnest
 from stormstock.scale.components import with_component
 from stormstock.scale.staging import broadcast_if_small, checkpointed
 
@@ -93,25 +92,3 @@ def update_threads(snapshots: DataFrame) -> DataFrame:
         F.min("seen_at").alias("thread_first_seen_at"),
     )
     return members.join(broadcast_if_small(threads), "component").drop("component", "seen_at")
-
-
-def report_staleness(snapshots: DataFrame) -> DataFrame:
-    """Each office's newest sound snapshot, and how far it lags behind the newest of any office.
-
-    ``is_blocked`` is true if a faulty file sorts after it, so that the office's build fails.
-    """
-    identity = ["office_id", "file_name"]
-    checked = alert_rules.check_snapshots(snapshots.where(is_regular_snapshot()), identity)
-    is_sound = F.col("violation_count") == 0
-    offices = checkpointed(
-        alert_rules.file_verdicts(checked, identity)
-        .groupBy("office_id")
-        .agg(
-            F.count("*").alias("snapshot_count"),
-            F.count_if(~is_sound).alias("faulty_count"),
-            F.max_by(~is_sound, "file_name").alias("is_blocked"),
-            F.max(F.when(is_sound, F.col("retrieved_at"))).alias("last_sound_at"),
-        )
-    )
-    newest = offices.select(F.max("last_sound_at")).scalar()
-    return offices.withColumn("hours_behind", hours_between("last_sound_at", newest))

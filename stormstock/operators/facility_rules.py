@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormstock.errors import InvalidInput
 from stormstock.functions.text import finite_number, is_county_code, whole_number
+from stormstock.scale.ordered import OrderedGroups, min_before
 from stormstock.scale.staging import broadcast_if_small, checkpointed, computed_once
 from stormstock.schemas import FACILITY_COLUMNS
 
@@ -68,6 +70,26 @@ def duplicate_keys(register: DataFrame) -> DataFrame:
     )
 
 
+def similar_ids(register: DataFrame) -> DataFrame:
+    """The ids that differ from an earlier one, their ``first_spelling``, only in case or spaces.
+
+    They pass the check of the key, and so would count one facility's stock twice.
+    """
+    spellings = (
+        register.groupBy(F.coalesce("facility_id", F.lit("")).alias("facility_id"))
+        .agg(F.min("row_id").alias("first_row_id"))
+        .withColumn("folded", F.translate("facility_id", f"{ascii_uppercase} \t", ascii_lowercase))
+    )
+    earliest = min_before(F.struct("first_row_id", "facility_id"))
+    return (
+        OrderedGroups.of(spellings, ["folded"], ["first_row_id"])
+        .with_aggregates(earliest=earliest)
+        .rows.where(F.col("earliest").isNotNull())
+        .withColumn("first_spelling", F.col("earliest.facility_id"))
+        .select("facility_id", "first_row_id", "first_spelling")
+    )
+
+
 def require_unique_ids(facilities: DataFrame) -> None:
     """Raise, naming the least repeated id, unless every ``facility_id`` occurs once."""
     repeated = facilities.groupBy("facility_id").count().where(F.col("count") > 1)

@@ -43,6 +43,7 @@ class RunCalendar:
         return len(self.micros)
 
     def without(self, micros: Iterable[int]) -> RunCalendar:
+        """The calendar of the other runs."""
         return RunCalendar(tuple(sorted(set(self.micros).difference(micros))))
 
     def increments(self, size: int) -> Iterator[RunCalendar]:

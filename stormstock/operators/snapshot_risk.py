@@ -57,6 +57,7 @@ def _digests(checked: DataFrame) -> DataFrame:
     file = [*FILE_IDENTITY, "as_of"]
     active_counties = F.when(weather.in_force_at(F.col("as_of")), F.col("counties"))
     fault = F.when(F.col("error_code").isNotNull(), F.struct("feature_index", "error_code"))
+    alert_count = F.array_size(F.collect_set("alert_id")).cast("long").alias("active_alert_count")
     county = F.col("county_fips")
     entry = F.when(county.isNotNull(), F.struct(county, F.struct(*weather.CALM)))
     return (
@@ -65,7 +66,7 @@ def _digests(checked: DataFrame) -> DataFrame:
         .repartition("file_id")
         .withColumn("county_fips", F.explode_outer(active_counties))
         .groupBy(*file, county)
-        .agg(weather.alert_count(), *weather.labels(), F.min(fault).alias("fault"))
+        .agg(alert_count, *weather.labels(), F.min(fault).alias("fault"))
         .groupBy(*file)
         .agg(
             F.min("fault")["error_code"].alias("error_code"),

@@ -4,8 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormstock.jobs import archive, normalize
-from stormstock.operators import alert_rules, archive_insights, outlines, responses, snapshots
+from stormstock.jobs import archive, normalize, office_reports
+from stormstock.operators import (
+    alert_rules,
+    archive_insights,
+    outlines,
+    responses,
+    snapshots,
+    timeliness,
+)
 from stormstock.session import new_folder
 from stormstock.sources.tables import Tables
 
@@ -31,7 +38,21 @@ def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old each office's newest sound snapshot is, and whether a faulty one blocks its build."""
-    return archive_insights.report_staleness(Tables(spark, data_dir)["snapshot_files"])
+    return timeliness.report_staleness(Tables(spark, data_dir)["snapshot_files"])
+
+
+def office_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facilities whose office's report misses worse weather that another office has seen."""
+    tables = Tables(spark, data_dir)
+    checked = office_reports.validate(tables["snapshot_files"], tables["facility_files"])
+    built = checked.outcomes.where(office_reports.is_built())
+    return timeliness.blind_spots(checked.facilities, checked.alerts, built)
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each day's snapshots and stock counts arrived."""
+    tables = Tables(spark, data_dir)
+    return timeliness.arrival_delays(tables["snapshot_files"], tables["stock_counts"])
 
 
 def alert_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,11 @@ def facility_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return facility_rules.duplicate_keys(Tables(spark, data_dir)["facility_rows"])
 
 
+def similar_facility_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register's ids that are probably another spelling of an earlier one."""
+    return facility_rules.similar_ids(Tables(spark, data_dir)["facility_rows"])
+
+
 def facility_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed facility table after the register is landed as CSV and loaded from those files."""
     landing = new_folder(spark, "register-csv")

@@ -12,6 +12,7 @@ from string import Template
 
 
 def statement_names() -> list[str]:
+    """The names of all statements: those of queries, and of the parts that they share."""
     files = resources.files(__name__).iterdir()
     return sorted(file.name.removesuffix(".sql") for file in files if file.name.endswith(".sql"))
 

@@ -38,6 +38,7 @@ class GroupAggregate:
     whole_group: bool = False
 
     def over(self, window: WindowSpec, value: Column | str) -> Column:
+        """The aggregate of a value as a window function."""
         last = Window.unboundedFollowing if self.whole_group else -1
         return self.fold(value).over(window.rowsBetween(Window.unboundedPreceding, last))
 
@@ -96,6 +97,7 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with the aggregates that have been added so far."""
         return self.sliced.drop(_SLICE)
 
     def with_aggregates(self, **aggregates: GroupAggregate) -> OrderedGroups:

@@ -51,6 +51,7 @@ class Limit:
     default: int
 
     def of(self, spark: SparkSession) -> int:
+        """The value in a session."""
         return int(spark.conf.get(self.key, str(self.default)))
 
 

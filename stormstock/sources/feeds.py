@@ -7,12 +7,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from stormstock.session import configure, new_folder
+from stormstock.sources.filesystem import Folder
 from stormstock.sources.store import Store
 from stormstock.sources.tables import TABLE_SCHEMAS, Tables
 
 FILES_PER_BATCH = 1000
-# A scan splits a file only between row groups. With small ones a batch of one file uses all cores.
-_SPLITTABLE = {"parquet.block.size": 1024 * 1024}
 
 
 def read_feed(
@@ -30,14 +29,20 @@ def replay(tables: Tables, table: str, job_folder: str, batches: int = 3) -> Dat
     several; the job remembers where, so that a restart doesn't take them for new arrivals.
     """
     rows, folder = tables[table], tables.path(table)
-    files = rows.inputFiles()
-    if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
+    if Folder(tables.spark, folder).is_file():
         job, note = Store(tables.spark, job_folder), f"{table}_feed"
-        folder = job.notes.get(note)
-        if folder is None:
-            folder, batch_rows = new_folder(tables.spark, note), math.ceil(rows.count() / batches)
-            rows.write.options(maxRecordsPerFile=batch_rows, **_SPLITTABLE).parquet(folder)
-            job.commit(**{note: folder})
-        files = tables.spark.read.schema(rows.schema).parquet(folder).inputFiles()
-    files_per_batch = min(FILES_PER_BATCH, max(1, math.ceil(len(files) / batches)))
-    return read_feed(tables.spark, table, folder, files_per_batch)
+        if note not in job.notes:
+            job.commit(**{note: _cut_into_files(rows, batches)})
+        folder = job.notes[note]
+    files_per_batch = math.ceil(Folder(tables.spark, folder).count("[^._]*") / batches)
+    return read_feed(tables.spark, table, folder, min(FILES_PER_BATCH, max(1, files_per_batch)))
+
+
+def _cut_into_files(rows: DataFrame, files: int) -> str:
+    """Copy the rows to about so many files in a new folder, each with a row group per core."""
+    folder = new_folder(rows.sparkSession, "feed")
+    file_rows = rows.count() // files + 1
+    group_rows = math.ceil(file_rows / rows.sparkSession.sparkContext.defaultParallelism)
+    limits = {"maxRecordsPerFile": file_rows, "parquet.block.row.count.limit": group_rows}
+    rows.write.options(**limits).parquet(folder)
+    return folder

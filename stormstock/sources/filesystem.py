@@ -17,15 +17,25 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._to_path(path).getFileSystem(settings)
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._files.getFileStatus(self._to_path(self._path)).isFile()
+
+    def count(self, pattern: str) -> int:
+        """How many names match."""
+        return len(self._matches(pattern))
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match, in order."""
         return [_last_parts(status, pattern) for status in self._matches(pattern)]
 
     def last_match(self, pattern: str) -> str | None:
+        """The greatest name that matches, if any does."""
         matches = self._matches(pattern)
         return _last_parts(matches[len(matches) - 1], pattern) if len(matches) else None
 
     def read_text(self, name: str) -> str:
+        """The whole of a small UTF-8 file."""
         stream = self._files.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()

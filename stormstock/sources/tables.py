@@ -40,15 +40,19 @@ class Tables:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
     def path(self, name: str) -> str:
+        """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def runs(self) -> RunCalendar:
+        """The calendar of all report runs."""
         return RunCalendar.of(self["report_runs"])
 
     def latest_run(self) -> RunCalendar:
+        """A calendar with only the latest run."""
         return RunCalendar.latest_of(self["report_runs"])
 
     def history(self) -> History:
+        """The facilities, counts and alerts over all runs."""
         return History(self["facilities"], self["stock_counts"], self["county_alerts"], self.runs())
 
     def active_alerts(self) -> DataFrame:

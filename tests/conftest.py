@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "stormstock-tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",

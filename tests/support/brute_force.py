@@ -121,6 +121,20 @@ def report_staleness(data_dir):
         yield office_id, len(files), len(faulty), latest[office_id] in faulty, at, behind
 
 
+def office_blind_spots(data_dir):
+    latest, csvs = _latest(_files(data_dir)), _facility_files(data_dir)
+    sound = {office for office, csv in csvs.items() if not csv.error}
+    built = [file for file in latest.values() if not file.violations and file.office_id in sound]
+    now = max(file.retrieved_at for file in built)
+    known = [record | {"retrieved_at": now} for file in latest.values() for record in file.records]
+    for file in built:
+        informed = plain_rules.scored(csvs[file.office_id].facilities, known)
+        for own, full in zip(_report(data_dir, file), informed):
+            ranks, bands = (own[9], full[9]), (own[14], full[14])
+            if ranks[0] < ranks[1]:
+                yield file.office_id, own[0], own[2], file.retrieved_at, *ranks, *bands
+
+
 def alert_features(data_dir):
     for file, entry in _readable(data_dir):
         yield file.file_id, entry.index, *entry.texts.values(), len(entry.codes)

@@ -1,4 +1,4 @@
-"""The commands, end to end, on files as a single office keeps them. All content is made up."""
+"""The commands, end to end, on files as a single office keeps them. The alerts are made up."""
 
 from __future__ import annotations
 
@@ -24,16 +24,17 @@ from tests.support.inputs import (
     snapshots_of,
 )
 
+# The five fictional facilities of the worked example, whose reports are known.
 DEPOTS = f"""{HEADER}
-D1,Hill Hub,01001,water,900,250,5
-D2,Mill Point,01003,water,450,150,4
-D3,Coast Depot,01005,water,300,125,4
-D4,Valley Store,01007,water,800,120,4
-D5,City Hub,01009,water,2000,300,4
+FAC-001,Raleigh Regional Hub,37183,water_cases,900,250,5
+FAC-002,Henderson Distribution Point,37181,water_cases,450,150,4
+FAC-003,Wilmington Coastal Depot,37129,water_cases,300,125,4
+FAC-004,Morganton Support Center,37023,water_cases,800,120,4
+FAC-005,Charlotte Logistics Hub,37119,water_cases,2000,300,4
 """
 VALIDITY = {"effective": "2025-09-01T12:00:00-04:00", "expires": "2025-09-01T18:00:00-04:00"}
-SEVERE_FLOOD = document(feature(**VALIDITY))
-MODERATE_FLOOD = document(feature(codes=["001003", "001005", "001007"], severity="Moderate"))
+SEVERE_FLOOD = document(feature(codes=["037183"], **VALIDITY))
+MODERATE_FLOOD = document(feature(codes=["037181", "037129", "037023"], severity="Moderate"))
 
 
 @pytest.fixture
@@ -69,21 +70,21 @@ def test_a_build_takes_the_latest_snapshot_of_a_folder(command):
     summary = build(command, "snapshots")
     assert itemgetter("offices", "alert_rows", "facilities")(summary) == ({"built": 1}, 1, 5)
     assert report_of(summary) == [
-        "D1 3.6 Severe CRITICAL 46.8 MEDIUM",
-        "D3 2.4 None CRITICAL 24.0 LOW",
-        "D2 3.0 None CRITICAL 15.0 LOW",
-        "D4 6.67 None STABLE 0.0 LOW",
-        "D5 6.67 None STABLE 0.0 LOW",
+        "FAC-001 3.6 Severe CRITICAL 46.8 MEDIUM",
+        "FAC-003 2.4 None CRITICAL 24.0 LOW",
+        "FAC-002 3.0 None CRITICAL 15.0 LOW",
+        "FAC-004 6.67 None STABLE 0.0 LOW",
+        "FAC-005 6.67 None STABLE 0.0 LOW",
     ]
 
 
 def test_a_build_from_a_chosen_file_reproduces_a_past_report(command):
     assert report_of(build(command, f"snapshots/{file_name(0)}")) == [
-        "D3 2.4 Moderate CRITICAL 44.0 MEDIUM",
-        "D2 3.0 Moderate CRITICAL 35.0 MEDIUM",
-        "D4 6.67 Moderate STABLE 20.0 LOW",
-        "D1 3.6 None CRITICAL 16.8 LOW",
-        "D5 6.67 None STABLE 0.0 LOW",
+        "FAC-003 2.4 Moderate CRITICAL 44.0 MEDIUM",
+        "FAC-002 3.0 Moderate CRITICAL 35.0 MEDIUM",
+        "FAC-004 6.67 Moderate STABLE 20.0 LOW",
+        "FAC-001 3.6 None CRITICAL 16.8 LOW",
+        "FAC-005 6.67 None STABLE 0.0 LOW",
     ]
 
 
@@ -119,7 +120,7 @@ def test_ingest_refresh_and_watch_share_one_archive(spark, command, tmp_path):
         "tables": "t",
         "reports": "r",
     }
-    assert report_of(command("refresh", **paths))[0] == "D1 3.6 Severe CRITICAL 46.8 MEDIUM"
+    assert report_of(command("refresh", **paths))[0] == "FAC-001 3.6 Severe CRITICAL 46.8 MEDIUM"
 
 
 def test_replay_and_watch_write_a_report_per_snapshot(spark, command, tmp_path):
@@ -135,7 +136,7 @@ def test_the_national_commands_take_a_csv_register(command):
     summary = command(
         "build-national", snapshots="snapshots", register="depots.csv", tables="t", reports="r"
     )
-    assert report_of(summary)[0] == "D1 3.6 Severe CRITICAL 46.8 MEDIUM"
+    assert report_of(summary)[0] == "FAC-001 3.6 Severe CRITICAL 46.8 MEDIUM"
     synced = command("sync-register", register="depots.csv", tables="s")
     assert synced["facilities"] == {"inserted": 5}
 
@@ -153,7 +154,7 @@ def test_sql_with_bound_values_runs_on_either_kind_of_build(
     assert "Nothing has been built" in command("sql", statement, tables="t")
     paths = {"snapshots": "snapshots", facilities: "depots.csv", "tables": "t", "reports": "r"}
     command(build_command, **paths)
-    command("sql", statement, "--bind=id=D1", tables="t", save="answer")
+    command("sql", statement, "--bind=id=FAC-001", tables="t", save="answer")
     assert_same_rows(spark.read.parquet(str(tmp_path / "answer")), [(1, "Severe", "MEDIUM")])
 
 

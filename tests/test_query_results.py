@@ -9,11 +9,20 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from stormstock.plans import named_queries, sql
 from stormstock.sources.tables import TABLE_SCHEMAS
 from tests.support import brute_force
-from tests.support.frames import TIGHT_LIMITS, arrow_table, assert_same_rows, run_sql, tuples
+from tests.support.frames import (
+    TIGHT_LIMITS,
+    arrow_table,
+    assert_same_rows,
+    physical_plan,
+    run_sql,
+    tuples,
+)
 from tests.support.query_runs import query_runner
 
 QUERIES = list(named_queries())
@@ -71,6 +80,15 @@ def test_query_equals_brute_force(run_of, folders, tables, name):
     assert_same_rows(run_of(name, tables).rows, expected)
 
 
+def test_unscalable_steps_are_recognised(spark):
+    rows = spark.range(9)
+    for result in (
+        rows.join(rows.toDF("other"), F.col("id") < F.col("other")),
+        rows.select(F.rank().over(Window.orderBy(F.desc("id")))),
+    ):
+        assert UNSCALABLE_STEP.search(physical_plan(result))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["sample"])
 def test_every_step_of_a_query_can_spread_over_a_cluster(run_of, tables, name):

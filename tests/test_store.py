@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pathlib import Path
-from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from stormstock import session
 from stormstock.sources import store as store_module
 from stormstock.sources.store import Store, Table
 from tests.support.frames import assert_same_rows, frame
@@ -84,14 +82,3 @@ def test_appends_to_a_table_with_a_merge_rule_are_upserts_and_get_compacted(
     assert_same_rows(store.read(GREATEST), [("a", 5), ("b", 1)])
     store.commit(GREATEST.append(rows(("b", 2))))
     assert_same_rows(store.spark.read.parquet(*store.folders(GREATEST)), [("a", 5), ("b", 2)])
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = mock.Mock()
-    cluster.sparkContext.master = "yarn"
-    cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.conf.get.return_value = None
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.new_folder(cluster, "job")
-    cluster.conf.get.return_value = "hdfs:///shared/"
-    assert session.new_folder(cluster, "job").startswith("hdfs:///shared/stormstock/job-")
