@@ -9,15 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormstock.functions.times import snapshot_name
 from stormstock.operators.responses import judge_responses
-from stormstock.scale.staging import checkpointed_with
+from stormstock.scale.staging import broadcast_if_small, checkpointed_with
 from stormstock.sources.store import Store, Table, Write
 
 _NAME = ["office_id", "file_name"]
+# Greater than the number of any row in a batch, so that a redelivery replaces nothing.
+_STORED_COPY = 2**63 - 1
 
 # The three response columns are null for a file that was imported from an older archive.
 DOCUMENTS = Table(
@@ -58,32 +60,44 @@ def ingest_writes(judged: DataFrame, archive: Store) -> list[Write]:
     is_accepted = F.col("refusal").isNull()
     name = F.when(is_accepted, snapshot_name(F.col("requested_at")))
     judged, days = checkpointed_with(
-        judged.withColumn("file_name", name), DOCUMENTS.partition_labels()
-    )
-    recency = F.struct("requested_at", "response_id")
-    latest_first = Window.partitionBy(*_NAME).orderBy(F.desc("requested_at"), F.desc("response_id"))
-    # Spark applies a filter on the row number before the shuffle too, so copies don't pile up.
-    candidates = (
-        judged.where(is_accepted)
-        .withColumnRenamed("body", "content")
-        .withColumn("place", F.row_number().over(latest_first))
-    )
-    incumbents = documents(archive, days).select(*_NAME, recency.alias("incumbent"))
-    incumbent = F.col("incumbent")
-    winners = (
-        candidates.where(F.col("place") == 1)
-        .join(incumbents, _NAME, "left")
-        .where(incumbent.isNull() | (recency > incumbent))
+        judged.withColumns({"file_name": name, "claim": _claim(F.monotonically_increasing_id())}),
+        DOCUMENTS.partition_labels(),
     )
+    accepted = judged.where(is_accepted).withColumnRenamed("body", "content")
+    contests = broadcast_if_small(_contests(accepted, documents(archive, days)))
+    best, incumbent = F.col("best"), F.col("incumbent")
+    winners = accepted.join(contests, _NAME, "left").where(best.isNull() | (F.col("claim") == best))
     return [
         DOCUMENTS.append(winners),
-        REPLACED.append(
-            winners.where(incumbent.isNotNull()).select(*_NAME, "incumbent.response_id")
-        ),
+        REPLACED.append(contests.where(incumbent < best).select(*_NAME, "incumbent.response_id")),
         REFUSED_RESPONSES.upsert(judged.where(~is_accepted)),
     ]
 
 
+def _claim(copy: Column) -> Column:
+    """A document's claim to its name; the greatest wins. ``copy`` tells equal responses apart."""
+    return F.struct("requested_at", "response_id", copy.alias("copy"))
+
+
+def _contests(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The names with several claims: the ``best`` one, and the stored ``incumbent``, if any.
+
+    Such names are rare and are found from the keys alone, so the documents needn't be shuffled.
+    """
+    held = _claim(F.lit(_STORED_COPY))
+    return (
+        accepted.select(*_NAME, "claim", F.lit(None).alias("incumbent"))
+        .union(stored.select(*_NAME, held, held))
+        .groupBy(*_NAME)
+        .agg(
+            F.count("*").alias("claims"),
+            F.max("claim").alias("best"),
+            F.max("incumbent").alias("incumbent"),
+        )
+        .where(F.col("claims") > 1)
+    )
+
+
 def ingest(responses: DataFrame, archive_folder: str) -> Store:
     """Archive the accepted responses and record the refused ones with their reason."""
     archive = Store(responses.sparkSession, archive_folder)

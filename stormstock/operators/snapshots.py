@@ -46,9 +46,14 @@ def latest_names(snapshots: DataFrame) -> DataFrame:
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Each office's latest file, even a faulty one: an older file would hide a broken feed."""
+    """Each office's latest file, even a faulty one: an older file would hide a broken feed.
+
+    The least of those names reaches the scan as a filter, so that it can skip the archive's past.
+    """
     names = broadcast_if_small(latest_names(snapshots))
-    return snapshots.join(names, ["office_id", "file_name"], "left_semi")
+    least = names.orderBy("file_name").first()
+    recent = snapshots.where(F.col("file_name") >= least.file_name) if least else snapshots
+    return recent.join(names, ["office_id", "file_name"], "left_semi")
 
 
 def catalog(snapshots: DataFrame) -> DataFrame:

@@ -6,8 +6,11 @@ import re
 
 import pytest
 
-from stormstock.operators import snapshots, weather
+from stormstock.jobs import archive
+from stormstock.operators import backtest, risk, snapshots, weather
+from stormstock.operators.responses import judge_responses
 from stormstock.plans import named_queries
+from stormstock.sources.store import Store
 from stormstock.sources.tables import Tables
 from tests.support.frames import physical_plan, settings
 
@@ -38,6 +41,28 @@ def test_the_latest_snapshot_is_chosen_without_reading_any_content(spark, awkwar
     assert "ReadSchema: struct<office_id:bigint,file_name:string>" in plan
 
 
+def test_a_build_skips_the_files_that_are_older_than_every_offices_latest(spark, awkward_dir):
+    latest = snapshots.latest_snapshots(Tables(spark, awkward_dir)["snapshot_files"])
+    plan = physical_plan(latest, "formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(file_name,alerts_", plan)
+
+
+def test_documents_reach_the_archive_without_a_shuffle(spark, awkward_dir, tmp_path):
+    judged = judge_responses(Tables(spark, awkward_dir)["alert_responses"])
+    documents, *_ = archive.ingest_writes(judged, Store(spark, tmp_path))
+    assert "hashpartitioning" not in physical_plan(documents.rows)
+
+
+def test_facilities_are_shuffled_before_they_multiply_by_the_runs(spark, awkward_dir):
+    history = Tables(spark, awkward_dir).history()
+    for scored in (
+        risk.risk_by_run(history.facilities, history.alerts, history.runs),
+        backtest.cases(history),
+    ):
+        after_multiplying, _, before = physical_plan(scored).partition("Generate explode")
+        assert "Exchange" in before and "Exchange" not in after_multiplying
+
+
 def test_the_top_of_each_area_is_cut_before_the_shuffle(spark, awkward_dir):
     plan = physical_plan(QUERIES["top_risk_per_area"](spark, awkward_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
