@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormstock.errors import InvalidInput
 from stormstock.jobs import archive, national, office_reports, register, snapshot_reports
+from stormstock.operators.snapshots import identified
 from stormstock.plans import named_queries
 from stormstock.session import build_session
 from stormstock.sources import alert_service, feeds, raw_files
@@ -25,7 +26,7 @@ _OPTIONS = {
     "user-agent": "the application name and contact address to give to the alert service",
     "offices": "a CSV file with the columns office_id and area",
     "responses": "Parquet files of responses from the alert service",
-    "snapshots": "a snapshot file, a folder of them, or a table named *.parquet",
+    "snapshots": "a snapshot file, a folder of them, an archive, or a table named *.parquet",
     "facilities": "a facility CSV, a folder with one per office, or a table named *.parquet",
     "register": "the national register: CSV files, or a table named *.parquet",
     "feed": "the folder in which Parquet files arrive",
@@ -34,8 +35,17 @@ _OPTIONS = {
     "reports": "the folder of the reports",
     "data": "the folder of the input tables",
 }
+
+
+def _read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    store = Store(spark, path)
+    if archive.DOCUMENTS.name in store.current_folders():
+        return identified(archive.documents(store))
+    return raw_files.read_snapshots(spark, path)
+
+
 _FILE_READERS = {
-    "snapshot_files": raw_files.read_snapshots,
+    "snapshot_files": _read_snapshots,
     "facility_files": raw_files.read_facility_files,
     "facility_rows": raw_files.read_register,
 }
@@ -80,6 +90,13 @@ def _poll(spark: SparkSession, args: Namespace) -> dict:
     return {"responses_by_status": _tally(answered, "http_status")}
 
 
+def _import_snapshots(spark: SparkSession, args: Namespace) -> dict:
+    """Take existing snapshot files over into the raw archive."""
+    store = Store(spark, args.archive)
+    archive.import_snapshots(*_read(spark, snapshot_files=args.snapshots), store)
+    return {"documents": archive.documents(store).count()}
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> dict:
     """Add the accepted responses to the raw archive."""
     store = archive.ingest(*_read(spark, alert_responses=args.responses), args.archive)
@@ -204,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add(_poll, "url", "user-agent", "offices", "feed")
+    add(_import_snapshots, "snapshots", "archive")
     add(_ingest, "responses", "archive")
     add(_build, "snapshots", "facilities", "tables", "reports")
     add(_refresh, "responses", "facilities", "archive", "tables", "reports")

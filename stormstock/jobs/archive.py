@@ -38,7 +38,7 @@ REFUSED_RESPONSES = Table(
 
 
 def documents(archive: Store, days: Collection[str] | None = None) -> DataFrame:
-    """The archive's current documents, one per office and name. Also a table of snapshots."""
+    """The archive's current documents, one per office and name: all, or those of some days."""
     stored, replaced = archive.read(DOCUMENTS, days), archive.read(REPLACED)
     same_version = [stored[name].eqNullSafe(replaced[name]) for name in replaced.columns]
     return stored.join(replaced, same_version, "left_anti")

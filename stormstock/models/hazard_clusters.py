@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stormstock.scale.ordered import OrderedGroups, sum_before
 from stormstock.scale.staging import checkpointed, measured
+from stormstock.scale.tasks import side_by_side
 from stormstock.sources.store import Store, Table
 
 ASSIGNMENTS = Table(
@@ -88,10 +91,9 @@ def cluster_counties(alerts: DataFrame, folder: str, clusters: int = 6, starts:
         return store
 
     profiles = checkpointed(_profiles(tallies, events.rows, events.row_count))
-    fits = [
-        KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id").fit(profiles)
-        for seed in range(starts)
-    ]
+    k_means = KMeans(k=clusters, maxIter=100, predictionCol="cluster_id")
+    seeded = [partial(k_means.fit, profiles, {k_means.seed: seed}) for seed in range(starts)]
+    fits = side_by_side(store.spark, *seeded)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     assigned = _without_empty_clusters(checkpointed(best.transform(profiles)), clusters)
     each_share = F.posexplode("mean_shares").alias("position", "share")

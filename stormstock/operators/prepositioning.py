@@ -27,6 +27,7 @@ from stormstock.operators.stock import History
 from stormstock.scale.components import with_component
 from stormstock.scale.ordered import OrderedGroups, over_group, sum_before
 from stormstock.scale.staging import broadcast_if_small, checkpointed
+from stormstock.scale.tasks import side_by_side
 
 _POOL = ["pool_id", "resource_type"]
 # A low, a middle and a high day, equally likely: the medians of a normal distribution's thirds.
@@ -80,8 +81,11 @@ def with_demand_scenarios(history: History, days: float = 3) -> DataFrame:
 
         return F.transform(F.lit(_DEVIATIONS), scenario)
 
-    by_resource, by_facility = _demand_patterns(history)
-    by_county = broadcast_if_small(_rank_chances(history.alerts, history.runs))
+    (by_resource, by_facility), by_county = side_by_side(
+        history.facilities.sparkSession,
+        lambda: _demand_patterns(history),
+        lambda: broadcast_if_small(_rank_chances(history.alerts, history.runs)),
+    )
     scenarios = F.flatten(F.transform(F.coalesce("rank_chances", F.lit([1.0])), scenarios_at))
     possible = F.filter(scenarios, lambda scenario: scenario.chance > 0)
     return (

@@ -1,7 +1,6 @@
 """Raw snapshot files: choosing them by name, listing them and unnesting their documents.
 
-A table of snapshots has the columns ``file_name`` and ``content``. Whatever else identifies a
-file, such as ``file_id`` and ``office_id``, is carried along.
+A table of snapshots has the columns ``file_id``, ``office_id``, ``file_name`` and ``content``.
 """
 
 from __future__ import annotations
@@ -19,6 +18,12 @@ FILE_IDENTITY = ["file_id", "office_id", "file_name"]
 WHOLE_FILE = -1
 
 
+def identified(files: DataFrame) -> DataFrame:
+    """A table of snapshots from files without ids. Each gets a lasting one from office and name."""
+    file_id = F.xxhash64("office_id", "file_name")
+    return files.withColumn("file_id", file_id).select(*FILE_IDENTITY, "content")
+
+
 def is_json_file() -> Column:
     """Whether the file is a snapshot at all, and not a leftover of an interrupted write."""
     return F.col("file_name").endswith(".json")

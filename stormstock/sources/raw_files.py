@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormstock.errors import InvalidInput
+from stormstock.operators.snapshots import identified
 from stormstock.schemas import FACILITY_COLUMNS
 from stormstock.session import configure
 from stormstock.sources import csv_files
@@ -41,8 +42,7 @@ def _whole_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """The ``.json`` files under a folder, or a single one, as a table of snapshots."""
-    file_id = F.xxhash64("office_id", "file_name").alias("file_id")
-    return _whole_files(spark, path, "*.json").select(file_id, "office_id", "file_name", "content")
+    return identified(_whole_files(spark, path, "*.json"))
 
 
 def read_facility_files(spark: SparkSession, path: str) -> DataFrame:

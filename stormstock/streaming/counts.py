@@ -16,12 +16,6 @@ _SHORT_COUNT = (
     "days_of_supply double"
 )
 
-
-def _highest_rank_each(matches: DataFrame) -> DataFrame:
-    rank = "highest_severity_rank"
-    return matches.groupBy(matches.drop(rank).columns).agg(F.max(rank).alias(rank))
-
-
 LIVE_RISK = Table(
     "live_risk",
     "facility_id string, count_id bigint, counted_at timestamp, on_hand_units int, "
@@ -36,7 +30,9 @@ SEVERE_PERIODS = Table(
     partition="day",
 )
 SHORTAGES_UNDER_ALERT = Table(
-    "shortages_under_alert", f"{_SHORT_COUNT}, highest_severity_rank int", merge=_highest_rank_each
+    "shortages_under_alert",
+    f"{_SHORT_COUNT}, highest_severity_rank int",
+    partition="to_date(counted_at)",
 )
 
 
@@ -75,8 +71,8 @@ def match_shortages(
 ) -> StreamingQuery:
     """Record the counts that show a shortage under a fresh, severe alert, from two streams.
 
-    Either side may come first, by any margin, so both are stored by day. A batch looks again at
-    just the counties and days in which it brings something new.
+    Either side may come first, by any margin, so both are stored by day. A batch matches the
+    days that it adds to afresh, and leaves all others alone.
     """
     store = Store(counts.sparkSession, folder)
     sides = {
@@ -91,19 +87,13 @@ def match_shortages(
 
     def writes_for(batch: DataFrame, _: int) -> list[Write]:
         batch, days = checkpointed_with(batch.distinct(), SHORT_COUNTS.partition_labels())
-        touched = broadcast_if_small(batch.select("county_fips", "day").distinct())
         arrived = {
             table: batch.where(F.col("side") == table.name).select(rows.columns)
             for table, rows in sides.items()
         }
-
-        def known(table: Table) -> DataFrame:
-            stored = store.read(table, days).join(touched, ["county_fips", "day"], "left_semi")
-            return arrived[table].unionByName(stored)
-
-        matches = shortages.within_periods(known(SHORT_COUNTS), known(SEVERE_PERIODS))
+        known = [rows.unionByName(store.read(table, days)) for table, rows in arrived.items()]
         return [
-            SHORTAGES_UNDER_ALERT.append(matches),
+            SHORTAGES_UNDER_ALERT.replace_partitions(shortages.within_periods(*known), days),
             *[table.append(rows) for table, rows in arrived.items()],
         ]
 

@@ -123,6 +123,13 @@ def test_ingest_refresh_and_watch_share_one_archive(spark, command, tmp_path):
     assert report_of(command("refresh", **paths))[0] == "FAC-001 3.6 Severe CRITICAL 46.8 MEDIUM"
 
 
+def test_imported_snapshots_can_be_built_and_replayed_from_the_archive(command):
+    assert command("import-snapshots", snapshots="snapshots", archive="a") == {"documents": 2}
+    assert report_of(build(command, "a"))[0] == "FAC-001 3.6 Severe CRITICAL 46.8 MEDIUM"
+    replayed = command("replay", snapshots="a", facilities="depots.csv", reports="past")
+    assert replayed == {"report_rows": 10, "refused_snapshots": {}}
+
+
 def test_replay_and_watch_write_a_report_per_snapshot(spark, command, tmp_path):
     replayed = command("replay", snapshots="snapshots", facilities="depots.csv", reports="past")
     assert replayed == {"report_rows": 10, "refused_snapshots": {}}
