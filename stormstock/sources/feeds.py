@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormstock.session import configure, new_folder
+from stormstock.session import configure
 from stormstock.sources.filesystem import Folder
 from stormstock.sources.store import Store
 from stormstock.sources.tables import TABLE_SCHEMAS, Tables
@@ -26,23 +27,23 @@ def replay(tables: Tables, table: str, job_folder: str, batches: int = 3) -> Dat
     """A stored table as a stream of several batches, to catch a streaming job up with the past.
 
     A folder of files is streamed where it lies. A table that is a single file is first cut into
-    several; the job remembers where, so that a restart doesn't take them for new arrivals.
+    several in the job's folder, once, so that a restart doesn't take them for new arrivals.
     """
-    rows, folder = tables[table], tables.path(table)
+    folder = tables.path(table)
     if Folder(tables.spark, folder).is_file():
         job, note = Store(tables.spark, job_folder), f"{table}_feed"
         if note not in job.notes:
-            job.commit(**{note: _cut_into_files(rows, batches)})
-        folder = job.notes[note]
+            copy = f"feeds/{table}-{uuid.uuid4().hex}"
+            _cut_into_files(tables[table], batches, f"{job.path}/{copy}")
+            job.commit(**{note: copy})
+        folder = f"{job.path}/{job.notes[note]}"
     files_per_batch = math.ceil(Folder(tables.spark, folder).count("[^._]*") / batches)
     return read_feed(tables.spark, table, folder, min(FILES_PER_BATCH, max(1, files_per_batch)))
 
 
-def _cut_into_files(rows: DataFrame, files: int) -> str:
+def _cut_into_files(rows: DataFrame, files: int, folder: str) -> None:
     """Copy the rows to about so many files in a new folder, each with a row group per core."""
-    folder = new_folder(rows.sparkSession, "feed")
     file_rows = rows.count() // files + 1
     group_rows = math.ceil(file_rows / rows.sparkSession.sparkContext.defaultParallelism)
     limits = {"maxRecordsPerFile": file_rows, "parquet.block.row.count.limit": group_rows}
     rows.write.options(**limits).parquet(folder)
-    return folder

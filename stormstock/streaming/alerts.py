@@ -73,8 +73,8 @@ def issue_notices(
 def track_windows(alerts: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep exact counts of each county's active alerts in one-day windows that start twice a day.
 
-    Exact distinct counts can't be added up, so each window's alerts are stored too. A batch
-    recounts the days that its rows fall in and leaves all others alone.
+    Distinct counts can only be added to if the alerts already counted are known, so those are
+    stored too. A batch reads the days that its rows fall in and adds what is new to them.
     """
     store = Store(alerts.sparkSession, folder)
     in_windows = (
@@ -86,19 +86,40 @@ def track_windows(alerts: DataFrame, folder: str, interval: str | None = None) -
 
     def writes_for(batch: DataFrame, _: int) -> list[Write]:
         days = WINDOWS.partitions_of(batch)
-        members = checkpointed(
-            batch.unionByName(store.read(WINDOW_ALERTS, days))
-            .groupBy(*_WINDOW, "alert_id")
-            .agg(F.max("severity_rank").alias("severity_rank"))
-        )
-        windows = members.groupBy(*_WINDOW).agg(
-            F.count("*").alias("alert_count"),
-            F.count_if(F.col("severity_rank") >= SEVERE_RANK).alias("severe_alert_count"),
-            F.max("severity_rank").alias("highest_severity_rank"),
-        )
-        return [
-            WINDOW_ALERTS.replace_partitions(members, days),
-            WINDOWS.replace_partitions(windows, days),
-        ]
+        news = checkpointed(_new_or_raised(batch, store.read(WINDOW_ALERTS, days)))
+        windows = _with_news(store.read(WINDOWS, days), news)
+        return [WINDOW_ALERTS.append(news), WINDOWS.replace_partitions(windows, days)]
 
     return runner.start(in_windows, store, writes_for, interval)
+
+
+def _new_or_raised(arrived: DataFrame, counted: DataFrame) -> DataFrame:
+    """The alerts that a window hasn't counted yet, or only at a lower ``counted_rank``."""
+    before = counted.withColumnRenamed("severity_rank", "counted_rank")
+    return (
+        arrived.unionByName(before, allowMissingColumns=True)
+        .groupBy(*_WINDOW, "alert_id")
+        .agg(*[F.max(name).alias(name) for name in ("severity_rank", "counted_rank")])
+        .where(F.col("counted_rank").isNull() | (F.col("severity_rank") > F.col("counted_rank")))
+    )
+
+
+def _with_news(windows: DataFrame, news: DataFrame) -> DataFrame:
+    """The windows' counts after the new and the raised alerts."""
+    rank, before = F.col("severity_rank"), F.col("counted_rank")
+    turned_severe = (rank >= SEVERE_RANK) & (F.zeroifnull(before) < SEVERE_RANK)
+    additions = news.select(
+        *_WINDOW,
+        before.isNull().cast("long").alias("alert_count"),
+        turned_severe.cast("long").alias("severe_alert_count"),
+        rank.alias("highest_severity_rank"),
+    )
+    return (
+        windows.unionByName(additions)
+        .groupBy(*_WINDOW)
+        .agg(
+            F.sum("alert_count").alias("alert_count"),
+            F.sum("severe_alert_count").alias("severe_alert_count"),
+            F.max("highest_severity_rank").alias("highest_severity_rank"),
+        )
+    )
