@@ -16,7 +16,7 @@ from stormstock.models.holdout import cutoff
 from stormstock.operators.backtest import HORIZON_HOURS
 from stormstock.operators.consumption import counts_under_weather
 from stormstock.operators.stock import FIGURES, History
-from stormstock.scale.ordered import OrderedGroups, min_before
+from stormstock.scale.ordered import OrderedGroups, has_large_group, min_before
 from stormstock.scale.staging import checkpointed
 from stormstock.sources.store import Store, Table
 
@@ -42,12 +42,13 @@ def with_features(observations: DataFrame) -> DataFrame:
     return observations.withColumn("features", array_to_vector(features))
 
 
-def examples(observations: DataFrame) -> DataFrame:
+def examples(history: History) -> DataFrame:
     """The counts with stock that another follows within the horizon, and whether any was 0."""
     at = F.col("counted_at")
-    age = -F.unix_micros(at)
-    counts = observations.select("count_id", "facility_id", at, *_INPUTS, age.alias("age"))
-    latest_first = OrderedGroups.of(counts, ["facility_id"], ["age"]).with_aggregates(
+    age = (-F.unix_micros(at)).alias("age")
+    counts = counts_under_weather(history).select("count_id", "facility_id", at, *_INPUTS, age)
+    skewed = has_large_group(history.counts, ["facility_id"])
+    latest_first = OrderedGroups.of(counts, ["facility_id"], ["age"], skewed).with_aggregates(
         next_count_at=min_before(at),
         next_empty_at=min_before(F.when(F.col("on_hand_units") == 0, at)),
     )
@@ -91,7 +92,7 @@ def train_and_evaluate(history: History, folder: str) -> Store:
     Training stops a full horizon before the cutoff, so no training label looks beyond it.
     """
     store = Store(history.counts.sparkSession, folder)
-    labelled = checkpointed(examples(counts_under_weather(history)))
+    labelled = checkpointed(examples(history))
     at, last_known = F.col("counted_at"), cutoff(history.runs)
     train(labelled.where(plus_hours(at, HORIZON_HOURS) <= last_known), store)
     store.commit(PREDICTIONS.replace(with_probability(labelled.where(at > last_known), store)))

@@ -12,7 +12,7 @@ from stormstock.functions.times import (
     hours_between,
     micros_between,
 )
-from stormstock.scale.ordered import OrderedGroups, max_before, over_group
+from stormstock.scale.ordered import OrderedGroups, has_large_group, max_before, over_group
 from stormstock.scale.percentiles import exact_percentiles
 from stormstock.scale.staging import broadcast_if_small, checkpointed
 
@@ -27,7 +27,8 @@ def final_periods(alerts: DataFrame) -> DataFrame:
     versions = alerts.groupBy(*pair, *version).agg(
         F.min("retrieved_at").alias("first_seen"), F.max("retrieved_at").alias("last_seen")
     )
-    sighted = OrderedGroups.of(versions, pair, version).with_aggregates(
+    pairs = OrderedGroups.of(versions, pair, version, has_large_group(alerts, pair))
+    sighted = pairs.with_aggregates(
         pair_first_seen=over_group(F.min, "first_seen"),
         pair_last_seen=over_group(F.max, "last_seen"),
     )

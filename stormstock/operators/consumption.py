@@ -8,22 +8,37 @@ from pyspark.sql import functions as F
 from stormstock.functions import scoring
 from stormstock.functions.times import MICROS_PER_DAY, hours_between, micros_between
 from stormstock.operators import risk, stock, weather
-from stormstock.scale.ordered import OrderedGroups, max_before
+from stormstock.scale.ordered import OrderedGroups, has_large_group, max_before
 from stormstock.scale.percentiles import exact_percentiles, with_percentiles
 from stormstock.scale.staging import checkpointed
 
+_FACILITY = ["facility_id"]
 # The quantile summaries are off by at most one position in this many.
 _QUANTILE_ACCURACY = 2000
 
 
+def _usable_levels(counts: DataFrame) -> tuple[DataFrame, bool]:
+    """The stock of the usable counts, and whether any facility has too many for one task.
+
+    If none has, one shuffle by facility serves both the choice of recounts and a window after it.
+    """
+    skewed = has_large_group(counts, _FACILITY)
+    usable = stock.usable_counts(counts if skewed else counts.repartition(*_FACILITY))
+    return usable.drop("daily_demand_units"), skewed
+
+
+def _levels_in_order(counts: DataFrame) -> OrderedGroups:
+    levels, skewed = _usable_levels(counts)
+    return OrderedGroups.of(levels.drop("count_id"), _FACILITY, ["counted_at"], skewed)
+
+
 def observed_consumption(counts: DataFrame, facilities: DataFrame) -> DataFrame:
     """How fast each facility's stock falls from count to count, against its declared demand.
 
     A step in which the stock rises is a restock; what was used during it is unknown.
     """
-    levels = stock.usable_counts(counts).select("facility_id", "counted_at", "on_hand_units")
     steps = (
-        OrderedGroups.of(levels, ["facility_id"], ["counted_at"])
+        _levels_in_order(counts)
         .with_aggregates(previous=max_before(F.struct("counted_at", "on_hand_units")))
         .rows.where(F.col("previous").isNotNull())
     )
@@ -45,10 +60,9 @@ def observed_consumption(counts: DataFrame, facilities: DataFrame) -> DataFrame:
 def stockout_spells(counts: DataFrame) -> DataFrame:
     """Each unbroken sequence of a facility's usable counts of 0, and the count that ended it."""
     at, is_empty = F.col("counted_at"), F.col("on_hand_units") == 0
-    levels = stock.usable_counts(counts).select("facility_id", at, "on_hand_units")
     # A spell's empty counts and the count that ends it all follow the same count with stock.
     return (
-        OrderedGroups.of(levels, ["facility_id"], ["counted_at"])
+        _levels_in_order(counts)
         .with_aggregates(last_stocked_at=max_before(F.when(~is_empty, at)))
         .rows.groupBy("facility_id", "last_stocked_at")
         .agg(
@@ -119,11 +133,11 @@ def demand_by_severity(history: stock.History) -> DataFrame:
 
 def count_outliers(counts: DataFrame, deviations: float = 8, fewest_counts: int = 5) -> DataFrame:
     """The usable counts further from their facility's median than so many median deviations."""
+    levels, skewed = _usable_levels(counts)
 
     def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
-        return with_percentiles(rows, ["facility_id"], value, "count_id", {name: 0.5})
+        return with_percentiles(rows, _FACILITY, value, "count_id", {name: 0.5}, skewed)
 
-    levels = stock.usable_counts(counts).drop("daily_demand_units")
     centred = (
         with_median(levels, "on_hand_units", "median_units")
         .where(F.col("value_count") >= fewest_counts)

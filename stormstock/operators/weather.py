@@ -65,8 +65,12 @@ def labels() -> list[Column]:
 
 def county_labels(active: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The worst severity and the events of the active alerts in each county, for each ``per``."""
-    kinds = active.select(*per, "county_fips", "event", "severity", "severity_rank").distinct()
-    return kinds.groupBy(*per, "county_fips").agg(*labels())
+    return (
+        active.groupBy(*per, "county_fips", "event", "severity")
+        .agg(F.max("severity_rank").alias("severity_rank"))
+        .groupBy(*per, "county_fips")
+        .agg(*labels())
+    )
 
 
 def county_weather(active: DataFrame, per: Sequence[str] = ()) -> DataFrame:

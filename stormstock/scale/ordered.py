@@ -66,6 +66,16 @@ def over_group(fold: Callable[[Column | str], Column], value: Column | str) -> G
     return GroupAggregate(fold, value, F.coalesce, whole_group=True)
 
 
+def has_large_group(stored: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some group seems to have more rows than a slice. Only the keys are read.
+
+    The answer chooses between two plans with the same result, so an estimate is enough.
+    """
+    fraction = min(1.0, _SAMPLES_PER_SLICE / SLICE_ROWS.of(stored.sparkSession))
+    tallies = stored.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    return not tallies.where(F.col("count") >= _SAMPLES_PER_SLICE).isEmpty()
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by non-null ``keys`` and ascending by ``order``, which is unique in a group."""
@@ -77,8 +87,15 @@ class OrderedGroups:
     is_cut: Column | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Checkpoint the rows and cut their large groups."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], skewed: bool = True
+    ) -> OrderedGroups:
+        """Checkpoint the rows and cut their large groups, unless they are known to have none.
+
+        ``has_large_group`` can tell that cheaply from the stored table that they derive from.
+        """
+        if not skewed:
+            return cls(rows, keys, order)
         staged, row_count = checkpointed_with(rows, F.count("*"))
         slice_rows = max(SLICE_ROWS.of(rows.sparkSession), row_count // _MAX_SLICES)
         group = F.xxhash64(*keys).alias(_GROUP)

@@ -52,10 +52,15 @@ def exact_percentiles(
 
 
 def with_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, row_id: str, fractions: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    row_id: str,
+    fractions: Mapping[str, float],
+    skewed: bool = True,
 ) -> DataFrame:
     """Add to each row its group's ``value_count`` and percentiles of a non-null column."""
-    groups = _positioned(OrderedGroups.of(rows, keys, [value, row_id]), F.lit(1))
+    groups = _positioned(OrderedGroups.of(rows, keys, [value, row_id], skewed), F.lit(1))
     neighbours = {
         f"{side}_{name}": over_group(F.max, column)
         for name, fraction in fractions.items()

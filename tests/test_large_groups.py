@@ -15,6 +15,7 @@ from stormstock.operators import risk
 from stormstock.scale.components import with_component
 from stormstock.scale.ordered import (
     OrderedGroups,
+    has_large_group,
     max_before,
     min_before,
     over_group,
@@ -76,6 +77,13 @@ def test_only_the_large_group_is_cut_and_its_slices_are_even(spark):
     assert len(sizes) > 10 and max(sizes.values()) < 2500
 
 
+def test_a_large_group_is_noticed_and_many_small_ones_are_not(spark):
+    rows = frame(spark, ROWS, skewed_rows(40_000))
+    with settings(spark, {SLICE_ROWS.key: "1000"}):
+        assert has_large_group(rows, ["key"])
+        assert not has_large_group(rows.where(F.col("key") != "hot"), ["key"])
+
+
 @pytest.mark.parametrize("slice_rows", [10, 10**6])
 def test_percentiles_are_exact(spark, slice_rows):
     values = [row for row in skewed_rows(2000) if row[3] is not None]

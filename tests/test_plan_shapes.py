@@ -35,6 +35,15 @@ def test_the_run_time_reaches_the_scan_and_texts_are_not_read_for_ranks(spark, a
     assert not re.search(r"ReadSchema: .*(alert_id|event|area_description)", plan)
 
 
+def test_events_are_gathered_only_after_the_alert_rows_are_reduced(spark, awkward_dir):
+    plan = physical_plan(weather.county_labels(Tables(spark, awkward_dir).active_alerts()))
+    assert "collect_set" not in plan.rpartition("Exchange")[2]
+
+
+def test_counts_without_a_large_facility_are_shuffled_once(spark, sample_dir):
+    assert physical_plan(QUERIES["stock_count_outliers"](spark, sample_dir)).count("Exchange") == 1
+
+
 def test_the_latest_snapshot_is_chosen_without_reading_any_content(spark, awkward_dir):
     names = snapshots.latest_names(Tables(spark, awkward_dir)["snapshot_files"])
     plan = physical_plan(names, "formatted")
