@@ -9,6 +9,7 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stormstock.errors import InvalidInput
@@ -255,7 +256,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             summary = _queries()
         else:
             summary = args.run(build_session(settings=dict(args.conf)), args)
-    except InvalidInput as refusal:
+    except (InvalidInput, AnalysisException) as refusal:
         print(f"stormstock: {refusal}", file=sys.stderr)
         return 1
     if summary is not None:

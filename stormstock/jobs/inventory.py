@@ -50,6 +50,7 @@ def merge_counts(
     width = days_per_batch * MICROS_PER_DAY
     received = F.unix_micros("received_at")
     fingerprint = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64("count_id")))
+    # One row per period, however many counts it has.
     batches = counts.groupBy(received - F.pmod(received, F.lit(width))).agg(fingerprint)
     merged = inventory.notes.get("merged_batches", {})
     for start, contents in sorted(batches.collect()):

@@ -1,8 +1,9 @@
 """Where to hold the existing stock so that expected shortages are least.
 
 Each facility faces a few demand scenarios for the coming days. Its county's weather history
-gives the chance of each severity rank; the stock counts give its usual demand, how much each
-rank raises demand for its resource, and how far demand scatters around that.
+gives the chance of each severity rank, and the weather will be no milder than the latest run
+announces. The stock counts give its usual demand, how much each rank raises demand for its
+resource, and how far demand scatters around that.
 
 A unit held at a facility averts a shortage with the chance that demand reaches that unit. The
 chance only falls from one unit to the next, so giving out a pool's stock in order of that
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormstock.functions import scoring
+from stormstock.functions.times import plus_hours
 from stormstock.operators import weather
 from stormstock.operators.consumption import counts_under_weather
 from stormstock.operators.geography import UNLISTED_AREA, crossings_within_areas
@@ -34,13 +36,33 @@ _POOL = ["pool_id", "resource_type"]
 _DEVIATIONS = [NormalDist().inv_cdf(fraction) for fraction in (1 / 6, 1 / 2, 5 / 6)]
 
 
-def _rank_chances(alerts: DataFrame, runs: RunCalendar) -> DataFrame:
-    """Per alerted county, the share of all runs that it spent at each rank, as an array."""
-    rank = F.col("highest_severity_rank")
-    at_rank = [F.count_if(rank == each) for each in scoring.RANKS[1:]]
-    shares = [count / len(runs) for count in [len(runs) - sum(at_rank), *at_rank]]
-    ranks = weather.county_ranks_by_run(alerts, runs)
-    return ranks.groupBy("county_fips").agg(F.array(*shares).alias("rank_chances"))
+def _announced_ranks(alerts: DataFrame, runs: RunCalendar, days: int) -> DataFrame:
+    """Per county, the highest rank that the latest run has in force at some time in the days."""
+    now = F.col("retrieved_at")
+    start = F.greatest(now, "effective_at")
+    coming = weather.listed_alerts(alerts, runs.latest()).where(
+        weather.in_force_at(start) & (start <= plus_hours(now, 24 * days))
+    )
+    return weather.county_ranks(coming).toDF("county_fips", "announced_rank")
+
+
+def _rank_chances(alerts: DataFrame, runs: RunCalendar, days: int) -> DataFrame:
+    """Per alerted county, the chance of each rank as an array: its share of all past runs.
+
+    The runs that were milder than what is announced now count for the announced rank.
+    """
+    past, announced = F.col("highest_severity_rank"), F.zeroifnull(F.max("announced_rank"))
+
+    def runs_from(rank: int) -> Column:
+        return F.when(announced >= rank, len(runs)).otherwise(F.count_if(past >= rank))
+
+    chances = [(runs_from(rank) - runs_from(rank + 1)) / len(runs) for rank in scoring.RANKS]
+    return (
+        weather.county_ranks_by_run(alerts, runs)
+        .unionByName(_announced_ranks(alerts, runs, days), allowMissingColumns=True)
+        .groupBy("county_fips")
+        .agg(F.array(*chances).alias("rank_chances"))
+    )
 
 
 def _uplift_at(rank: Column) -> Column:
@@ -70,7 +92,7 @@ def _demand_patterns(history: History) -> tuple[DataFrame, DataFrame]:
     return by_resource, by_facility
 
 
-def with_demand_scenarios(history: History, days: float = 3) -> DataFrame:
+def with_demand_scenarios(history: History, days: int = 3) -> DataFrame:
     """The facilities with ``scenarios``: units demanded over ``days``, each with its chance."""
 
     def scenarios_at(chance: Column, rank: Column) -> Column:
@@ -84,7 +106,7 @@ def with_demand_scenarios(history: History, days: float = 3) -> DataFrame:
     (by_resource, by_facility), by_county = side_by_side(
         history.facilities.sparkSession,
         lambda: _demand_patterns(history),
-        lambda: broadcast_if_small(_rank_chances(history.alerts, history.runs)),
+        lambda: broadcast_if_small(_rank_chances(history.alerts, history.runs, days)),
     )
     scenarios = F.flatten(F.transform(F.coalesce("rank_chances", F.lit([1.0])), scenarios_at))
     possible = F.filter(scenarios, lambda scenario: scenario.chance > 0)

@@ -42,6 +42,10 @@ class RunCalendar:
     def __len__(self) -> int:
         return len(self.micros)
 
+    def latest(self) -> RunCalendar:
+        """The calendar of the last run alone."""
+        return RunCalendar(self.micros[-1:])
+
     def without(self, micros: Iterable[int]) -> RunCalendar:
         """The calendar of the other runs."""
         return RunCalendar(tuple(sorted(set(self.micros).difference(micros))))

@@ -34,6 +34,12 @@ def listed_alerts(alerts: DataFrame, runs: RunCalendar) -> DataFrame:
     return alerts.where(runs.has_run_at("retrieved_at"))
 
 
+def rows_per_run(alerts: DataFrame, runs: RunCalendar) -> dict[int, int]:
+    """How many rows were retrieved for each run of the calendar, by its time in microseconds."""
+    sizes = listed_alerts(alerts, runs).groupBy(F.unix_micros("retrieved_at")).count()
+    return dict.fromkeys(runs.micros, 0) | dict(sizes.collect())
+
+
 def active_alerts(alerts: DataFrame, runs: RunCalendar) -> DataFrame:
     """The rows that were retrieved for one of the runs and were in force at that run."""
     return active_when_retrieved(listed_alerts(alerts, runs))

@@ -79,9 +79,7 @@ def rebuild_curated_tables(
     tables = Tables(spark, data_dir)
     curated = national.CuratedTables(spark, output_dir or new_folder(spark, "curated"))
     alerts, runs = tables["county_alerts"], tables.runs()
-    sizes = weather.listed_alerts(alerts, runs).groupBy(F.unix_micros("retrieved_at")).count()
-    rows_of_run = dict(sizes.collect())
-    by_size = sorted(runs.micros, key=lambda run: rows_of_run.get(run, 0))
+    by_size = sorted(runs.micros, key=weather.rows_per_run(alerts, runs).get)
     earliest, smallest, latest = runs.micros[:1], by_size[:1], runs.micros[-1:]
 
     summaries = []

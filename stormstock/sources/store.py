@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
@@ -32,6 +33,8 @@ from stormstock.session import configure
 from stormstock.sources import csv_files
 from stormstock.sources.filesystem import Folder
 
+_LOG = logging.getLogger(__name__)
+
 _PARTITION = "part"
 # A table with a merge rule is rewritten in one piece once it has this many.
 _MAX_PIECES = 32
@@ -170,6 +173,7 @@ class Store:
         state = _State(number, tables, self._state.notes | notes)
         self._root.create_text(f"_commits/{number:012d}.json", json.dumps(asdict(state), indent=1))
         self._state = state
+        _LOG.info("Published commit %d of %s, which wrote %s", number, self.path, targets)
 
         for table in (write.table for write in writes if write.table.merge):
             self.compact(table, _MAX_PIECES)

@@ -93,6 +93,7 @@ def test_an_empty_latest_file_or_an_empty_folder_fails_the_build(command, tmp_pa
     assert "invalid_json" in build(command, "snapshots")
     (tmp_path / "nothing").mkdir()
     assert "no_snapshot" in build(command, "nothing")
+    assert "Path does not exist" in build(command, "mistyped")
 
 
 def test_offices_are_told_apart_by_their_folders(spark, tmp_path):

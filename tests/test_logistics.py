@@ -124,19 +124,33 @@ def test_no_other_allocation_of_a_small_pool_is_better(spark):
         assert sum(loss(row, planned[row[0]]) for row in pool) == pytest.approx(least)
 
 
-def test_a_stormy_county_expects_more_demand_than_a_calm_one(spark):
+def demand_chances(spark, *latest_alerts) -> dict[str, dict[int, float]]:
+    """The chance of each demand after four runs, two of them under a storm that quadrupled it."""
     facilities = facilities_of(
         spark, facility("observed"), facility("stormy"), facility("calm", county="02002")
     )
     counts = counts_of(
         spark, count(1, "observed", 1, 5, demand=10), count(2, "observed", 13, 5, demand=40)
     )
-    history = History(facilities, counts, alerts_of(spark, alert("a1", 12)), calendar(0, 12))
-    chances = {}
+    alerts = alerts_of(spark, alert("a1", 12), alert("a1", 24), *latest_alerts)
+    history, chances = History(facilities, counts, alerts, calendar(0, 12, 24, 36)), {}
     for row in dicts(prepositioning.with_demand_scenarios(history)):
         by_demand = grouped(row["scenarios"], itemgetter("demand"))
         chances[row["facility_id"]] = {
             units: sum(s["chance"] for s in same) for units, same in by_demand.items()
         }
+    return chances
+
+
+def test_a_stormy_county_expects_more_demand_than_a_calm_one(spark):
+    chances = demand_chances(spark)
     assert chances["calm"] == pytest.approx({30: 1})
     assert chances["stormy"] == chances["observed"] == pytest.approx({30: 0.5, 120: 0.5})
+
+
+def test_a_storm_that_is_announced_for_the_coming_days_is_planned_for(spark):
+    tomorrow = alert("a2", 36, start=60, county="02002")
+    too_late, over = alert("a3", 36, start=109), alert("a4", 36, end=35)
+    chances = demand_chances(spark, tomorrow, too_late, over)
+    assert chances["calm"] == pytest.approx({120: 1})
+    assert chances["stormy"] == pytest.approx({30: 0.5, 120: 0.5})
