@@ -17,24 +17,24 @@ from stormstock.jobs import archive, national, office_reports, register, snapsho
 from stormstock.operators.snapshots import identified
 from stormstock.plans import named_queries
 from stormstock.session import build_session
-from stormstock.sources import alert_service, feeds, raw_files
+from stormstock.sources import alert_service, raw_files
 from stormstock.sources.store import Store
-from stormstock.sources.tables import TABLE_SCHEMAS
-from stormstock.streaming import responses, snapshots
+from stormstock.sources.tables import TABLE_SCHEMAS, Tables
+from stormstock.streaming.catalog import JOBS
 
 _OPTIONS = {
     "url": "the address at which the alert service lists its active alerts",
     "user-agent": "the application name and contact address to give to the alert service",
     "offices": "a CSV file with the columns office_id and area",
-    "responses": "Parquet files of responses from the alert service",
+    "responses": "the folder of the alert service's responses, as Parquet files",
     "snapshots": "a snapshot file, a folder of them, an archive, or a table named *.parquet",
     "facilities": "a facility CSV, a folder with one per office, or a table named *.parquet",
     "register": "the national register: CSV files, or a table named *.parquet",
-    "feed": "the folder in which Parquet files arrive",
     "archive": "the folder of the raw archive",
     "tables": "the folder of the curated tables",
     "reports": "the folder of the reports",
     "data": "the folder of the input tables",
+    "output": "the folder of the tables that the job keeps",
 }
 
 
@@ -84,10 +84,10 @@ def _build_summary(spark: SparkSession, build: office_reports.Build, report_fold
 
 
 def _poll(spark: SparkSession, args: Namespace) -> dict:
-    """Ask the alert service for each office's area, and land the responses in a feed."""
+    """Ask the alert service for each office's area, and add the responses to their folder."""
     service = alert_service.AlertService(args.url, args.user_agent)
     answered = alert_service.poll(raw_files.read_offices(spark, args.offices), service.ask)
-    answered.write.mode("append").parquet(args.feed)
+    answered.write.mode("append").parquet(args.responses)
     return {"responses_by_status": _tally(answered, "http_status")}
 
 
@@ -151,19 +151,10 @@ def _sync_register(spark: SparkSession, args: Namespace) -> dict:
     }
 
 
-def _watch_responses(spark: SparkSession, args: Namespace) -> dict:
-    """Archive responses as they arrive."""
-    arriving = feeds.read_feed(spark, "alert_responses", args.feed)
-    responses.archive_responses(arriving, args.archive, args.interval).awaitTermination()
-    return dict(Store(spark, args.archive).notes)
-
-
-def _watch_snapshots(spark: SparkSession, args: Namespace) -> dict:
-    """Rebuild an office's report whenever a snapshot arrives."""
-    arriving = feeds.read_feed(spark, "snapshot_files", args.feed)
-    (files,) = _read(spark, facility_files=args.facilities)
-    snapshots.refresh_reports(arriving, files, args.reports, args.interval).awaitTermination()
-    return dict(Store(spark, args.reports).notes)
+def _watch(spark: SparkSession, args: Namespace) -> dict:
+    """Run a streaming job on the files that land in the folders of the input tables."""
+    JOBS[args.job].follow(Tables(spark, args.data), args.output, args.interval).awaitTermination()
+    return dict(Store(spark, args.output).notes)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -221,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", required=True, help=_OPTIONS[option])
         return command
 
-    add(_poll, "url", "user-agent", "offices", "feed")
+    add(_poll, "url", "user-agent", "offices", "responses")
     add(_import_snapshots, "snapshots", "archive")
     add(_ingest, "responses", "archive")
     add(_build, "snapshots", "facilities", "tables", "reports")
@@ -230,11 +221,9 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--file-id", type=int, help="replay only this snapshot of a table")
     add(_build_national, "snapshots", "register", "tables", "reports")
     add(_sync_register, "register", "tables")
-    for watch in (
-        add(_watch_responses, "feed", "archive"),
-        add(_watch_snapshots, "feed", "facilities", "reports"),
-    ):
-        watch.add_argument("--interval", help="keep polling this often, as in '1 minute'")
+    watch = add(_watch, "data", "output")
+    watch.add_argument("job", choices=JOBS)
+    watch.add_argument("--interval", help="keep looking for files this often, as in '1 minute'")
     sql = add(_sql, "tables")
     sql.add_argument("statement")
     sql.add_argument("--bind", help="the text for a :name in the statement", **assignments)

@@ -44,6 +44,20 @@ def documents(archive: Store, days: Collection[str] | None = None) -> DataFrame:
     return stored.join(replaced, same_version, "left_anti")
 
 
+def office_totals(archive: Store) -> DataFrame:
+    """How many documents and alerts each office has in the archive, and its latest document."""
+    return (
+        documents(archive)
+        .groupBy("office_id")
+        .agg(
+            F.count("*").alias("file_count"),
+            F.sum("alert_count").alias("alert_count"),
+            F.max("file_name").alias("latest_file_name"),
+            F.max_by("response_id", "file_name").alias("latest_response_id"),
+        )
+    )
+
+
 def import_snapshots(snapshots: DataFrame, archive: Store) -> None:
     """Take over existing snapshot files unchecked. A name that is archived already is skipped."""
     new = snapshots.join(archive.read(DOCUMENTS).select(*_NAME), _NAME, "left_anti")

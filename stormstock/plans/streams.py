@@ -3,103 +3,71 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stormstock.jobs import archive
 from stormstock.session import new_folder
-from stormstock.sources.feeds import replay
 from stormstock.sources.store import Store
 from stormstock.sources.tables import Tables
 from stormstock.streaming import alerts, counts, responses, snapshots
+from stormstock.streaming.catalog import JOBS
+
+
+def _caught_up(job: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
+    return JOBS[job].catch_up(Tables(spark, data_dir), output_dir or new_folder(spark, job))
 
 
 def archive_ingest_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each office's documents, alerts and latest file in the continuously written archive."""
-    tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "archive")
-    arriving = replay(tables, "alert_responses", folder)
-    responses.archive_responses(arriving, folder).awaitTermination()
-    return (
-        archive.documents(Store(spark, folder))
-        .groupBy("office_id")
-        .agg(
-            F.count("*").alias("file_count"),
-            F.sum("alert_count").alias("alert_count"),
-            F.max("file_name").alias("latest_file_name"),
-            F.max_by("response_id", "file_name").alias("latest_response_id"),
-        )
-    )
+    return archive.office_totals(_caught_up("archive", spark, data_dir, output_dir))
 
 
 def feed_outages_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each office's outages: its failed requests with at most twelve hours between them."""
-    tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "outages")
-    responses.track_outages(replay(tables, "alert_responses", folder), folder).awaitTermination()
-    return Store(spark, folder).read(responses.OUTAGES)
+    return _caught_up("outages", spark, data_dir, output_dir).read(responses.OUTAGES)
 
 
 def normalize_alerts_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The load record of the snapshot stream: each file's records, violations and status."""
-    tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "normalized")
-    arriving = replay(tables, "snapshot_files", folder)
-    snapshots.normalize_snapshots(arriving, folder).awaitTermination()
-    return snapshots.load_record(Store(spark, folder))
+    return snapshots.load_record(_caught_up("alert-records", spark, data_dir, output_dir))
 
 
 def risk_refresh_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each office's current report: that of the newest sound snapshot that has arrived."""
-    tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "current-reports")
-    arriving = replay(tables, "snapshot_files", folder)
-    snapshots.refresh_reports(arriving, tables["facility_files"], folder).awaitTermination()
-    return snapshots.current_reports(Store(spark, folder))
+    return snapshots.current_reports(_caught_up("office-reports", spark, data_dir, output_dir))
 
 
 def severe_alert_notices_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """One notice for each severe alert and county with facilities that it reached."""
-    tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "notices")
-    arriving = replay(tables, "county_alerts", folder)
-    alerts.issue_notices(arriving, tables["facilities"], folder).awaitTermination()
-    return Store(spark, folder).read(alerts.NOTICES).drop("issued_in_batch")
+    notices = _caught_up("notices", spark, data_dir, output_dir).read(alerts.NOTICES)
+    return notices.drop("issued_in_batch")
 
 
 def county_alert_windows_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each county's alert activity in sliding one-day windows."""
-    tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "windows")
-    alerts.track_windows(replay(tables, "county_alerts", folder), folder).awaitTermination()
-    return Store(spark, folder).read(alerts.WINDOWS)
+    return _caught_up("windows", spark, data_dir, output_dir).read(alerts.WINDOWS)
 
 
 def live_facility_risk_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every facility's risk under the latest run's weather, rescored as its counts arrive."""
-    tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "live-risk")
-    counts.rescore_facilities(
-        replay(tables, "stock_counts", folder), tables["facilities"], tables.active_alerts(), folder
-    ).awaitTermination()
-    return Store(spark, folder).read(counts.LIVE_RISK)
+    return _caught_up("live-risk", spark, data_dir, output_dir).read(counts.LIVE_RISK)
 
 
 def shortage_under_alert_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The counts that showed a shortage while a severe alert was in force, from both feeds."""
-    tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "shortages")
-    counts.match_shortages(
-        replay(tables, "stock_counts", folder),
-        replay(tables, "county_alerts", folder),
-        tables["facilities"],
-        folder,
-    ).awaitTermination()
-    return Store(spark, folder).read(counts.SHORTAGES_UNDER_ALERT)
+    return _caught_up("shortages", spark, data_dir, output_dir).read(counts.SHORTAGES_UNDER_ALERT)

@@ -16,6 +16,7 @@ from tests.support.frames import assert_same_rows
 from tests.support.inputs import (
     HEADER,
     document,
+    facility_files_of,
     feature,
     file_name,
     response,
@@ -110,12 +111,12 @@ def test_offices_are_told_apart_by_their_folders(spark, tmp_path):
 
 def test_ingest_refresh_and_watch_share_one_archive(spark, command, tmp_path):
     rows = response(1, 16.5, body=SEVERE_FLOOD, office_id=0), response(2, 17, 503, office_id=0)
-    responses_of(spark, *rows).write.parquet(str(tmp_path / "in"))
-    assert command("watch-responses", feed="in", archive="a") == {"batch_id": 0}
-    ingested = command("ingest", responses="in", archive="a")
+    responses_of(spark, *rows).write.parquet(str(tmp_path / "in/alert_responses.parquet"))
+    assert command("watch", "archive", data="in", output="a") == {"batch_id": 0}
+    ingested = command("ingest", responses="in/alert_responses.parquet", archive="a")
     assert ingested == {"documents": 1, "refused_responses": {"error_status": 1}}
     paths = {
-        "responses": "in",
+        "responses": "in/alert_responses.parquet",
         "facilities": "depots.csv",
         "archive": "a",
         "tables": "t",
@@ -134,8 +135,10 @@ def test_imported_snapshots_can_be_built_and_replayed_from_the_archive(command):
 def test_replay_and_watch_write_a_report_per_snapshot(spark, command, tmp_path):
     replayed = command("replay", snapshots="snapshots", facilities="depots.csv", reports="past")
     assert replayed == {"report_rows": 10, "refused_snapshots": {}}
-    snapshots_of(spark, snapshot(1, 0, 0, SEVERE_FLOOD)).write.parquet(str(tmp_path / "in"))
-    command("watch-snapshots", feed="in", facilities="depots.csv", reports="live")
+    arrived = snapshots_of(spark, snapshot(1, 0, 0, SEVERE_FLOOD))
+    arrived.write.parquet(str(tmp_path / "in/snapshot_files.parquet"))
+    facility_files_of(spark, {0: DEPOTS}).write.parquet(str(tmp_path / "in/facility_files.parquet"))
+    command("watch", "office-reports", data="in", output="live")
     folders = command("status", str(tmp_path / "live"))["tables"]["snapshot_reports"]
     assert spark.read.parquet(*folders).count() == 5
 
@@ -170,7 +173,7 @@ def test_polling_a_service_that_does_not_answer_lands_failures_to_ingest(command
     (tmp_path / "offices.csv").write_text("office_id,area\n0,QA\n1,QA\n")
     service = f"--url={(tmp_path / 'absent').as_uri()}", "--user-agent=tests"
     for _ in range(2):
-        polled = command("poll", *service, offices="offices.csv", feed="in")
+        polled = command("poll", *service, offices="offices.csv", responses="in")
         assert polled == {"responses_by_status": {"null": 2}}
     ingested = command("ingest", responses="in", archive="a")
     assert ingested == {"documents": 0, "refused_responses": {"unanswered": 4}}

@@ -13,6 +13,7 @@ from stormstock.sources.feeds import read_feed
 from stormstock.sources.store import Store
 from stormstock.sources.tables import TABLE_SCHEMAS, Tables
 from stormstock.streaming import alerts, counts, responses, snapshots
+from stormstock.streaming.catalog import JOBS
 from tests.support.failures import stopped_at_commit
 from tests.support.frames import arrow_table, assert_same_rows, hour, tuples
 from tests.support.inputs import (
@@ -35,12 +36,14 @@ class Feed:
     """A folder in which a test lands rows, a file at a time."""
 
     def __init__(self, spark, root, table):
-        self.schema, self.folder = TABLE_SCHEMAS[table], root / table
+        self.schema, self.folder = TABLE_SCHEMAS[table], root / f"{table}.parquet"
         self.folder.mkdir()
         self.stream = read_feed(spark, table, self.folder)
 
     def land(self, *rows):
-        pq.write_table(arrow_table(self.schema, rows), self.folder / f"{uuid.uuid4()}.parquet")
+        unfinished = self.folder / "_landing"
+        pq.write_table(arrow_table(self.schema, rows), unfinished)
+        unfinished.rename(self.folder / f"{uuid.uuid4()}.parquet")
 
 
 @pytest.fixture
@@ -185,6 +188,21 @@ def test_counts_and_alerts_match_whichever_comes_first(spark, tmp_path, out):
     assert_same_rows(matches.select("count_id", "highest_severity_rank"), [(1, 3), (2, 3), (4, 4)])
 
 
+def test_with_an_interval_a_job_keeps_taking_in_files_as_they_land(spark, tmp_path, out):
+    feed = Feed(spark, tmp_path, "alert_responses")
+    running = JOBS["outages"].follow(Tables(spark, str(tmp_path)), out, "100 milliseconds")
+    try:
+        for failures in (1, 2):
+            feed.land(response(failures, failures, 503))
+            # The first wait may end on a look at the folder that began before the file landed.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            outages = Store(spark, out).read(responses.OUTAGES)
+            assert tuples(outages.select("failure_count")) == [(failures,)] and running.isActive
+    finally:
+        running.stop()
+
+
 def test_replays_take_several_batches_and_can_be_repeated(spark, awkward_dir, tmp_path):
     in_files = Tables(spark, str(tmp_path))
     rows = Tables(spark, awkward_dir)["alert_responses"]
