@@ -41,7 +41,8 @@ def merge_counts(
     """Merge counts into a stored copy of the facilities, in batches by their time of receipt.
 
     A fingerprint of each merged batch is recorded. A restart skips the batches that it finds
-    unchanged, and merges one again if counts have been added to its period since.
+    unchanged, and merges one again if counts have been added to its period since. In the end the
+    table's files hold one row per facility.
     """
     inventory = Store(counts.sparkSession, folder)
     if not inventory.folders(INVENTORY):
@@ -59,4 +60,5 @@ def merge_counts(
             merged = merged | {str(start): contents}
             batch = counts.where(F.col("received_at").between(first, last))
             merge_batch(batch, facilities, inventory, merged_batches=merged)
+    inventory.compact(INVENTORY)
     return inventory

@@ -1 +1,18 @@
-"""DataFrame transformations. They take and return DataFrames and name no paths."""
+"""The analyses. They take DataFrames and return DataFrames, and write no output of their own.
+
+Raw input
+    ``responses``, ``snapshots`` and ``alert_rules`` turn documents into alert-county records;
+    ``facility_files`` and ``facility_rules`` do the same for facilities.
+The score
+    ``runs`` is the calendar, ``weather`` sums up each county's alerts and ``risk`` scores the
+    facilities. ``snapshot_risk``, ``risk_timeline``, ``risk_reports`` and ``what_if`` build on it.
+Alerts
+    ``alert_changes`` and ``alert_periods`` follow them through time; ``exposure``, ``outlines``
+    and ``geography`` through space.
+Stock counts
+    ``stock``, ``consumption``, ``shortages`` and ``backtest``.
+Logistics
+    ``transfers``, ``transport``, ``relief_routes`` and ``prepositioning``.
+Audits
+    ``alert_audit``, ``archive_insights`` and ``timeliness``.
+"""

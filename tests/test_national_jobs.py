@@ -183,6 +183,7 @@ def test_late_and_repeated_counts_never_undo_newer_ones(spark, tmp_path):
         store.read(inventory.INVENTORY).select("facility_id", "on_hand_units", "count_id"),
         [("D1", 50, 5), ("D2", 11, 1), ("D3", 20, None)],
     )
+    assert spark.read.parquet(*store.folders(inventory.INVENTORY)).count() == 3
     assert_same_rows(
         store.read(inventory.REFUSED_COUNTS).select("count_id", "reason"),
         [(6, "negative_on_hand"), (7, "missing_figure"), (8, "unknown_facility")],
