@@ -121,6 +121,15 @@ def test_a_register_without_the_required_columns_is_refused_by_their_names(spark
         raw_files.read_register(spark, tmp_path)
 
 
+def test_register_files_whose_columns_differ_in_order_load_nothing(spark, tmp_path):
+    swapped = HEADER.replace("on_hand_units,daily_demand_units", "daily_demand_units,on_hand_units")
+    (tmp_path / "a.csv").write_text(f"{HEADER}\nD1,Depot,01001,water,20,10,4\n")
+    (tmp_path / "b.csv").write_text(f"{swapped}\nD2,Depot,01001,water,10,20,4\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        register.load(raw_files.read_register(spark, tmp_path), tmp_path / "out")
+    assert not Store(spark, tmp_path / "out").current_folders()
+
+
 def test_syncing_a_register_twice_changes_nothing_the_second_time(spark, tmp_path):
     stored = facilities_of(spark, *map(facility, ["same", "changed", "mistyped", "closed"]))
     incoming = [facility("same"), facility("changed", 5), facility("new")]
