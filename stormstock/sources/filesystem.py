@@ -17,6 +17,15 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._to_path(path).getFileSystem(settings)
 
+    @property
+    def uri(self) -> str:
+        """The path in full, which means the same place on every machine."""
+        return self._files.makeQualified(self._to_path(self._path)).toString()
+
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._files.getContentSummary(self._to_path(self._path)).getLength()
+
     def is_file(self) -> bool:
         """Whether the path names a single file after all."""
         return self._files.getFileStatus(self._to_path(self._path)).isFile()
@@ -53,6 +62,10 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"Another job has written {self._path}/{name}.")
 
+    def remove(self, name: str) -> None:
+        """Delete a child that the caller has made in this run, under a name of its own choosing."""
+        self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._to_path(f"{self._path}/{name}")
 
