@@ -1,0 +1,85 @@
+"""Intermediate tables and binary files in folders that all executors share."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+
+from stormstock.session import new_folder
+from stormstock.sources.filesystem import Folder
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have the writes in the block give up their shuffle files as soon as they end."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+@dataclass(frozen=True)
+class Staged:
+    """Rows written as Parquet to a new folder under ``spark.checkpoint.dir``.
+
+    Like a checkpoint they outlive executors, but they are smaller and can be read by column.
+    """
+
+    rows: DataFrame
+    _folder: str
+
+    @classmethod
+    def of(cls, rows: DataFrame, label: str) -> Staged:
+        """Compute and write the rows now."""
+        spark = rows.sparkSession
+        folder = new_folder(spark, label)
+        with shuffles_released(spark):
+            rows.write.parquet(folder, compression="zstd")
+        return cls(spark.read.schema(rows.schema).parquet(folder), folder)
+
+    def discard(self) -> None:
+        """Remove the folder that ``of`` made, once nothing will read the rows again."""
+        parent, _, name = self._folder.rpartition("/")
+        Folder(self.rows.sparkSession, parent).remove(name)
+
+
+def staged(rows: DataFrame, label: str) -> DataFrame:
+    """The rows, computed once, for a result that goes on reading them."""
+    return Staged.of(rows, label).rows
+
+
+@contextmanager
+def new_file(uri: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears whole or not at all, so that a task can be tried again."""
+    files, path = _located(uri)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    files.create_dir(path.rpartition("/")[0])
+    with files.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    files.move(draft, path)
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """A file for random access: memory-mapped on a mounted file system, else read by ranges."""
+    files, path = _located(uri)
+    if isinstance(files, fs.LocalFileSystem):
+        return pa.memory_map(path)
+    return files.open_input_file(path)
+
+
+def _located(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a full Hadoop path, as ``Folder.uri`` gives it."""
+    scheme, _, path = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{path}")
