@@ -2,27 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark import TaskContext
-
 from stormstock.jobs import archive, national
 from stormstock.plans import sql
 from stormstock.scale.staging import measured
 from stormstock.sources.tables import Tables
 from tests.support import brute_force
+from tests.support.failures import lost_once
 from tests.support.frames import assert_same_rows, run_sql, tuples
 
 
-def lost_once(rows):
-    """The same rows, from tasks that hand them all on and then fail, on their first attempt."""
-
-    def hand_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("the executor is gone")
-
-    return rows.mapInArrow(hand_on, rows.schema)
-
-
 def test_a_repeated_task_is_measured_once(spark):
     size = measured(lost_once(spark.range(1000, numPartitions=4)))
     assert size.row_count == size.rows.count() == 1000
