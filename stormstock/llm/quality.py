@@ -80,8 +80,9 @@ def _surplus(values: Column) -> Column:
 
 def _repeat_words(words: Column) -> Column:
     """The words covered by windows that recur. Sorting finds them, so long texts stay cheap."""
-    starts = F.sequence(F.lit(1), F.size(words) - _WINDOW_WORDS + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _WINDOW_WORDS)))
+    starts, steps = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), range(_WINDOW_WORDS)
+    # Not ``slice``: within a lambda, that copies the whole array for every window.
+    hashes = F.transform(starts, lambda start: F.xxhash64(*[words[start + step] for step in steps]))
 
     def covered(windows: Column) -> Column:
         in_order = F.sort_array(F.arrays_zip(windows.alias("hash"), starts.alias("start")))
