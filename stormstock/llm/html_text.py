@@ -48,6 +48,7 @@ _IMPLIED_ENDS = {
     "tr": (("tr",), ("table",)),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -71,8 +72,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The main text of one page."""
     page = _Page()
-    # Browsers read "<![" as the start of a comment, where Python's parser may raise an error.
-    page.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
+    # Python's parser may raise errors at "<![", which starts a comment, and at endless numbers.
+    html = _LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<! ["))
+    page.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     page.close()
     _measure(page.nodes)
     _select(page.nodes)
@@ -89,6 +91,7 @@ class _Node:
     furniture: bool = False
     in_link: bool = False
     has_headline: bool = False
+    own_chars: int = 0
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
@@ -145,7 +148,7 @@ class _Page(HTMLParser):
         if not node.unseen:
             self.texts.append((node, data))
             chars = len(data.strip())
-            node.chars += chars
+            node.own_chars = node.chars = node.chars + chars
             node.link_chars += chars * node.in_link
 
     def _end(self, tags: tuple[str, ...], shields: tuple[str, ...] = ()) -> None:
@@ -183,6 +186,8 @@ def _measure(nodes: list[_Node]) -> None:
         if node.furniture or not node.chars:
             continue
         if node.tag in _CONTAINERS:
+            # Text that stands directly in a container counts as one more child.
+            node.density_sum += _composite_density(_Node("p", chars=node.own_chars), body)
             node.best = _better(node, node.best)
         if node.parent:
             node.parent.density_sum += node.density
@@ -196,14 +201,18 @@ def _better(earlier: _Node | None, later: _Node | None) -> _Node | None:
 
 
 def _composite_density(node: _Node, body: _Node) -> float:
-    """Characters per tag, scaled down by the node's links. A count of 0 that divides is 1."""
+    """Characters per tag, scaled down by the node's links.
+
+    A count of 0 that divides is 1. The base of the logarithm is at least 2, since one near 1
+    would make any scrap of text look dense.
+    """
     if not node.chars:
         return 0.0
     tags, plain_chars = node.tags or 1, (node.chars - node.link_chars) or 1
     expected_link_chars = (body.link_chars or 1) / body.chars * node.chars
     base = math.log(node.chars / plain_chars * node.link_chars + expected_link_chars + math.e)
     plainness = node.chars / (node.link_chars or 1) * tags / (node.link_tags or 1)
-    return node.chars / tags * math.log(plainness, base)
+    return node.chars / tags * math.log(plainness, max(base, 2))
 
 
 def _select(nodes: list[_Node]) -> None:
