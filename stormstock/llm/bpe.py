@@ -5,16 +5,16 @@ their seam. A sequence of tokens is the encoding of its bytes exactly if each tw
 tokens are the encoding of theirs, because the first merge across a boundary would also happen in
 that pair alone. So once a window comes back with its first and last token unchanged, every pair
 of neighbours stems from a true encoding, and no token outside the window can change.
-
-No merge ever looks at more than a leaf or a window, even in a text without a single break.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 import sys
 from bisect import bisect_left, bisect_right
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import accumulate, chain
 from pathlib import Path
 
@@ -133,9 +133,10 @@ class TreeCoder:
                 reach *= 2
 
         def by_halves(start: int, stop: int) -> list[int]:
-            if stop - start <= self._leaf:
+            leaves = math.ceil((stop - start) / self._leaf)
+            if leaves == 1:
                 return directly(start, stop)
-            middle = (start + stop) // 2
+            middle = start + leaves // 2 * self._leaf
             return joined(by_halves(start, middle), middle, by_halves(middle, stop))
 
         return by_halves(0, len(data)) if data else []
@@ -152,15 +153,18 @@ class TreeCoder:
 
     def _merged(self, piece: bytes) -> tuple[int, ...]:
         """Merge neighbours, the lowest rank and then the leftmost first, while any make a token."""
-        rank_of = self._ranks.get
-        parts = [piece[at : at + 1] for at in range(len(piece))]
-        pairs = [rank_of(piece[at : at + 2], _NO_MERGE) for at in range(len(piece) - 1)]
-        while pairs and (lowest := min(pairs)) != _NO_MERGE:
-            at = pairs.index(lowest)
-            token = parts[at] = parts[at] + parts.pop(at + 1)
-            del pairs[at]
-            if at:
-                pairs[at - 1] = rank_of(parts[at - 1] + token, _NO_MERGE)
-            if at < len(pairs):
-                pairs[at] = rank_of(token + parts[at + 1], _NO_MERGE)
-        return tuple(map(self._ranks.__getitem__, parts))
+        rank_of, size = self._ranks.get, len(piece)
+        # The end of the token that starts at a byte, or 0, and the start of the one before it.
+        ends, starts = list(range(1, size + 1)), list(range(-1, size))
+        pairs = [(rank_of(piece[at : at + 2], _NO_MERGE), at, at + 2) for at in range(size - 1)]
+        heapify(pairs)
+        while pairs and pairs[0][0] != _NO_MERGE:
+            _, start, stop = heappop(pairs)
+            middle = ends[start]
+            if 0 < middle < stop and ends[middle] == stop:
+                ends[start], ends[middle], starts[stop] = stop, 0, start
+                if start and (rank := rank_of(piece[starts[start] : stop])) is not None:
+                    heappush(pairs, (rank, starts[start], stop))
+                if stop < size and (rank := rank_of(piece[start : ends[stop]])) is not None:
+                    heappush(pairs, (rank, start, ends[stop]))
+        return tuple([self._ranks[piece[start:stop]] for start, stop in enumerate(ends) if stop])
