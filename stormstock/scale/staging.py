@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
-from stormstock.session import BROADCAST_BYTES, shared_folder
+from stormstock.session import BROADCAST_BYTES, new_folder, shared_folder
+from stormstock.sources.filesystem import Folder
 
 _BYTES_PER_FIELD = 16
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -39,6 +43,42 @@ def checkpointed_in_loop(rows: DataFrame) -> DataFrame:
         rows.unpersist()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have the writes in the block give up their shuffle files as soon as they end."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+@dataclass(frozen=True)
+class Staged:
+    """Rows written as Parquet to a new folder under ``spark.checkpoint.dir``.
+
+    Like a checkpoint they outlive executors, but they are smaller and can be read by column.
+    """
+
+    rows: DataFrame
+    _folder: str
+
+    @classmethod
+    def of(cls, rows: DataFrame, label: str) -> Staged:
+        """Compute and write the rows now."""
+        spark = rows.sparkSession
+        folder = new_folder(spark, label)
+        with shuffles_released(spark):
+            rows.write.parquet(folder, compression="zstd")
+        return cls(spark.read.schema(rows.schema).parquet(folder), folder)
+
+    def discard(self) -> None:
+        """Remove the folder that ``of`` made, once nothing will read the rows again."""
+        parent, _, name = self._folder.rpartition("/")
+        Folder(self.rows.sparkSession, parent).remove(name)
+
+
 @dataclass(frozen=True)
 class Measured:
     """Checkpointed rows with their size."""

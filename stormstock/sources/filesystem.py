@@ -13,9 +13,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._path = path
+        self._path = str(path)
         settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._to_path(path).getFileSystem(settings)
+        self._files = self._to_path(self._path).getFileSystem(settings)
 
     @property
     def uri(self) -> str:
@@ -26,6 +26,14 @@ class Folder:
         """The bytes of all files at or below the path."""
         return self._files.getContentSummary(self._to_path(self._path)).getLength()
 
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return self._files.exists(self._to_path(self._path))
+
+    def create(self) -> None:
+        """Make the folder, unless it is there."""
+        self._files.mkdirs(self._to_path(self._path))
+
     def is_file(self) -> bool:
         """Whether the path names a single file after all."""
         return self._files.getFileStatus(self._to_path(self._path)).isFile()
@@ -53,14 +61,20 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Write a new file that appears whole or not at all. An existing one is an error."""
-        draft, final = self._child(f"{name}.{uuid.uuid4().hex}.draft"), self._child(name)
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"Another job has written {self._path}/{name}.")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a child a name that is still free."""
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(f"Another job has written {self._path}/{new_name}.")
 
     def remove(self, name: str) -> None:
         """Delete a child that the caller has made in this run, under a name of its own choosing."""

@@ -25,16 +25,19 @@ def lost_once(rows):
 
 @contextmanager
 def stopped_at_commit(number: int, published: bool = False):
-    """Expect the job to stop once that commit's files are written, before or after publishing."""
-    create_text, commits = Folder.create_text, itertools.count(1)
+    """Expect the job to stop once that commit's files are written, before or after publishing.
 
-    def create_or_stop(folder, name, text):
-        stops = next(commits) == number
+    Whatever a job publishes, be it tables, a report or a delivery, is a draft that it renames.
+    """
+    rename, commits = Folder.rename, itertools.count(1)
+
+    def rename_or_stop(folder, name, new_name):
+        stops = "draft" in name and next(commits) == number
         if published or not stops:
-            create_text(folder, name, text)
+            rename(folder, name, new_name)
         if stops:
             raise RuntimeError("stopped by the test")
 
-    with mock.patch.object(Folder, "create_text", create_or_stop):
+    with mock.patch.object(Folder, "rename", rename_or_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
