@@ -16,8 +16,8 @@ from stormstock.llm.line_dedup import remove_boilerplate
 from stormstock.llm.quality import judge_quality
 from stormstock.llm.queries import BYTE_RANKS
 from stormstock.llm.simhash import drop_near_duplicates
-from stormstock.llm.storage import Staged
 from stormstock.llm.tables import prepared, read_table, vocabulary_file
+from stormstock.scale.staging import Staged
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
