@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormstock.llm.columns import digest, let, whole_text, with_lookup
-from stormstock.llm.storage import staged
-from stormstock.scale.staging import broadcast_if_small
+from stormstock.scale.staging import Staged, broadcast_if_small
 
 
 def normalised(line: Column) -> Column:
@@ -48,7 +47,7 @@ class HostLines:
                 F.length(form).alias("line_chars"),
             )
         )
-        return cls(docs, host, staged(lines, "lines"))
+        return cls(docs, host, Staged.of(lines, "lines").rows)
 
     def pages_per_line(self) -> DataFrame:
         """For each ``host`` and ``line``, its ``line_chars`` and the ``pages`` that have it."""

@@ -16,7 +16,7 @@ from functools import cached_property
 
 import numpy as np
 
-from stormstock.llm.storage import new_file, open_file
+from stormstock.sources.task_files import new_file, open_file
 
 # Probabilities are quantised to 64 steps per power of ten, so they are within 2% of their values.
 _CODE_BITS = 10

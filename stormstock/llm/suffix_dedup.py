@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormstock.llm.columns import digest, document_key, let, text_bytes, with_lookup
-from stormstock.llm.storage import Staged
 from stormstock.llm.suffix_index import PREFIX_BYTES, SuffixIndex
 from stormstock.llm.workers import bucket_of
-from stormstock.scale.staging import broadcast_if_small, checkpointed_with
+from stormstock.scale.staging import Staged, broadcast_if_small, checkpointed_with
 from stormstock.session import SLICE_ROWS, new_folder
 
 _SPANS = "document struct<doc_id: long, text_hash: long>, start int, stop int"

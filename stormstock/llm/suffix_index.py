@@ -30,9 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormstock.llm.columns import document_key, text_bytes
-from stormstock.llm.storage import Staged, shuffles_released
 from stormstock.llm.workers import sliced
-from stormstock.scale.staging import broadcast_if_small
+from stormstock.scale.staging import Staged, broadcast_if_small, shuffles_released
 from stormstock.sources.filesystem import Folder
 
 # Suffixes are sorted and compared to this depth.

@@ -32,9 +32,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stormstock.llm.columns import whole_text, with_part_start
-from stormstock.llm.storage import Staged, new_file, open_file
 from stormstock.llm.workers import PerWorker, sliced, sliced_by_size
+from stormstock.scale.staging import Staged
 from stormstock.sources.filesystem import Folder
+from stormstock.sources.task_files import new_file, open_file
 
 _FRAMES = "doc_id long, part int, offset long, length long, n_tokens long, start long"
 _BATCH_BYTES = 8 << 20
