@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormstock.errors import InvalidInput
 from stormstock.functions.arrays import count_up_to
 
-# More than 130 years of two runs a day.
-MAX_RUNS = 100_000
-
 
 @dataclass(frozen=True)
 class RunCalendar:
     """Run times in ascending order, as microseconds since the epoch. Runs are indexed from 0.
 
-    The calendar is a schedule: it doesn't grow with the facilities or the alerts. As constants
-    in the plan, its times reach the Parquet scans as filters, and finding an instant's run is
-    a search within the row instead of a join on an inequality.
+    The calendar is a schedule: it doesn't grow with the facilities or the alerts. It enters a plan
+    as one constant array, so finding an instant's run is a search within the row instead of a join
+    on an inequality. Only its first and last time reach the Parquet scans, as a filter.
     """
 
     micros: tuple[int, ...]
@@ -29,10 +26,8 @@ class RunCalendar:
     @classmethod
     def of(cls, report_runs: DataFrame) -> RunCalendar:
         """All runs in a table with the column ``as_of``."""
-        rows = report_runs.select(F.unix_micros("as_of")).limit(MAX_RUNS + 1).collect()
-        if len(rows) > MAX_RUNS:
-            raise InvalidInput(f"More than {MAX_RUNS} report runs; pass them period by period.")
-        return cls(tuple(sorted({row[0] for row in rows})))
+        rows = report_runs.select(F.unix_micros("as_of")).toArrow()
+        return cls(tuple(sorted(set(rows[0].to_pylist()))))
 
     @classmethod
     def latest_of(cls, report_runs: DataFrame) -> RunCalendar:
@@ -57,7 +52,7 @@ class RunCalendar:
 
     def times(self) -> Column:
         """All run times as one array."""
-        return F.expr(f"array({self._literals()})").cast("array<timestamp>")
+        return F.transform(self._array(), lambda micros: F.timestamp_micros(micros))
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """One row per run, with the column ``as_of``."""
@@ -65,11 +60,17 @@ class RunCalendar:
 
     def time_at(self, index: Column | int) -> Column:
         """The time of a run; null outside the calendar."""
-        return F.get(self.times(), index)
+        return F.timestamp_micros(F.get(self._array(), index))
 
     def has_run_at(self, column: str) -> Column:
         """Whether the named timestamp column is one of the run times."""
-        return F.expr(f"{column} IN ({self._literals()})") if self.micros else F.lit(False)
+        if not self.micros:
+            return F.lit(False)
+        first, last = (F.timestamp_micros(F.lit(self.micros[end])) for end in (0, -1))
+        if len(self) == 1:
+            return F.col(column) == first
+        is_listed = self.time_at(self.last_index_by(column)) == F.col(column)
+        return F.col(column).between(first, last) & is_listed
 
     def last_index_by(self, instant: Column | str) -> Column:
         """The last run at or before an instant; -1 if there is none."""
@@ -80,8 +81,8 @@ class RunCalendar:
         return self._runs_up_to(F.unix_micros(instant) - 1)
 
     def _runs_up_to(self, micros: Column) -> Column:
-        ascending = F.expr(f"array({', '.join(map(str, self.micros))})").cast("array<bigint>")
-        return count_up_to(ascending, len(self), micros)
+        return count_up_to(self._array(), len(self), micros)
 
-    def _literals(self) -> str:
-        return ", ".join(f"timestamp_micros({micros})" for micros in self.micros)
+    def _array(self) -> Column:
+        """Spark folds this into one constant, where a list would be one expression per run."""
+        return F.from_json(F.lit(json.dumps(self.micros)), "array<bigint>")
