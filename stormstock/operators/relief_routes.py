@@ -7,6 +7,7 @@ the map, whose size doesn't depend on either.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,7 +16,10 @@ from pyspark.sql import functions as F
 from stormstock.functions import scoring
 from stormstock.operators import weather
 from stormstock.operators.geography import crossings
-from stormstock.scale.staging import broadcast_if_small, checkpointed, measured
+from stormstock.scale.staging import broadcast_if_small, checkpointed
+from stormstock.scale.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _ROUTES = "resource_type string, county_fips string, crossings int, source_fips string"
 _PLACE = ["resource_type", "county_fips"]
@@ -30,7 +34,7 @@ def relief_distance(facilities: DataFrame, active: DataFrame, borders: DataFrame
     rank, status = F.col("highest_severity_rank"), scoring.supply_status(scoring.days_of_supply())
     alerted = checkpointed(weather.county_ranks(active))
     closed = alerted.where(rank == scoring.EXTREME_RANK)
-    roads = measured(crossings(borders).join(closed, "county_fips", "left_anti"))
+    roads = crossings(borders).join(closed, "county_fips", "left_anti")
     places = (
         facilities.groupBy(*_PLACE)
         .agg(
@@ -40,52 +44,45 @@ def relief_distance(facilities: DataFrame, active: DataFrame, borders: DataFrame
         .join(alerted, "county_fips", "left")
         .select(*_PLACE, "is_short", (F.col("is_stocked") & rank.isNull()).alias("is_source"))
     )
-    search = _search_within_tasks if roads.is_small else _search_by_joins
     return (
         facilities.where(status == "CRITICAL")
-        .join(broadcast_if_small(search(places, roads.rows)), _PLACE, "left")
+        .join(broadcast_if_small(_routes(places, roads)), _PLACE, "left")
         .select("facility_id", "county_fips", "resource_type", "crossings", "source_fips")
     )
 
 
-def _search_within_tasks(places: DataFrame, roads: DataFrame) -> DataFrame:
-    """For a map within the broadcast limit: a breadth-first search per resource, side by side."""
+def _routes(places: DataFrame, roads: DataFrame) -> DataFrame:
+    """Deal the resources into one hand per core, and give each hand the map to search."""
+    hands = places.sparkSession.sparkContext.defaultParallelism
+    dealt = places.withColumn("hand", F.pmod(F.hash("resource_type"), F.lit(hands)))
+    maps = roads.withColumn("hand", F.explode(F.sequence(F.lit(0), F.lit(hands - 1))))
+    return dealt.groupBy("hand").cogroup(maps.groupBy("hand")).applyInPandas(_search_each, _ROUTES)
+
+
+def _search_each(places: pd.DataFrame, roads: pd.DataFrame) -> pd.DataFrame:
     exits = defaultdict(list)
-    for county, neighbor in roads.select("county_fips", "neighbor_fips").collect():
+    for county, neighbor in zip(roads.county_fips, roads.neighbor_fips):
         exits[county].append(neighbor)
-    road_map = roads.sparkSession.sparkContext.broadcast(dict(exits))
-
-    def search(resource: tuple, counties: pd.DataFrame) -> pd.DataFrame:
-        frontier = {county: county for county in counties.county_fips[counties.is_source]}
-        waiting = set(counties.county_fips[counties.is_short])
-        routes, visited, distance = [], set(), 0
-        while frontier and waiting:
-            reached = waiting.intersection(frontier)
-            routes += [(*resource, county, distance, frontier[county]) for county in reached]
-            waiting -= reached
-            visited.update(frontier)
-            beyond = {}
-            for county, source in frontier.items():
-                for neighbor in road_map.value.get(county, ()):
-                    if neighbor not in visited:
-                        beyond[neighbor] = min(source, beyond.get(neighbor, source))
-            frontier, distance = beyond, distance + 1
-        return pd.DataFrame(routes)
-
-    return places.groupBy("resource_type").applyInPandas(search, _ROUTES)
-
-
-def _search_by_joins(places: DataFrame, roads: DataFrame) -> DataFrame:
-    """For a map of any size: all searches advance by one border with each join."""
-    starts = {"crossings": F.lit(0), "source_fips": F.col("county_fips")}
-    routes = checkpointed(places.where("is_source").select(*_PLACE).withColumns(starts))
-    nearest = F.min(F.struct("crossings", "source_fips")).alias("nearest")
-    distance = 0
-    while not (frontier := routes.where(F.col("crossings") == distance)).isEmpty():
-        distance += 1
-        beyond = frontier.join(roads, "county_fips").withColumns(
-            {"county_fips": F.col("neighbor_fips"), "crossings": F.lit(distance)}
-        )
-        candidates = routes.union(beyond.select(routes.columns))
-        routes = checkpointed(candidates.groupBy(*_PLACE).agg(nearest).select(*_PLACE, "nearest.*"))
-    return routes
+    return pd.DataFrame(
+        (resource, *route)
+        for resource, counties in places.groupby("resource_type")
+        for route in _search(counties, exits)
+    )
+
+
+def _search(counties: pd.DataFrame, exits: dict[str, list[str]]) -> Iterator[tuple[str, int, str]]:
+    """Breadth first from all sources at once: each short county, its distance and its source."""
+    frontier = {county: county for county in counties.county_fips[counties.is_source]}
+    waiting = set(counties.county_fips[counties.is_short])
+    visited, distance = set(), 0
+    while frontier and waiting:
+        reached = waiting.intersection(frontier)
+        yield from ((county, distance, frontier[county]) for county in reached)
+        waiting -= reached
+        visited.update(frontier)
+        beyond = {}
+        for county, source in frontier.items():
+            for neighbor in exits[county]:
+                if neighbor not in visited:
+                    beyond[neighbor] = min(source, beyond.get(neighbor, source))
+        frontier, distance = beyond, distance + 1
