@@ -44,10 +44,11 @@ def final_periods(alerts: DataFrame) -> DataFrame:
     )
 
 
-def episodes(alerts: DataFrame) -> DataFrame:
-    """The unbroken stretches that each county spent under alerts that overlap or touch."""
+def episodes(alerts: DataFrame, lowest_rank: int = 0) -> DataFrame:
+    """The unbroken stretches that each county spent under alerts of at least a rank."""
     periods = (
         final_periods(alerts)
+        .where(F.col("severity_rank") >= lowest_rank)
         .groupBy("county_fips", "starts_at", "alert_id")
         .agg(F.max("ends_at").alias("ends_at"), F.max("severity_rank").alias("severity_rank"))
     )
@@ -140,22 +141,24 @@ def safety_stock_review(
 ) -> DataFrame:
     """The facilities whose safety stock is too short to outlast most of their county's episodes.
 
-    Only episodes that reach severe weather count, since those are the ones that can cut off
-    deliveries. ``extra_units`` is what the longer cover would take at the declared demand.
+    Only the time under severe alerts counts, since that is what can cut off deliveries.
+    ``extra_units`` is the whole units that the longer cover would take at the declared demand.
     """
-    severe = episodes(alerts).where(F.col("peak_severity_rank") >= scoring.SEVERE_RANK)
+    severe = episodes(alerts, scoring.SEVERE_RANK)
     days = micros_between("starts_at", "ends_at") / MICROS_PER_DAY
     lengths = exact_percentiles(severe, ["county_fips"], days, {"episode_days": share_of_episodes})
     missing_days = F.col("episode_days") - F.col("safety_stock_days")
+    # Rounded first, so that the last bit of a fraction doesn't ask for another unit.
+    extra_units = F.ceil(F.round(missing_days * F.col("daily_demand_units"), 6))
     return (
         facilities.join(broadcast_if_small(lengths), "county_fips")
-        .where(missing_days > 0)
+        .where(extra_units > 0)
         .select(
             "facility_id",
             "county_fips",
             "safety_stock_days",
             F.col("value_count").alias("episode_count"),
             "episode_days",
-            (missing_days * F.col("daily_demand_units")).alias("extra_units"),
+            extra_units.alias("extra_units"),
         )
     )

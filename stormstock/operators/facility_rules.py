@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +78,7 @@ def similar_ids(register: DataFrame) -> DataFrame:
     spellings = (
         register.groupBy(F.coalesce("facility_id", F.lit("")).alias("facility_id"))
         .agg(F.min("row_id").alias("first_row_id"))
-        .withColumn("folded", F.translate("facility_id", f"{ascii_uppercase} \t", ascii_lowercase))
+        .withColumn("folded", F.lower(F.regexp_replace("facility_id", r"(?U)\s", "")))
     )
     earliest = min_before(F.struct("first_row_id", "facility_id"))
     return (
@@ -105,28 +105,31 @@ class SortedRegister:
     refused: DataFrame
 
 
-def sort_register(register: DataFrame) -> SortedRegister:
+def sort_register(
+    register: DataFrame, position: str = "row_id", per: Sequence[str] = ()
+) -> SortedRegister:
     """Load the first sound record of each id; refuse faulty records and later ones of an id.
 
-    Only ids and row numbers are shuffled to find the repeats, pre-aggregated, so a placeholder
-    id on a large share of the records is harmless.
+    Ids clash only within one value of ``per``. Only ids and positions are shuffled to find the
+    repeats, pre-aggregated, so a placeholder id on a large share of the records is harmless.
     """
+    key = [*per, "facility_id"]
     checked = checkpointed(check_records(register))
     repeated = (
         checked.where(F.col("error_code").isNull())
-        .groupBy("facility_id")
-        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("copies"))
+        .groupBy(key)
+        .agg(F.min(position).alias("first_position"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
         .drop("copies")
     )
-    is_later_copy = F.col("row_id") > F.col("first_row_id")
-    judged = checked.join(broadcast_if_small(repeated), "facility_id", "left").withColumn(
+    is_later_copy = F.col(position) > F.col("first_position")
+    judged = checked.join(broadcast_if_small(repeated), key, "left").withColumn(
         "error_code", F.coalesce("error_code", F.when(is_later_copy, DUPLICATE_ID))
     )
     refused = judged.where(F.col("error_code").isNotNull())
     return SortedRegister(
-        loaded=typed_facilities(judged, "row_id"),
-        refused=refused.select("row_id", *FACILITY_COLUMNS, "error_code"),
+        loaded=typed_facilities(judged, *per, position),
+        refused=refused.select(*per, position, *FACILITY_COLUMNS, "error_code"),
     )
 
 

@@ -8,10 +8,11 @@ SELECT
         0
     ) AS shortfall_points,
     shortfall_points + 10 * highest_severity_rank AS points,
-    ['CRITICAL', 'WATCH', 'STABLE'][
-        1 + (days_of_supply >= safety_stock_days)::INT
-        + (days_of_supply >= safety_stock_days + 2)::INT
-    ] AS supply_status,
+    CASE
+        WHEN days_of_supply < safety_stock_days THEN 'CRITICAL'
+        WHEN days_of_supply < safety_stock_days + 2 THEN 'WATCH'
+        ELSE 'STABLE'
+    END AS supply_status,
     round(points * 10) / 10 AS risk_score,
-    ['LOW', 'MEDIUM', 'HIGH'][1 + (points >= 30)::INT + (points >= 60)::INT] AS risk_band
+    CASE WHEN points >= 60 THEN 'HIGH' WHEN points >= 30 THEN 'MEDIUM' ELSE 'LOW' END AS risk_band
 FROM figures

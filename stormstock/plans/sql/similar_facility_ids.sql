@@ -6,11 +6,7 @@ WITH spellings AS (
 SELECT *, first(facility_id) OVER alike AS first_spelling
 FROM spellings
 WINDOW alike AS (
-    PARTITION BY translate(
-        regexp_replace(facility_id, '[ \t]', '', 'g'),
-        'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
-        'abcdefghijklmnopqrstuvwxyz'
-    )
+    PARTITION BY lower(regexp_replace(facility_id, '[\p{Z}\x09-\x0D\x85]', '', 'g'))
     ORDER BY first_row_id
 )
 QUALIFY first_spelling <> facility_id

@@ -11,7 +11,7 @@ WITH trials AS (
 SELECT
     supply_weight,
     risk_band AS base_band,
-    ['LOW', 'MEDIUM', 'HIGH'][1 + (trial_score >= 30)::INT + (trial_score >= 60)::INT]
+    CASE WHEN trial_score >= 60 THEN 'HIGH' WHEN trial_score >= 30 THEN 'MEDIUM' ELSE 'LOW' END
         AS trial_band,
     count(*) AS facility_count,
     avg(trial_score) AS mean_trial_score
