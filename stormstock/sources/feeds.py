@@ -6,44 +6,72 @@ import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from stormstock.session import configure
 from stormstock.sources.filesystem import Folder
-from stormstock.sources.store import Store
 from stormstock.sources.tables import TABLE_SCHEMAS, Tables
 
 FILES_PER_BATCH = 1000
 
 
+def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader for which no file is too old. By default Spark passes over those a week behind."""
+    reader = configure(spark).readStream
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def read_feed(
     spark: SparkSession, table: str, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of a table's kind that land in a folder, as a stream with its declared schema."""
-    reader = configure(spark).readStream.schema(TABLE_SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+    return file_stream(spark, files_per_batch).schema(TABLE_SCHEMAS[table]).parquet(str(folder))
 
 
 def replay(tables: Tables, table: str, job_folder: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of several batches, to catch a streaming job up with the past.
+    """A stored table as a stream of several batches, to catch a streaming job up with it.
 
-    A folder of files is streamed where it lies. A table that is a single file is first cut into
-    several in the job's folder, once, so that a restart doesn't take them for new arrivals.
+    A file stream sees only new files, but a table may be one file, or be rewritten as it grows.
+    So the rows that the job hasn't been fed yet are delivered to a feed in its own folder. The
+    name of a delivery records which version of the table it brought the feed up to.
     """
-    folder = tables.path(table)
-    if Folder(tables.spark, folder).is_file():
-        job, note = Store(tables.spark, job_folder), f"{table}_feed"
-        if note not in job.notes:
-            copy = f"feeds/{table}-{uuid.uuid4().hex}"
-            _cut_into_files(tables[table], batches, f"{job.path}/{copy}")
-            job.commit(**{note: copy})
-        folder = f"{job.path}/{job.notes[note]}"
-    files_per_batch = math.ceil(Folder(tables.spark, folder).count("[^._]*") / batches)
-    return read_feed(tables.spark, table, folder, min(FILES_PER_BATCH, max(1, files_per_batch)))
+    path = f"{job_folder}/feeds/{table}"
+    feed, deliveries = Folder(tables.spark, path), f"{path}/delivery_*"
+    latest = feed.last_match("delivery_*")
+    number, fed_until, fed_version = map(int, (latest or "delivery_0_-1_0").split("_")[1:])
+    modified, version, older_version = _versions(tables.spark, tables.path(table), fed_until)
+    if not latest or version != fed_version:
+        rows = tables[table]
+        if older_version == fed_version:
+            news = rows.where(F.unix_micros("_metadata.file_modification_time") > fed_until)
+        else:
+            news = rows.exceptAll(tables.spark.read.schema(rows.schema).parquet(deliveries))
+        draft = f"draft-{uuid.uuid4().hex}"
+        _cut_into_files(news, batches, f"{path}/{draft}")
+        latest = f"delivery_{number + 1:09d}_{modified}_{version}"
+        feed.rename(draft, latest)
+    files_per_batch = math.ceil(feed.count(f"{latest}/part-*") / batches)
+    return read_feed(tables.spark, table, deliveries, min(FILES_PER_BATCH, max(1, files_per_batch)))
+
+
+def _versions(spark: SparkSession, path: str, until: int) -> tuple[int, int, int]:
+    """When a table last changed, a hash of its files, and a hash of those up to a time."""
+    modified = F.unix_micros("modificationTime")
+    file = F.xxhash64("path", "length", modified)
+    return (
+        spark.read.format("binaryFile")
+        .load(path)
+        .agg(F.max(modified), F.bit_xor(file), F.bit_xor(F.when(modified <= until, file)))
+        .toDF("modified", "version", "older_version")
+        .fillna(0)
+        .first()
+    )
 
 
 def _cut_into_files(rows: DataFrame, files: int, folder: str) -> None:
     """Copy the rows to about so many files in a new folder, each with a row group per core."""
-    file_rows = rows.count() // files + 1
+    file_rows = max(1, math.ceil(rows.count() / files))
     group_rows = math.ceil(file_rows / rows.sparkSession.sparkContext.defaultParallelism)
-    limits = {"maxRecordsPerFile": file_rows, "parquet.block.row.count.limit": group_rows}
-    rows.write.options(**limits).parquet(folder)
+    writer = rows.write.option("maxRecordsPerFile", file_rows)
+    writer.option("parquet.block.row.count.limit", min(group_rows, 2**31 - 1)).parquet(folder)
