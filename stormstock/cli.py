@@ -21,6 +21,7 @@ from stormstock.sources import alert_service, raw_files
 from stormstock.sources.store import Store
 from stormstock.sources.tables import TABLE_SCHEMAS, Tables
 from stormstock.streaming.catalog import JOBS
+from stormstock.streaming.snapshots import build_log, watch_raw_folders
 
 _OPTIONS = {
     "url": "the address at which the alert service lists its active alerts",
@@ -38,11 +39,21 @@ _OPTIONS = {
 }
 
 
-def _read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+def _archive_at(spark: SparkSession, path: str) -> Store | None:
     store = Store(spark, path)
-    if archive.DOCUMENTS.name in store.current_folders():
-        return identified(archive.documents(store))
-    return raw_files.read_snapshots(spark, path)
+    return store if archive.DOCUMENTS.name in store.current_folders() else None
+
+
+def _read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    store = _archive_at(spark, path)
+    return identified(archive.documents(store)) if store else raw_files.read_snapshots(spark, path)
+
+
+def _snapshots_for_build(spark: SparkSession, path: str) -> DataFrame:
+    """The snapshots at a path. Of an archive, only each office's latest are opened."""
+    if store := _archive_at(spark, path):
+        return identified(archive.latest_documents(store))
+    return _read(spark, snapshot_files=path)[0]
 
 
 _FILE_READERS = {
@@ -74,12 +85,12 @@ def _show_or_save(result: DataFrame, folder: str | None) -> None:
         result.show(truncate=False)
 
 
-def _build_summary(spark: SparkSession, build: office_reports.Build, report_folder: str) -> dict:
+def _build_summary(build: office_reports.Build, report_folder: str) -> dict:
     offices = _tally(build.outcomes, "outcome")
     if office_reports.BUILT not in offices:
         raise InvalidInput(f"No office could be built: {json.dumps(offices)}")
     alerts, facilities = build.outcomes.groupBy().sum("alert_rows", "facility_count").first()
-    report = Store(spark, report_folder).folders(office_reports.REPORT)[0]
+    report = office_reports.report_path(report_folder)
     return {"offices": offices, "alert_rows": alerts, "facilities": facilities, "report": report}
 
 
@@ -107,22 +118,28 @@ def _ingest(spark: SparkSession, args: Namespace) -> dict:
 
 def _build(spark: SparkSession, args: Namespace) -> dict:
     """Build each office's tables and ranked report from its latest snapshot."""
-    inputs = _read(spark, snapshot_files=args.snapshots, facility_files=args.facilities)
-    build = office_reports.build(*inputs, args.tables, args.reports)
-    return _build_summary(spark, build, args.reports)
+    snapshots = _snapshots_for_build(spark, args.snapshots)
+    (facility_csvs,) = _read(spark, facility_files=args.facilities)
+    build = office_reports.build(snapshots, facility_csvs, args.tables, args.reports)
+    return _build_summary(build, args.reports)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> dict:
     """Ingest responses, then build every office from the archive."""
     inputs = _read(spark, alert_responses=args.responses, facility_files=args.facilities)
     build = office_reports.ingest_and_build(*inputs, args.archive, args.tables, args.reports)
-    return _build_summary(spark, build, args.reports)
+    return _build_summary(build, args.reports)
 
 
 def _replay(spark: SparkSession, args: Namespace) -> dict:
     """Reproduce the reports of past snapshots, each at its own time."""
     inputs = _read(spark, snapshot_files=args.snapshots, facility_files=args.facilities)
-    store = snapshot_reports.replay(*inputs, args.reports, args.file_id)
+    if args.file_name:
+        chosen = [(args.office, name) for name in args.file_name]
+        names = spark.createDataFrame(chosen, "office_id bigint, file_name string")
+        store = snapshot_reports.replay_named(*inputs, names, args.reports)
+    else:
+        store = snapshot_reports.replay(*inputs, args.reports, args.file_id)
     return {
         "report_rows": store.read(snapshot_reports.SNAPSHOT_REPORTS).count(),
         "refused_snapshots": _tally(store.read(snapshot_reports.REFUSED_SNAPSHOTS), "error_code"),
@@ -131,14 +148,15 @@ def _replay(spark: SparkSession, args: Namespace) -> dict:
 
 def _build_national(spark: SparkSession, args: Namespace) -> dict:
     """Build one report from all latest snapshots and the register, setting bad input aside."""
-    inputs = _read(spark, snapshot_files=args.snapshots, facility_rows=args.register)
-    export = national.build_with_quarantine(*inputs, args.tables, args.reports)
+    snapshots = _snapshots_for_build(spark, args.snapshots)
+    (records,) = _read(spark, facility_rows=args.register)
+    export = national.build_with_quarantine(snapshots, records, args.tables, args.reports)
     tables = Store(spark, args.tables)
     return {
         "facilities": tables.read(national.FACILITIES).count(),
         "refused_alerts": _tally(tables.read(national.REFUSED_ALERTS), "error_code"),
         "refused_records": _tally(tables.read(register.REFUSED_RECORDS), "error_code"),
-        "report": export.folders(national.REPORT)[0],
+        "report": export.path,
     }
 
 
@@ -157,6 +175,13 @@ def _watch(spark: SparkSession, args: Namespace) -> dict:
     return dict(Store(spark, args.output).notes)
 
 
+def _watch_snapshots(spark: SparkSession, args: Namespace) -> dict:
+    """Build a report from each raw snapshot file that appears in the offices' folders."""
+    (facility_csvs,) = _read(spark, facility_files=args.facilities)
+    watch_raw_folders(args.snapshots, facility_csvs, args.output, args.interval).awaitTermination()
+    return {"files": _tally(build_log(Store(spark, args.output)), "outcome")}
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a statement on the view facility_risk over the curated tables of a build."""
     tables = Store(spark, args.tables)
@@ -218,12 +243,16 @@ def _parser() -> argparse.ArgumentParser:
     add(_build, "snapshots", "facilities", "tables", "reports")
     add(_refresh, "responses", "facilities", "archive", "tables", "reports")
     replay = add(_replay, "snapshots", "facilities", "reports")
-    replay.add_argument("--file-id", type=int, help="replay only this snapshot of a table")
+    replay.add_argument("--office", type=int, default=0, help="the office of the named files")
+    chosen = replay.add_mutually_exclusive_group()
+    chosen.add_argument("--file-name", action="append", help="replay only snapshots of this name")
+    chosen.add_argument("--file-id", type=int, help="replay only this snapshot of a table")
     add(_build_national, "snapshots", "register", "tables", "reports")
     add(_sync_register, "register", "tables")
     watch = add(_watch, "data", "output")
     watch.add_argument("job", choices=JOBS)
-    watch.add_argument("--interval", help="keep looking for files this often, as in '1 minute'")
+    for command in (watch, add(_watch_snapshots, "snapshots", "facilities", "output")):
+        command.add_argument("--interval", help="keep looking this often, as in '1 minute'")
     sql = add(_sql, "tables")
     sql.add_argument("statement")
     sql.add_argument("--bind", help="the text for a :name in the statement", **assignments)

@@ -20,6 +20,12 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 1)
 
 
+def ends_within_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted cell open."""
+    closed_cell = rf'(?:"{_QUOTED_BODY}"|(?!"))[^,]*+'
+    return line.rlike(rf'\A(?:{closed_cell},)*+"{_QUOTED_BODY}\z')
+
+
 def header_names(text: Column) -> Column:
     """The cells of a file's first record."""
     return split_cells(F.regexp_extract(text, _RECORD, 1))

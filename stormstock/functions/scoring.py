@@ -104,3 +104,8 @@ def spare_units() -> Column:
     """The units that the facility can give away without coming under watch."""
     kept_units = F.ceil((F.col("safety_stock_days") + WATCH_DAYS) * F.col("daily_demand_units"))
     return F.greatest(F.col("on_hand_units") - kept_units, F.lit(0))
+
+
+def band_level(band: Column) -> Column:
+    """A number that orders the bands, the lowest first; null for no band."""
+    return F.array_position(F.lit(["LOW", "MEDIUM", "HIGH"]), band)

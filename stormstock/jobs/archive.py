@@ -7,14 +7,16 @@ therefore rewrites no documents, and reading the archive doesn't shuffle them.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormstock.functions.times import snapshot_name
 from stormstock.operators.responses import judge_responses
-from stormstock.scale.staging import broadcast_if_small, checkpointed_with
+from stormstock.operators.snapshots import is_regular_snapshot
+from stormstock.scale.staging import Staged, broadcast_if_small
 from stormstock.sources.store import Store, Table, Write
 
 _NAME = ["office_id", "file_name"]
@@ -44,6 +46,16 @@ def documents(archive: Store, days: Collection[str] | None = None) -> DataFrame:
     return stored.join(replaced, same_version, "left_anti")
 
 
+def latest_documents(archive: Store) -> DataFrame:
+    """Each office's latest document; one with an irregular name only if it has no other.
+
+    The names are found first, so that content is read only on the days that have one of them.
+    """
+    last = F.max(F.struct(is_regular_snapshot(), "file_name"))["file_name"].alias("file_name")
+    names = broadcast_if_small(documents(archive).groupBy("office_id").agg(last))
+    return documents(archive, DOCUMENTS.partitions_of(names)).join(names, _NAME, "left_semi")
+
+
 def office_totals(archive: Store) -> DataFrame:
     """How many documents and alerts each office has in the archive, and its latest document."""
     return (
@@ -65,27 +77,32 @@ def import_snapshots(snapshots: DataFrame, archive: Store) -> None:
     archive.commit(DOCUMENTS.append(new.withColumns(unknown)))
 
 
-def ingest_writes(judged: DataFrame, archive: Store) -> list[Write]:
+@contextmanager
+def ingest_writes(judged: DataFrame, archive: Store) -> Iterator[list[Write]]:
     """The changes that a batch of ``judge_responses`` rows makes to the archive.
 
     For each office and name the latest request wins, then the greatest id, be it in the batch
-    or already stored. Order, repeats and reruns therefore change nothing.
+    or already stored. Order, repeats and reruns therefore change nothing. The batch is staged by
+    column until the block ends, so that each body is parsed once and the keys can be read alone.
     """
     is_accepted = F.col("refusal").isNull()
     name = F.when(is_accepted, snapshot_name(F.col("requested_at")))
-    judged, days = checkpointed_with(
-        judged.withColumns({"file_name": name, "claim": _claim(F.monotonically_increasing_id())}),
-        DOCUMENTS.partition_labels(),
-    )
-    accepted = judged.where(is_accepted).withColumnRenamed("body", "content")
-    contests = broadcast_if_small(_contests(accepted, documents(archive, days)))
+    claim = _claim(F.monotonically_increasing_id())
+    batch = Staged.of(judged.withColumns({"file_name": name, "claim": claim}), "responses")
+    accepted = batch.rows.where(is_accepted).withColumnRenamed("body", "content")
+    stored = documents(archive, DOCUMENTS.partitions_of(accepted))
+    contests = broadcast_if_small(_contests(accepted, stored))
     best, incumbent = F.col("best"), F.col("incumbent")
     winners = accepted.join(contests, _NAME, "left").where(best.isNull() | (F.col("claim") == best))
-    return [
-        DOCUMENTS.append(winners),
-        REPLACED.append(contests.where(incumbent < best).select(*_NAME, "incumbent.response_id")),
-        REFUSED_RESPONSES.upsert(judged.where(~is_accepted)),
-    ]
+    losers = contests.where(incumbent < best).select(*_NAME, "incumbent.response_id")
+    try:
+        yield [
+            DOCUMENTS.append(winners),
+            REPLACED.append(losers),
+            REFUSED_RESPONSES.upsert(batch.rows.where(~is_accepted)),
+        ]
+    finally:
+        batch.discard()
 
 
 def _claim(copy: Column) -> Column:
@@ -115,5 +132,6 @@ def _contests(accepted: DataFrame, stored: DataFrame) -> DataFrame:
 def ingest(responses: DataFrame, archive_folder: str) -> Store:
     """Archive the accepted responses and record the refused ones with their reason."""
     archive = Store(responses.sparkSession, archive_folder)
-    archive.commit(*ingest_writes(judge_responses(responses), archive))
+    with ingest_writes(judge_responses(responses), archive) as writes:
+        archive.commit(*writes)
     return archive

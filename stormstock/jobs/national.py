@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormstock import schemas
+from stormstock.jobs import risk_view
 from stormstock.jobs.normalize import REFUSED_ALERTS
 from stormstock.jobs.register import REFUSED_RECORDS
 from stormstock.operators import alert_rules, facility_rules, risk, weather
@@ -13,21 +16,15 @@ from stormstock.operators.runs import RunCalendar
 from stormstock.operators.snapshots import FILE_IDENTITY, latest_snapshots
 from stormstock.scale.staging import checkpointed
 from stormstock.scale.tasks import side_by_side
-from stormstock.sources.csv_files import with_file_position
+from stormstock.sources.csv_report import CsvReport
 from stormstock.sources.raw_files import require_facility_columns
-from stormstock.sources.store import Store, Table
+from stormstock.sources.store import Store, Table, Write
 
 ALERTS = Table("alerts", schemas.COUNTY_ALERTS)
 FACILITIES = Table("facilities", schemas.FACILITIES)
 RUN = Table("run", schemas.REPORT_RUNS)
-REPORT = Table("national_report", schemas.FACILITY_RISK, as_csv=True)
 
 RISK_VIEW = "facility_risk"
-FACILITIES_BY_EXPOSURE = """
-    SELECT * FROM IDENTIFIER(:view)
-    WHERE supply_status = :supply_status AND highest_severity_rank >= :lowest_rank
-"""
-FACILITY_BY_ID = "SELECT * FROM IDENTIFIER(:view) WHERE facility_id = :facility_id"
 
 
 class CuratedTables:
@@ -35,23 +32,26 @@ class CuratedTables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.store = Store(spark, folder)
-        self._views: set[str] = set()
 
-    def rebuild(self, alerts: DataFrame, facilities: DataFrame, run: RunCalendar) -> None:
+    def rebuild(
+        self, alerts: DataFrame, facilities: DataFrame, run: RunCalendar, *more: Write
+    ) -> None:
         """Store one run's alerts, active or not, in place of whatever was there.
 
-        A repeated facility id is refused before anything is written.
+        A repeated facility id is refused before anything is written. Any ``more`` writes, such
+        as a quarantine, are published with the three tables.
         """
         if len(run) > 1:
             raise ValueError("The curated tables hold a single run.")
         facility_rules.require_unique_ids(facilities)
+        self.store = Store(self.store.spark, self.store.path)
         self.store.commit(
             ALERTS.replace(weather.listed_alerts(alerts, run)),
             FACILITIES.replace(facilities),
             RUN.replace(run.as_table(self.store.spark)),
+            *more,
         )
-        for name in self._views:
-            self.publish_view(name)
+        risk_view.renew(self.store, _stored_risk)
 
     def summary(self) -> DataFrame:
         """The stored run time and the row counts of the three tables."""
@@ -62,49 +62,33 @@ class CuratedTables:
         }
         return self.store.read(RUN).withColumns(counts)
 
-    def publish_view(self, name: str = RISK_VIEW) -> RiskView:
+    def publish_view(self, name: str = RISK_VIEW) -> risk_view.RiskView:
         """Offer the scored facilities to SQL under a name that follows every later rebuild."""
-        active = weather.active_when_retrieved(self.store.read(ALERTS))
-        risk.facility_risk(self.store.read(FACILITIES), active).createOrReplaceTempView(name)
-        self._views.add(name)
-        return RiskView(self.store.spark, name)
-
+        return risk_view.publish(self.store, name, _stored_risk)
 
-class RiskView:
-    """Prepared questions to a published view. Values are bound, never spliced into the SQL."""
+    def export(self, path: str) -> CsvReport:
+        """Replace the ranked report at a path with that of the stored tables."""
+        return export_report(_stored_risk(self.store, risk.facility_risk), path)
 
-    def __init__(self, spark: SparkSession, name: str):
-        self.spark = spark
-        self.name = name
 
-    def exposed(self, supply_status: str, lowest_rank: int) -> DataFrame:
-        """The facilities with a supply status under weather of at least a severity rank."""
-        values = {"view": self.name, "supply_status": supply_status, "lowest_rank": lowest_rank}
-        return self.spark.sql(FACILITIES_BY_EXPOSURE, values)
+def report_path(report_folder: str) -> str:
+    """Where the national report lies in a folder of reports."""
+    return f"{report_folder}/national_report"
 
-    def facility(self, facility_id: str) -> DataFrame:
-        """The row of one facility, if there is one."""
-        return self.spark.sql(FACILITY_BY_ID, {"view": self.name, "facility_id": facility_id})
 
-
-def export_report(scored: DataFrame, folder: str) -> Store:
-    """Replace the export with these rows as headed CSV, the highest risk first.
+def export_report(scored: DataFrame, path: str) -> CsvReport:
+    """Replace the report at a path with these rows as headed CSV, the highest risk first.
 
     The sort is distributed, so there may be many files; the order runs through them by name.
     """
-    store = Store(scored.sparkSession, folder)
-    store.commit(REPORT.replace(risk.ranked(scored)))
-    return store
-
-
-def read_export(export: Store) -> DataFrame:
-    """The export as other tools find it, with each row's place in it as ``report_position``."""
-    return with_file_position(export.read(REPORT), "report_position")
+    report = CsvReport(scored.sparkSession, str(path), schemas.FACILITY_RISK)
+    report.replace(risk.ranked(scored))
+    return report
 
 
 def build_with_quarantine(
     snapshots: DataFrame, register: DataFrame, table_folder: str, report_folder: str
-) -> Store:
+) -> CsvReport:
     """One report from all offices' latest snapshots and the register; returns the export.
 
     Unlike an office's build it never fails on data. Faulty files, alerts and records go to
@@ -124,5 +108,9 @@ def build_with_quarantine(
         REFUSED_ALERTS.replace(alert_rules.violations(checked, FILE_IDENTITY)),
         REFUSED_RECORDS.replace(records.refused),
     )
-    active = weather.active_when_retrieved(tables.read(ALERTS))
-    return export_report(risk.facility_risk(tables.read(FACILITIES), active), report_folder)
+    risk_view.renew(tables, _stored_risk)
+    return CuratedTables(tables.spark, table_folder).export(report_path(report_folder))
+
+
+def _stored_risk(tables: Store, score: Callable = risk.lazy_risk) -> DataFrame:
+    return score(tables.read(FACILITIES), weather.active_when_retrieved(tables.read(ALERTS)))

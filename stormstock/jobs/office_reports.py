@@ -6,17 +6,19 @@ office's latest snapshot or facility file stops that office, and its earlier out
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormstock import schemas
-from stormstock.jobs import archive
+from stormstock.jobs import archive, risk_view
 from stormstock.operators import alert_rules, facility_files, risk, weather
 from stormstock.operators.snapshots import latest_snapshots
 from stormstock.scale.staging import broadcast_if_small, checkpointed
 from stormstock.scale.tasks import side_by_side
+from stormstock.sources.csv_report import CsvReport
 from stormstock.sources.store import Store, Table
 
 BUILT = "built"
@@ -30,9 +32,7 @@ OUTCOMES = Table(
     "office_id bigint, file_name string, outcome string, as_of timestamp, alert_rows bigint, "
     "facility_count bigint",
 )
-REPORT = Table(
-    "office_report", f"office_id bigint, as_of timestamp, {schemas.FACILITY_RISK}", as_csv=True
-)
+REPORT = f"office_id bigint, as_of timestamp, {schemas.FACILITY_RISK}"
 
 
 @dataclass(frozen=True)
@@ -99,14 +99,20 @@ def _as_struct(verdicts: DataFrame, name: str) -> DataFrame:
     return verdicts.select("office_id", F.struct(*verdicts.columns).alias(name))
 
 
-def publish_risk_view(tables: Store, name: str = RISK_VIEW) -> DataFrame:
-    """Offer every office's scored facilities, from the stored tables, as a view for SQL."""
+def _stored_risk(tables: Store, score: Callable = risk.lazy_risk) -> DataFrame:
     facilities = tables.read(FACILITIES).join(tables.read(RUNS), "office_id")
     active = weather.active_when_retrieved(tables.read(ALERTS))
-    scored = risk.facility_risk(facilities, active, ["office_id"])
-    view = scored.select(schemas.column_names(REPORT.schema))
-    view.createOrReplaceTempView(name)
-    return view
+    return score(facilities, active, ["office_id"]).select(schemas.column_names(REPORT))
+
+
+def publish_risk_view(tables: Store, name: str = RISK_VIEW) -> risk_view.RiskView:
+    """Offer every office's scored facilities to SQL under a name that follows later builds."""
+    return risk_view.publish(tables, name, _stored_risk)
+
+
+def report_path(report_folder: str) -> str:
+    """Where the offices' report lies in a folder of reports."""
+    return f"{report_folder}/office_report"
 
 
 def build(
@@ -118,7 +124,7 @@ def build(
     writes; the report is sorted by office instead, so an office's rows lie together.
     """
     tables = Store(snapshots.sparkSession, table_folder)
-    reports = Store(snapshots.sparkSession, report_folder)
+    report = CsvReport(snapshots.sparkSession, report_path(report_folder), REPORT)
     validation = validate(snapshots, facility_csvs)
     outcomes = checkpointed(validation.outcomes)
     built = outcomes.where(is_built())
@@ -133,8 +139,9 @@ def build(
         OUTCOMES.replace(outcomes),
         *[table.replace(with_earlier_rows(table, rows)) for table, rows in fresh.items()],
     )
-    reports.commit(REPORT.replace(risk.ranked(publish_risk_view(tables), ["office_id"])))
-    return Build(tables.read(OUTCOMES), reports.read(REPORT))
+    publish_risk_view(tables)
+    report.replace(risk.ranked(_stored_risk(tables, risk.facility_risk), ["office_id"]))
+    return Build(tables.read(OUTCOMES), report.read())
 
 
 def ingest_and_build(
@@ -149,7 +156,7 @@ def ingest_and_build(
     Both stages can be repeated without effect, so a job stopped between them is simply run
     again. The returned report also tells whether its snapshot came from a response.
     """
-    documents = archive.documents(archive.ingest(responses, archive_folder))
+    documents = archive.latest_documents(archive.ingest(responses, archive_folder))
     built = build(documents, facility_csvs, table_folder, report_folder)
     origins = (
         Store(responses.sparkSession, table_folder)

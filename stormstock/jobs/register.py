@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormstock import schemas
 from stormstock.operators import facility_files, facility_rules
 from stormstock.scale.staging import checkpointed
-from stormstock.sources.raw_files import require_facility_columns
+from stormstock.sources.raw_files import read_facility_files, require_facility_columns
 from stormstock.sources.store import Store, Table
 
 LOADED_FACILITIES = Table("loaded_facilities", f"row_id bigint, {schemas.FACILITIES}")
@@ -16,6 +16,11 @@ REFUSED_RECORDS = Table("refused_records", f"{schemas.FACILITY_ROWS}, error_code
 SYNCED_FACILITIES = Table("facilities", schemas.FACILITIES)
 CHANGES = Table("changes", f"{schemas.FACILITIES}, action string")
 INCOMPLETE_FILES = Table("incomplete_files", "office_id bigint, missing_columns string")
+_OFFICE_RECORD = "office_id bigint, record_number int"
+OFFICE_FACILITIES = Table("office_facilities", f"{_OFFICE_RECORD}, {schemas.FACILITIES}")
+REFUSED_OFFICE_RECORDS = Table(
+    "refused_office_records", f"{_OFFICE_RECORD}, {schemas.FACILITY_CELLS}, error_code string"
+)
 
 
 def report_incomplete_files(files: DataFrame, folder: str) -> Store:
@@ -25,6 +30,23 @@ def report_incomplete_files(files: DataFrame, folder: str) -> Store:
     return store
 
 
+def consolidate(spark: SparkSession, csv_folder: str, folder: str) -> Store:
+    """Replace one typed register of all offices with the sound records of their CSV files.
+
+    Each file is read by its own header, and refused whole only if that lacks a column. Faulty
+    records, and an office's later records with one id, go to the quarantine one by one.
+    """
+    files, store = checkpointed(read_facility_files(spark, csv_folder)), Store(spark, folder)
+    scanned = facility_files.scan_records(files)
+    records = facility_rules.sort_register(scanned, "record_number", per=["office_id"])
+    store.commit(
+        OFFICE_FACILITIES.replace(records.loaded),
+        REFUSED_OFFICE_RECORDS.replace(records.refused),
+        INCOMPLETE_FILES.replace(facility_files.incomplete_files(files)),
+    )
+    return store
+
+
 def load(register: DataFrame, folder: str) -> Store:
     """Replace the typed facility table with the register's; quarantine every other record."""
     require_facility_columns(register)

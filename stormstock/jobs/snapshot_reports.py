@@ -9,13 +9,14 @@ from stormstock import schemas
 from stormstock.functions.times import snapshot_time
 from stormstock.operators.alert_rules import check_snapshots
 from stormstock.operators.facility_files import check_files
-from stormstock.operators.snapshot_risk import score_snapshots
+from stormstock.operators.snapshot_risk import digests, score_snapshots
+from stormstock.operators.snapshots import FILE_IDENTITY, one_per_name
 from stormstock.scale.staging import broadcast_if_small
 from stormstock.sources.store import Store, Table
 
 SNAPSHOT_REPORTS = Table(
     "snapshot_reports",
-    f"office_id bigint, file_id bigint, as_of timestamp, {schemas.FACILITY_RISK}",
+    f"office_id bigint, file_id bigint, file_name string, as_of timestamp, {schemas.FACILITY_RISK}",
     partition="to_date(as_of)",
 )
 REFUSED_SNAPSHOTS = Table(
@@ -23,6 +24,9 @@ REFUSED_SNAPSHOTS = Table(
 )
 REFUSED_FACILITY_FILES = Table("refused_facility_files", "office_id bigint, file_error string")
 
+UNKNOWN_SNAPSHOT = "unknown_snapshot"
+_NAME = ["office_id", "file_name"]
+
 
 def replay(
     snapshots: DataFrame, facility_csvs: DataFrame, folder: str, file_id: int | None = None
@@ -34,18 +38,49 @@ def replay(
     """
     if file_id is not None:
         snapshots = snapshots.where(F.col("file_id") == file_id)
-        office = broadcast_if_small(snapshots.select("office_id"))
-        facility_csvs = facility_csvs.join(office, "office_id", "left_semi")
+        facility_csvs = _of_offices(facility_csvs, snapshots)
+    return _replayed(snapshots, facility_csvs, snapshots.select("file_id"), folder)
+
+
+def replay_named(
+    snapshots: DataFrame, facility_csvs: DataFrame, names: DataFrame, folder: str
+) -> Store:
+    """Replay the snapshots that are chosen by ``office_id`` and ``file_name``, as ``replay`` does.
+
+    A name that no snapshot has is recorded as refused. Of equal names the greatest id counts.
+    """
+    names = broadcast_if_small(names.select(_NAME).distinct())
+    chosen = one_per_name(snapshots.join(names, _NAME, "left_semi"))
+    unknown = names.join(chosen, _NAME, "left_anti")
+    unknown = unknown.withColumn("error_code", F.lit(UNKNOWN_SNAPSHOT))
+    return _replayed(chosen, _of_offices(facility_csvs, names), names, folder, unknown)
+
+
+def _of_offices(facility_csvs: DataFrame, wanted: DataFrame) -> DataFrame:
+    offices = broadcast_if_small(wanted.select("office_id").distinct())
+    return facility_csvs.join(offices, "office_id", "left_semi")
+
+
+def _replayed(
+    snapshots: DataFrame,
+    facility_csvs: DataFrame,
+    keys: DataFrame,
+    folder: str,
+    unknown: DataFrame | None = None,
+) -> Store:
+    """Score the snapshots, and store the outcome in place of the rows that have one of the keys."""
     store = Store(snapshots.sparkSession, folder)
     files = check_files(facility_csvs)
-    scored = score_snapshots(check_snapshots(snapshots), files)
-    replayed = snapshots.select("file_id")
+    scored = score_snapshots(digests(check_snapshots(snapshots)), files)
+    refused = scored.refused.select(*FILE_IDENTITY, "error_code")
+    if unknown is not None:
+        refused = refused.unionByName(unknown, allowMissingColumns=True)
     days = SNAPSHOT_REPORTS.partitions_of(
         snapshots.select(snapshot_time(F.col("file_name")).alias("as_of"))
     )
 
-    reports = _in_place_of(replayed, scored.reports, store.read(SNAPSHOT_REPORTS, days))
-    refused_snapshots = _in_place_of(replayed, scored.refused, store.read(REFUSED_SNAPSHOTS))
+    reports = _in_place_of(keys, scored.reports, store.read(SNAPSHOT_REPORTS, days))
+    refused_snapshots = _in_place_of(keys, refused, store.read(REFUSED_SNAPSHOTS))
     refused_files = _in_place_of(
         files.verdicts.select("office_id"),
         files.verdicts.where(F.col("file_error").isNotNull()),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,10 +14,22 @@ from stormstock.scale.staging import checkpointed
 from stormstock.schemas import FACILITY_COLUMNS
 
 
-def _missing_columns(header: Column) -> Column:
+def missing_columns(header: Column) -> Column:
+    """The required columns that a header lacks, in ascending order and joined by commas."""
     return F.array_join(F.array_except(F.lit(sorted(FACILITY_COLUMNS)), header), ",")
 
 
+def column_positions(header: Column, names: Sequence[str]) -> Column:
+    """A struct of each name's last place in a header; just beyond it for a name that it lacks."""
+    places = (F.array_size(header) - F.array_position(F.reverse(header), name) for name in names)
+    return F.struct(*[place.cast("int").alias(name) for name, place in zip(names, places)])
+
+
+def bound_cells(names: Sequence[str]) -> list[Column]:
+    """The named columns of a record, from its ``cells`` and its header's ``positions``."""
+    return [F.get("cells", F.col("positions")[name]).alias(name) for name in names]
+
+
 def _unnest(files: DataFrame) -> DataFrame:
     """One row per record, with the seven cells bound by the file's header.
 
@@ -24,12 +37,7 @@ def _unnest(files: DataFrame) -> DataFrame:
     keeps one row with a null ``record_number``.
     """
     lines, header = F.col("lines"), F.col("header")
-
-    def last_position(name: str) -> Column:
-        return (F.array_size(header) - F.array_position(F.reverse(header), name)).cast("int")
-
-    missing = _missing_columns(header)
-    positions = F.struct(*[last_position(name).alias(name) for name in FACILITY_COLUMNS])
+    missing, positions = missing_columns(header), column_positions(header, FACILITY_COLUMNS)
     records = F.when(missing == "", F.array_remove(F.slice(lines, 2, F.array_size(lines)), ""))
     return (
         files.select("office_id", split_records(F.col("content")).alias("lines"))
@@ -46,7 +54,7 @@ def _unnest(files: DataFrame) -> DataFrame:
             "office_id",
             "missing_columns",
             (F.col("pos") + 1).alias("record_number"),
-            *[F.get("cells", F.col("positions")[name]).alias(name) for name in FACILITY_COLUMNS],
+            *bound_cells(FACILITY_COLUMNS),
         )
         .fillna("", FACILITY_COLUMNS)
     )
@@ -60,7 +68,7 @@ def scan_records(files: DataFrame) -> DataFrame:
 
 def incomplete_files(files: DataFrame) -> DataFrame:
     """The files that ``scan_records`` leaves out, with the columns that they lack."""
-    missing = _missing_columns(header_names(F.col("content"))).alias("missing_columns")
+    missing = missing_columns(header_names(F.col("content"))).alias("missing_columns")
     return files.select("office_id", missing).where(F.col("missing_columns") != "")
 
 

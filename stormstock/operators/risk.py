@@ -17,8 +17,12 @@ from stormstock.schemas import RISK_MEASURE_COLUMNS
 
 def with_weather(facilities: DataFrame, summary: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Add a summary with one row per county and ``per``. Counties it lacks are calm."""
+    return _joined(facilities, broadcast_if_small(summary), per)
+
+
+def _joined(facilities: DataFrame, summary: DataFrame, per: Sequence[str]) -> DataFrame:
     calm = {name: value for name, value in weather.CALM.items() if name in summary.columns}
-    return facilities.join(broadcast_if_small(summary), [*per, "county_fips"], "left").fillna(calm)
+    return facilities.join(summary, [*per, "county_fips"], "left").fillna(calm)
 
 
 def with_score(exposed: DataFrame) -> DataFrame:
@@ -45,6 +49,12 @@ def facility_risk(facilities: DataFrame, active: DataFrame, per: Sequence[str] =
     return with_score(exposed).select(*facilities.columns, *RISK_MEASURE_COLUMNS)
 
 
+def lazy_risk(facilities: DataFrame, active: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """``facility_risk`` for a view: nothing is computed or measured until it is asked for."""
+    exposed = _joined(facilities, weather.county_weather(active, per), per)
+    return with_score(exposed).select(*facilities.columns, *RISK_MEASURE_COLUMNS)
+
+
 def facility_scores(facilities: DataFrame, active: DataFrame) -> DataFrame:
     """The scores of ``facility_risk`` with a flag ``is_alerted`` in place of counts and labels.
 

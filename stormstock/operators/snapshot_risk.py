@@ -29,30 +29,30 @@ class ScoredSnapshots:
     reports: DataFrame
 
 
-def score_snapshots(checked: DataFrame, files: CheckedFacilityFiles) -> ScoredSnapshots:
-    """Build each snapshot alone, from its ``check_snapshots`` rows and its office's facilities."""
+def score_snapshots(snapshots: DataFrame, files: CheckedFacilityFiles) -> ScoredSnapshots:
+    """Build each snapshot alone, from its row of ``digests`` and its office's facilities."""
     no_file = F.when(F.col("facility_count").isNull(), "no_facility_file")
+    first_error = F.coalesce("error_code", "file_error", no_file)
     is_built = F.col("error_code").isNull()
     verdicts, report_rows = checkpointed_with(
-        _digests(checked)
-        .join(files.verdicts, "office_id", "left")
-        .withColumn("error_code", F.coalesce("error_code", "file_error", no_file)),
+        snapshots.join(files.verdicts, "office_id", "left").withColumn("error_code", first_error),
         F.zeroifnull(F.sum(F.when(is_built, F.col("facility_count")))),
     )
     built = verdicts.where(is_built)
     exposed = (
         _with_facilities(built, files.facilities, report_rows)
         .withColumn("local", F.try_element_at("weather", "county_fips"))
-        .select("file_id", "as_of", *files.facilities.columns, "local.*")
+        .select("file_id", "file_name", "as_of", *files.facilities.columns, "local.*")
         .fillna(weather.CALM)
     )
     return ScoredSnapshots(built, verdicts.where(~is_built), risk.with_score(exposed))
 
 
-def _digests(checked: DataFrame) -> DataFrame:
+def digests(checked: DataFrame) -> DataFrame:
     """One row per file with its ``as_of``, its first ``error_code`` and its ``weather`` by county.
 
-    All that is gathered for a file comes from its one document, so one shuffle serves every step.
+    All that is gathered from a file's ``check_snapshots`` rows comes from its one document, so one
+    shuffle serves every step.
     """
     file = [*FILE_IDENTITY, "as_of"]
     active_counties = F.when(weather.in_force_at(F.col("as_of")), F.col("counties"))

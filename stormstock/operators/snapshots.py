@@ -44,6 +44,19 @@ def raw_alert_count(parsed: Column) -> Column:
     return F.when(parsed.isNotNull(), F.zeroifnull(F.array_size(parsed.root.features)).cast("long"))
 
 
+def one_per_name(snapshots: DataFrame) -> DataFrame:
+    """Of an office's files with one name, only that with the greatest id."""
+    name = ["office_id", "file_name"]
+    repeated = (
+        snapshots.groupBy(name)
+        .agg(F.max("file_id").alias("last_id"), F.count("*").alias("files"))
+        .where(F.col("files") > 1)
+    )
+    with_last = snapshots.join(broadcast_if_small(repeated), name, "left")
+    is_last = F.col("file_id") == F.coalesce("last_id", "file_id")
+    return with_last.where(is_last).select(snapshots.columns)
+
+
 def latest_names(snapshots: DataFrame) -> DataFrame:
     """Each office's regular file name that sorts last. No content is read to find it."""
     regular = snapshots.where(is_regular_snapshot())

@@ -67,6 +67,13 @@ def without_count(facilities: DataFrame) -> DataFrame:
     )
 
 
+def with_newest_counts(facilities: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each facility with the figures of its newest valid count, or its own if it has none."""
+    uncounted = without_count(facilities)
+    counted = with_facility(newest_valid_counts(counts), facilities)
+    return newest_per_facility(uncounted.union(counted.select(uncounted.columns)))
+
+
 def refused_counts(counts: DataFrame, facilities: DataFrame) -> DataFrame:
     """The counts that can't update a facility, each with the first ``reason`` that applies."""
     known = facilities.select("facility_id", F.lit(True).alias("is_known"))

@@ -4,8 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormstock.jobs import alert_history, alert_sketches
-from stormstock.operators import alert_audit, alert_changes, alert_periods, exposure, weather
+from stormstock.jobs import alert_history, alert_sketches, storm_tracks
+from stormstock.operators import (
+    alert_audit,
+    alert_changes,
+    alert_periods,
+    exposure,
+    storms,
+    weather,
+)
 from stormstock.session import new_folder
 from stormstock.sources.tables import Tables
 
@@ -50,6 +57,19 @@ def storm_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def storm_after_action(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each severe storm as a whole: whom it struck, and how many facilities ran out."""
+    tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "storms")
+    hits = storm_tracks.trace_storms(
+        tables["county_alerts"], tables["county_borders"], tables.runs(), folder
+    ).read(storm_tracks.STORM_TRACKS)
+    return storms.after_action(
+        hits, tables["counties"], tables["facilities"], tables["stock_counts"]
+    )
+
+
 def alert_history_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

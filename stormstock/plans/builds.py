@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormstock.functions.scoring import SEVERE_RANK
-from stormstock.jobs import archive, national, office_reports, snapshot_reports
+from stormstock.jobs import (
+    archive,
+    national,
+    office_reports,
+    report_audit,
+    report_cycle,
+    snapshot_reports,
+)
 from stormstock.operators import risk, weather
 from stormstock.operators.runs import RunCalendar
 from stormstock.schemas import RISK_MEASURE_COLUMNS
@@ -66,7 +73,7 @@ def build_with_quarantine(
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "national-build")
     return national.build_with_quarantine(
         tables["snapshot_files"], tables["facility_rows"], f"{folder}/tables", f"{folder}/reports"
-    ).read(national.REPORT)
+    ).read()
 
 
 def rebuild_curated_tables(
@@ -95,8 +102,8 @@ def export_ranked_csv(
     """The national report as read back from its ranked CSV export, with each row's position."""
     tables = Tables(spark, data_dir)
     scored = risk.facility_risk(tables["facilities"], tables.active_alerts())
-    export = national.export_report(scored, output_dir or new_folder(spark, "export"))
-    return national.read_export(export)
+    path = national.report_path(output_dir or new_folder(spark, "export"))
+    return national.export_report(scored, path).read_with_positions()
 
 
 def risk_view_dual_exposure(
@@ -107,3 +114,24 @@ def risk_view_dual_exposure(
     curated = national.CuratedTables(spark, output_dir or new_folder(spark, "curated"))
     curated.rebuild(tables["county_alerts"], tables["facilities"], tables.latest_run())
     return curated.publish_view().exposed("CRITICAL", SEVERE_RANK)
+
+
+def national_report_cycle(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """What changes for each facility when the published report takes in register and counts."""
+    tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "report-cycle")
+    publication = report_cycle.Publication(
+        f"{folder}/tables", national.RISK_VIEW, national.report_path(f"{folder}/reports")
+    )
+    return report_cycle.run_cycle(tables.history(), tables["facility_rows"], publication)
+
+
+def office_report_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The snapshot that each office held at each run, and the risk that late files hid from it."""
+    tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "report-audit")
+    return report_audit.audit_reports(
+        tables["snapshot_files"], tables["facility_files"], tables.runs(), folder
+    )

@@ -49,6 +49,16 @@ def facility_load(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return store.read(register.LOADED_FACILITIES)
 
 
+def consolidate_facility_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every sound record of the offices' CSV files, after they are landed and loaded as one."""
+    landing = new_folder(spark, "facility-csv")
+    raw_files.land_facility_files(Tables(spark, data_dir)["facility_files"], landing)
+    store = register.consolidate(spark, landing, output_dir or new_folder(spark, "consolidated"))
+    return store.read(register.OFFICE_FACILITIES)
+
+
 def facility_register_sync(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormstock.jobs import archive
+from stormstock.operators.snapshots import one_per_name
 from stormstock.session import new_folder
+from stormstock.sources import raw_files
 from stormstock.sources.store import Store
 from stormstock.sources.tables import Tables
 from stormstock.streaming import alerts, counts, responses, snapshots
@@ -44,6 +50,23 @@ def risk_refresh_stream(
     return snapshots.current_reports(_caught_up("office-reports", spark, data_dir, output_dir))
 
 
+def raw_folder_watch_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """What became of each raw file that landed in the offices' folders, and its report's counts.
+
+    The files land in three waves, in the order of their arrival, and the job stops after each.
+    """
+    tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "raw-watch")
+    raw, reports = f"{folder}/raw", f"{folder}/reports"
+    files, landed = one_per_name(tables["snapshot_files"]), F.unix_micros("landed_at")
+    cuts = files.agg(F.percentile_approx(landed, [1 / 3, 2 / 3])).first()[0] or []
+    for after, until in pairwise([-math.inf, *cuts, math.inf]):
+        raw_files.land_snapshots(files.where((landed > after) & (landed <= until)), raw)
+        snapshots.watch_raw_folders(raw, tables["facility_files"], reports).awaitTermination()
+    return snapshots.build_log(Store(spark, reports))
+
+
 def severe_alert_notices_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

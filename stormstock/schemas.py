@@ -16,10 +16,11 @@ SNAPSHOT_FILES = (
     "file_id bigint, office_id bigint, file_name string, landed_at timestamp, content string"
 )
 FACILITY_FILES = "office_id bigint, content string"
-FACILITY_ROWS = (
-    "row_id bigint, facility_id string, name string, county_fips string, resource_type string, "
+FACILITY_CELLS = (
+    "facility_id string, name string, county_fips string, resource_type string, "
     "on_hand_units string, daily_demand_units string, safety_stock_days string"
 )
+FACILITY_ROWS = f"row_id bigint, {FACILITY_CELLS}"
 COUNTY_ALERTS = (
     "alert_id string, county_fips string, event string, severity string, severity_rank int, "
     "certainty string, urgency string, area_description string, effective_at timestamp, "

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,24 +18,19 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**_DIALECT, **_UNTRIMMED, lineSep="\n")
 
 
-def read_csv(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    schema: str | None = None,
-    quoted_line_breaks: bool = True,
-) -> DataFrame:
-    """Read files with the same header. Empty text is empty, never null.
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read files with the schema's header, one task each. Empty text is empty, never null.
 
-    Without a schema every column is text and short records are padded. With one, a record
-    that doesn't fit it stops the job. A file that may have line breaks within its cells can
-    only be read by one task; say that it has none to let Spark split a very large one.
+    A record that doesn't fit the schema stops the job.
     """
     rows = spark.read.options(
         **_DIALECT,
-        multiLine=quoted_line_breaks,
+        # By default this is U+0000, which the reader would then drop from quoted cells.
+        charToEscapeQuoteEscaping='"',
+        multiLine=True,
         enforceSchema=False,
-        mode="FAILFAST" if schema else "PERMISSIVE",
-    ).csv(paths, schema)
+        mode="FAILFAST",
+    ).csv(path, schema)
     return rows.fillna("")
 
 

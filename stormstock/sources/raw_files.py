@@ -6,38 +6,55 @@ folder belong to office 0, which suits an installation with a single office.
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormstock.errors import InvalidInput
+from stormstock.functions.csv_text import split_cells
+from stormstock.operators.facility_files import bound_cells, column_positions, missing_columns
 from stormstock.operators.snapshots import identified
+from stormstock.scale.ordered import OrderedGroups, sum_before
+from stormstock.scale.staging import broadcast_if_small
 from stormstock.schemas import FACILITY_COLUMNS
 from stormstock.session import configure
-from stormstock.sources import csv_files
+from stormstock.sources import csv_files, csv_records, feeds, task_files
+from stormstock.sources.filesystem import Folder
 
+_REGULAR_SNAPSHOTS = "alerts_*.json"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_REGISTER_COLUMNS = ["row_id", *FACILITY_COLUMNS]
 
-def _with_identity(files: DataFrame) -> DataFrame:
-    """Replace a file's ``uri`` by its ``office_id`` and ``file_name``."""
-    office = F.regexp_extract("uri", r"/office_id=([0-9]+)/", 1).try_cast("long")
-    name = F.url_decode(F.regexp_replace(F.substring_index("uri", "/", -1), r"\+", "%2B"))
-    return files.withColumns({"office_id": F.zeroifnull(office), "file_name": name}).drop("uri")
+
+def _with_identity(files: DataFrame, path: Column, content: Column) -> DataFrame:
+    """Each file's ``office_id``, ``file_name`` and ``content``."""
+    office = F.regexp_extract(path, r"/office_id=(-?[0-9]+)/", 1).try_cast("long")
+    return files.select(
+        F.zeroifnull(office).alias("office_id"),
+        F.substring_index(path, "/", -1).alias("file_name"),
+        content.cast("string").alias("content"),
+    )
+
+
+def _filled_files(reader, path: str, pattern: str) -> DataFrame:
+    """The files that a batch or stream reader finds, which are those that have any bytes."""
+    reader = reader.format("binaryFile").schema(_BINARY_FILES)
+    scanned = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(str(path))
+    return _with_identity(scanned, F.col("path"), F.col("content"))
+
+
+def _empty_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    listed = task_files.list_files(spark, Folder(spark, path).uri, pattern)
+    return _with_identity(listed.where(F.col("size") == 0), F.col("path"), F.lit(""))
 
 
 def _whole_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     """One row per file with its identity and ``content``, also for a file of zero bytes.
 
     Scans skip empty files, but an empty latest snapshot must fail a build instead of letting an
-    older one stand in. Those files are found in the listing that Spark has already made.
+    older one stand in. The executors list the folders to find those.
     """
-    reader = configure(spark).read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    scanned = reader.format("binaryFile").load(str(path))
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
-    filled = _with_identity(
-        scanned.select(F.col("_metadata.file_path").alias("uri"), F.col("content").cast("string"))
-    )
-    empty = _with_identity(listed).join(filled, ["office_id", "file_name"], "left_anti")
-    return filled.unionByName(empty.withColumn("content", F.lit("")))
+    filled = _filled_files(configure(spark).read, path, pattern)
+    return filled.union(_empty_files(spark, path, pattern))
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
@@ -45,6 +62,40 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return identified(_whole_files(spark, path, "*.json"))
 
 
+def follow_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """The ``alerts_*.json`` files that land under a folder, as a stream of snapshots.
+
+    A file must appear whole, as by a rename. One of zero bytes starts a batch but has no row in
+    it; ``empty_snapshots`` gives those.
+    """
+    return identified(_filled_files(feeds.file_stream(spark), path, _REGULAR_SNAPSHOTS))
+
+
+def empty_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """The ``alerts_*.json`` files of zero bytes under a folder, as a table of snapshots."""
+    return identified(_empty_files(spark, path, _REGULAR_SNAPSHOTS))
+
+
+def land_snapshots(snapshots: DataFrame, path: str) -> None:
+    """Write each snapshot, unchanged, into its office's folder. A file that is there stays."""
+    name = F.col("file_name")
+    for row in snapshots.select(name).where(name.rlike(r"[/\x00]|\A\.{0,2}\z")).take(1):
+        raise InvalidInput(f"{row.file_name!r} can't be the name of a file.")
+    _land(snapshots, name, path)
+
+
+def land_facility_files(files: DataFrame, path: str) -> None:
+    """Write each facility file, unchanged, into its office's folder under a new one."""
+    _land(files, F.lit("facilities.csv"), path)
+
+
+def _land(files: DataFrame, name: Column, path: str) -> None:
+    folder = Folder(files.sparkSession, path)
+    folder.create()
+    in_office = F.format_string("office_id=%d/%s", "office_id", name)
+    task_files.write_files(files.select(in_office.alias("name"), "content"), folder.uri)
+
+
 def read_facility_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``.csv`` files under a folder, or a single one, as a table of one file per office."""
     files = _whole_files(spark, path, "*.csv")
@@ -69,13 +120,33 @@ def require_facility_columns(records: DataFrame) -> None:
         raise InvalidInput(f"missing_columns: {','.join(missing)}")
 
 
-def read_register(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
-    """The register's CSV files as text records, bound by header name; other columns are ignored.
+def read_register(spark: SparkSession, path: str) -> DataFrame:
+    """The register's CSV files as text records, each file bound by its own header.
 
-    Records are identified by the register's own ``row_id`` column, or else by their position.
+    Other columns are ignored. Records are identified by the register's own ``row_id`` if every
+    file has that column, and otherwise by their position.
     """
-    scanned = csv_files.read_csv(spark, str(path), quoted_line_breaks=quoted_line_breaks)
-    require_facility_columns(scanned)
-    if "row_id" not in scanned.columns:
-        scanned = csv_files.with_file_position(scanned, "row_id")
-    return scanned.select(F.col("row_id").cast("long"), *FACILITY_COLUMNS)
+    records = csv_records.read_records(configure(spark), str(path))
+    records, cells = records.withColumn("cells", split_cells(F.col("record"))), F.col("cells")
+    headers = broadcast_if_small(
+        records.where("is_header").select(
+            "file",
+            column_positions(cells, _REGISTER_COLUMNS).alias("positions"),
+            F.nullif(missing_columns(cells), F.lit("")).alias("missing"),
+            F.array_contains(cells, "row_id").alias("has_ids"),
+        )
+    )
+    missing, has_ids = headers.agg(F.min("missing"), F.bool_and("has_ids")).first()
+    if missing or has_ids is None:
+        raise InvalidInput(f"missing_columns: {missing or ','.join(sorted(FACILITY_COLUMNS))}")
+
+    bound = (
+        records.where(~F.col("is_header") & (F.col("record") != ""))
+        .join(headers, "file")
+        .select(F.lit(0).alias("register"), "line", *bound_cells(_REGISTER_COLUMNS))
+    )
+    if not has_ids:
+        in_order = OrderedGroups.of(bound, ["register"], ["line"])
+        bound = in_order.with_aggregates(earlier=sum_before(F.lit(1))).rows
+        bound = bound.withColumn("row_id", F.col("earlier") + 1)
+    return bound.select(F.col("row_id").cast("long"), *FACILITY_COLUMNS).fillna("")

@@ -8,8 +8,8 @@ and one small JSON file then names the folders that make up each table::
     <store>/_commits/000000000002.json
 
 A job that stops before that last step has changed nothing that a reader sees. Nothing is ever
-deleted here; ``Store.unused_folders`` lists what a retention policy may take. A store has one
-writer at a time.
+deleted here; ``Store.unused_folders`` lists what a retention policy may take. A store must have
+one writer at a time; only a file system with an atomic, exclusive rename can enforce that.
 """
 
 from __future__ import annotations
@@ -30,13 +30,12 @@ from pyspark.sql.types import StructType
 
 from stormstock.scale.tasks import side_by_side
 from stormstock.session import configure
-from stormstock.sources import csv_files
 from stormstock.sources.filesystem import Folder
 
 _LOG = logging.getLogger(__name__)
 
 _PARTITION = "part"
-# A table with a merge rule is rewritten in one piece once it has this many.
+# A table or partition is rewritten in one piece once appends have left it in this many.
 _MAX_PIECES = 32
 
 
@@ -47,13 +46,14 @@ class Table:
     ``partition`` is a SQL expression that gives each row a short, path-safe label, such as its
     day; partitions can be read and replaced on their own. ``merge`` reduces rows to one per
     key. Reads apply it across writes, so an upsert costs as much as the new rows, not the table.
+    Files that are ``sorted_by`` a column let a scan skip most rows for a filter on it.
     """
 
     name: str
     schema: str
     partition: str | None = None
     merge: Callable[[DataFrame], DataFrame] | None = None
-    as_csv: bool = False
+    sorted_by: str | None = None
 
     def replace(self, rows: DataFrame) -> Write:
         """Make these rows the whole table."""
@@ -126,8 +126,6 @@ class Store:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
         if not folders:
             return table.empty(self.spark)
-        if table.as_csv:
-            return csv_files.read_csv(self.spark, folders, table.schema)
         rows = self.spark.read.schema(table.schema).parquet(*folders)
         in_pieces = len(folders) > len(set(map(_partition_of, folders)))
         return table.merged(rows) if in_pieces else rows
@@ -175,8 +173,8 @@ class Store:
         self._state = state
         _LOG.info("Published commit %d of %s, which wrote %s", number, self.path, targets)
 
-        for table in (write.table for write in writes if write.table.merge):
-            self.compact(table, _MAX_PIECES)
+        for write in writes:
+            self.compact(write.table, _MAX_PIECES)
 
     def compact(self, table: Table, fewest_pieces: int = 2) -> None:
         """Rewrite the partitions, or the table, that appends have left in so many pieces."""
@@ -193,9 +191,9 @@ def _partition_of(folder: str) -> str:
 def _writer(write: Write) -> DataFrameWriter:
     table = write.table
     rows = table.conformed(write.rows)
-    if table.as_csv:
-        return csv_files.csv_writer(rows)
+    partitioning = [_PARTITION] if table.partition else []
     if table.partition:
-        labelled = rows.withColumn(_PARTITION, F.expr(table.partition))
-        return labelled.write.format("parquet").partitionBy(_PARTITION)
-    return rows.write.format("parquet")
+        rows = rows.withColumn(_PARTITION, F.expr(table.partition))
+    if table.sorted_by:
+        rows = rows.sortWithinPartitions(*partitioning, table.sorted_by)
+    return rows.write.format("parquet").partitionBy(partitioning)

@@ -1,8 +1,8 @@
 """Streaming jobs. Each takes a stream and an output folder and returns the started query.
 
 In these feeds no row is ever too late, so no watermark could release Spark's state. Whatever
-would grow with time is kept in stored tables instead, of which a batch reads only the days that
-it touches. Spark's state store is used where its size is bounded, by the number of facilities.
+would grow with time is kept in stored tables instead, of which a batch reads only the days and
+keys that it touches (``arrivals``). No job uses Spark's state store.
 
 ``catalog`` connects the jobs with the input tables, and ``runner`` applies their batches.
 """

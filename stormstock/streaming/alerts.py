@@ -12,8 +12,10 @@ from stormstock.operators.weather import active_when_retrieved
 from stormstock.scale.staging import broadcast_if_small, checkpointed
 from stormstock.sources.store import Store, Table, Write
 from stormstock.streaming import runner
+from stormstock.streaming.arrivals import Arrivals, with_bucket
 
 _WINDOW = ["window_start", "window_end", "county_fips"]
+_SIGHTING = [*_WINDOW, "alert_id"]
 _WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, county_fips string"
 
 
@@ -27,6 +29,14 @@ def _one_notice_each(notices: DataFrame) -> DataFrame:
     )
 
 
+def _added_up(windows: DataFrame) -> DataFrame:
+    return windows.groupBy(*_WINDOW).agg(
+        F.sum("alert_count").alias("alert_count"),
+        F.sum("severe_alert_count").alias("severe_alert_count"),
+        F.max("highest_severity_rank").alias("highest_severity_rank"),
+    )
+
+
 NOTICES = Table(
     "notices",
     "alert_id string, county_fips string, first_seen_at timestamp, peak_severity_rank int, "
@@ -35,13 +45,14 @@ NOTICES = Table(
 )
 WINDOW_ALERTS = Table(
     "window_alerts",
-    f"{_WINDOW_SCHEMA}, alert_id string, severity_rank int",
+    f"{_WINDOW_SCHEMA}, alert_id string, bucket int, severity_rank int",
     partition="to_date(window_start)",
+    sorted_by="bucket",
 )
 WINDOWS = Table(
     "windows",
     f"{_WINDOW_SCHEMA}, alert_count bigint, severe_alert_count bigint, highest_severity_rank int",
-    partition="to_date(window_start)",
+    merge=_added_up,
 )
 
 
@@ -74,7 +85,7 @@ def track_windows(alerts: DataFrame, folder: str, interval: str | None = None) -
     """Keep exact counts of each county's active alerts in one-day windows that start twice a day.
 
     Distinct counts can only be added to if the alerts already counted are known, so those are
-    stored too. A batch reads the days that its rows fall in and adds what is new to them.
+    stored too. A batch looks up its own alerts among them, and appends what it adds.
     """
     store = Store(alerts.sparkSession, folder)
     in_windows = (
@@ -85,10 +96,11 @@ def track_windows(alerts: DataFrame, folder: str, interval: str | None = None) -
     )
 
     def writes_for(batch: DataFrame, _: int) -> list[Write]:
-        days = WINDOWS.partitions_of(batch)
-        news = checkpointed(_new_or_raised(batch, store.read(WINDOW_ALERTS, days)))
-        windows = _with_news(store.read(WINDOWS, days), news)
-        return [WINDOW_ALERTS.append(news), WINDOWS.replace_partitions(windows, days)]
+        ranks = batch.groupBy(_SIGHTING).agg(F.max("severity_rank").alias("severity_rank"))
+        arrived = Arrivals.of(with_bucket(ranks, "county_fips"), WINDOW_ALERTS.partition_labels())
+        counted = arrived.among(store.read(WINDOW_ALERTS, arrived.days), _SIGHTING)
+        news = checkpointed(_new_or_raised(arrived.rows, counted))
+        return [WINDOW_ALERTS.append(news), WINDOWS.upsert(_additions(news))]
 
     return runner.start(in_windows, store, writes_for, interval)
 
@@ -98,28 +110,19 @@ def _new_or_raised(arrived: DataFrame, counted: DataFrame) -> DataFrame:
     before = counted.withColumnRenamed("severity_rank", "counted_rank")
     return (
         arrived.unionByName(before, allowMissingColumns=True)
-        .groupBy(*_WINDOW, "alert_id")
+        .groupBy(*_SIGHTING, "bucket")
         .agg(*[F.max(name).alias(name) for name in ("severity_rank", "counted_rank")])
         .where(F.col("counted_rank").isNull() | (F.col("severity_rank") > F.col("counted_rank")))
     )
 
 
-def _with_news(windows: DataFrame, news: DataFrame) -> DataFrame:
-    """The windows' counts after the new and the raised alerts."""
+def _additions(news: DataFrame) -> DataFrame:
+    """What each new or raised alert adds to its window."""
     rank, before = F.col("severity_rank"), F.col("counted_rank")
     turned_severe = (rank >= SEVERE_RANK) & (F.zeroifnull(before) < SEVERE_RANK)
-    additions = news.select(
+    return news.select(
         *_WINDOW,
         before.isNull().cast("long").alias("alert_count"),
         turned_severe.cast("long").alias("severe_alert_count"),
         rank.alias("highest_severity_rank"),
     )
-    return (
-        windows.unionByName(additions)
-        .groupBy(*_WINDOW)
-        .agg(
-            F.sum("alert_count").alias("alert_count"),
-            F.sum("severe_alert_count").alias("severe_alert_count"),
-            F.max("highest_severity_rank").alias("highest_severity_rank"),
-        )
-    )

@@ -7,15 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stormstock.operators import risk, shortages, stock, weather
-from stormstock.scale.staging import broadcast_if_small, checkpointed, checkpointed_with
+from stormstock.schemas import column_names
 from stormstock.sources.store import Store, Table, Write
 from stormstock.streaming import runner
+from stormstock.streaming.arrivals import Arrivals, stored_by_bucket, with_bucket
 
 _SHORT_COUNT = (
     "count_id bigint, facility_id string, county_fips string, counted_at timestamp, "
     "days_of_supply double"
 )
 
+
+def _worst_match(matches: DataFrame) -> DataFrame:
+    worst = F.max("highest_severity_rank").alias("highest_severity_rank")
+    return matches.groupBy(column_names(_SHORT_COUNT)).agg(worst)
+
+
 LIVE_RISK = Table(
     "live_risk",
     "facility_id string, count_id bigint, counted_at timestamp, on_hand_units int, "
@@ -23,16 +30,18 @@ LIVE_RISK = Table(
     "supply_status string, risk_score double, risk_band string",
     merge=stock.newest_per_facility,
 )
-SHORT_COUNTS = Table("short_counts", f"{_SHORT_COUNT}, day date", partition="day")
+SHORT_COUNTS = Table(
+    "short_counts", f"{_SHORT_COUNT}, day date, bucket int", partition="day", sorted_by="bucket"
+)
 SEVERE_PERIODS = Table(
     "severe_periods",
-    "county_fips string, severity_rank int, starts_at timestamp, ends_at timestamp, day date",
+    "county_fips string, severity_rank int, starts_at timestamp, ends_at timestamp, day date, "
+    "bucket int",
     partition="day",
+    sorted_by="bucket",
 )
 SHORTAGES_UNDER_ALERT = Table(
-    "shortages_under_alert",
-    f"{_SHORT_COUNT}, highest_severity_rank int",
-    partition="to_date(counted_at)",
+    "shortages_under_alert", f"{_SHORT_COUNT}, highest_severity_rank int", merge=_worst_match
 )
 
 
@@ -45,21 +54,24 @@ def rescore_facilities(
 ) -> StreamingQuery:
     """Keep every facility's risk under one run's active alerts current with its newest count.
 
-    Spark's state holds that count for each facility, and a batch rescores only the facilities
-    that it mentions. The table stands for one run: start a new folder after each build.
+    A batch scores its own newest count of each facility, and the table's merge rule keeps the
+    newer of that and the stored one. A start with other facilities or weather rescores them all.
     """
     store = Store(counts.sparkSession, folder)
     figures = facilities.drop("name", "resource_type")
-    exposed = checkpointed(risk.with_weather(figures, weather.county_ranks(active)))
-    if not store.folders(LIVE_RISK):
-        store.commit(LIVE_RISK.replace(risk.with_score(stock.without_count(exposed))))
+    exposed = risk.with_weather(figures, weather.county_ranks(active))
+    exposed = stored_by_bucket(exposed, "facility_id")
+    version = exposed.agg(F.zeroifnull(F.bit_xor(F.xxhash64(*exposed.columns)))).first()[0]
+    if store.notes.get("exposure_version") != version:
+        recounted = stock.with_newest_counts(exposed, store.read(LIVE_RISK).dropna())
+        store.commit(LIVE_RISK.replace(risk.with_score(recounted)), exposure_version=version)
 
-    def writes_for(newest: DataFrame, _: int) -> list[Write]:
-        # Stateful batches run without adaptive execution, which would notice a small one.
-        counted = stock.with_facility(broadcast_if_small(newest), exposed)
-        return [LIVE_RISK.append(risk.with_score(counted))]
+    def writes_for(batch: DataFrame, _: int) -> list[Write]:
+        newest = Arrivals.of(with_bucket(stock.newest_valid_counts(batch), "facility_id"))
+        mentioned = newest.among(exposed, ["facility_id"]).drop("bucket")
+        return [LIVE_RISK.append(risk.with_score(stock.with_facility(newest.rows, mentioned)))]
 
-    return runner.start(stock.newest_valid_counts(counts), store, writes_for, interval, "update")
+    return runner.start(counts, store, writes_for, interval)
 
 
 def match_shortages(
@@ -71,31 +83,34 @@ def match_shortages(
 ) -> StreamingQuery:
     """Record the counts that show a shortage under a fresh, severe alert, from two streams.
 
-    Either side may come first, by any margin, so both are stored by day. A batch matches the
-    days that it adds to afresh, and leaves all others alone.
+    Either side may come first, by any margin, so both are stored by day. What a batch brings on one
+    side is matched with the stored rows of the other in the same county and day.
     """
     store = Store(counts.sparkSession, folder)
-    sides = {
-        SHORT_COUNTS: shortages.short_counts(counts, facilities).withColumn(
-            "day", F.to_date("counted_at")
-        ),
-        SEVERE_PERIODS: shortages.severe_periods(alerts).withColumn(
-            "day", F.explode(F.sequence(F.to_date("starts_at"), F.to_date("ends_at")))
-        ),
-    }
-    first, second = (rows.withColumn("side", F.lit(table.name)) for table, rows in sides.items())
+    targets = stored_by_bucket(facilities.drop("name", "resource_type"), "facility_id")
+    valid = counts.where(stock.has_valid_figures()).drop("received_at")
+    days = F.sequence(F.to_date("starts_at"), F.to_date("ends_at"))
+    periods = shortages.severe_periods(alerts).withColumn("day", F.explode(days))
+    is_count = F.col("count_id").isNotNull()
+
+    def by_county(batch: DataFrame) -> Arrivals:
+        """The batch's periods and short counts. Only the counts' own facilities are looked up."""
+        raw = Arrivals.of(with_bucket(batch.distinct(), "facility_id"))
+        counted = raw.rows.where(is_count).select(valid.columns)
+        short = shortages.short_counts(counted, raw.among(targets, ["facility_id"], is_count))
+        placed = short.withColumn("day", F.to_date("counted_at")).unionByName(
+            raw.rows.where(~is_count).select(periods.columns), allowMissingColumns=True
+        )
+        return Arrivals.of(with_bucket(placed, "county_fips"), SHORT_COUNTS.partition_labels())
 
     def writes_for(batch: DataFrame, _: int) -> list[Write]:
-        batch, days = checkpointed_with(batch.distinct(), SHORT_COUNTS.partition_labels())
-        arrived = {
-            table: batch.where(F.col("side") == table.name).select(rows.columns)
-            for table, rows in sides.items()
-        }
-        known = [rows.unionByName(store.read(table, days)) for table, rows in arrived.items()]
-        return [
-            SHORTAGES_UNDER_ALERT.replace_partitions(shortages.within_periods(*known), days),
-            *[table.append(rows) for table, rows in arrived.items()],
-        ]
-
-    both = first.unionByName(second, allowMissingColumns=True)
+        arrived, appends, known = by_county(batch), [], []
+        for table, is_own in [(SHORT_COUNTS, is_count), (SEVERE_PERIODS, ~is_count)]:
+            met = arrived.among(store.read(table, arrived.days), ["county_fips", "day"], ~is_own)
+            new = arrived.rows.where(is_own).select(met.columns)
+            appends.append(table.append(new))
+            known.append(new.union(met))
+        return [SHORTAGES_UNDER_ALERT.append(shortages.within_periods(*known)), *appends]
+
+    both = valid.unionByName(periods, allowMissingColumns=True)
     return runner.start(both, store, writes_for, interval)

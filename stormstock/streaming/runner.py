@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stormstock.sources.store import Store, Write
 
+# A batch's writes, or a context that gives them and cleans up once they are committed.
+Writes = Sequence[Write] | AbstractContextManager[Sequence[Write]]
+
 
 def start(
     stream: DataFrame,
     store: Store,
-    writes_for: Callable[[DataFrame, int], Sequence[Write]],
+    writes_for: Callable[[DataFrame, int], Writes],
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Commit each batch's writes together with its id, and skip a batch that is offered again.
 
@@ -25,15 +28,13 @@ def start(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.notes.get("batch_id", -1):
-            store.commit(*writes_for(batch, batch_id), batch_id=batch_id)
-        else:
-            # Spark advances the state of an aggregation only if the batch is consumed.
-            batch.write.format("noop").mode("append").save()
+            planned = writes_for(batch, batch_id)
+            with nullcontext(planned) if isinstance(planned, Sequence) else planned as writes:
+                store.commit(*writes, batch_id=batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{store.path}/_stream")
         .trigger(**trigger)
         .start()

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stormstock.jobs.normalize import ALERT_RECORDS, REFUSED_ALERTS
+from stormstock.jobs.office_reports import BUILT
 from stormstock.jobs.snapshot_reports import REFUSED_SNAPSHOTS, SNAPSHOT_REPORTS
 from stormstock.operators import alert_rules
-from stormstock.operators.facility_files import check_files
-from stormstock.operators.snapshot_risk import score_snapshots
+from stormstock.operators.facility_files import CheckedFacilityFiles, check_files
+from stormstock.operators.snapshot_risk import digests, score_snapshots
 from stormstock.operators.snapshots import FILE_IDENTITY, is_regular_snapshot
 from stormstock.scale.staging import broadcast_if_small, checkpointed
+from stormstock.sources import raw_files
 from stormstock.sources.store import Store, Table, Write
 from stormstock.streaming import runner
+from stormstock.streaming.arrivals import Arrivals, stored_by_bucket, with_bucket
 
 
 def _newest_per_office(snapshots: DataFrame) -> DataFrame:
@@ -27,6 +30,10 @@ CURRENT_SNAPSHOTS = Table(
     "office_id bigint, as_of timestamp, file_id bigint",
     merge=_newest_per_office,
 )
+OUTCOMES = Table(
+    "outcomes",
+    "office_id bigint, file_id bigint, file_name string, as_of timestamp, outcome string",
+)
 HANDLED_FILES = Table(
     "handled_files", "file_id bigint, office_id bigint, retrieved_at timestamp, load_status string"
 )
@@ -67,22 +74,78 @@ def refresh_reports(
     A late, older snapshot gets its report but doesn't become current. The facility files are
     read once, when the job starts.
     """
-    files = check_files(facility_csvs)
+    regular = snapshots.where(is_regular_snapshot())
+    store, files = Store(snapshots.sparkSession, folder), _stored_files(facility_csvs)
+    return runner.start(regular, store, lambda batch, _: _report_writes(files, batch), interval)
 
-    def writes_for(batch: DataFrame, _: int) -> list[Write]:
-        scored = score_snapshots(batch, files)
-        return [
-            SNAPSHOT_REPORTS.append(scored.reports),
-            REFUSED_SNAPSHOTS.append(scored.refused),
-            CURRENT_SNAPSHOTS.upsert(scored.built),
-        ]
 
-    checked = alert_rules.check_snapshots(snapshots.where(is_regular_snapshot()))
-    return runner.start(checked, Store(snapshots.sparkSession, folder), writes_for, interval)
+def watch_raw_folders(
+    raw_folder: str, facility_csvs: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
+    """Do as ``refresh_reports`` does for the JSON files that appear in the offices' folders."""
+    spark, files = facility_csvs.sparkSession, _stored_files(facility_csvs)
+    store = Store(spark, folder)
+
+    def writes_for(batch: DataFrame, _: int) -> list[Write]:
+        empty = raw_files.empty_snapshots(spark, raw_folder)
+        unlogged = empty.join(store.read(REFUSED_SNAPSHOTS), FILE_IDENTITY, "left_anti")
+        return _report_writes(files, batch.unionByName(unlogged))
+
+    return runner.start(raw_files.follow_snapshots(spark, raw_folder), store, writes_for, interval)
+
+
+def build_log(store: Store) -> DataFrame:
+    """What became of every file that a report job has handled, and the counts of its report."""
+    file = ["office_id", "file_id"]
+    counts = {
+        "facility_count": F.count("*"),
+        "alerted_count": F.count_if(F.col("active_alert_count") > 0),
+        "high_count": F.count_if(F.col("risk_band") == "HIGH"),
+    }
+    totals = store.read(SNAPSHOT_REPORTS).groupBy(file)
+    totals = totals.agg(*[count.alias(name) for name, count in counts.items()])
+    current = store.read(CURRENT_SNAPSHOTS).select(*file, F.lit(True).alias("is_current"))
+    is_built = F.col("outcome") == BUILT
+    return (
+        store.read(OUTCOMES)
+        .join(totals, file, "left")
+        .join(current, file, "left")
+        .select(
+            "office_id",
+            "file_name",
+            "outcome",
+            F.when(is_built, F.col("as_of")).alias("as_of"),
+            *[F.when(is_built, F.zeroifnull(name)).alias(name) for name in counts],
+            F.col("is_current").isNotNull().alias("is_current"),
+        )
+    )
+
+
+def _stored_files(facility_csvs: DataFrame) -> CheckedFacilityFiles:
+    files = check_files(facility_csvs)
+    return CheckedFacilityFiles(
+        *[stored_by_bucket(rows, "office_id") for rows in (files.verdicts, files.facilities)]
+    )
+
+
+def _report_writes(files: CheckedFacilityFiles, snapshots: DataFrame) -> list[Write]:
+    """Score a batch against the facilities of its own offices; no others are shuffled."""
+    arrived = Arrivals.of(with_bucket(digests(alert_rules.check_snapshots(snapshots)), "office_id"))
+    own = (arrived.among(rows, ["office_id"]) for rows in (files.verdicts, files.facilities))
+    scored = score_snapshots(arrived.rows, CheckedFacilityFiles(*[r.drop("bucket") for r in own]))
+    error = F.col("error_code")
+    outcome = F.when(error == F.col("file_error"), "invalid_facility_file").otherwise(error)
+    outcomes = scored.built.union(scored.refused).withColumn("outcome", outcome)
+    return [
+        SNAPSHOT_REPORTS.append(scored.reports),
+        REFUSED_SNAPSHOTS.append(scored.refused),
+        CURRENT_SNAPSHOTS.upsert(scored.built),
+        OUTCOMES.append(outcomes.fillna({"outcome": BUILT})),
+    ]
 
 
 def current_reports(store: Store) -> DataFrame:
     """The report of each office's newest sound snapshot. Days without one aren't read."""
     current = broadcast_if_small(store.read(CURRENT_SNAPSHOTS))
     reports = store.read(SNAPSHOT_REPORTS, SNAPSHOT_REPORTS.partitions_of(current))
-    return reports.join(current, ["office_id", "file_id"], "left_semi")
+    return reports.join(current, ["office_id", "file_id"], "left_semi").drop("file_name")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import itertools
 from collections import Counter
+from datetime import timedelta
 from functools import cache, partial
 from operator import attrgetter, itemgetter
 
@@ -379,3 +380,84 @@ def score_calibration(data_dir):
         rate, length = min((out / count, length) for length, (count, out) in enumerate(totals, 1))
         yield from ((*row, rate) for row in left[:length])
         left = left[length:]
+
+
+def consolidate_facility_files(data_dir):
+    for office_id, file in _facility_files(data_dir).items():
+        checked = enumerate(map(plain_rules.facility_or_error, file.records), 1)
+        sound = [(number, *facility) for number, (facility, error) in checked if not error]
+        yield from ((office_id, *rows[0]) for rows in grouped(sound, itemgetter(1)).values())
+
+
+def _named_snapshots(data_dir) -> list[Snapshot]:
+    regular = [file for file in _json_files(data_dir) if file.file_name.startswith("alerts_")]
+    by_name = grouped(regular, attrgetter("office_id", "file_name"))
+    return [max(files, key=attrgetter("file_id")) for files in by_name.values()]
+
+
+def _build_outcome(data_dir, file: Snapshot) -> str:
+    facility_file = _facility_files(data_dir).get(file.office_id)
+    if file.violations:
+        return file.violations[0][-1]
+    if not facility_file:
+        return "no_facility_file"
+    return "invalid_facility_file" if facility_file.error else "built"
+
+
+def raw_folder_watch_stream(data_dir):
+    files = _named_snapshots(data_dir)
+    current = _latest(file for file in files if _build_outcome(data_dir, file) == "built")
+    for file in files:
+        outcome, report = _build_outcome(data_dir, file), _report(data_dir, file)
+        alerted, high = sum(row[8] > 0 for row in report), sum(row[14] == "HIGH" for row in report)
+        figures = file.retrieved_at, len(report), alerted, high
+        figures = figures if outcome == "built" else [None] * 4
+        yield file.office_id, file.file_name, outcome, *figures, current.get(file.office_id) is file
+
+
+def office_report_audit(data_dir):
+    landed = dict(map(itemgetter("file_id", "landed_at"), stored_rows(data_dir, "snapshot_files")))
+    files, levels = _named_snapshots(data_dir), ["LOW", "MEDIUM", "HIGH"]
+    bands = {
+        file.file_id: {row[0]: levels.index(row[14]) for row in _report(data_dir, file)}
+        for file in files
+        if _build_outcome(data_dir, file) == "built"
+    }
+    for as_of in map(itemgetter("as_of"), stored_rows(data_dir, "report_runs")):
+        due = _latest(file for file in files if file.retrieved_at and file.retrieved_at <= as_of)
+        for office_id, held in _latest(f for f in files if landed[f.file_id] <= as_of).items():
+            pair = held, due.get(office_id)
+            shown, true = reports = [file and bands.get(file.file_id) for file in pair]
+            high = [None if each is None else [*each.values()].count(2) for each in reports]
+            hidden = None if None in reports else sum(true[key] > shown[key] for key in shown)
+            yield as_of, office_id, *[file and file.file_name for file in pair], *high, hidden
+
+
+def storm_after_action(data_dir):
+    runs = sorted(row["as_of"] for row in stored_rows(data_dir, "report_runs"))
+    touching, weather = _county_map(data_dir), _stated(data_dir, "county_weather")
+    severe = [row for row in weather if row["highest_severity_rank"] >= 3]
+    hits = {(runs.index(row["as_of"]), row["county_fips"]) for row in severe}
+    linked = {
+        (run, county): hits.intersection(
+            itertools.product((run - 1, run, run + 1), {county, *touching.get(county, ())})
+        )
+        for run, county in hits
+    }
+    people = dict(map(itemgetter("county_fips", "population"), stored_rows(data_dir, "counties")))
+    sited = grouped(stored_rows(data_dir, "facilities"), itemgetter("county_fips"))
+    empty = [row for row in _stated(data_dir, "usable_counts") if row["on_hand_units"] == 0]
+    empty = grouped(empty, itemgetter("facility_id"))
+    for storm in plain_graphs.components(linked, hits):
+        visits = grouped(sorted(storm), itemgetter(1))
+        ran_out = [
+            any(
+                runs[visit[0][0]] <= row["counted_at"] <= runs[visit[-1][0]] + timedelta(hours=72)
+                for row in empty.get(facility["facility_id"], ())
+            )
+            for county, visit in visits.items()
+            for facility in sited.get(county, ())
+        ]
+        population = sum(people.get(county) or 0 for county in visits)
+        extent = runs[min(storm)[0]], min(storm)[1], runs[max(storm)[0]], len(visits)
+        yield *extent, population, len(ran_out), sum(ran_out)

@@ -130,6 +130,16 @@ def test_imported_snapshots_can_be_built_and_replayed_from_the_archive(command):
     assert report_of(build(command, "a"))[0] == "FAC-001 3.6 Severe CRITICAL 46.8 MEDIUM"
     replayed = command("replay", snapshots="a", facilities="depots.csv", reports="past")
     assert replayed == {"report_rows": 10, "refused_snapshots": {}}
+    names = "--office=0", f"--file-name={file_name(0)}", f"--file-name={file_name(1)}"
+    replayed = command("replay", *names, snapshots="a", facilities="depots.csv", reports="one")
+    assert replayed == {"report_rows": 5, "refused_snapshots": {"unknown_snapshot": 1}}
+
+
+def test_a_folder_of_raw_snapshots_can_be_watched(command, tmp_path):
+    paths = {"snapshots": "snapshots", "facilities": "depots.csv", "output": "live"}
+    assert command("watch-snapshots", **paths) == {"files": {"built": 2}}
+    (tmp_path / "snapshots" / file_name(20)).touch()
+    assert command("watch-snapshots", **paths) == {"files": {"built": 2, "invalid_json": 1}}
 
 
 def test_replay_and_watch_write_a_report_per_snapshot(spark, command, tmp_path):

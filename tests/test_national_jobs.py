@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import csv
-from pathlib import Path
 
 import pytest
 
@@ -57,14 +56,15 @@ def test_the_view_follows_rebuilds_and_a_repeated_id_changes_nothing(spark, tmp_
 
 def test_another_tool_reads_the_export_in_order_and_without_loss(spark, tmp_path, tight_limits):
     names = ["", " padded ", 'a "b", c', "line\nbreak", "cr\r\nlf", "lone\rcr", "back\\", "#", "é"]
+    names += ["nul\0", 'quoted, \0"nul"\0\0']
     facilities = facilities_of(
-        spark, *[facility(f"ST-{n}", n % 7, name=names[n % 9]) for n in range(90)]
+        spark, *[facility(f"ST-{n}", n % 7, name=names[n % 11]) for n in range(90)]
     )
     scored = risk.facility_risk(facilities, alerts_of(spark))
-    national.export_report(scored.limit(5), tmp_path)
-    export = national.export_report(scored, tmp_path)
+    national.export_report(scored.limit(5), tmp_path / "report")
+    export = national.export_report(scored, tmp_path / "report")
 
-    files, records = sorted(Path(*export.folders(national.REPORT)).glob("*.csv")), []
+    files, records = sorted(tmp_path.glob("report/*.csv")), []
     for file in files:
         with file.open(newline="", encoding="utf-8") as lines:
             header, *rows = csv.reader(lines)
@@ -72,7 +72,8 @@ def test_another_tool_reads_the_export_in_order_and_without_loss(spark, tmp_path
         records += rows
     expected = sorted(tuples(scored), key=lambda row: (-row[13], row[0]))
     assert len(files) > 1 and records == [[*map(str, row)] for row in expected]
-    assert_same_rows(national.read_export(export), [(n, *row) for n, row in enumerate(expected, 1)])
+    positioned = [(position, *row) for position, row in enumerate(expected, 1)]
+    assert_same_rows(export.read_with_positions(), positioned)
 
 
 def test_every_register_record_ends_in_the_report_or_the_quarantine(spark, tmp_path):
@@ -85,7 +86,7 @@ def test_every_register_record_ends_in_the_report_or_the_quarantine(spark, tmp_p
             snapshots, records, tmp_path / "tables", tmp_path / "out"
         )
     tables = Store(spark, tmp_path / "tables")
-    report = export.read(national.REPORT)
+    report = export.read()
     assert tuples(report.select("facility_id", "risk_score")) == [("D1", 60.0)]
     assert_same_rows(
         tables.read(register.REFUSED_RECORDS).select("row_id", "error_code"),
@@ -97,16 +98,13 @@ def test_every_register_record_ends_in_the_report_or_the_quarantine(spark, tmp_p
     )
 
 
-@pytest.mark.parametrize("quoted_line_breaks", [True, False])
-def test_a_register_is_read_by_header_name_and_numbered_by_position(
-    spark, tmp_path, quoted_line_breaks
-):
+def test_a_register_is_read_by_header_name_and_numbered_by_position(spark, tmp_path):
     header = ",".join(["no.", *reversed(schemas.FACILITY_COLUMNS)])
     (tmp_path / "b.csv").write_text(f"{header}\n9,4,10,30,water,01001,Later,D1\n9,4\n")
     (tmp_path / "a.csv").write_bytes(
         f'\ufeff{header}\r\n9,4,10,20,water,01001," A, ""B""",D1\r\n'.encode()
     )
-    records = raw_files.read_register(spark, tmp_path, quoted_line_breaks)
+    records = raw_files.read_register(spark, tmp_path)
     store = register.load(records, tmp_path / "out")
     assert tuples(store.read(register.LOADED_FACILITIES)) == [(1, *facility("D1", name=' A, "B"'))]
     assert_same_rows(
@@ -121,13 +119,13 @@ def test_a_register_without_the_required_columns_is_refused_by_their_names(spark
         raw_files.read_register(spark, tmp_path)
 
 
-def test_register_files_whose_columns_differ_in_order_load_nothing(spark, tmp_path):
+def test_each_register_file_is_bound_by_its_own_header(spark, tmp_path):
     swapped = HEADER.replace("on_hand_units,daily_demand_units", "daily_demand_units,on_hand_units")
-    (tmp_path / "a.csv").write_text(f"{HEADER}\nD1,Depot,01001,water,20,10,4\n")
+    (tmp_path / "a.csv").write_text(f"{HEADER},Name\nD1,Depot,01001,water,20,10,4,Other\n")
     (tmp_path / "b.csv").write_text(f"{swapped}\nD2,Depot,01001,water,10,20,4\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        register.load(raw_files.read_register(spark, tmp_path), tmp_path / "out")
-    assert not Store(spark, tmp_path / "out").current_folders()
+    store = register.load(raw_files.read_register(spark, tmp_path), tmp_path / "out")
+    loaded = store.read(register.LOADED_FACILITIES)
+    assert_same_rows(loaded, [(1, *facility("D1")), (2, *facility("D2"))])
 
 
 def test_syncing_a_register_twice_changes_nothing_the_second_time(spark, tmp_path):

@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from stormstock.jobs import archive
 from stormstock.operators import backtest, risk, snapshots, weather
 from stormstock.operators.responses import judge_responses
+from stormstock.operators.runs import RunCalendar
 from stormstock.plans import named_queries
 from stormstock.sources.store import Store
 from stormstock.sources.tables import Tables
@@ -35,6 +37,15 @@ def test_the_run_time_reaches_the_scan_and_texts_are_not_read_for_ranks(spark, a
     assert not re.search(r"ReadSchema: .*(alert_id|event|area_description)", plan)
 
 
+def test_a_long_calendar_reaches_the_scan_as_two_bounds(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    alerts, runs = tables["county_alerts"], tables.runs()
+    ancient = spark.range(150_000).select(F.timestamp_seconds("id").alias("as_of"))
+    listed = weather.listed_alerts(alerts, RunCalendar.of(tables["report_runs"].union(ancient)))
+    assert listed.count() == weather.listed_alerts(alerts, runs).count() < alerts.count()
+    assert "LessThanOrEqual(retrieved_at" in physical_plan(listed, "formatted")
+
+
 def test_events_are_gathered_only_after_the_alert_rows_are_reduced(spark, awkward_dir):
     plan = physical_plan(weather.county_labels(Tables(spark, awkward_dir).active_alerts()))
     assert "collect_set" not in plan.rpartition("Exchange")[2]
@@ -58,8 +69,10 @@ def test_a_build_skips_the_files_that_are_older_than_every_offices_latest(spark,
 
 def test_documents_reach_the_archive_without_a_shuffle(spark, awkward_dir, tmp_path):
     judged = judge_responses(Tables(spark, awkward_dir)["alert_responses"])
-    documents, *_ = archive.ingest_writes(judged, Store(spark, tmp_path))
-    assert "hashpartitioning" not in physical_plan(documents.rows)
+    with archive.ingest_writes(judged, Store(spark, tmp_path)) as (documents, *_):
+        plan = physical_plan(documents.rows)
+    assert "hashpartitioning" not in plan
+    assert not re.search(r"Scan ExistingRDD.*\bbody#", plan)
 
 
 def test_facilities_are_shuffled_before_they_multiply_by_the_runs(spark, awkward_dir):

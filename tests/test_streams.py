@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 import pyarrow.parquet as pq
 import pytest
 
-from stormstock.jobs import archive
+from stormstock.jobs import archive, snapshot_reports
 from stormstock.plans.streams import feed_outages_stream
+from stormstock.sources import raw_files
 from stormstock.sources.feeds import read_feed
 from stormstock.sources.store import Store
 from stormstock.sources.tables import TABLE_SCHEMAS, Tables
@@ -27,8 +29,10 @@ from tests.support.inputs import (
     facility,
     facility_files_of,
     feature,
+    file_name,
     response,
     snapshot,
+    snapshots_of,
 )
 
 
@@ -123,6 +127,37 @@ def test_only_a_newer_sound_snapshot_replaces_the_current_report(spark, tmp_path
     )
 
 
+def test_raw_files_give_the_reports_of_a_batch_replay_across_stops(spark, tmp_path, out):
+    raw, files = tmp_path / "raw", facility_files_of(spark, {1: ONE_DEPOT, 2: "id"})
+
+    def start():
+        return snapshots.watch_raw_folders(raw, files, out)
+
+    early = snapshot(1, 1, 12, document(feature())), snapshot(2, 1, 24, "")
+    raw_files.land_snapshots(snapshots_of(spark, *early), raw)
+    run(start)
+    late = [snapshot(office, office, 0, document()) for office in (1, 2, 3)]
+    raw_files.land_snapshots(snapshots_of(spark, *late), raw)
+    os.utime(raw / "office_id=1" / file_name(0), (0, 0))
+    (raw / "office_id=1" / "alerts_leftover.tmp").touch()
+    run_with_stops(start)
+
+    store = Store(spark, out)
+    assert_same_rows(
+        snapshots.build_log(store),
+        [
+            (1, file_name(0), "built", hour(0), 1, 0, 0, False),
+            (1, file_name(12), "built", hour(12), 1, 1, 1, True),
+            (1, file_name(24), "invalid_json", *[None] * 4, False),
+            (2, file_name(0), "invalid_facility_file", *[None] * 4, False),
+            (3, file_name(0), "no_facility_file", *[None] * 4, False),
+        ],
+    )
+    replayed = snapshot_reports.replay(raw_files.read_snapshots(spark, raw), files, tmp_path / "b")
+    for table in (snapshots.SNAPSHOT_REPORTS, snapshots.REFUSED_SNAPSHOTS):
+        assert_same_rows(store.read(table), tuples(replayed.read(table)))
+
+
 def test_a_late_row_corrects_a_notice_without_issuing_another(spark, tmp_path, out):
     feed = Feed(spark, tmp_path, "county_alerts")
     facilities = facilities_of(spark, facility("short"), facility("stocked", 99))
@@ -140,11 +175,12 @@ def test_a_late_row_recounts_its_own_windows_only(spark, tmp_path, out):
     feed = Feed(spark, tmp_path, "county_alerts")
     feed.land(alert("a1", 12, 1), alert("a2", 240, 2))
     run(lambda: alerts.track_windows(feed.stream, out))
-    later_days = Store(spark, out).folders(alerts.WINDOWS)[1:]
+    written = Store(spark, out).folders(alerts.WINDOWS)
     feed.land(alert("a1", 23, 3), alert("a3", 23, 1), alert("not yet", 23, start=30))
     run_with_stops(lambda: alerts.track_windows(feed.stream, out))
     store = Store(spark, out)
-    assert store.folders(alerts.WINDOWS)[:2] == later_days
+    *untouched, added = store.folders(alerts.WINDOWS)
+    assert untouched == written and spark.read.parquet(added).count() == 2
     assert_same_rows(
         store.read(alerts.WINDOWS).drop("window_end", "county_fips"),
         [(hour(0), 2, 1, 3), (hour(12), 2, 1, 3), (hour(228), 1, 0, 2), (hour(240), 1, 0, 2)],
