@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from stormstock.session import BROADCAST_BYTES, new_folder, shared_folder
 from stormstock.sources.filesystem import Folder
@@ -94,7 +94,8 @@ class Measured:
 
 
 def _variable_bytes(field: StructField) -> Column | None:
-    if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, StringType):
+    kind = field.dataType
+    if isinstance(kind, AtomicType) and not isinstance(kind, StringType | BinaryType):
         return None
     return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
 
