@@ -62,11 +62,11 @@ def with_lookup(
     """Add columns derived from what a table of unique keys and values holds for each row.
 
     ``derive`` gets null for a missing key. The rows stay where they are if the table is measured
-    to be small; otherwise they are shuffled, and adaptive execution splits a hot key.
+    to be small; otherwise the columns in use are shuffled, and adaptive execution splits a hot key.
     """
     key_name, value_name = unused_name(rows, "_key"), unused_name(rows, "_value")
     side = broadcast_if_small(table.toDF(key_name, value_name))
-    joined = rows.join(side, key == F.col(key_name), "left")
+    joined = rows.withColumn(key_name, key).join(side, key_name, "left")
     return joined.withColumns(derive(F.col(value_name))).drop(key_name, value_name)
 
 

@@ -12,7 +12,7 @@ from stormstock.scale.staging import broadcast_if_small
 def remove_boilerplate(
     docs: DataFrame, host: str = "source", ratio: float = 0.005, min_pages: int = 5
 ) -> DataFrame:
-    """Add ``clean_text``, the text without its host's boilerplate, and ``n_removed_lines``.
+    """Add the ``clean_text`` without boilerplate, ``n_removed_lines`` and ``n_removed_words``.
 
     A line is boilerplate if the pages that have it, divided by all pages of the host, exceed
     ``ratio``; exactly that share is allowed. It must also be on ``min_pages`` pages, since on a
@@ -26,4 +26,4 @@ def remove_boilerplate(
         .join(broadcast_if_small(lines.pages_per_host()), "host")
         .where(F.col("pages") / F.col("host_pages") > ratio)
     )
-    return lines.without(boilerplate)
+    return lines.removed_from(docs, boilerplate)

@@ -28,7 +28,6 @@ def normalised(line: Column) -> Column:
 class HostLines:
     """The hashed lines of some documents. Only hashes are ever shuffled to count them."""
 
-    docs: DataFrame
     host: str
     lines: DataFrame
 
@@ -36,6 +35,7 @@ class HostLines:
     def of(cls, docs: DataFrame, host: str) -> HostLines:
         """Hash the lines in one pass over the texts."""
         form = F.col("form")
+        spaces = F.octet_length(form) - F.octet_length(F.replace(form, F.lit(" ")))
         lines = (
             docs.select(*_page(host), F.posexplode(F.split(whole_text(), "\n")))
             .select("host", "page", "pos", normalised(F.col("col")).alias("form"))
@@ -45,9 +45,10 @@ class HostLines:
                 F.col("pos").alias("position"),
                 F.when(form != "", F.xxhash64(form)).alias("line"),
                 F.length(form).alias("line_chars"),
+                (spaces + 1).alias("words"),
             )
         )
-        return cls(docs, host, Staged.of(lines, "lines").rows)
+        return cls(host, Staged.of(lines, "lines").rows)
 
     def pages_per_line(self) -> DataFrame:
         """For each ``host`` and ``line``, its ``line_chars`` and the ``pages`` that have it."""
@@ -62,15 +63,18 @@ class HostLines:
         first_lines = self.lines.where(F.col("position") == 0)
         return first_lines.groupBy("host").agg(F.count_distinct("page").alias("host_pages"))
 
-    def without(self, unwanted: DataFrame) -> DataFrame:
-        """The documents with ``clean_text`` and ``n_removed_lines``, given lines of hosts."""
+    def removed_from(self, docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+        """Add ``clean_text``, ``n_removed_lines`` and ``n_removed_words``, given lines of hosts.
+
+        The counts come from the hashed lines, so a result without texts never shuffles one.
+        """
         positions = (
             self.lines.join(broadcast_if_small(unwanted.select("host", "line")), ["host", "line"])
             .groupBy("host", "page")
-            .agg(F.collect_set("position").alias("positions"))
+            .agg(F.collect_set(F.struct("position", "words")).alias("positions"))
             .select(F.struct("host", "page"), "positions")
         )
-        return with_lookup(self.docs, F.struct(*_page(self.host)), positions, _cleaned)
+        return with_lookup(docs, F.struct(*_page(self.host)), positions, _cleaned)
 
 
 def _page(host: str) -> tuple[Column, Column]:
@@ -79,11 +83,13 @@ def _page(host: str) -> tuple[Column, Column]:
 
 def _cleaned(removed: Column) -> dict[str, Column]:
     def rest(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed["position"])
         return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
 
     shortened = let(F.split("text", "\n"), rest)
+    words = F.aggregate(removed["words"], F.lit(0), lambda total, more: total + more)
     return {
         "clean_text": F.when(removed.isNull(), F.col("text")).otherwise(shortened),
         "n_removed_lines": F.zeroifnull(F.array_size(removed)).cast("long"),
+        "n_removed_words": F.zeroifnull(words).cast("long"),
     }

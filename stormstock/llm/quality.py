@@ -47,28 +47,26 @@ def judge_quality(
     lines = HostLines.of(docs, host)
     is_short = F.col("line_chars") <= rules.short_line_chars
     limit = F.when(is_short, rules.short_line_documents).otherwise(rules.long_line_documents)
-    cleaned = lines.without(lines.pages_per_line().where(F.col("pages") > limit))
-    words = F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
+    overused = lines.pages_per_line().where(F.col("pages") > limit)
+    measured = with_fields(docs, let(F.regexp_extract_all(whole_text(), F.lit(WORD), 0), _measures))
 
-    count, left = F.col("n_words"), F.col("n_words_left")
+    count, left = F.col("n_words"), F.col("n_words") - F.col("n_removed_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * count
     base_failed = (count < rules.min_words) | repetitive
     depleted = (left < rules.min_words) | (100 * left < rules.min_left_percent * count)
-    return with_fields(cleaned, let(words, _measures)).withColumns(
-        {"base_failed": base_failed, "kept": ~base_failed & ~depleted}
+    return lines.removed_from(measured, overused).withColumns(
+        {"n_words_left": left, "base_failed": base_failed, "kept": ~base_failed & ~depleted}
     )
 
 
 def _measures(words: Column) -> Column:
     worded_lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
-    untouched = F.when(F.col("n_removed_lines") == 0, F.size(words))
     measures = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(whole_text(), F.lit(_SYMBOL)),
         "n_dup_lines": let(worded_lines, _surplus),
         "n_repeat_words": _repeat_words(words),
-        "n_words_left": untouched.otherwise(F.regexp_count("clean_text", F.lit(WORD))),
     }
     return F.struct(*[value.cast("long").alias(name) for name, value in measures.items()])
 
