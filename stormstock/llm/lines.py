@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormstock.llm.columns import digest, let, whole_text, with_lookup
-from stormstock.scale.staging import Staged, broadcast_if_small
+from stormstock.scale.staging import Staged, broadcast_if_small, computed_once
 
 
 def normalised(line: Column) -> Column:
@@ -36,8 +36,10 @@ class HostLines:
         """Hash the lines in one pass over the texts."""
         form = F.col("form")
         spaces = F.octet_length(form) - F.octet_length(F.replace(form, F.lit(" ")))
+        # Without the fence, generated code would hash the whole text again for each of its lines.
+        pages = computed_once(docs.select(*_page(host), "text"), "page")
         lines = (
-            docs.select(*_page(host), F.posexplode(F.split(whole_text(), "\n")))
+            pages.select("host", "page", F.posexplode(F.split(whole_text(), "\n")))
             .select("host", "page", "pos", normalised(F.col("col")).alias("form"))
             .select(
                 "host",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stormstock.llm.columns import digest, document_key, let, text_bytes, with_lookup
 from stormstock.llm.suffix_index import PREFIX_BYTES, SuffixIndex
 from stormstock.llm.workers import bucket_of
-from stormstock.scale.staging import Staged, broadcast_if_small, checkpointed_with
+from stormstock.scale.staging import Staged, broadcast_if_small, checkpointed_with, computed_once
 from stormstock.session import SLICE_ROWS, new_folder
 
 _SPANS = "document struct<doc_id: long, text_hash: long>, start int, stop int"
@@ -86,6 +86,7 @@ def _with_bytes(docs: DataFrame, contexts: DataFrame) -> DataFrame:
         F.collect_list(F.struct("prefix", "start", "length", "anchor"))
     )
     texts = docs.select(document_key().alias("document"), text_bytes().alias("text"))
+    texts = computed_once(texts, "document", "text")
     context = F.substr("text", F.col("start") + 1, F.col("length")).alias("bytes")
     return (
         with_lookup(texts, F.col("document"), wanted, lambda found: {"wanted": found})
