@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from stormstock.llm.columns import digest, document_key, let, text_bytes, with_lookup
 from stormstock.llm.suffix_index import PREFIX_BYTES, SuffixIndex
 from stormstock.llm.workers import bucket_of
-from stormstock.scale.staging import Staged, broadcast_if_small, checkpointed_with, computed_once
+from stormstock.scale.staging import (
+    Staged,
+    broadcast_if_small,
+    checkpointed,
+    checkpointed_with,
+    computed_once,
+)
 from stormstock.session import SLICE_ROWS, new_folder
 
 _SPANS = "document struct<doc_id: long, text_hash: long>, start int, stop int"
@@ -68,22 +74,23 @@ def _shared_windows(docs: DataFrame, contexts: DataFrame, match_bytes: int) -> D
         contexts.groupBy("prefix").count().where(rivals > 1),
         F.array(F.zeroifnull(F.sum(rivals)), F.zeroifnull(F.max(rivals))),
     )
-    contested = contexts.join(broadcast_if_small(groups), "prefix")
-    spans = (
-        _with_bytes(docs, contested.where(rivals <= limit))
-        .groupBy(bucket_of(spark, F.col("prefix"), total, limit))
-        .applyInArrow(lambda bucket: _compared(bucket, match_bytes), _SPANS)
-    )
-    if largest > limit:
-        crowded = _with_bytes(docs, contested.where(rivals > limit))
-        spans = spans.union(_compared_by_window(crowded, match_bytes))
-    return spans
+    contested = _with_bytes(docs, contexts.join(broadcast_if_small(groups), "prefix"))
+
+    def compared_in_buckets(some: DataFrame) -> DataFrame:
+        buckets = some.groupBy(bucket_of(spark, F.col("prefix"), total, limit))
+        return buckets.applyInArrow(lambda bucket: _compared(bucket, match_bytes), _SPANS)
+
+    if largest <= limit:
+        return compared_in_buckets(contested)
+    contested = checkpointed(contested)
+    crowded = _compared_by_window(contested.where(rivals > limit), match_bytes)
+    return compared_in_buckets(contested.where(rivals <= limit)).union(crowded)
 
 
 def _with_bytes(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     """The contexts with their ``bytes``, cut from the texts in one pass."""
     wanted = contexts.groupBy("document").agg(
-        F.collect_list(F.struct("prefix", "start", "length", "anchor"))
+        F.collect_list(F.struct("prefix", "count", "start", "length", "anchor"))
     )
     texts = docs.select(document_key().alias("document"), text_bytes().alias("text"))
     texts = computed_once(texts, "document", "text")
@@ -91,7 +98,7 @@ def _with_bytes(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     return (
         with_lookup(texts, F.col("document"), wanted, lambda found: {"wanted": found})
         .select("document", "text", F.inline("wanted"))
-        .select("document", "prefix", "start", "anchor", context)
+        .select("document", "prefix", "count", "start", "anchor", context)
     )
 
 
