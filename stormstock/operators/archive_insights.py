@@ -14,22 +14,47 @@ from stormstock.scale.staging import broadcast_if_small, checkpointed
 
 
 def alert_lifecycle(snapshots: DataFrame) -> DataFrame:
-    """One row per sound alert with counties: when and where it was seen, and its last state."""
-    last_sighting = F.max(
-        F.struct("retrieved_at", "file_id", "feature_index", "event", "severity", "expires_at")
+    """One row per sound alert with counties: when and where it was seen, and its last state.
+
+    Sightings are rolled up by file and then by office, so that neither needs a distinct count,
+    and the counties are counted apart, so that they multiply no sighting.
+    """
+    state = ["event", "severity", "expires_at"]
+    sightings = checkpointed(
+        alert_rules.check_snapshots(snapshots).select(
+            "alert_id",
+            "office_id",
+            "file_id",
+            "counties",
+            F.col("retrieved_at").alias("first_seen_at"),
+            severity_rank(F.col("severity")).alias("peak_severity_rank"),
+            F.struct("retrieved_at", "file_id", "feature_index", *state).alias("last"),
+        )
+    ).where(F.size("counties") > 0)
+    folds = {"first_seen_at": F.min, "peak_severity_rank": F.max, "last": F.max}
+    extremes = [fold(name).alias(name) for name, fold in folds.items()]
+    reach = (
+        sightings.select("alert_id", F.explode("counties").alias("county_fips"))
+        .groupBy("alert_id")
+        .agg(F.count_distinct("county_fips").alias("county_count"))
     )
     return (
-        alert_rules.check_snapshots(snapshots)
-        .withColumn("county_fips", F.explode(F.array_distinct("counties")))
+        sightings.groupBy("alert_id", "office_id", "file_id")
+        .agg(*extremes)
+        .groupBy("alert_id", "office_id")
+        .agg(*extremes, F.count("*").alias("files"))
         .groupBy("alert_id")
-        .agg(
-            F.min("retrieved_at").alias("first_seen_at"),
-            F.max("retrieved_at").alias("last_seen_at"),
-            F.count_distinct("file_id").alias("file_count"),
-            F.count_distinct("office_id").alias("office_count"),
-            F.count_distinct("county_fips").alias("county_count"),
-            F.max(severity_rank(F.col("severity"))).alias("peak_severity_rank"),
-            *[last_sighting[name].alias(name) for name in ("event", "severity", "expires_at")],
+        .agg(*extremes, F.sum("files").alias("file_count"), F.count("*").alias("office_count"))
+        .join(reach, "alert_id")
+        .select(
+            "alert_id",
+            "first_seen_at",
+            F.col("last.retrieved_at").alias("last_seen_at"),
+            "file_count",
+            "office_count",
+            "county_count",
+            "peak_severity_rank",
+            *[f"last.{name}" for name in state],
         )
     )
 
