@@ -90,10 +90,13 @@ def route_to(spark: SparkSession, addresses: int) -> Route:
 
 
 def _resorted(parcels: DataFrame, span: int, narrower: int) -> DataFrame:
-    """As many groups share a span's parcels as it has addresses, so each gets one's worth."""
+    """As many groups share a span's parcels as it has addresses, so each gets one's worth.
+
+    They are sorted first, so that a task that is tried again makes the very same parcels.
+    """
     share = F.pmod(F.xxhash64("payload"), F.lit(span)).alias("share")
     return parcels.groupBy("address", share).applyInArrow(
-        lambda some: _parcelled(list(_records(some)), narrower), PARCELS
+        lambda some: _parcelled(list(_records(some.sort_by("payload"))), narrower), PARCELS
     )
 
 
