@@ -23,9 +23,10 @@ _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
-_PARAGRAPHS = frozenset(
-    "address blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr legend li ol p "
-    "pre summary tbody tfoot th thead tr ul".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | frozenset(
+    "address blockquote br caption dd dl dt figcaption figure hr legend li ol p pre summary tbody "
+    "tfoot th thead tr ul".split()
 )
 _CONTAINERS = frozenset("article body center details div fieldset main section table td".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
@@ -124,11 +125,13 @@ class _Page(HTMLParser):
                 self._end(("p",))
         parent, values = self._open[-1], {name: value or "" for name, value in attrs}
         hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+        # The labels of headings name their topics, and those within code its syntax.
+        may_declare = tag not in _HEADINGS and parent.tag not in ("code", "pre")
         node = _Node(
             tag,
             parent,
             unseen=parent.unseen or hidden or tag in _UNSEEN,
-            furniture=tag in _FURNITURE or _is_labelled_furniture(values),
+            furniture=tag in _FURNITURE or (may_declare and _is_labelled_furniture(values)),
             in_link=parent.in_link or tag == "a",
             has_headline=tag in ("h1", "main"),
         )

@@ -21,7 +21,7 @@ from tests.llm.corpora import (
     row,
     with_clashing_columns,
 )
-from tests.support.frames import assert_same_rows, frame, stored_rows, tuples
+from tests.support.frames import assert_same_rows, frame, stored_rows
 
 
 def folded(text: str | None) -> str:
@@ -81,7 +81,8 @@ def test_awkward_and_empty_tables(spark, awkward_corpus, empty_corpus, tight_lim
 
 
 def test_the_sample_has_just_the_leaks_that_a_plain_search_finds(spark, sample_dir):
-    items = [(item["item_id"], folded(item["text"])) for item in stored_rows(sample_dir, "benchmark")]
+    benchmark = stored_rows(sample_dir, "benchmark")
+    items = [(item["item_id"], folded(item["text"])) for item in benchmark]
     texts = [(doc["doc_id"], folded(doc["text"])) for doc in stored_rows(sample_dir, "documents")]
     verbatim = [(doc, item_id) for doc, text in texts for item_id, item in items if item in text]
     whole = benchmark_leaks(spark, sample_dir).where("found_passages = item_passages AND edits = 0")

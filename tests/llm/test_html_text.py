@@ -67,6 +67,11 @@ def test_a_labelled_wrapper_of_the_whole_page_is_no_furniture():
     assert main_text(page) == f"Title {STORY_TEXT}"
 
 
+def test_labels_on_headings_and_within_code_drop_nothing():
+    page = f"<article>{STORY}<h2 id=related-work>More</h2><pre><span class=comment># why</span>"
+    assert main_text(page) == f"{STORY_TEXT} More # why"
+
+
 def test_inline_tags_join_and_blocks_part():
     page = (
         "<title>No</title><article><h1>A &amp; B</h1><p>un<b>bro</b>ken\n <a href=/>link</a>&#33;"

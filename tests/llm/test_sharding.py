@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stormstock.llm.queries import shard_assignments
 from stormstock.llm.sharding import assign_shards, number_slots, write_shards
 from tests.llm.corpora import documents, numbered, prose, with_clashing_columns
-from tests.support.frames import assert_same_rows, dicts, frame, stored_rows, tuples
+from tests.support.frames import assert_same_rows, dicts, frame, stored_rows
 
 
 def grouped(rows: list[dict], key: str, value: str) -> dict:
@@ -23,7 +23,8 @@ def grouped(rows: list[dict], key: str, value: str) -> dict:
 
 def test_shards_are_even_and_slots_have_no_gaps(spark, corpus_dir):
     result = shard_assignments(spark, corpus_dir).toArrow()
-    texts = [(d["doc_id"], (d["text"] or "").encode()) for d in stored_rows(corpus_dir, "documents")]
+    docs = stored_rows(corpus_dir, "documents")
+    texts = [(doc["doc_id"], (doc["text"] or "").encode()) for doc in docs]
     assert_same_rows(
         result.drop_columns(["shard", "slot"]),
         [(doc_id, len(text) + 1, zlib.crc32(text), "bytes", None) for doc_id, text in texts],
@@ -38,7 +39,9 @@ def test_shards_are_even_and_slots_have_no_gaps(spark, corpus_dir):
 
 def test_the_tree_equals_one_built_in_memory(spark):
     random = Random(5)
-    points = [(n, random.random() * 1e4, random.random(), random.randint(1, 99)) for n in range(300)]
+    points = [
+        (n, random.random() * 1e4, random.random(), random.randint(1, 99)) for n in range(300)
+    ]
 
     def extent(some, axis):
         return math.log1p(max(p[axis] for p in some)) - math.log1p(min(p[axis] for p in some))
@@ -67,7 +70,8 @@ def test_small_groups_stay_whole_and_a_huge_one_is_divided(spark, tight_limits,
     rows = dicts(number_slots(assigned))
     for text, shards in grouped(rows, "text", "shard").items():
         assert len(set(shards)) == 1 or text == texts[-2]
-    assert all(abs(sum(each) - target) <= 100 for each in grouped(rows, "shard", "n_chars").values())
+    for sizes in grouped(rows, "shard", "n_chars").values():
+        assert abs(sum(sizes) - target) <= len(texts[-1])
 
     write_shards(assigned.select("doc_id", "text", "shard"), str(tmp_path / "shards"))
     rows.sort(key=lambda each: each["slot"])
