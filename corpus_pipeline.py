@@ -3,10 +3,17 @@
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were
 given. What a stage returns is written as Parquet and read again for the next, so no stage is ever
 computed twice, whichever executors are lost.
+
+Every stage takes any rows, as ``stormstock.llm`` describes. Null and empty texts are rejected by
+the first, and a repeated row stays once after the third. Other columns pass through unchanged.
+
+To run it as a job: ``spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +25,7 @@ from stormstock.llm.queries import BYTE_RANKS
 from stormstock.llm.simhash import drop_near_duplicates
 from stormstock.llm.tables import prepared, read_table, vocabulary_file
 from stormstock.scale.staging import Staged
+from stormstock.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,3 +94,11 @@ def _with_clean_text(cleaned: DataFrame) -> DataFrame:
         shortened = F.when(F.col("n_removed_lines") > 0, F.length("clean_text"))
         row = row.withField("n_chars", shortened.otherwise(F.col("row.n_chars")))
     return cleaned.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data", help="the folder with the tables documents and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data).write.parquet(args.output)
