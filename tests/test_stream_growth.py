@@ -71,7 +71,9 @@ def shuffled_rows(spark, action) -> int:
     first = int(context.dagScheduler().nextStageId())
     action()
     context.listenerBus().waitUntilEmpty()
-    stages = range(first, int(context.dagScheduler().nextStageId()))
+    planned = range(first, int(context.dagScheduler().nextStageId()))
+    # Spark forgets the stages that it skipped before any that ran.
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, planned)
     return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
 
 
