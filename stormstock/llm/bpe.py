@@ -12,10 +12,11 @@ from __future__ import annotations
 import base64
 import math
 import sys
+from array import array
 from bisect import bisect_left, bisect_right
-from functools import lru_cache
+from collections.abc import Callable, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import accumulate, chain
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +31,7 @@ from stormstock.llm.workers import PerWorker
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NO_MERGE = sys.maxsize
-_REMEMBERED_PIECES = 400_000
+_PIECES_PER_GENERATION = 170_000
 _FIRST_REACH = 4
 
 
@@ -81,15 +82,23 @@ class BytePairCodec:
         return both(text.cast("binary"))
 
     def _encoded(self, texts: pa.Array) -> pa.Array:
-        encode = self._coder.get().encode
-        decoded = ((text.as_py() or b"").decode(errors="replace") for text in texts)
-        lists = [np.array(encode(text), np.int32) for text in decoded]
-        return pa.array(lists, pa.list_(pa.int32()))
+        coder, ids, ends = self._coder.get(), array("i"), array("i", [0])
+        for text in texts:
+            ids += coder.encode((text.as_py() or b"").decode(errors="replace"))
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(_as_arrow(ends), _as_arrow(ids))
 
     def _decoded(self, lists: pa.Array) -> pa.Array:
-        decode = self._coder.get().decode
-        plain = (ids.values.to_numpy().tolist() if ids.is_valid else [] for ids in lists)
-        return pa.array(map(decode, plain), pa.binary())
+        coder, data, ends = self._coder.get(), bytearray(), array("i", [0])
+        for ids in lists:
+            data += coder.decode(np.from_dlpack(ids.values).tolist() if ids.values else [])
+            ends.append(len(data))
+        buffers = [None, pa.py_buffer(ends), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.binary(), len(lists), buffers)
+
+
+def _as_arrow(numbers: array) -> pa.Array:
+    return pa.Array.from_buffers(pa.int32(), len(numbers), [None, pa.py_buffer(numbers)])
 
 
 def read_ranks(ranks_file: str) -> dict[bytes, int]:
@@ -106,22 +115,22 @@ class TreeCoder:
         self._token_of = {rank: token for token, rank in ranks.items()}.__getitem__
         self._split = regex.compile(pattern).findall
         self._leaf = max(1, leaf_bytes)
-        self._piece_ids = lru_cache(_REMEMBERED_PIECES)(self._merged)
+        self._piece_ids = _Memo(self._merged).__getitem__
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> array:
         """The ids that merging each match of the pattern by itself would give."""
         pieces = list(map(str.encode, self._split(text, concurrent=False)))
         data, ends = b"".join(pieces), list(accumulate(map(len, pieces)))
 
-        def directly(start: int, stop: int) -> list[int]:
+        def directly(start: int, stop: int) -> array:
             first, last = bisect_right(ends, start), bisect_left(ends, stop)
             if first == last:
-                return list(self._merged(data[start:stop]))
+                return array("i", self._merged(data[start:stop]))
             parts = pieces[first : last + 1]
             parts[0], parts[-1] = data[start : ends[first]], data[ends[last - 1] : stop]
-            return list(chain.from_iterable(map(self._piece_ids, parts)))
+            return array("i", b"".join(map(self._piece_ids, parts)))
 
-        def joined(left: list[int], seam: int, right: list[int]) -> list[int]:
+        def joined(left: array, seam: int, right: array) -> array:
             reach = _FIRST_REACH
             while True:
                 before, after = left[-reach:], right[:reach]
@@ -132,27 +141,27 @@ class TreeCoder:
                     return left[:-reach] + window + right[reach:]
                 reach *= 2
 
-        def by_halves(start: int, stop: int) -> list[int]:
+        def by_halves(start: int, stop: int) -> array:
             leaves = math.ceil((stop - start) / self._leaf)
             if leaves == 1:
                 return directly(start, stop)
             middle = start + leaves // 2 * self._leaf
             return joined(by_halves(start, middle), middle, by_halves(middle, stop))
 
-        return by_halves(0, len(data)) if data else []
+        return by_halves(0, len(data)) if data else array("i")
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: Sequence[int]) -> bytes:
         """The bytes of some ids: those of the halves, one after the other."""
         if len(ids) <= self._leaf:
             return b"".join(map(self._token_of, ids))
         middle = len(ids) // 2
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
-    def _size(self, ids: list[int]) -> int:
+    def _size(self, ids: Sequence[int]) -> int:
         return sum(map(len, map(self._token_of, ids)))
 
-    def _merged(self, piece: bytes) -> tuple[int, ...]:
-        """Merge neighbours, the lowest rank and then the leftmost first, while any make a token."""
+    def _merged(self, piece: bytes) -> bytes:
+        """The packed ids after merging neighbours, the lowest rank and then the leftmost first."""
         rank_of, size = self._ranks.get, len(piece)
         # The end of the token that starts at a byte, or 0, and the start of the one before it.
         ends, starts = list(range(1, size + 1)), list(range(-1, size))
@@ -167,4 +176,19 @@ class TreeCoder:
                     heappush(pairs, (rank, starts[start], stop))
                 if stop < size and (rank := rank_of(piece[start : ends[stop]])) is not None:
                     heappush(pairs, (rank, start, ends[stop]))
-        return tuple([self._ranks[piece[start:stop]] for start, stop in enumerate(ends) if stop])
+        ids = [self._ranks[piece[start:stop]] for start, stop in enumerate(ends) if stop]
+        return array("i", ids).tobytes()
+
+
+class _Memo(dict):
+    """A function's recent results in two generations, at half the memory of an exact LRU cache."""
+
+    def __init__(self, function: Callable[[bytes], bytes]):
+        super().__init__()
+        self._function, self._older = function, {}
+
+    def __missing__(self, piece: bytes) -> bytes:
+        if len(self) >= _PIECES_PER_GENERATION:
+            self._older = self.copy()
+            self.clear()
+        return self.setdefault(piece, self._older.pop(piece, None) or self._function(piece))

@@ -46,7 +46,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, corpus_dir):
 )
 def test_any_tree_gives_the_same_ids(runs, leaf_bytes, name):
     text, tree = "".join(piece * times for piece, times in runs), coder(leaf_bytes, name)
-    ids = tree.encode(text)
+    ids = tree.encode(text).tolist()
     assert ids == library(name).encode_ordinary(text)
     assert tree.decode(ids) == text.encode()
 
@@ -55,13 +55,13 @@ def test_any_tree_gives_the_same_ids(runs, leaf_bytes, name):
 def test_each_token_by_itself_is_encoded_as_the_library_does(name):
     for token in read_ranks(vocabulary_file(name)):
         text = token.decode(errors="ignore")
-        assert coder(3, name).encode(text) == library(name).encode_ordinary(text)
+        assert coder(3, name).encode(text).tolist() == library(name).encode_ordinary(text)
 
 
 @pytest.mark.parametrize("unit", ["a", "=", " ", "ab", "字", "123"])
 def test_a_long_text_without_a_break(unit):
     text = unit * 20_001
-    assert coder(256).encode(text) == library().encode_ordinary(text)
+    assert coder(256).encode(text).tolist() == library().encode_ordinary(text)
 
 
 def test_columns_can_be_encoded_and_decoded_apart(spark):
