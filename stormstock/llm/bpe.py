@@ -11,12 +11,10 @@ from __future__ import annotations
 
 import base64
 import math
-import sys
 from array import array
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Sequence
-from heapq import heapify, heappop, heappush
-from itertools import accumulate
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
@@ -25,13 +23,13 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from stormstock.llm.byte_merges import MergedPieces
 from stormstock.llm.workers import PerWorker
 
 # The usual split of byte-level vocabularies. No token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_NO_MERGE = sys.maxsize
-_PIECES_PER_GENERATION = 170_000
+_PIECES_AT_ONCE = 200_000
 _FIRST_REACH = 4
 
 
@@ -83,8 +81,8 @@ class BytePairCodec:
 
     def _encoded(self, texts: pa.Array) -> pa.Array:
         coder, ids, ends = self._coder.get(), array("i"), array("i", [0])
-        for text in texts:
-            ids += coder.encode((text.as_py() or b"").decode(errors="replace"))
+        for more in coder.encode_all((t.as_py() or b"").decode(errors="replace") for t in texts):
+            ids += more
             ends.append(len(ids))
         return pa.ListArray.from_arrays(_as_arrow(ends), _as_arrow(ids))
 
@@ -108,27 +106,43 @@ def read_ranks(ranks_file: str) -> dict[bytes, int]:
 
 
 class TreeCoder:
-    """Encodes and decodes one text at a time."""
+    """Encodes and decodes texts, each over its own tree."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str, leaf_bytes: int):
         self._ranks = ranks
         self._token_of = {rank: token for token, rank in ranks.items()}.__getitem__
         self._split = regex.compile(pattern).findall
         self._leaf = max(1, leaf_bytes)
-        self._piece_ids = _Memo(self._merged).__getitem__
+        self._merged = MergedPieces(ranks)
 
     def encode(self, text: str) -> array:
         """The ids that merging each match of the pattern by itself would give."""
-        pieces = list(map(str.encode, self._split(text, concurrent=False)))
+        return self._reduced(self._pieces(text))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[array]:
+        """The same for many texts, faster, since their leaves' pieces are merged side by side."""
+        split = map(self._pieces, texts)
+        for first in split:
+            group, count = [first], len(first)
+            while count < _PIECES_AT_ONCE and (more := next(split, None)) is not None:
+                group.append(more)
+                count += len(more)
+            self._merged.prepare(chain.from_iterable(group))
+            yield from map(self._reduced, group)
+
+    def _pieces(self, text: str) -> list[bytes]:
+        return list(map(str.encode, self._split(text, concurrent=False)))
+
+    def _reduced(self, pieces: list[bytes]) -> array:
         data, ends = b"".join(pieces), list(accumulate(map(len, pieces)))
 
         def directly(start: int, stop: int) -> array:
             first, last = bisect_right(ends, start), bisect_left(ends, stop)
             if first == last:
-                return array("i", self._merged(data[start:stop]))
+                return array("i", self._merged[data[start:stop]])
             parts = pieces[first : last + 1]
             parts[0], parts[-1] = data[start : ends[first]], data[ends[last - 1] : stop]
-            return array("i", b"".join(map(self._piece_ids, parts)))
+            return array("i", b"".join(map(self._merged.__getitem__, parts)))
 
         def joined(left: array, seam: int, right: array) -> array:
             reach = _FIRST_REACH
@@ -159,36 +173,3 @@ class TreeCoder:
 
     def _size(self, ids: Sequence[int]) -> int:
         return sum(map(len, map(self._token_of, ids)))
-
-    def _merged(self, piece: bytes) -> bytes:
-        """The packed ids after merging neighbours, the lowest rank and then the leftmost first."""
-        rank_of, size = self._ranks.get, len(piece)
-        # The end of the token that starts at a byte, or 0, and the start of the one before it.
-        ends, starts = list(range(1, size + 1)), list(range(-1, size))
-        pairs = [(rank_of(piece[at : at + 2], _NO_MERGE), at, at + 2) for at in range(size - 1)]
-        heapify(pairs)
-        while pairs and pairs[0][0] != _NO_MERGE:
-            _, start, stop = heappop(pairs)
-            middle = ends[start]
-            if 0 < middle < stop and ends[middle] == stop:
-                ends[start], ends[middle], starts[stop] = stop, 0, start
-                if start and (rank := rank_of(piece[starts[start] : stop])) is not None:
-                    heappush(pairs, (rank, starts[start], stop))
-                if stop < size and (rank := rank_of(piece[start : ends[stop]])) is not None:
-                    heappush(pairs, (rank, start, ends[stop]))
-        ids = [self._ranks[piece[start:stop]] for start, stop in enumerate(ends) if stop]
-        return array("i", ids).tobytes()
-
-
-class _Memo(dict):
-    """A function's recent results in two generations, at half the memory of an exact LRU cache."""
-
-    def __init__(self, function: Callable[[bytes], bytes]):
-        super().__init__()
-        self._function, self._older = function, {}
-
-    def __missing__(self, piece: bytes) -> bytes:
-        if len(self) >= _PIECES_PER_GENERATION:
-            self._older = self.copy()
-            self.clear()
-        return self.setdefault(piece, self._older.pop(piece, None) or self._function(piece))

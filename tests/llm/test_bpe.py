@@ -53,9 +53,12 @@ def test_any_tree_gives_the_same_ids(runs, leaf_bytes, name):
 
 @pytest.mark.parametrize("name", RANK_FILES)
 def test_each_token_by_itself_is_encoded_as_the_library_does(name):
-    for token in read_ranks(vocabulary_file(name)):
-        text = token.decode(errors="ignore")
+    texts = [token.decode(errors="ignore") for token in read_ranks(vocabulary_file(name))]
+    for text in texts:
         assert coder(3, name).encode(text).tolist() == library(name).encode_ordinary(text)
+    texts += [text * 3 + "\0" for text in texts]
+    together = [ids.tolist() for ids in coder(1024, name).encode_all(texts)]
+    assert together == [library(name).encode_ordinary(text) for text in texts]
 
 
 @pytest.mark.parametrize("unit", ["a", "=", " ", "ab", "字", "123"])
