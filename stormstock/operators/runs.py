@@ -69,7 +69,8 @@ class RunCalendar:
         first, last = (F.timestamp_micros(F.lit(self.micros[end])) for end in (0, -1))
         if len(self) == 1:
             return F.col(column) == first
-        is_listed = self.time_at(self.last_index_by(column)) == F.col(column)
+        # This becomes a hash set in generated code, where a search would slow the whole scan.
+        is_listed = F.expr(f"unix_micros({column}) IN {self.micros}")
         return F.col(column).between(first, last) & is_listed
 
     def last_index_by(self, instant: Column | str) -> Column:
