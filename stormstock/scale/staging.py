@@ -92,6 +92,11 @@ class Measured:
         """Whether the rows are within the broadcast limit."""
         return self.byte_count <= BROADCAST_BYTES.of(self.rows.sparkSession)
 
+    @property
+    def for_join(self) -> DataFrame:
+        """The rows as the lookup side of a join: broadcast if they are small."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
 
 def _variable_bytes(field: StructField) -> Column | None:
     kind = field.dataType
@@ -116,8 +121,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     the other side isn't shuffled at all. Beyond it the join is between two plain shuffles,
     which is the one form in which adaptive execution splits a hot key across tasks.
     """
-    side = measured(rows)
-    return F.broadcast(side.rows) if side.is_small else side.rows
+    return measured(rows).for_join
 
 
 def computed_once(rows: DataFrame, *costly: str) -> DataFrame:

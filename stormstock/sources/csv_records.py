@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stormstock.functions.csv_text import ends_within_quotes
 from stormstock.scale.ordered import OrderedGroups, max_before, sum_before
-from stormstock.scale.staging import broadcast_if_small, checkpointed
+from stormstock.scale.staging import broadcast_if_small, checkpointed, measured
 from stormstock.sources.csv_files import with_file_position
 
 
@@ -25,10 +25,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     scanned = spark.read.text(path, lineSep="\n")
     scanned = scanned.select(F.col("_metadata.file_path").alias("file"), "value")
     lines = with_file_position(scanned, "line")
-    extents = broadcast_if_small(
+    extents = measured(
         lines.groupBy("file").agg(F.min("line").alias("first"), F.max("line").alias("last"))
     )
-    broken = broadcast_if_small(_lines_of_broken_records(lines, extents))
+    broken = broadcast_if_small(_lines_of_broken_records(lines, extents.rows))
     marked = lines.join(broken, "line", "left")
     in_order = F.sort_array(F.collect_list(F.struct("line", "value")))
     mended = (
@@ -39,7 +39,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     whole = marked.where(F.col("opening").isNull()).select("file", "line", "value")
     return checkpointed(
         whole.union(mended)
-        .join(extents, "file")
+        .join(extents.for_join, "file")
         .select(
             "file",
             "line",

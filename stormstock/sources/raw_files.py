@@ -14,7 +14,7 @@ from stormstock.functions.csv_text import split_cells
 from stormstock.operators.facility_files import bound_cells, column_positions, missing_columns
 from stormstock.operators.snapshots import identified
 from stormstock.scale.ordered import OrderedGroups, sum_before
-from stormstock.scale.staging import broadcast_if_small
+from stormstock.scale.staging import measured
 from stormstock.schemas import FACILITY_COLUMNS
 from stormstock.session import configure
 from stormstock.sources import csv_files, csv_records, feeds, task_files
@@ -128,7 +128,7 @@ def read_register(spark: SparkSession, path: str) -> DataFrame:
     """
     records = csv_records.read_records(configure(spark), str(path))
     records, cells = records.withColumn("cells", split_cells(F.col("record"))), F.col("cells")
-    headers = broadcast_if_small(
+    headers = measured(
         records.where("is_header").select(
             "file",
             column_positions(cells, _REGISTER_COLUMNS).alias("positions"),
@@ -136,13 +136,13 @@ def read_register(spark: SparkSession, path: str) -> DataFrame:
             F.array_contains(cells, "row_id").alias("has_ids"),
         )
     )
-    missing, has_ids = headers.agg(F.min("missing"), F.bool_and("has_ids")).first()
+    missing, has_ids = headers.rows.agg(F.min("missing"), F.bool_and("has_ids")).first()
     if missing or has_ids is None:
         raise InvalidInput(f"missing_columns: {missing or ','.join(sorted(FACILITY_COLUMNS))}")
 
     bound = (
         records.where(~F.col("is_header") & (F.col("record") != ""))
-        .join(headers, "file")
+        .join(headers.for_join, "file")
         .select(F.lit(0).alias("register"), "line", *bound_cells(_REGISTER_COLUMNS))
     )
     if not has_ids:
