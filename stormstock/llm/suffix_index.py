@@ -101,7 +101,7 @@ class SuffixIndex:
         runs = suffixes.groupBy("prefix").agg(
             F.min(F.struct(*suffixes.columns[1:])).alias("place"), F.count("*").alias("suffixes")
         )
-        name = self._write_level(runs)
+        name = self._write_level(runs.repartition(self._state["buckets"], "prefix"))
         matches = self._new_name("matches")
         self._scanned(suffixes, name).write.parquet(f"{self._path}/{matches}", compression="zstd")
 
@@ -144,9 +144,9 @@ class SuffixIndex:
     # are external, so their files stay, and so does a DataFrame that has been made from them.
 
     def _write_level(self, entries: DataFrame) -> str:
-        name, buckets = self._new_name("level"), self._state["buckets"]
-        writer = entries.repartition(buckets, "prefix").write.bucketBy(buckets, "prefix")
-        writer.sortBy("prefix").saveAsTable(
+        """Write entries of which each task holds one bucket."""
+        name = self._new_name("level")
+        entries.write.bucketBy(self._state["buckets"], "prefix").sortBy("prefix").saveAsTable(
             name, format="parquet", path=f"{self._folder.uri}/{name}", compression="zstd"
         )
         self._spark.sql(f"DROP TABLE {name}")
