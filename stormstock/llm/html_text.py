@@ -12,6 +12,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,6 +39,8 @@ _FURNITURE_WORDS = frozenset(
     "modal nav navbar navigation newsletter notice pagination popup promo related search share "
     "sidebar social sponsor sponsored subscribe".split()
 )
+# After one of these, a label names an element's neighbours or topic instead of its kind.
+_QUALIFIERS = frozenset("category has no tag topic with without".split())
 # A start tag that ends open elements: those that it ends, and those that shield them from it.
 _IMPLIED_ENDS = {
     "a": (("a",), ()),
@@ -167,7 +170,12 @@ class _Page(HTMLParser):
 
 def _is_labelled_furniture(attributes: dict[str, str]) -> bool:
     labels = " ".join([attributes.get(name, "") for name in ("class", "id", "role")])
-    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, _LABEL_WORD.findall(labels)))
+    return any(map(_names_furniture, labels.split()))
+
+
+def _names_furniture(label: str) -> bool:
+    words = map(str.lower, _LABEL_WORD.findall(label))
+    return not _FURNITURE_WORDS.isdisjoint(takewhile(lambda word: word not in _QUALIFIERS, words))
 
 
 def _measure(nodes: list[_Node]) -> None:
@@ -181,7 +189,7 @@ def _measure(nodes: list[_Node]) -> None:
         parent.link_tags += node.link_tags + (node.tag == "a")
         parent.has_headline |= node.has_headline
     for node in elements:
-        # A form or a "with-sidebar" element around the headline and most of the page is layout.
+        # A form or a "sidebar-left" element around the headline and most of the page is layout.
         wraps_page = node.has_headline and 2 * node.chars > body.chars and node.tag != "header"
         node.furniture = node.parent.furniture or (node.furniture and not wraps_page)
     for node in reversed(nodes):

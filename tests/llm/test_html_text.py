@@ -62,11 +62,20 @@ def test_clutter_is_left_out_beside_and_within_the_article(clutter):
     assert main_text(f"{clutter}<article>{STORY}{clutter}</article>{clutter}") == STORY_TEXT
 
 
-def test_a_labelled_wrapper_of_the_whole_page_is_no_furniture():
-    page = f"<form><div class=with-sidebar><div><h1>Title</h1>{STORY}</div><nav>{LINKS}</nav></div>"
+@pytest.mark.parametrize("label", ["with-sidebar", "sidebar-left"])
+def test_a_labelled_wrapper_of_the_whole_page_is_no_furniture(label):
+    page = f"<form><div class={label}><div><h1>Title</h1>{STORY}</div><nav>{LINKS}</nav></div>"
     assert main_text(page) == f"Title {STORY_TEXT}"
 
 
+@pytest.mark.parametrize(
+    "label", ["post has-comments", "content-with-sidebar", "post category-social", "tag-cookies"]
+)
+def test_a_label_that_names_neighbours_or_topics_is_no_furniture(label):
+    beside = f"<div class=sidebar-with-ads><p>{CHATTER * 5}</div>"
+    assert main_text(f"<article class='{label}'>{STORY}</article>{beside}") == STORY_TEXT
+
+
 def test_labels_on_headings_and_within_code_drop_nothing():
     page = f"<article>{STORY}<h2 id=related-work>More</h2><pre><span class=comment># why</span>"
     assert main_text(page) == f"{STORY_TEXT} More # why"
