@@ -88,7 +88,10 @@ def _shared_windows(docs: DataFrame, contexts: DataFrame, match_bytes: int) -> D
 
 
 def _with_bytes(docs: DataFrame, contexts: DataFrame) -> DataFrame:
-    """The contexts with their ``bytes``, cut from the texts in one pass."""
+    """The contexts with their ``bytes``, cut from the texts in one pass.
+
+    Each comes once however often its row is repeated, or all the repeats would meet in one task.
+    """
     wanted = contexts.groupBy("document").agg(
         F.collect_list(F.struct("prefix", "count", "start", "length", "anchor"))
     )
@@ -99,6 +102,7 @@ def _with_bytes(docs: DataFrame, contexts: DataFrame) -> DataFrame:
         with_lookup(texts, F.col("document"), wanted, lambda found: {"wanted": found})
         .select("document", "text", F.inline("wanted"))
         .select("document", "prefix", "count", "start", "anchor", context)
+        .distinct()
     )
 
 
