@@ -29,8 +29,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # The JVM never compiles a longer method, and the validation rules generate some.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Beyond the default of 32 paths, Spark starts a task to look at each one.
+    # Beyond the default of 32 paths, Spark starts a task to look at each one, up to 10,000 tasks.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "100",
 }
 
 # Settings that can only be made when a session starts. Results don't depend on them.

@@ -20,6 +20,9 @@ from stormstock.session import configure
 from stormstock.sources import csv_files, csv_records, feeds, task_files
 from stormstock.sources.filesystem import Folder
 
+# A raw file is a single document, so a batch takes far more of them than of Parquet files.
+SNAPSHOTS_PER_BATCH = 20_000
+
 _REGULAR_SNAPSHOTS = "alerts_*.json"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _REGISTER_COLUMNS = ["row_id", *FACILITY_COLUMNS]
@@ -62,13 +65,16 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return identified(_whole_files(spark, path, "*.json"))
 
 
-def follow_snapshots(spark: SparkSession, path: str) -> DataFrame:
+def follow_snapshots(
+    spark: SparkSession, path: str, files_per_batch: int = SNAPSHOTS_PER_BATCH
+) -> DataFrame:
     """The ``alerts_*.json`` files that land under a folder, as a stream of snapshots.
 
     A file must appear whole, as by a rename. One of zero bytes starts a batch but has no row in
     it; ``empty_snapshots`` gives those.
     """
-    return identified(_filled_files(feeds.file_stream(spark), path, _REGULAR_SNAPSHOTS))
+    reader = feeds.file_stream(spark, files_per_batch)
+    return identified(_filled_files(reader, path, _REGULAR_SNAPSHOTS))
 
 
 def empty_snapshots(spark: SparkSession, path: str) -> DataFrame:

@@ -80,18 +80,30 @@ def refresh_reports(
 
 
 def watch_raw_folders(
-    raw_folder: str, facility_csvs: DataFrame, folder: str, interval: str | None = None
+    raw_folder: str,
+    facility_csvs: DataFrame,
+    folder: str,
+    interval: str | None = None,
+    files_per_batch: int = raw_files.SNAPSHOTS_PER_BATCH,
 ) -> StreamingQuery:
-    """Do as ``refresh_reports`` does for the JSON files that appear in the offices' folders."""
+    """Do as ``refresh_reports`` does for the JSON files that appear in the offices' folders.
+
+    Files of zero bytes are found by listing the folders. A job that only catches up takes the files
+    that are there when it starts, so it lists them once, however many batches they make.
+    """
     spark, files = facility_csvs.sparkSession, _stored_files(facility_csvs)
-    store = Store(spark, folder)
+    store, is_listed = Store(spark, folder), False
 
     def writes_for(batch: DataFrame, _: int) -> list[Write]:
-        empty = raw_files.empty_snapshots(spark, raw_folder)
-        unlogged = empty.join(store.read(REFUSED_SNAPSHOTS), FILE_IDENTITY, "left_anti")
-        return _report_writes(files, batch.unionByName(unlogged))
-
-    return runner.start(raw_files.follow_snapshots(spark, raw_folder), store, writes_for, interval)
+        nonlocal is_listed
+        if interval or not is_listed:
+            empty = raw_files.empty_snapshots(spark, raw_folder)
+            unlogged = empty.join(store.read(REFUSED_SNAPSHOTS), FILE_IDENTITY, "left_anti")
+            batch, is_listed = batch.unionByName(unlogged), True
+        return _report_writes(files, batch)
+
+    landing = raw_files.follow_snapshots(spark, raw_folder, files_per_batch)
+    return runner.start(landing, store, writes_for, interval)
 
 
 def build_log(store: Store) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -158,6 +159,21 @@ def test_raw_files_give_the_reports_of_a_batch_replay_across_stops(spark, tmp_pa
         assert_same_rows(store.read(table), tuples(replayed.read(table)))
 
 
+def test_catching_up_lists_the_raw_folders_once_and_logs_every_empty_file(spark, tmp_path, out):
+    raw, files = tmp_path / "raw", facility_files_of(spark, {1: ONE_DEPOT})
+    landed = [snapshot(at, 1, at, "" if at % 2 else document()) for at in range(4)]
+    raw_files.land_snapshots(snapshots_of(spark, *landed), raw)
+    with mock.patch.object(raw_files, "empty_snapshots", wraps=raw_files.empty_snapshots) as lists:
+        run(lambda: snapshots.watch_raw_folders(raw, files, out, files_per_batch=2))
+
+    store = Store(spark, out)
+    assert store.notes["batch_id"] == 1 and lists.call_count == 1
+    assert_same_rows(
+        snapshots.build_log(store).select("file_name", "outcome"),
+        [(file_name(at), "invalid_json" if at % 2 else "built") for at in range(4)],
+    )
+
+
 def test_a_late_row_corrects_a_notice_without_issuing_another(spark, tmp_path, out):
     feed = Feed(spark, tmp_path, "county_alerts")
     facilities = facilities_of(spark, facility("short"), facility("stocked", 99))
