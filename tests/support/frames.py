@@ -68,10 +68,10 @@ def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
+def run_sql(data_dir: str, statement: str, tables=TABLE_SCHEMAS) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET timezone = 'UTC'")
-        for table in TABLE_SCHEMAS:
+        for table in tables:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return database.sql(statement).to_arrow_table()
 
