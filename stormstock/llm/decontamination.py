@@ -4,6 +4,9 @@ By the q-gram lemma, a passage of m characters shares at least m + 1 - q(k + 1)
 text that is within k edits of it, and these lie on k + 1 neighbouring diagonals. Shared q-grams
 are therefore counted in overlapping bands of diagonals, and only the bands that reach the bound
 are aligned. The filter loses no match (Rasmussen, Stoye and Myers, 2006).
+
+Items are indexed whole. The bound is applied to an item's passages, which tell how much of it has
+leaked, and to a window at each of its offsets, which finds an excerpt wherever it starts.
 """
 
 from __future__ import annotations
@@ -12,7 +15,6 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +48,8 @@ class LeakRules:
     q: int = 7
     # The bytes of benchmark text that one pass over the documents searches for.
     block_bytes: int = 2_000_000
+    # So many consecutive characters, from any offset of an item, are a leak too.
+    window_chars: int = 80
 
     def budgets(self, lengths: np.ndarray) -> np.ndarray:
         """The edits allowed in passages: their share, but few enough to leave a q-gram whole."""
@@ -55,9 +59,13 @@ class LeakRules:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row for each document and benchmark item (``item_id``, ``text``) that it has part of.
 
-    A row gives the ``item_passages``, the ``found_passages`` among them and the ``edits`` that
-    those took at their best places. Case and the kind and amount of white space don't matter. An
-    item with fewer than q characters, or none, matches nothing. A repeated item counts once.
+    A part is one of the item's passages, or any ``window_chars`` consecutive characters of it,
+    within the edit budget. A row gives the ``item_passages``, the ``found_passages`` among them
+    and the ``edits`` that those took at their best places. If no passage is found whole, the
+    ``edits`` are those of the best window.
+
+    Case and the kind and amount of white space don't matter. An item with fewer than q
+    characters, or none, matches nothing. A repeated item counts once.
     """
     return _leaks(docs, benchmark, rules).select("document.doc_id", "*").drop("document")
 
@@ -83,7 +91,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     def found_in(block: int) -> DataFrame:
         rows = blocks.where(F.col("block") == block).collect()
         wanted = [(row.item_id, bytes(row.text)) for row in rows]
-        index = PerWorker(docs.sparkSession, lambda items: _PassageIndex(items, rules), wanted)
+        index = PerWorker(docs.sparkSession, lambda items: _ItemIndex(items, rules), wanted)
         return checkpointed(texts.mapInArrow(lambda batches: index.get().leaks(batches), _LEAKS))
 
     return reduce(lambda some, more: some.union(more), map(found_in, range(last + 1)))
@@ -94,37 +102,49 @@ def _code_points(text: bytes) -> np.ndarray:
     return np.frombuffer(folded.encode("utf-32-le"), "<u4")
 
 
-class _PassageIndex:
-    """The passages of a block of items, and a hash table of where their q-grams are."""
+def _ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of these ranges, one range after another."""
+    numbers = np.repeat(firsts + sizes - np.cumsum(sizes), sizes)
+    numbers += np.arange(len(numbers))
+    return numbers
+
+
+class _ItemIndex:
+    """A block of items laid end to end, and a hash table of the positions of their q-grams."""
 
     def __init__(self, items: list[tuple[int | None, bytes]], rules: LeakRules):
-        self.q = rules.q
+        self.q, self.window = rules.q, rules.window_chars
         self.item_ids = pa.array([item_id for item_id, _ in items], pa.int64())
+        texts = [_code_points(text) for _, text in items]
+        sizes = np.array([len(text) for text in texts], np.int64)
+        self.item_ends = np.cumsum(sizes)
+        self.item_starts = self.item_ends - sizes
         cut = [
             np.array_split(text, math.ceil(len(text) / rules.passage_chars)) if len(text) else []
-            for text in (_code_points(text) for _, text in items)
+            for text in texts
         ]
-        cut = [[passage for passage in item if len(passage) >= rules.q] for item in cut]
-        passages = [passage for item in cut for passage in item]
-        self.item_passages = np.array([len(item) for item in cut], np.int64)
-        self.items = np.repeat(np.arange(len(cut)), self.item_passages)
-        self.lengths = np.array([len(passage) for passage in passages], np.int64)
+        self.items = np.array([item for item, each in enumerate(cut) for _ in each], np.int64)
+        self.lengths = np.array([len(passage) for item in cut for passage in item], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.item_passages = np.bincount(self.items[self.lengths >= self.q], minlength=len(items))
         self.budgets = rules.budgets(self.lengths)
-        self.needed = self.lengths + 1 - rules.q * (self.budgets + 1)
-        self.passages = np.zeros((len(passages), rules.passage_chars), np.uint32)
-        for row, passage in zip(self.passages, passages):
-            row[: len(passage)] = passage
+        self.needed = self.lengths + 1 - self.q * (self.budgets + 1)
+        self.window_budget = int(rules.budgets(self.window))
+        self.window_needed = self.window + 1 - self.q * (self.window_budget + 1)
+        self.item_needed = np.full(len(items), self.window_needed)
+        np.minimum.at(self.item_needed, self.items, self.needed)
 
         # A band is two neighbouring strips of diagonals. Its alignment takes a strip more on either
         # side, and so touches a stretch of text no longer than the reach.
-        self.strip = max(1, int(self.budgets.max(initial=0)))
-        self.reach = rules.passage_chars + 4 * self.strip
-        self.slot_bits = min(24, (16 * self.passages.size + 1).bit_length())
-        starts_gram = np.arange(rules.passage_chars) <= self.lengths[:, None] - self.q
-        owners, offsets = np.nonzero(starts_gram)
-        slots = self._slots(self.passages.ravel())[owners * rules.passage_chars + offsets]
-        by_slot = np.argsort(slots)
-        self.owners, self.offsets = owners[by_slot], offsets[by_slot]
+        self.strip = max(1, self.window_budget, int(self.budgets.max(initial=0)))
+        self.reach = max(rules.passage_chars, self.window) + 4 * self.strip
+        self.chars = np.concatenate([*texts, np.zeros(self.reach, np.uint32)])
+        self.slot_bits = min(24, (16 * len(self.chars)).bit_length())
+        owners = np.repeat(np.arange(len(items)), sizes)
+        positions = np.flatnonzero(np.arange(len(owners)) + self.q <= self.item_ends[owners])
+        slots = self._slots(self.chars)[positions]
+        self.positions = positions[np.argsort(slots)]
+        self.owners = owners[self.positions]
         self.slot_sizes = np.bincount(slots, minlength=1 << self.slot_bits).astype(np.int32)
         self.slot_ends = np.cumsum(self.slot_sizes, dtype=np.int32)
         self.slot_used = self.slot_sizes > 0
@@ -135,25 +155,45 @@ class _PassageIndex:
         for batch in sliced(batches, _SCAN_CHARS // 2):
             texts = [_code_points(text) for text in batch["text"].to_pylist()]
             line = np.concatenate([gap, *[part for text in texts for part in (text, gap)]])
-            ends = np.cumsum([self.reach + len(text) for text in texts])
-            best: dict[tuple[int, int], dict[int, int]] = {}
-            for passages, starts, edits in self._matches(line, 0, len(line)):
-                pairs = zip(np.searchsorted(ends, starts, "right"), self.items[passages])
-                for pair, passage, count in zip(pairs, passages.tolist(), edits.tolist()):
-                    found = best.setdefault(pair, {})
-                    found[passage] = min(count, found.get(passage, count))
-            if best:
-                rows, items = np.array(list(best)).T
+            if found := self._found(line, np.cumsum([self.reach + len(text) for text in texts])):
+                rows, items = np.divmod(list(found), len(self.item_ids))
                 yield pa.record_batch(
                     {
                         "document": batch["document"].take(rows),
                         "item_id": self.item_ids.take(items),
                         "item_passages": self.item_passages[items],
-                        "found_passages": [len(found) for found in best.values()],
-                        "edits": [sum(found.values()) for found in best.values()],
+                        "found_passages": [passages for passages, _ in found.values()],
+                        "edits": [edits for _, edits in found.values()],
                     }
                 )
 
+    def _found(self, line: np.ndarray, ends: np.ndarray) -> dict[int, tuple[int, int]]:
+        """The found passages and the edits of each leaking pair of a text and an item."""
+
+        def pairs_of(places: np.ndarray, positions: np.ndarray) -> np.ndarray:
+            items = np.searchsorted(self.item_ends, positions, "right")
+            return np.searchsorted(ends, places, "right") * len(self.item_ids) + items
+
+        best: dict[int, dict[int, int]] = {}
+        best_window: dict[int, int] = {}
+        for diagonals, positions in self._candidates(line, 0, len(line)):
+            places, passages = self._full_passages(diagonals, positions)
+            edits = self._edits(line, places, self.starts[passages], self.lengths[passages])
+            aligned = np.column_stack([pairs_of(places, self.starts[passages]), passages, edits])
+            for pair, passage, count in aligned[edits <= self.budgets[passages]].tolist():
+                found = best.setdefault(pair, {})
+                found[passage] = min(count, found.get(passage, count))
+
+            places, starts = self._full_windows(diagonals, positions)
+            is_open = ~np.isin(pairs_of(places, starts), list(best))
+            places, starts = places[is_open], starts[is_open]
+            edits = self._edits(line, places, starts, np.full(len(starts), self.window))
+            aligned = np.column_stack([pairs_of(places, starts), edits])
+            for pair, count in aligned[edits <= self.window_budget].tolist():
+                best_window[pair] = min(count, best_window.get(pair, count))
+        whole = {pair: (len(found), sum(found.values())) for pair, found in best.items()}
+        return {pair: (0, count) for pair, count in best_window.items()} | whole
+
     def _slots(self, text: np.ndarray) -> np.ndarray:
         """The table slot of the q-gram at each position. Sharing one only adds candidates."""
         count = max(0, len(text) - self.q + 1)
@@ -163,56 +203,91 @@ class _PassageIndex:
             hashes *= np.uint32(0x9E3779B1)
         return (hashes >> np.uint32(32 - self.slot_bits)).astype(np.intp)
 
-    def _matches(self, line: np.ndarray, first: int, stop: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Passages within their budget in a stretch of text: which, about where, and the edits.
+    def _candidates(self, line: np.ndarray, first: int, stop: int) -> Iterator[list[np.ndarray]]:
+        """The q-grams in the full bands of a stretch of text.
 
         A stretch with too many characters or shared q-grams to hold is taken in two halves.
         """
         can_halve = stop - first > 4 * self.reach
         if not can_halve or stop - first <= _SCAN_CHARS:
             slots = self._slots(line[first:stop])
-            places = np.flatnonzero(self.slot_used[slots])
+            places = np.flatnonzero(self.slot_used[slots] & (line[first:][: len(slots)] != _GAP))
             slots = slots[places]
             if not can_halve or self.slot_sizes[slots].sum() <= _SCAN_HITS:
-                yield from self._verified(line, *self._full_bands(places + first, slots, stop))
+                yield self._full_bands(places + first, slots, stop)
                 return
         middle = (first + stop) // 2
-        yield from self._matches(line, first, middle + self.reach)
-        yield from self._matches(line, middle, stop)
+        yield from self._candidates(line, first, middle + self.reach)
+        yield from self._candidates(line, middle, stop)
 
     def _full_bands(self, places: np.ndarray, slots: np.ndarray, stop: int) -> list[np.ndarray]:
-        """The passage and first diagonal of each band that has as many q-grams as a match must."""
-        sizes = self.slot_sizes[slots]
-        grams = np.repeat(self.slot_ends[slots] - np.cumsum(sizes), sizes)
-        grams += np.arange(len(grams))
-        diagonals = np.repeat(places, sizes) - self.offsets[grams]
-        strips = stop // self.strip + 2
-        keys = self.owners[grams] * strips + diagonals // self.strip
-        keys, counts = np.unique(keys, return_counts=True)
-        counts[:-1] += counts[1:] * (np.diff(keys) == 1)
-        passages, strip = np.divmod(keys[counts >= self.needed[keys // strips]], strips)
-        return [passages, strip * self.strip]
-
-    def _verified(
-        self, line: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, ...]]:
-        for first, stop in pairwise([*range(0, len(passages), _ALIGNED_AT_ONCE), len(passages)]):
-            some, starts = passages[first:stop], diagonals[first:stop] - self.strip
-            edits = self._banded_edits(line, some, starts)
-            close = edits <= self.budgets[some]
-            yield some[close], starts[close], edits[close]
+        """The items' q-grams in the bands that have as many as a match must, sorted and distinct.
+
+        Each is given by its band's first diagonal and its own position.
+        """
+        sizes, span = self.slot_sizes[slots], len(self.chars)
+        grams = _ranges(self.slot_ends[slots] - sizes, sizes)
+        positions, strips = self.positions[grams], (stop + span) // self.strip + 2
+        keys = self.owners[grams] * strips
+        keys += (np.repeat(places + span, sizes) - positions) // self.strip
+        bands, counts = np.unique(keys, return_counts=True)
+        counts[:-1] += counts[1:] * (np.diff(bands) == 1)
+        bands = bands[counts >= self.item_needed[bands // strips]]
+
+        # The low bits of the keys rule out most q-grams faster than a search would.
+        may_be_full = np.zeros(1 << 16, bool)
+        may_be_full[np.append(bands, bands + 1).astype(np.uint16)] = True
+        near = np.flatnonzero(may_be_full[keys.astype(np.uint16)])
+        keys, positions = np.append(keys[near], keys[near] - 1), np.tile(positions[near], 2)
+        codes = np.sort((keys % strips * span + positions)[np.isin(keys, bands)])
+        strip, positions = np.divmod(codes[np.diff(codes, prepend=-1) > 0], span)
+        return [strip * self.strip - span, positions]
+
+    def _full_passages(self, diagonals: np.ndarray, positions: np.ndarray) -> list[np.ndarray]:
+        """Where in the text to align which passage: those with enough q-grams in one band."""
+        passages = np.searchsorted(self.starts, positions, "right") - 1
+        firsts = np.flatnonzero(np.diff([diagonals, passages], prepend=-1).any(axis=0))
+        firsts = firsts[np.diff(firsts, append=len(passages)) >= self.needed[passages[firsts]]]
+        return [diagonals[firsts] - self.strip + self.starts[passages[firsts]], passages[firsts]]
+
+    def _full_windows(self, diagonals: np.ndarray, positions: np.ndarray) -> list[np.ndarray]:
+        """Where in the text to align the window from which position, by the same bound.
+
+        A q-gram stands for the windows in which it is its band's first. They must reach as far
+        as the q-gram that completes the bound, and lie within the item.
+        """
+        firsts = np.arange(len(positions) - self.window_needed + 1)
+        firsts = firsts[diagonals[firsts] == diagonals[firsts + self.window_needed - 1]]
+        items = np.searchsorted(self.item_ends, positions[firsts], "right")
+        follows = (firsts > 0) & (diagonals[firsts - 1] == diagonals[firsts])
+        least = positions[firsts + self.window_needed - 1] + self.q - self.window
+        least = np.maximum(least, np.where(follows, positions[firsts - 1] + 1, 0))
+        least = np.maximum(least, self.item_starts[items])
+        most = np.minimum(positions[firsts], self.item_ends[items] - self.window)
+        sizes = np.maximum(most - least + 1, 0)
+        starts = _ranges(least, sizes)
+        return [np.repeat(diagonals[firsts], sizes) - self.strip + starts, starts]
+
+    def _edits(
+        self, line: np.ndarray, places: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        edits = np.zeros(len(places), np.int64)
+        for first in range(0, len(places), _ALIGNED_AT_ONCE):
+            some = slice(first, first + _ALIGNED_AT_ONCE)
+            edits[some] = self._banded_edits(line, places[some], starts[some], lengths[some])
+        return edits
 
     def _banded_edits(
-        self, line: np.ndarray, passages: np.ndarray, starts: np.ndarray
+        self, line: np.ndarray, places: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> np.ndarray:
-        """The fewest edits that turn each passage into text along the diagonals from its start."""
-        width, lengths = 4 * self.strip, self.lengths[passages]
-        texts = line[np.arange(self.reach)[:, None] + starts]
+        """The fewest edits that turn parts of items into text along the diagonals from places."""
+        width = 4 * self.strip
+        texts = line[np.arange(lengths.max() + width)[:, None] + places]
         steps = np.arange(width, dtype=np.int16)[:, None]
-        costs = np.zeros((width, len(passages)), np.int16)
-        edits = np.zeros(len(passages), np.int64)
-        for row, chars in enumerate(self.passages[passages, : lengths.max()].T):
-            replaced = costs + (texts[row : row + width] != chars)
+        costs = np.zeros((width, len(places)), np.int16)
+        edits = np.zeros(len(places), np.int64)
+        for row in range(lengths.max()):
+            replaced = costs + (texts[row : row + width] != self.chars[starts + row])
             np.minimum(replaced[:-1], costs[1:] + 1, out=replaced[:-1])
             costs = np.minimum.accumulate(replaced - steps) + steps
             ended = lengths == row + 1

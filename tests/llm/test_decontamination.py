@@ -39,6 +39,18 @@ def fewest_edits(passage, text: str) -> int:
     return int(costs.min())
 
 
+def fewest_window_edits(item: list[str], text: str, size: int) -> int:
+    """The same for the closest of an item's windows, with one full table for each offset."""
+    windows = np.lib.stride_tricks.sliding_window_view(np.array(list(map(ord, item))), size)
+    chars, steps = np.array(list(map(ord, text))), np.arange(len(text) + 1, dtype=np.int16)
+    costs = np.zeros((len(windows), len(text) + 1), np.int16)
+    for column in windows.T:
+        below = costs + 1
+        below[:, 1:] = np.minimum(below[:, 1:], costs[:, :-1] + (chars != column[:, None]))
+        costs = np.minimum.accumulate(below - steps, axis=1) + steps
+    return int(costs.min())
+
+
 def aligned_leaks(docs, items, rules=LeakRules()):
     for item_id, item in set(items):
         chars = list(folded(item))
@@ -50,6 +62,10 @@ def aligned_leaks(docs, items, rules=LeakRules()):
             found = [count for count, length in edits if count <= rules.budgets(length)]
             if found:
                 yield doc_id, item_id, len(passages), len(found), sum(found)
+            elif len(chars) >= rules.window_chars:
+                count = fewest_window_edits(chars, folded(text), rules.window_chars)
+                if count <= rules.budgets(rules.window_chars):
+                    yield doc_id, item_id, len(passages), 0, count
 
 
 @pytest.mark.parametrize(
@@ -71,6 +87,33 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(spark, rules):
     assert_same_rows(find_leaks(docs, frame(spark, BENCHMARK, items), rules), expected)
 
 
+def test_an_excerpt_is_found_and_dropped_from_whichever_offset_it_is_taken(spark):
+    random = Random(10)
+    item = folded(prose(random, 70))
+    excerpts = [item[at : at + 80] for at in range(len(item) - 79)]
+    texts = [f"{prose(random, random.randrange(9))} ({excerpt})" for excerpt in excerpts]
+    docs = documents(spark, numbered([*texts, "clean"]))
+    benchmark = frame(spark, BENCHMARK, [(1, item)])
+    leaks = find_leaks(docs, benchmark).select("doc_id", "found_passages", "edits")
+    assert_same_rows(leaks, [(doc_id, 0, 0) for doc_id in range(len(texts))])
+    assert_same_rows(drop_leaked(docs, benchmark).select("text"), [("clean",)])
+
+
+def test_edited_excerpts_are_found_as_by_full_alignment_but_not_across_two_items(spark):
+    random = Random(11)
+    items = list(enumerate(folded(prose(random, words)) for words in (22, 40)))
+    texts = [one[-50:] + other[:50] for _, one in items for _, other in items]
+    texts += [
+        f"({edited(random, item[at : at + random.randint(70, 100)], random.randrange(12))})"
+        for _, item in items
+        for at in range(len(item) - 70)
+    ]
+    expected = list(aligned_leaks(numbered(texts), items))
+    assert 50 < sum(leak[3] == 0 for leak in expected) and len(expected) < len(texts) - 20
+    docs = documents(spark, numbered(texts))
+    assert_same_rows(find_leaks(docs, frame(spark, BENCHMARK, items)), expected)
+
+
 def test_awkward_and_empty_tables(spark, awkward_corpus, empty_corpus, tight_limits):
     expected = list(aligned_leaks(awkward_documents(), awkward_benchmark()))
     assert {leak[1] for leak in expected} == {1, 2, None}
