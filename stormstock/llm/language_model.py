@@ -248,6 +248,11 @@ def _answer_grams(
         counts = _totals(kinds, counts, grams.shape[1])
         reports.append(_build_trie(model, uri, grams.compress(counts > 0, 1), counts[counts > 0]))
     shares, backoffs = look_up(uri, grams)
+    # A shard's trie lacks a busy context if all its trained successors went to other shards.
+    contexts, context_of = _contexts(grams)
+    busy_counts = _busy_counts(model, contexts)[context_of]
+    busy = np.flatnonzero(busy_counts)
+    backoffs[busy] = quantised(model.strength / (busy_counts[busy] + model.strength))
     origin = np.full(len(senders), order), np.full(len(senders), shard)
     return pa.concat_tables([back.send(senders, *origin, shares[kinds], backoffs[kinds]), *reports])
 

@@ -79,6 +79,19 @@ def test_a_hot_word_is_spread_and_a_stored_model_scores_new_texts(spark, tmp_pat
     assert_same_rows(rescored, [(n, *model.score(text)) for n, text in enumerate(new)])
 
 
+def test_unseen_words_after_a_busy_context_get_its_backoff_on_every_shard(spark, tmp_path):
+    # A made-up text, and near copies of it with one word replaced on purpose.
+    words = prose(Random(4), 12).split()
+    copies = [" ".join(words)] * 400
+    near = [" ".join([*words[:at], new, *words[at + 1 :]]) for at in range(12) for new in words]
+    model, docs = PlainModel(copies), documents(spark, numbered(copies + near))
+    with frames.settings(spark, {SLICE_ROWS.key: "100"}):
+        scores = train_and_score(docs, F.col("doc_id") < len(copies), str(tmp_path))
+        assert_same_rows(scores, [(n, *model.score(text)) for n, text in enumerate(copies + near)])
+    rescored = score(documents(spark, numbered(near)), str(tmp_path))
+    assert_same_rows(rescored, [(n, *model.score(text)) for n, text in enumerate(near)])
+
+
 def test_a_very_long_text_and_nothing_to_learn_from(spark, tmp_path):
     book = prose(Random(2), 200_000)
     docs = documents(spark, numbered([book]))
