@@ -22,10 +22,10 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     # The documents of a host that may share a line. Short lines are menus and notices; a long one
-    # is more often prose that is quoted, and may recur more.
+    # is more often prose that is quoted or that near copies share, and may recur more.
     short_line_chars: int = 100
-    short_line_documents: int = 50
-    long_line_documents: int = 1000
+    short_line_documents: int = 5
+    long_line_documents: int = 20
     # A document is depleted if less than this share of its words is left.
     min_left_percent: int = 30
 

@@ -39,7 +39,7 @@ QUALITY_VERDICTS = rf"""
     WITH {_LINES},
     worded AS (
         SELECT *, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS words,
-            pages > CASE WHEN length(form) <= 100 THEN 50 ELSE 1000 END AS goes
+            pages > CASE WHEN length(form) <= 100 THEN 5 ELSE 20 END AS goes
         FROM lines
     ),
     by_line AS (

@@ -76,6 +76,18 @@ def test_lines_above_their_limit_go_and_depleted_documents_are_rejected(spark):
     ]
 
 
+def test_the_default_limits_act_on_small_hosts(spark):
+    random, rows, expected = Random(4), [], []
+    short, long = "sign in to read on", prose(random, 40)
+    hosts = [(short, 5, 0), (short, 6, 1), (long, 20, 0), (long, 21, 1)]
+    for line, pages, removed in hosts:
+        texts = [f"{line}\n{prose(random, 8)}" for _ in range(pages)]
+        rows += numbered(texts, f"site of {pages}", len(rows))
+        expected += [(False, removed, not removed)] * pages
+    judged = judge_quality(documents(spark, rows))
+    assert by_id(judged, "base_failed", "n_removed_lines", "kept") == expected
+
+
 def test_the_ratio_is_relative_to_each_host_and_a_tie_stays(spark):
     own = [f"own {letter}" for letter in "abcdefgh"]
     small = numbered([f"{own[0]}\nfooter\nhalf", f"half\n{own[1]}\nfooter", "footer", own[2]])
