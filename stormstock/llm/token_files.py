@@ -57,7 +57,10 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class DictionarySample:
-    """What the dictionary is trained on. It affects the size of the files, never their ids."""
+    """What the dictionary is trained on. It affects the size of the files, never their ids.
+
+    A longer document gives one slice, from a hashed offset anywhere in its text.
+    """
 
     documents: int = 2048
     chars_per_document: int = 4096
@@ -174,7 +177,9 @@ def _trained_dictionary(texts: DataFrame, encoder: PerWorker, sample: Dictionary
 
     stride = max(1, math.ceil(texts.count() / sample.documents))
     chosen = texts.where(F.xxhash64("doc_id") % stride == 0)
-    chosen = chosen.select(F.left("text", F.lit(sample.chars_per_document)).alias("text"))
+    offsets = F.greatest(F.length("text") - sample.chars_per_document + 1, F.lit(1))
+    first = (F.pmod(F.xxhash64("doc_id", "text"), offsets) + 1).cast("int")
+    chosen = chosen.select(F.substring("text", first, sample.chars_per_document).alias("text"))
     rows = chosen.limit(sample.documents).select(serialised("text")).collect()
     samples = sorted(bytes(row[0]) for row in rows)
     try:

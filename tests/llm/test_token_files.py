@@ -56,6 +56,16 @@ def test_short_documents_gain_from_the_dictionary_and_can_be_read_alone(spark, t
     assert tuples(one.select("ids")) == [tuple(library_ids(texts[777:778]))]
 
 
+def test_the_later_parts_of_long_documents_shape_the_dictionary(spark, tmp_path):
+    random = Random(3)
+    refrain = prose(random, 30)
+    texts = [" ".join([prose(random, 900), *[refrain] * 60]) for _ in range(60)]
+    write_token_files(documents(spark, numbered(texts)), str(tmp_path), by_word())
+    ids = np.frombuffer(library_ids([refrain])[0], "<u4").astype("<u2")
+    dictionary = (tmp_path / "dictionary.zstd").read_bytes()
+    assert any(ids[at : at + 30].tobytes() in dictionary for at in range(len(ids) - 30))
+
+
 def test_foreign_files_and_used_folders_are_refused(spark, tmp_path):
     docs = documents(spark, numbered(["ka lo"]))
     write_token_files(docs, str(tmp_path), by_word())
