@@ -80,12 +80,13 @@ def _with_facilities(snapshots: DataFrame, facilities: DataFrame, report_rows: i
 
     An office with many of both yields far more rows than it brings into the join, which
     adaptive execution can't foresee. Such an office's snapshots are salted by the size of the
-    result, and its facilities are repeated once per salt.
+    result, and its facilities are repeated once per salt. Neither side is ever broadcast: in a
+    stream, that would take the facilities through the driver again with every batch.
     """
     spark = snapshots.sparkSession
     tasks = tasks_for(spark, report_rows)
     if tasks == 1:
-        return snapshots.join(facilities, "office_id")
+        return snapshots.join(facilities.hint("merge"), "office_id")
 
     large_offices = broadcast_if_small(
         snapshots.groupBy("office_id")
@@ -103,4 +104,4 @@ def _with_facilities(snapshots: DataFrame, facilities: DataFrame, report_rows: i
         .repartition(tasks, "office_id", "salt")
         for rows, salt in sides
     )
-    return salted.join(repeated, ["office_id", "salt"])
+    return salted.join(repeated.hint("merge"), ["office_id", "salt"])

@@ -18,9 +18,14 @@ FILE_IDENTITY = ["file_id", "office_id", "file_name"]
 WHOLE_FILE = -1
 
 
+def lasting_id(office_id: Column, file_name: Column) -> Column:
+    """The id of a file that has none of its own."""
+    return F.xxhash64(office_id, file_name)
+
+
 def identified(files: DataFrame) -> DataFrame:
     """A table of snapshots from files without ids. Each gets a lasting one from office and name."""
-    file_id = F.xxhash64("office_id", "file_name")
+    file_id = lasting_id(F.col("office_id"), F.col("file_name"))
     return files.withColumn("file_id", file_id).select(*FILE_IDENTITY, "content")
 
 

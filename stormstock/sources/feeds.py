@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from stormstock.scale.staging import Staged
 from stormstock.session import configure
 from stormstock.sources.filesystem import Folder
 from stormstock.sources.tables import TABLE_SCHEMAS, Tables
 
 FILES_PER_BATCH = 1000
+# How many batches' lists of paths one task writes.
+_LISTS_PER_TASK = 10
 
 
 def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
@@ -55,6 +58,28 @@ def replay(tables: Tables, table: str, job_folder: str, batches: int = 3) -> Dat
     return read_feed(tables.spark, table, deliveries, min(FILES_PER_BATCH, max(1, files_per_batch)))
 
 
+def new_paths(listed: DataFrame, folder: str, paths_per_batch: int) -> DataFrame:
+    """Add the ``path`` of each listed file to a feed, unless it is there, and stream that feed.
+
+    Each batch is one Parquet file of paths, and only the names of those reach the driver. Files
+    with neighbouring names share a batch. A delivery appears whole or not at all.
+    """
+    spark, paths = listed.sparkSession, listed.select("path")
+    feed, deliveries = Folder(spark, folder), f"{folder}/delivery_*"
+    if delivered := feed.count("delivery_*"):
+        fed = spark.read.schema(paths.schema).parquet(deliveries)
+        # Paths compress so well that Spark would take millions of them for a small table.
+        paths = paths.join(fed.hint("merge"), "path", "left_anti")
+    news = Staged.of(paths, "paths")
+    if tasks := math.ceil(news.rows.count() / (paths_per_batch * _LISTS_PER_TASK)):
+        order, draft = [F.substring_index("path", "/", -1), "path"], f"draft-{uuid.uuid4().hex}"
+        in_order = news.rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        in_order.write.option("maxRecordsPerFile", paths_per_batch).parquet(f"{folder}/{draft}")
+        feed.rename(draft, f"delivery_{delivered + 1:09d}")
+    news.discard()
+    return file_stream(spark, 1).schema(paths.schema).parquet(deliveries)
+
+
 def _versions(spark: SparkSession, path: str, until: int) -> tuple[int, int, int]:
     """When a table last changed, a hash of its files, and a hash of those up to a time."""
     modified = F.unix_micros("modificationTime")

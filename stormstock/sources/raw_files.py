@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stormstock.errors import InvalidInput
 from stormstock.functions.csv_text import split_cells
 from stormstock.operators.facility_files import bound_cells, column_positions, missing_columns
-from stormstock.operators.snapshots import identified
+from stormstock.operators.snapshots import identified, lasting_id
 from stormstock.scale.ordered import OrderedGroups, sum_before
 from stormstock.scale.staging import measured
 from stormstock.schemas import FACILITY_COLUMNS
@@ -28,19 +28,26 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 _REGISTER_COLUMNS = ["row_id", *FACILITY_COLUMNS]
 
 
+def _office_of(path: Column) -> Column:
+    return F.zeroifnull(F.regexp_extract(path, r"/office_id=(-?[0-9]+)/", 1).try_cast("long"))
+
+
+def _name_of(path: Column) -> Column:
+    return F.substring_index(path, "/", -1)
+
+
 def _with_identity(files: DataFrame, path: Column, content: Column) -> DataFrame:
     """Each file's ``office_id``, ``file_name`` and ``content``."""
-    office = F.regexp_extract(path, r"/office_id=(-?[0-9]+)/", 1).try_cast("long")
     return files.select(
-        F.zeroifnull(office).alias("office_id"),
-        F.substring_index(path, "/", -1).alias("file_name"),
+        _office_of(path).alias("office_id"),
+        _name_of(path).alias("file_name"),
         content.cast("string").alias("content"),
     )
 
 
-def _filled_files(reader, path: str, pattern: str) -> DataFrame:
-    """The files that a batch or stream reader finds, which are those that have any bytes."""
-    reader = reader.format("binaryFile").schema(_BINARY_FILES)
+def _filled_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """The files that a scan finds, which are those that have any bytes."""
+    reader = configure(spark).read.format("binaryFile").schema(_BINARY_FILES)
     scanned = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(str(path))
     return _with_identity(scanned, F.col("path"), F.col("content"))
 
@@ -56,8 +63,7 @@ def _whole_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     Scans skip empty files, but an empty latest snapshot must fail a build instead of letting an
     older one stand in. The executors list the folders to find those.
     """
-    filled = _filled_files(configure(spark).read, path, pattern)
-    return filled.union(_empty_files(spark, path, pattern))
+    return _filled_files(spark, path, pattern).union(_empty_files(spark, path, pattern))
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
@@ -66,15 +72,31 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
 
 
 def follow_snapshots(
-    spark: SparkSession, path: str, files_per_batch: int = SNAPSHOTS_PER_BATCH
+    spark: SparkSession,
+    path: str,
+    job_folder: str,
+    handled: DataFrame,
+    files_per_batch: int = SNAPSHOTS_PER_BATCH,
 ) -> DataFrame:
-    """The ``alerts_*.json`` files that land under a folder, as a stream of snapshots.
+    """The ``alerts_*.json`` files that have landed under a folder, as a stream of snapshots.
+
+    Spark's file stream would bring the status of every file to the driver at each look, and keep
+    all their names there. So the executors list the folders, the new paths go to a feed in the
+    job's folder, and the tasks of a batch read its files where they lie. Call this again to take
+    in later files. Those with a ``file_id`` among the ``handled`` are left out.
 
     A file must appear whole, as by a rename. One of zero bytes starts a batch but has no row in
     it; ``empty_snapshots`` gives those.
     """
-    reader = feeds.file_stream(spark, files_per_batch)
-    return identified(_filled_files(reader, path, _REGULAR_SNAPSHOTS))
+    uri, file = Folder(configure(spark), path).uri, F.col("path")
+    unhandled = (
+        task_files.list_files(spark, uri, _REGULAR_SNAPSHOTS)
+        .withColumn("file_id", lasting_id(_office_of(file), _name_of(file)))
+        .join(handled.select("file_id").hint("merge"), "file_id", "left_anti")
+    )
+    landed = feeds.new_paths(unhandled, f"{job_folder}/feeds/raw_files", files_per_batch)
+    filled = task_files.read_files(landed, uri).where(F.length("content") > 0)
+    return identified(_with_identity(filled, file, F.col("content")))
 
 
 def empty_snapshots(spark: SparkSession, path: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stormstock.session import new_folder
 from stormstock.sources.store import Store, Write
 
 # A batch's writes, or a context that gives them and cleans up once they are committed.
@@ -39,3 +40,29 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def repeat(
+    spark: SparkSession, catch_up: Callable[[], StreamingQuery], interval: str
+) -> StreamingQuery:
+    """Run a job that stops when it has caught up, once in every ``interval``.
+
+    The returned query fails when the job does, and stopping it stops the job. It follows the
+    clock, so it never runs out of input: don't wait for it with ``processAllAvailable``.
+    """
+
+    def run_once(*_: object) -> None:
+        job = catch_up()
+        try:
+            job.awaitTermination()
+        finally:
+            job.stop()
+
+    return (
+        spark.readStream.format("rate")
+        .load()
+        .writeStream.foreachBatch(run_once)
+        .option("checkpointLocation", new_folder(spark, "clock"))
+        .trigger(processingTime=interval)
+        .start()
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stormstock.errors import InvalidInput
 from stormstock.jobs.normalize import ALERT_RECORDS, REFUSED_ALERTS
 from stormstock.jobs.office_reports import BUILT
 from stormstock.jobs.snapshot_reports import REFUSED_SNAPSHOTS, SNAPSHOT_REPORTS
@@ -15,6 +16,7 @@ from stormstock.operators.snapshot_risk import digests, score_snapshots
 from stormstock.operators.snapshots import FILE_IDENTITY, is_regular_snapshot
 from stormstock.scale.staging import broadcast_if_small, checkpointed
 from stormstock.sources import raw_files
+from stormstock.sources.filesystem import Folder
 from stormstock.sources.store import Store, Table, Write
 from stormstock.streaming import runner
 from stormstock.streaming.arrivals import Arrivals, stored_by_bucket, with_bucket
@@ -88,22 +90,32 @@ def watch_raw_folders(
 ) -> StreamingQuery:
     """Do as ``refresh_reports`` does for the JSON files that appear in the offices' folders.
 
-    Files of zero bytes are found by listing the folders. A job that only catches up takes the files
-    that are there when it starts, so it lists them once, however many batches they make.
+    The job takes the files that are there when it starts, and with an ``interval`` it starts again
+    that often. Files of zero bytes are found by listing the folders once per start, however many
+    batches there are. No list of the files reaches the driver.
     """
-    spark, files = facility_csvs.sparkSession, _stored_files(facility_csvs)
-    store, is_listed = Store(spark, folder), False
-
-    def writes_for(batch: DataFrame, _: int) -> list[Write]:
-        nonlocal is_listed
-        if interval or not is_listed:
-            empty = raw_files.empty_snapshots(spark, raw_folder)
-            unlogged = empty.join(store.read(REFUSED_SNAPSHOTS), FILE_IDENTITY, "left_anti")
-            batch, is_listed = batch.unionByName(unlogged), True
-        return _report_writes(files, batch)
-
-    landing = raw_files.follow_snapshots(spark, raw_folder, files_per_batch)
-    return runner.start(landing, store, writes_for, interval)
+    spark = facility_csvs.sparkSession
+    if not Folder(spark, raw_folder).exists():
+        raise InvalidInput(f"Path does not exist: {raw_folder}")
+    store, files = Store(spark, folder), _stored_files(facility_csvs)
+
+    def catch_up() -> StreamingQuery:
+        is_listed = False
+
+        def writes_for(batch: DataFrame, _: int) -> list[Write]:
+            nonlocal is_listed
+            if not is_listed:
+                empty = raw_files.empty_snapshots(spark, raw_folder)
+                logged = store.read(REFUSED_SNAPSHOTS).hint("merge")
+                unlogged = empty.join(logged, FILE_IDENTITY, "left_anti")
+                batch, is_listed = batch.unionByName(unlogged), True
+            return _report_writes(files, batch)
+
+        handled = store.read(OUTCOMES)
+        landed = raw_files.follow_snapshots(spark, raw_folder, store.path, handled, files_per_batch)
+        return runner.start(landed, store, writes_for)
+
+    return runner.repeat(spark, catch_up, interval) if interval else catch_up()
 
 
 def build_log(store: Store) -> DataFrame:

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormstock.jobs import archive
-from stormstock.operators import backtest, risk, snapshots, weather
+from stormstock.operators import backtest, risk, snapshot_risk, snapshots, weather
+from stormstock.operators.alert_rules import check_snapshots
+from stormstock.operators.facility_files import check_files
 from stormstock.operators.responses import judge_responses
 from stormstock.operators.runs import RunCalendar
 from stormstock.plans import named_queries
@@ -85,6 +87,13 @@ def test_facilities_are_shuffled_before_they_multiply_by_the_runs(spark, awkward
         assert "Exchange" in before and "Exchange" not in after_multiplying
 
 
+def test_snapshots_meet_their_facilities_without_passing_through_the_driver(spark, sample_dir):
+    tables = Tables(spark, sample_dir)
+    digests = snapshot_risk.digests(check_snapshots(tables["snapshot_files"]))
+    scored = snapshot_risk.score_snapshots(digests, check_files(tables["facility_files"]))
+    assert "Broadcast" not in physical_plan(scored.reports)
+
+
 def test_the_top_of_each_area_is_cut_before_the_shuffle(spark, awkward_dir):
     plan = physical_plan(QUERIES["top_risk_per_area"](spark, awkward_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import time
 import uuid
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from stormstock.errors import InvalidInput
 from stormstock.jobs import archive, snapshot_reports
 from stormstock.plans.streams import feed_outages_stream
 from stormstock.sources import raw_files
@@ -174,6 +177,47 @@ def test_catching_up_lists_the_raw_folders_once_and_logs_every_empty_file(spark,
     )
 
 
+def test_the_driver_keeps_no_raw_files_name_and_a_removed_file_stops_nothing(spark, tmp_path, out):
+    raw, files = tmp_path / "raw", facility_files_of(spark, {1: ONE_DEPOT})
+    landed = [snapshot(at, 1, at, document()) for at in range(20)]
+    raw_files.land_snapshots(snapshots_of(spark, *landed), raw)
+    # Stop before the paths are delivered, then between their delivery and their batch.
+    for commit in (1, 2):
+        with stopped_at_commit(commit):
+            run(lambda: snapshots.watch_raw_folders(raw, files, out))
+    (raw / "office_id=1" / file_name(0)).unlink()
+    run_with_stops(lambda: snapshots.watch_raw_folders(raw, files, out))
+
+    assert_same_rows(
+        snapshots.build_log(Store(spark, out)).select("file_name", "outcome"),
+        [(file_name(at), "built") for at in range(1, 20)],
+    )
+    known = "".join(log.read_text() for log in Path(out).glob("_stream/sources/0/[0-9]*"))
+    assert known.count('"path"') == 1 and "alerts_" not in known
+
+
+def test_with_an_interval_raw_files_are_taken_in_as_they_land(spark, tmp_path, out):
+    raw, files = tmp_path / "raw", facility_files_of(spark, {1: ONE_DEPOT})
+    with pytest.raises(InvalidInput, match="Path does not exist"):
+        snapshots.watch_raw_folders(raw, files, out, "1 second")
+
+    raw.mkdir()
+    running = snapshots.watch_raw_folders(raw, files, out, "1 second")
+    try:
+        for at, content in enumerate([document(), ""]):
+            raw_files.land_snapshots(snapshots_of(spark, snapshot(at, 1, at, content)), raw)
+            deadline = time.monotonic() + 180
+            while Store(spark, out).notes.get("batch_id") != at:
+                assert time.monotonic() < deadline and not running.awaitTermination(0.2)
+    finally:
+        running.stop()
+    assert running.exception() is None and not spark.streams.active
+    assert_same_rows(
+        snapshots.build_log(Store(spark, out)).select("file_name", "outcome"),
+        [(file_name(0), "built"), (file_name(1), "invalid_json")],
+    )
+
+
 def test_a_late_row_corrects_a_notice_without_issuing_another(spark, tmp_path, out):
     feed = Feed(spark, tmp_path, "county_alerts")
     facilities = facilities_of(spark, facility("short"), facility("stocked", 99))
