@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,13 @@ from pyspark.sql import functions as F
 from stormstock.functions import scoring
 from stormstock.operators import weather
 from stormstock.operators.runs import RunCalendar
-from stormstock.scale.staging import broadcast_if_small
+from stormstock.scale.staging import broadcast_if_small, measured
 from stormstock.scale.tasks import tasks_for
 from stormstock.schemas import RISK_MEASURE_COLUMNS
+from stormstock.session import PIECE_BYTES
+
+_BYTES_BESIDE_EVENTS = 160
+_MOST_TIMES_THE_MEAN_WIDTH = 16
 
 
 def with_weather(facilities: DataFrame, summary: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -79,8 +84,39 @@ def risk_by_run(facilities: DataFrame, alerts: DataFrame, runs: RunCalendar) ->
 
 
 def ranked(risk: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Report order: the published score descending, then the id, within each ``per``."""
-    return risk.orderBy(*per, F.desc("risk_score"), "facility_id")
+    """Report order: the published score descending, then the id, within each ``per``.
+
+    Every facility repeats its county's list of events, which lengthens with the alerts. So a large
+    report is dealt out in pieces by its size in bytes, with a code in the place of each list.
+    Lists that are too many to broadcast, or that have a code in common, travel with their rows.
+    """
+    order, code = [*per, F.desc("risk_score"), "facility_id"], F.xxhash64("active_events")
+    lists = measured(risk.groupBy("active_events").count())
+    size, codes = lists.rows.agg(_bytes_to_deal(), F.count_distinct(code)).first()
+    pieces = math.ceil(size / PIECE_BYTES.of(risk.sparkSession))
+    if pieces <= 1:
+        return risk.orderBy(*order)
+    if not lists.is_small or codes < lists.row_count:
+        return risk.repartitionByRange(pieces, *order).orderBy(*order)
+    return (
+        risk.withColumn("_code", code)
+        .drop("active_events")
+        .repartitionByRange(pieces, *order)
+        .join(lists.for_join.select(code.alias("_code"), "active_events"), "_code", "left")
+        .select(risk.columns)
+        .orderBy(*order)
+    )
+
+
+def _bytes_to_deal() -> Column:
+    """An aggregate over event lists and their ``count`` of rows: the size to cut into pieces.
+
+    Pieces have equally many rows and the widest rows tend to rank together, so all count as that
+    wide. That is limited, or one freak list would leave a great many tiny pieces.
+    """
+    width = F.zeroifnull(F.octet_length("active_events")) + _BYTES_BESIDE_EVENTS
+    as_widest, in_all = F.sum("count") * F.max(width), F.sum(F.col("count") * width)
+    return F.zeroifnull(F.least(as_widest, in_all * _MOST_TIMES_THE_MEAN_WIDTH))
 
 
 def supply_shortfall(facilities: DataFrame) -> DataFrame:

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import csv
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from stormstock import schemas
 from stormstock.errors import InvalidInput
 from stormstock.jobs import alert_history, inventory, national, normalize, register, risk_history
 from stormstock.operators import risk
+from stormstock.session import BROADCAST_BYTES
 from stormstock.sources import raw_files
 from stormstock.sources.store import Store
 from stormstock.sources.tables import Tables
 from tests.support.failures import stopped_at_commit
-from tests.support.frames import assert_same_rows, frame, hour, tuples
+from tests.support.frames import assert_same_rows, frame, hour, physical_plan, settings, tuples
 from tests.support.inputs import (
     HEADER,
     alert,
@@ -76,6 +79,26 @@ def test_another_tool_reads_the_export_in_order_and_without_loss(spark, tmp_path
     assert_same_rows(export.read_with_positions(), positioned)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 0])
+def test_long_event_lists_make_more_report_files_not_larger_ones(spark, tmp_path, broadcast_bytes):
+    alerts = alerts_of(spark, *[alert(f"a{n}", 0) for n in range(80)])
+    alerts = alerts.withColumn("event", F.concat(F.lit("Warning number "), "alert_id"))
+    alerted = [facility(f"A{n}", n % 7) for n in range(100)]
+    calm = [facility(f"C{n}", 90 + n % 7, county="99999") for n in range(300)]
+    scored = risk.facility_risk(facilities_of(spark, *calm, *alerted), alerts)
+    limits = {"spark.stormstock.pieceBytes": "50000", BROADCAST_BYTES.key: str(broadcast_bytes)}
+    with settings(spark, limits):
+        export = national.export_report(scored, tmp_path / "report")
+        plan = physical_plan(risk.ranked(scored), "formatted")
+
+    assert max(file.stat().st_size for file in tmp_path.glob("report/*.csv")) <= 50_000
+    expected = sorted(tuples(scored), key=lambda row: (-row[13], row[0]))
+    positioned = [(position, *row) for position, row in enumerate(expected, 1)]
+    assert_same_rows(export.read_with_positions(), positioned)
+    (shuffled,) = re.findall(r"Input .*(?=\nArguments: rangepartitioning)", plan)
+    assert ("active_events" in shuffled) == (broadcast_bytes == 0)
+
+
 def test_every_register_record_ends_in_the_report_or_the_quarantine(spark, tmp_path):
     snapshots = snapshots_of(
         spark, snapshot(1, 1, 0, document(feature(), None)), snapshot(2, 2, 0, "")
