alert_history_merge: shuffle each load once, by alert

Symptom: Merging 48 MB of alerts into the history wrote and read 235 MB of shuffle.
Evidence: Each load shuffled its rows twice with their long alert ids, first by alert, county and run, then by alert, county and state; the first grouping removed almost no rows.
Fix: A load is shuffled once by alert, and its versions come from windows that share one sort. Alerts with very many rows are found once per merge and reduced first, so that no task gets them whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 538 -> 478 s, shuffle 2.63 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.92 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 537 -> 285 MB; at 6 GB of input CPU 2253 -> 1755 s, shuffle 15.68 -> 4.16 GB, spill 0.63 -> 0.00 GB, read 5.03 -> 5.67 GB, longest task 42 -> 26 s, peak JVM execution memory of a task 1275 -> 906 MB; with hot keys, at 1 GB of input CPU 517 -> 442 s, shuffle 2.53 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.97 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 537 -> 285 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stormstock.errors import InvalidInput
-from stormstock.operators.alert_changes import extend_versions
+from stormstock.operators.alert_changes import busy_alerts, extend_versions
 from stormstock.operators.runs import RunCalendar
 from stormstock.sources.store import Store, Table
 
@@ -33,8 +33,9 @@ def merge_runs(alerts: DataFrame, runs: RunCalendar, folder: str, runs_per_load:
     pending = runs.without(loaded)
     if loaded and pending.micros and pending.micros[0] < loaded[-1]:
         raise InvalidInput("A new run is older than the history; rebuild it in a new folder.")
+    is_busy = busy_alerts(alerts, pending)
     for increment in pending.increments(runs_per_load):
-        extended = extend_versions(history.read(VERSIONS, {"open"}), alerts, increment)
+        extended = extend_versions(history.read(VERSIONS, {"open"}), alerts, increment, is_busy)
         loaded = [*loaded, *increment.micros]
         history.commit(VERSIONS.replace_partitions(extended, {"open"}), loaded_runs=loaded)
     return history

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stormstock.operators import weather
 from stormstock.operators.runs import RunCalendar
+from stormstock.scale.ordered import in_large_group
 
 _PAIR = ["alert_id", "county_fips"]
 _STATE = ["severity_rank", "effective_at", "expires_at"]
@@ -43,35 +44,66 @@ def run_differences(alerts: DataFrame, runs: RunCalendar) -> DataFrame:
     )
 
 
-def extend_versions(open_versions: DataFrame, alerts: DataFrame, runs: RunCalendar) -> DataFrame:
-    """The open versions and all new ones, after the runs that follow them directly.
+def busy_alerts(alerts: DataFrame, runs: RunCalendar) -> Column:
+    """A condition for the alerts that seem to have too many rows at these runs for one task."""
+    return in_large_group(weather.listed_alerts(alerts, runs), ["alert_id"])
 
-    A version lasts while consecutive runs list its alert and county with the same rank and
-    validity. Rows are reduced to one per pair and run first, which bounds the window.
-    """
+
+def _state(window: WindowSpec | None = None) -> list[Column]:
+    """Aggregates, or window functions, over a pair's rows at one run: its state there."""
+
+    def of_run(aggregate: Column) -> Column:
+        return aggregate.over(window) if window else aggregate
 
     def unless_open(bound: str, widest: Column) -> Column:
-        return F.when(F.bool_and(F.col(bound).isNotNull()), widest).alias(bound)
+        return F.when(of_run(F.bool_and(F.col(bound).isNotNull())), of_run(widest)).alias(bound)
+
+    return [
+        of_run(F.max("severity_rank")).alias("severity_rank"),
+        unless_open("effective_at", F.min("effective_at")),
+        unless_open("expires_at", F.max("expires_at")),
+    ]
+
+
+def extend_versions(
+    open_versions: DataFrame, alerts: DataFrame, runs: RunCalendar, is_busy: Column | None = None
+) -> DataFrame:
+    """The open versions and all new ones, after the runs that follow them directly.
 
+    A version lasts while consecutive runs list its alert and county with the same rank and
+    validity. Rows are shuffled once, by alert, since its rows differ little and compress well
+    together. Those of ``busy_alerts`` are reduced to one per pair and run first, which bounds
+    what a task gets; a caller with many loads can look for them once and pass ``is_busy``.
+    """
+    if is_busy is None:
+        is_busy = busy_alerts(alerts, runs)
+    listed = weather.listed_alerts(alerts, runs).select(
+        *_PAIR, F.col("retrieved_at").alias("valid_from"), *_STATE
+    )
+    # The county leads the one sort that all windows share, because alert ids tend to begin alike.
+    pair = ["county_fips", "alert_id"]
     listings = (
-        weather.listed_alerts(alerts, runs)
-        .groupBy(*_PAIR, F.col("retrieved_at").alias("valid_from"))
-        .agg(
-            F.max("severity_rank").alias("severity_rank"),
-            unless_open("effective_at", F.min("effective_at")),
-            unless_open("expires_at", F.max("expires_at")),
-        )
+        listed.where(~is_busy)
+        .unionByName(listed.where(is_busy).groupBy(*pair, "valid_from").agg(*_state()))
+        .unionByName(open_versions.drop("valid_to"))
+        .repartition("alert_id")
+        .select(*pair, "valid_from", *_state(Window.partitionBy(*pair, "valid_from")))
         .withColumn("run_index", runs.last_index_by("valid_from"))
     )
-    carried = open_versions.drop("valid_to").withColumn("run_index", F.lit(-1))
-    in_order = Window.partitionBy(*_PAIR, *_STATE).orderBy("run_index")
+    in_order = Window.partitionBy(*pair).orderBy("valid_from")
+    all_runs = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    state, run_before = F.struct(*_STATE), F.col("run_before")
+    follows_gap = run_before.isNull() | (F.col("run_index") > run_before + 1)
+    last_run = F.coalesce(F.lead(run_before).over(in_order), "pair_last_run")
     return (
-        listings.unionByName(carried)
-        .withColumn("streak", F.col("run_index") - F.row_number().over(in_order))
-        .groupBy(*_PAIR, *_STATE, "streak")
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            runs.time_at(F.max("run_index") + 1).alias("valid_to"),
+        listings.withColumns(
+            {
+                "run_before": F.lag("run_index").over(in_order),
+                "state_before": F.lag(state).over(in_order),
+                "pair_last_run": F.max("run_index").over(all_runs),
+            }
         )
+        .where(follows_gap | (state != F.col("state_before")))
+        .withColumn("valid_to", runs.time_at(last_run + 1))
         .select(open_versions.columns)
     )

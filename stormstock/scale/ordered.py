@@ -66,14 +66,31 @@ def over_group(fold: Callable[[Column | str], Column], value: Column | str) -> G
     return GroupAggregate(fold, value, F.coalesce, whole_group=True)
 
 
+def _large_groups(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that seem to have more rows than a slice, with their ``count`` in a sample."""
+    fraction = min(1.0, _SAMPLES_PER_SLICE / SLICE_ROWS.of(stored.sparkSession))
+    tallies = stored.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    return tallies.where(F.col("count") >= _SAMPLES_PER_SLICE)
+
+
 def has_large_group(stored: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group seems to have more rows than a slice. Only the keys are read.
 
     The answer chooses between two plans with the same result, so an estimate is enough.
     """
-    fraction = min(1.0, _SAMPLES_PER_SLICE / SLICE_ROWS.of(stored.sparkSession))
-    tallies = stored.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    return not tallies.where(F.col("count") >= _SAMPLES_PER_SLICE).isEmpty()
+    return not _large_groups(stored, keys).isEmpty()
+
+
+def in_large_group(stored: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition, never null, for the rows whose group seems to have more rows than a slice.
+
+    Those can take a plan that spreads them, while other groups are shuffled whole. Both plans
+    must give the same result, since this is an estimate and names a bounded number of groups.
+    If it names none, Spark drops the branch for them.
+    """
+    group = F.xxhash64(*keys)
+    largest = _large_groups(stored, keys).orderBy(F.desc("count")).select(group).take(_MAX_SLICES)
+    return group.isin([row[0] for row in largest])
 
 
 @dataclass(frozen=True)

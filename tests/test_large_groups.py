@@ -16,6 +16,7 @@ from stormstock.scale.components import with_component
 from stormstock.scale.ordered import (
     OrderedGroups,
     has_large_group,
+    in_large_group,
     max_before,
     min_before,
     over_group,
@@ -84,6 +85,17 @@ def test_a_large_group_is_noticed_and_many_small_ones_are_not(spark):
         assert not has_large_group(rows.where(F.col("key") != "hot"), ["key"])
 
 
+@pytest.mark.parametrize("hot_key", ["hot", None])
+def test_every_row_is_either_in_a_large_group_or_not(spark, hot_key):
+    rows = frame(spark, ROWS, skewed_rows(40_000)).replace({"hot": hot_key})
+    with settings(spark, {SLICE_ROWS.key: "1000"}):
+        is_large = in_large_group(rows, ["key"])
+        large, others = rows.where(is_large), rows.where(~is_large)
+        assert others.where(in_large_group(others, ["key"])).isEmpty()
+    assert set(tuples(large.select("key"))) == {(hot_key,)}
+    assert large.count() + others.count() == 40_000
+
+
 @pytest.mark.parametrize("slice_rows", [10, 10**6])
 def test_percentiles_are_exact(spark, slice_rows):
     values = [row for row in skewed_rows(2000) if row[3] is not None]
