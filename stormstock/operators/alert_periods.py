county_alert_episodes: shuffle the long alert ids only once

Symptom: Finding the episodes in 48 MB of alerts wrote and read 202 MB of shuffle.
Evidence: Alert ids went through three shuffles: by version (75 MB), by alert and county (69 MB), and by county (59 MB), where they were only counted and used to break ties.
Fix: One shuffle by alert now finds the final periods, and an id travels on only if it has several periods in a county. Busy alerts, and tables that mostly repeat their alerts, are still grouped where they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 586 -> 358 s, shuffle 2.69 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.56 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 705 -> 403 MB; at 6 GB of input CPU 2292 -> 1607 s, shuffle 16.46 -> 5.84 GB, spill 2.85 -> 0.00 GB, read 2.53 -> 3.34 GB, longest task 36 -> 15 s, peak JVM execution memory of a task 839 -> 537 MB; with hot keys, at 1 GB of input CPU 622 -> 556 s, shuffle 2.97 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.56 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 772 -> 403 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormstock.functions import scoring
@@ -12,50 +12,108 @@ from stormstock.functions.times import (
     hours_between,
     micros_between,
 )
-from stormstock.scale.ordered import OrderedGroups, has_large_group, max_before, over_group
+from stormstock.scale.ordered import (
+    OrderedGroups,
+    has_large_group,
+    in_large_group,
+    max_before,
+    over_group,
+)
 from stormstock.scale.percentiles import exact_percentiles
 from stormstock.scale.staging import broadcast_if_small, checkpointed
+from stormstock.scale.tasks import shrinks_in_tasks
+
+# The county leads, because a sort is slow on alert ids, which tend to begin alike.
+_PAIR = ["county_fips", "alert_id"]
+_VERSION = ["effective_at", "expires_at", "severity_rank"]
 
 
 def final_periods(alerts: DataFrame) -> DataFrame:
     """The distinct periods that each alert had in each county when it was last retrieved.
 
     An open start is closed with the pair's first retrieval, and an open end with its last.
+    ``period_count`` is how many periods the pair has.
+
+    One shuffle by alert, and one sort, serve all steps. Busy alerts, and rows that mostly repeat
+    each other, are better grouped where they are read, although they are then shuffled twice.
     """
-    pair = ["alert_id", "county_fips"]
-    version = ["effective_at", "expires_at", "severity_rank"]
-    versions = alerts.groupBy(*pair, *version).agg(
+    is_busy = in_large_group(alerts, ["alert_id"])
+    busy, usual = alerts.where(is_busy), alerts.where(~is_busy)
+    mostly_repeats = shrinks_in_tasks(usual, ["alert_id", "county_fips"])
+    versions = _grouped_versions(usual) if mostly_repeats else _sorted_versions(usual)
+    return _last_periods(versions, skewed=False).union(
+        _last_periods(_grouped_versions(busy), has_large_group(busy, _PAIR))
+    )
+
+
+def _grouped_versions(alerts: DataFrame) -> DataFrame:
+    """Each pair's distinct versions, with their first and last retrieval."""
+    return alerts.groupBy(*_PAIR, *_VERSION).agg(
         F.min("retrieved_at").alias("first_seen"), F.max("retrieved_at").alias("last_seen")
     )
-    pairs = OrderedGroups.of(versions, pair, version, has_large_group(alerts, pair))
-    sighted = pairs.with_aggregates(
-        pair_first_seen=over_group(F.min, "first_seen"),
-        pair_last_seen=over_group(F.max, "last_seen"),
+
+
+def _sorted_versions(alerts: DataFrame) -> DataFrame:
+    """The rows of ``_grouped_versions``, already placed and ordered for a window over each pair."""
+    sightings = Window.partitionBy(*_PAIR, *_VERSION).orderBy("retrieved_at")
+    whole = sightings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = alerts.repartition("alert_id").select(
+        *_PAIR,
+        *_VERSION,
+        F.min("retrieved_at").over(whole).alias("first_seen"),
+        F.max("retrieved_at").over(whole).alias("last_seen"),
+        F.row_number().over(sightings).alias("sighting"),
     )
-    return (
-        sighted.rows.where(F.col("last_seen") == F.col("pair_last_seen"))
-        .select(
-            *pair,
-            "severity_rank",
-            F.coalesce("effective_at", "pair_first_seen").alias("starts_at"),
-            F.coalesce("expires_at", "pair_last_seen").alias("ends_at"),
+    return numbered.where(F.col("sighting") == 1).drop("sighting")
+
+
+def _last_periods(versions: DataFrame, skewed: bool) -> DataFrame:
+    """The periods of the versions that were in their pair's last retrieval."""
+    start = F.coalesce("effective_at", "pair_first_seen")
+    end = F.coalesce("expires_at", "pair_last_seen")
+    is_period = (F.col("last_seen") == F.col("pair_last_seen")) & (start <= end)
+    sighted = (
+        OrderedGroups.of(versions, _PAIR, _VERSION, skewed)
+        .with_aggregates(
+            pair_first_seen=over_group(F.min, "first_seen"),
+            pair_last_seen=over_group(F.max, "last_seen"),
         )
-        .where(F.col("starts_at") <= F.col("ends_at"))
+        .with_aggregates(period_count=over_group(F.sum, is_period.cast("int")))
+    )
+    return sighted.rows.where(is_period).select(
+        "alert_id",
+        "county_fips",
+        "severity_rank",
+        start.alias("starts_at"),
+        end.alias("ends_at"),
+        "period_count",
     )
 
 
 def episodes(alerts: DataFrame, lowest_rank: int = 0) -> DataFrame:
-    """The unbroken stretches that each county spent under alerts of at least a rank."""
+    """The unbroken stretches that each county spent under alerts of at least a rank.
+
+    An alert with one period in a county can't be counted twice there, so its long id is left
+    behind. Only the ids of the others are shuffled again, to be counted distinctly.
+    """
+    counts_once = (F.col("period_count") == 1) & F.col("alert_id").isNotNull()
     periods = (
         final_periods(alerts)
         .where(F.col("severity_rank") >= lowest_rank)
-        .groupBy("county_fips", "starts_at", "alert_id")
-        .agg(F.max("ends_at").alias("ends_at"), F.max("severity_rank").alias("severity_rank"))
+        .select(
+            "county_fips",
+            "starts_at",
+            "ends_at",
+            "severity_rank",
+            counts_once.alias("counts_once"),
+            F.when(~counts_once, F.col("alert_id")).alias("alert_id"),
+            F.monotonically_increasing_id().alias("tie_break"),
+        )
     )
     start, covered_until = F.col("starts_at"), F.col("covered_until")
     fresh_start = F.when(covered_until.isNull() | (start > covered_until), start)
     timeline = (
-        OrderedGroups.of(periods, ["county_fips"], ["starts_at", "alert_id"])
+        OrderedGroups.of(periods, ["county_fips"], ["starts_at", "tie_break"])
         .with_aggregates(covered_until=max_before("ends_at"))
         .with_aggregates(last_fresh_start=max_before(fresh_start))
     )
@@ -63,7 +121,7 @@ def episodes(alerts: DataFrame, lowest_rank: int = 0) -> DataFrame:
         "county_fips", F.coalesce(fresh_start, "last_fresh_start").alias("starts_at")
     ).agg(
         F.max("ends_at").alias("ends_at"),
-        F.count_distinct("alert_id").alias("alert_count"),
+        (F.count_if("counts_once") + F.count_distinct("alert_id")).alias("alert_count"),
         F.max("severity_rank").alias("peak_severity_rank"),
     )
 

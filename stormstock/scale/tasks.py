@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormstock.session import SLICE_ROWS
 
+_KEYS_PER_SAMPLE = 64
+
 
 def tasks_for(spark: SparkSession, output_rows: int) -> int:
     """How many tasks should share a step that yields so many rows.
@@ -23,6 +26,20 @@ def tasks_for(spark: SparkSession, output_rows: int) -> int:
     return max(1, min(most, math.ceil(output_rows / SLICE_ROWS.of(spark))))
 
 
+def shrinks_in_tasks(stored: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether grouping by the keys would leave the reading tasks under a third of their rows.
+
+    Two shuffles of what is left then clearly cost less than one of all rows. The answer chooses
+    between two plans with the same result, so it is estimated from a sample of the first key,
+    which should have many values. Only the keys are read.
+    """
+    whole_groups = stored.where(F.xxhash64(keys[0]) % _KEYS_PER_SAMPLE == 0)
+    placed = whole_groups.select(*keys, F.spark_partition_id().alias("_task"))
+    groups = F.approx_count_distinct(F.xxhash64("_task", *keys))
+    row_count, group_count = placed.agg(F.count("*"), groups).first()
+    return 3 * group_count < row_count
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at the same time, and return their results in order.
 
